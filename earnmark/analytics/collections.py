@@ -1,0 +1,141 @@
+"""When and in what currency the money comes in."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from earnmark.functions.money import REVENUE, net_revenue, total
+from earnmark.functions.periods import instant, month_number, month_start
+from earnmark.functions.text import first_label
+from earnmark.operators.orders import flag_sandbox, standard_channel
+from earnmark.operators.owners import attach_sole_owner
+from earnmark.operators.periods import EVERY_MONTH, in_months
+from earnmark.operators.revenue import (
+    charge_revenue,
+    first_payment_by_order,
+    live_payments,
+    revenue_by_order,
+)
+from earnmark.settings import DEFAULTS, Settings
+from earnmark.sources.tables import Tables
+
+
+def currency_revenue_rollup(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Total dollars by month and currency, with subtotals, counting payments that have no value.
+
+    A null month or currency marks a subtotal. Currencies without a rate are 'unknown'.
+    """
+    tables = Tables(spark, source, settings)
+    charges = charge_revenue(live_payments(tables.payments), tables.charges, settings.rates)
+    cells = charges.selectExpr(
+        "period_start",
+        "if(rate IS NULL, 'unknown', currency) AS currency",
+        "payment_count",
+        "payment_count - if(rate IS NULL, 0, amount_count) AS unvalued_count",
+        "revenue_payment",
+        "revenue_refund",
+    )
+    sums = [total(name, data_type).alias(name) for name, data_type in cells.dtypes[2:]]
+    # A cube of no rows is empty, so a blank row makes sure that there is a grand total.
+    return (
+        cells.cube("period_start", "currency")
+        .agg(*sums)
+        .unionByName(spark.range(1), allowMissingColumns=True)
+        .groupBy("period_start", "currency")
+        .agg(*sums)
+    )
+
+
+def unpaid_order_aging(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, close: date | None = None
+) -> DataFrame:
+    """Count each rep's standard orders that had brought no payment at the close, by age.
+
+    The close defaults to the end of the month.
+    """
+    tables = Tables(spark, source, settings)
+    cutoff = instant(close or settings.month.end)
+    unpaid = (
+        standard_channel(tables.order_header, settings)
+        .filter(F.col("created_date") < cutoff)
+        .join(first_payment_by_order(tables.payments, tables.charges), "order_id", "left")
+        .filter(F.isnull("first_paid_at") | (F.col("first_paid_at") >= cutoff))
+    )
+    age = F.datediff(cutoff, "created_date")
+    band = first_label({"0-30": age <= 30, "31-60": age <= 60, "61-90": age <= 90}, "91+")
+    return (
+        attach_sole_owner(unpaid, tables.order_owner, "left")
+        .groupBy("sales_user_id", band.alias("age_band"))
+        .agg(
+            F.count("*").alias("unpaid_orders"),
+            F.count_if(F.isnull("charge_count")).alias("uncharged_orders"),
+            F.min("created_date").alias("oldest_created"),
+        )
+    )
+
+
+def order_collection_lag(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Measure the days from order to first payment, by order month and charge method.
+
+    The percentiles are exact. They are read off a count of orders per number of days, so no
+    group's orders are ever sorted.
+    """
+    tables = Tables(spark, source, settings)
+    group = ["period_start", "charge_method"]
+    histogram = (
+        in_months(standard_channel(tables.order_header, settings), "created_date", EVERY_MONTH)
+        .withColumn("charge_method", F.lower("charge_method"))
+        .join(first_payment_by_order(tables.payments, tables.charges), "order_id", "left")
+        .groupBy(*group, F.datediff("first_paid_at", "created_date").alias("days"))
+        .agg(F.count("*").alias("orders"), F.count("first_paid_at").alias("paid"))
+    )
+    whole_group = Window.partitionBy(*group)
+    cumulated = histogram.withColumns(
+        {
+            "paid_by_then": F.sum("paid").over(whole_group.orderBy("days")),
+            "paid_in_all": F.sum("paid").over(whole_group),
+        }
+    )
+    return cumulated.groupBy(*group).agg(
+        F.sum("orders").alias("order_count"),
+        F.sum("paid").alias("paid_orders"),
+        F.expr("min(days) FILTER (WHERE 100 * paid_by_then >= 50 * paid_in_all) AS median_days"),
+        F.expr("min(days) FILTER (WHERE 100 * paid_by_then >= 90 * paid_in_all) AS p90_days"),
+        F.max("days").alias("max_days"),
+    )
+
+
+def customer_cohort_revenue(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show what customers pay in each month after that of their first order, test accounts aside."""
+    tables = Tables(spark, source, settings)
+    customers = (
+        tables.order_header.select("customer_id", "created_date")
+        .dropna()
+        .groupBy("customer_id")
+        .agg(month_start(F.min("created_date")).alias("cohort_start"))
+    )
+    members = flag_sandbox(customers, tables.exclusion_lists).filter("NOT is_sandbox")
+    sizes = members.groupBy("cohort_start").agg(F.count("*").alias("cohort_size"))
+    spending = (
+        revenue_by_order(live_payments(tables.payments), tables.charges, settings.rates)
+        .join(tables.order_header.select("order_id", "customer_id"), "order_id")
+        .groupBy("customer_id", "period_start")
+        .agg(F.sum(net_revenue()).alias("net"))
+    )
+    months_since = month_number("period_start") - month_number("cohort_start")
+    return (
+        spending.join(members, "customer_id")
+        .groupBy("cohort_start", months_since.alias("months_since"))
+        .agg(F.count("*").alias("paying_customers"), total("net", REVENUE).alias("net_revenue"))
+        .join(sizes, "cohort_start")
+        .select("cohort_start", "months_since", "cohort_size", "paying_customers", "net_revenue")
+    )

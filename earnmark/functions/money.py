@@ -56,6 +56,10 @@ def in_dollars(amount: ColumnOrName, rate: ColumnOrName) -> Column:
     return (as_column(amount) * as_column(rate)).cast(REVENUE)
 
 
+def times(revenue: ColumnOrName, count: ColumnOrName) -> Column:
+    return (as_column(revenue) * as_column(count).cast("decimal(15,0)")).cast(REVENUE)
+
+
 def commission_on(revenue: ColumnOrName, rate: Decimal) -> Column:
     return (as_column(revenue).cast(REVENUE) * rate).cast(COMMISSION)
 

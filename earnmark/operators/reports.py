@@ -101,6 +101,7 @@ def commission_flows(ledger: DataFrame, per: Sequence[str] = PER_MONTH) -> DataF
     return ledger.groupBy(*per, "sales_user_id", "paid_role_id").agg(
         F.count("*").alias("ledger_rows"),
         total(net_revenue(), REVENUE).alias("revenue"),
+        total("commission_from_revenue", COMMISSION).alias("earned"),
         total("paid_total", COMMISSION).alias("paid_total"),
         total("paid_to_senior", COMMISSION).alias("paid_to_senior"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +12,7 @@ from earnmark.operators.ledgers import PARTNER_LEDGER_COLUMNS, STANDARD_LEDGER_C
 from earnmark.operators.orders import PARTNER, STANDARD
 from earnmark.operators.periods import PER_MONTH
 from earnmark.plans.payout import ALL_CHECKED, Payout
-from earnmark.runtime import run_together, stage
+from earnmark.runtime import run_together, stage, union_all
 from earnmark.settings import DEFAULTS, Settings
 
 
@@ -69,7 +69,7 @@ def monthly_payout_run(
     """
     published = _publish_all(_screened(spark, source, settings, STANDARD, PARTNER))
     totals = [reports.report_totals(name, report) for name, report in published.items()]
-    return reduce(DataFrame.unionByName, totals)
+    return union_all(totals)
 
 
 def standard_ledger(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +20,7 @@ from earnmark.operators.periods import PER_MONTH
 from earnmark.operators.revenue import live_payments, revenue_by_order
 from earnmark.operators.skew import expand_copies
 from earnmark.plans.profit_cache import ProfitCache
-from earnmark.runtime import computed_once, run_together, stage
+from earnmark.runtime import computed_once, run_together, stage, union_all
 from earnmark.settings import Month, Settings
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Tables
@@ -120,7 +120,7 @@ class Payout:
             RULES: lambda: checks.rule_violations(self.tables.split_rules),
         }
         found = run_together(self.spark, *(finders[channel] for channel in channels))
-        return reduce(DataFrame.unionByName, found)
+        return union_all(found)
 
     def quarantine(self, *channels: str) -> DataFrame:
         """Replace the month's quarantine of these channels, and return what it now holds."""
@@ -130,7 +130,7 @@ class Payout:
             return table.replace(expand_copies(self.violations(channel))).read()
 
         written = run_together(self.spark, *(partial(write, channel) for channel in channels))
-        return reduce(DataFrame.unionByName, written)
+        return union_all(written)
 
     def screen(self, *channels: str) -> None:
         """Quarantine the offending rows. A strict run stops here if there are any."""

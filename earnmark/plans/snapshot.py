@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnmark.runtime import run_together
+from earnmark.runtime import run_together, union_all
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.schemas import COLUMNS
 from earnmark.sources.store import Store
@@ -42,5 +42,5 @@ def source_snapshot(
 
     if not snapshot.manifest.exists():
         counts = run_together(spark, *(partial(copy, table) for table in COLUMNS))
-        snapshot.manifest.replace(reduce(DataFrame.unionByName, counts).hint("rebalance"))
+        snapshot.manifest.replace(union_all(counts).hint("rebalance"))
     return snapshot.manifest.read()

@@ -5,9 +5,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,6 +46,10 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions side by side, so that one's idle cores serve the others."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

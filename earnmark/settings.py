@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from decimal import Decimal
 
@@ -161,6 +161,10 @@ class Settings:
             _require_exact(f"the {currency} rate", rate, below=10_000, places=6)
         _require_exact("the commission rate", self.commission_rate, below=1, places=4)
 
+    def changed(self, **changes) -> Settings:
+        """A copy with some fields set otherwise."""
+        return replace(self, **changes)
+
 
 def _require_exact(name: str, value: Decimal, below: int, places: int) -> None:
     """Refuse a factor that the decimal columns could not multiply by without rounding."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,6 +88,12 @@ class Tables:
         setattr(self, name, table)
         return table
 
+    def replaced(self, **frames: DataFrame) -> Tables:
+        """A copy in which the named tables are these frames."""
+        tables = copy.copy(self)
+        vars(tables).update(frames)
+        return tables
+
     def checked(self, name: str) -> DataFrame:
         """Read a table as its source describes it, then hold it to the declared schema."""
         source = self._sources.get(name) or TableSource("parquet", {"path": self._pattern(name)})

@@ -14,6 +14,10 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USE = re.compile(r"\{\{(\w+)(?: with (\w+)=(\w+))?\}\}")
 
 
+def is_stated(name: str) -> bool:
+    return name in _FILES
+
+
 def statement(name: str, swaps: Mapping[str, str] | None = None) -> str:
     """The named statement with everything it uses filled in, over views named as the tables."""
     swaps = swaps or {}
