@@ -10,13 +10,12 @@ from earnmark.operators.orders import PARTNER, STANDARD
 from earnmark.operators.reports import roster_by_channel
 from earnmark.operators.splits import HOUSE, is_complete_rule
 from earnmark.plans.payout import Payout
-from earnmark.runtime import run_together
 from earnmark.settings import DEFAULTS, Settings
 
 
 def _flows_with_recipients(payout: Payout) -> DataFrame:
     """The flows, each with the number of reps on its channel's summary who hold the paid role."""
-    flows, roster = run_together(payout.spark, lambda: payout.flows, lambda: payout.roster)
+    flows, roster = payout.gather("flows", "roster")
     holders = (
         roster_by_channel(roster)
         .groupBy("channel", F.col("role_id").alias("paid_role_id"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import CENTS
 from earnmark.functions.periods import month_start
+from earnmark.operators.keys import IdSet
 from earnmark.operators.revenue import live_payments
 from earnmark.operators.sequences import Sequences
 from earnmark.settings import DEFAULTS, Settings
@@ -50,7 +51,8 @@ def refund_origin(spark: SparkSession, source: str, settings: Settings = DEFAULT
     """
     payments = _complete_payments(Tables(spark, source, settings))
     amount = F.col("amount")
-    history = Sequences.of(payments, ["charge_id"], _BOOKING_ORDER).look_back(
+    of_refunded_charges = IdSet(payments.filter(amount < 0), "charge_id").narrow(payments)
+    history = Sequences.of(of_refunded_charges, ["charge_id"], _BOOKING_ORDER).look_back(
         latest={"origin": F.when(amount > 0, F.struct(*_BOOKING_ORDER))},
         sums={"balance_before": amount},
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earnmark.functions.periods import day, month_start
-from earnmark.operators.keys import KeySet
+from earnmark.operators.keys import IdSet
 from earnmark.settings import Month
 from earnmark.sources.store import Store
 
@@ -45,7 +45,7 @@ class PaymentCopy:
             "true AS changed",
         )
         if self._table.exists():
-            known = KeySet(changes, "payment_id").narrow(self._table.read())
+            known = IdSet(changes, "payment_id").narrow(self._table.read())
             facts = facts.unionByName(known, allowMissingColumns=True)
         merged = facts.groupBy("payment_id").agg(
             *(F.max(name).alias(name) for name in (*_FACTS, "changed"))

@@ -1,31 +1,50 @@
-"""Cutting large tables down to the keys of one small batch before they are joined."""
+"""Cutting whole-history tables down to the ids of one month or batch before they are shuffled."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnmark.runtime import stage
+from earnmark.sources.tables import Tables
 
-# Keys are ids and dates, so this many take a few tens of megabytes on each executor.
-MAX_BROADCAST_KEYS = 1_000_000
-
+# A word is two longs, so this many take a few tens of megabytes on each executor.
+MAX_BROADCAST_WORDS = 1_000_000
 
-class KeySet:
-    """The distinct keys of some rows, counted so that they are broadcast only when few."""
 
-    def __init__(self, rows: DataFrame, *key: str):
-        self._keys = stage(rows.select(*key).distinct())
-        self._few = self._keys.count() <= MAX_BROADCAST_KEYS
+class IdSet:
+    """The ids in a column, packed 64 neighbours to a word and broadcast only if they count few."""
 
-    def restrict(self, table: DataFrame) -> DataFrame:
-        """The table's rows that have one of the keys."""
-        keys = F.broadcast(self._keys) if self._few else self._keys
-        return table.join(keys, self._keys.columns, "left_semi")
+    def __init__(self, rows: DataFrame, column: str):
+        word, bit = f"shiftright({column}, 6)", f"shiftleft(1L, int({column} & 63))"
+        words = stage(rows.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits")))
+        count, low, high = words.selectExpr("count(*)", "min(word) * 64", "max(word) * 64 + 63").first()
+        self._few = count <= MAX_BROADCAST_WORDS
+        self._words = F.broadcast(words) if self._few else words
+        self._in_range = F.col(column).between(low, high)
+        self._in_words = F.expr(f"word = {word} AND (bits & {bit}) != 0")
 
     def narrow(self, table: DataFrame) -> DataFrame:
-        """Drop a table's other keys as it is scanned, so that a later join shuffles little.
+        """Drop rows with other ids while the table is scanned. The join that follows decides.
 
-        This only saves work. With too many keys the table is left whole for that join to sort out.
+        The range of the ids always applies and lets the source skip whole files. The ids
+        themselves apply only if they can be broadcast, so some other rows may remain.
         """
-        return self.restrict(table) if self._few else table
+        in_range = table.filter(self._in_range)
+        return in_range.join(self._words, self._in_words, "left_semi") if self._few else in_range
+
+
+def about_orders(tables: Tables, rows: DataFrame, order_id_of: Callable[[str], Column]) -> Tables:
+    """The tables, with those that describe orders narrowed to the orders among ``rows``."""
+    orders = IdSet(rows, "order_id")
+    # No filter is pushed through an explode, so each assignment's text is parsed only once here.
+    order_id = F.explode(F.array(order_id_of("order_ref")))
+    assignments = orders.narrow(tables.order_owner.withColumn("order_id", order_id))
+    return tables.replaced(
+        order_header=orders.narrow(tables.order_header),
+        order_items=orders.narrow(tables.order_items),
+        order_attributes=orders.narrow(tables.order_attributes),
+        order_owner=assignments.drop("order_id"),
+    )

@@ -13,6 +13,7 @@ from earnmark.operators.skew import flag_members, lookup
 from earnmark.settings import Month, Settings
 
 STANDARD, PARTNER = "standard", "partner"
+CHANNELS = (STANDARD, PARTNER)
 
 SANDBOX_LIST = "sandbox_customer"
 EXCLUDED_SAMPLE_LISTS = {STANDARD: "standard_sample", PARTNER: "partner_sample"}

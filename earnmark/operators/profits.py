@@ -24,9 +24,12 @@ def parse_cache_files(files: DataFrame) -> DataFrame:
 
 def latest_cache_entries(parsed_files: DataFrame) -> DataFrame:
     """One entry per barcode: its last occurrence in the file with the highest ``file_id``."""
-    entries = parsed_files.selectExpr("file_id", "posexplode(members) AS (place, member)")
-    latest = entries.groupBy(F.col("member.key").alias("barcode")).agg(
-        F.max_by("member.value", F.struct("file_id", "place")).alias("value")
+    # An inner explode would make Spark parse each file twice more, just to skip the empty ones.
+    latest = (
+        parsed_files.selectExpr("file_id", "posexplode_outer(members) AS (place, member)")
+        .filter("place IS NOT NULL")
+        .groupBy(F.col("member.key").alias("barcode"))
+        .agg(F.max_by("member.value", F.struct("file_id", "place")).alias("value"))
     )
     return latest.select(
         "barcode",

@@ -28,9 +28,7 @@ def summary_report(payout: Payout, channel: str) -> DataFrame:
         ledger, reps = payout.standard_ledger, reports.active_reps(payout.standard_claims)
         roster = reports.build_roster(reps, payout.tables, payout.settings)
     else:
-        ledger, roster = run_together(
-            payout.spark, lambda: payout.partner_ledger, lambda: payout.roster
-        )
+        ledger, roster = payout.gather("partner_ledger", "roster")
     flows = reports.commission_flows(ledger)
     return reports.settle(flows, roster, payout.settings).drop(*PER_MONTH).orderBy("new_sales_id")
 
@@ -55,7 +53,11 @@ def _publish_all(payout: Payout) -> dict[str, DataFrame]:
 
 def _screened(spark: SparkSession, source: str, settings: Settings, *channels: str) -> Payout:
     payout = Payout(spark, source, settings)
-    payout.screen(*channels, RULES)
+    steps = [partial(payout.screen, *channels, RULES)]
+    if PARTNER in channels and not settings.strict:
+        # No check can stop this run, so the lookups need not wait for them.
+        steps.append(lambda: payout.profits)
+    run_together(spark, *steps)
     return payout
 
 

@@ -7,8 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from earnmark.functions.text import exact_order_id, leading_order_id
 from earnmark.operators import checks, ledgers, reports
 from earnmark.operators.checks import RULES
+from earnmark.operators.keys import about_orders
 from earnmark.operators.orders import (
     PARTNER,
     STANDARD,
@@ -32,8 +34,9 @@ ALL_CHECKED = (STANDARD, PARTNER, RULES)
 class Payout:
     """The payout of ``settings.month``, or of several ``months`` in one pass over the tables.
 
-    The claims of each channel are staged, because the checks, the roster and the ledger all read
-    them and they are a small part of the tables they come from. Everything after them is lazy.
+    The tables hold all of history and a month concerns a small part of it. So each channel first
+    finds its orders and narrows the other tables to them. Results with several readers, such as
+    the claims that feed the checks, the roster and the ledger, are staged. The rest stay lazy.
     """
 
     def __init__(
@@ -48,14 +51,23 @@ class Payout:
         self.tables = Tables(spark, source, settings)
         self.store = Store(spark, settings.output)
 
+    def gather(self, *names: str) -> list:
+        """Several of the results below, worked out side by side."""
+        return run_together(self.spark, *(partial(getattr, self, name) for name in names))
+
     @computed_once
     def revenue(self) -> DataFrame:
         payments = live_payments(self.tables.payments, self.months)
-        return revenue_by_order(payments, self.tables.charges, self.settings.rates)
+        return stage(revenue_by_order(payments, self.tables.charges, self.settings.rates))
+
+    @computed_once
+    def paid_tables(self) -> Tables:
+        """The tables, narrowed to the orders that have revenue."""
+        return about_orders(self.tables, self.revenue, exact_order_id)
 
     @computed_once
     def standard_claims(self) -> DataFrame:
-        return stage(ledgers.priced_standard_claims(self.revenue, self.tables, self.settings))
+        return stage(ledgers.priced_standard_claims(self.revenue, self.paid_tables, self.settings))
 
     @computed_once
     def standard_ledger(self) -> DataFrame:
@@ -65,30 +77,36 @@ class Payout:
     @computed_once
     def partner_sales(self) -> DataFrame:
         orders, lists = self.tables.order_header, self.tables.exclusion_lists
-        return partner_sales(orders, lists, self.settings, self.months)
+        sales = partner_sales(orders, lists, self.settings, self.months)
+        return stage(sales.drop("charge_method", "note"))
 
     @computed_once
     def partner_claims(self) -> DataFrame:
-        return stage(ledgers.partner_claims(self.partner_sales, self.tables, self.settings))
+        tables = about_orders(self.tables, self.partner_sales, leading_order_id)
+        return stage(ledgers.partner_claims(self.partner_sales, tables, self.settings))
+
+    @computed_once
+    def profit_cache(self) -> ProfitCache:
+        """The saved cache, which the first run of all imports from the cache files."""
+        cache = ProfitCache(self.tables, self.store, self.settings)
+        cache.entries()
+        return cache
 
     @computed_once
     def profits(self) -> DataFrame:
         """The profit cache, after the barcodes it lacked have been looked up and saved."""
-        return ProfitCache(self.tables, self.store, self.settings).refresh(self.partner_sales)
+        cache, sales = self.gather("profit_cache", "partner_sales")
+        return cache.refresh(sales)
 
     @computed_once
     def partner_ledger(self) -> DataFrame:
-        claims, profits = run_together(
-            self.spark, lambda: self.partner_claims, lambda: self.profits
-        )
+        claims, profits = self.gather("partner_claims", "profits")
         return ledgers.build_partner_ledger(claims, profits, self.tables.split_rules, self.settings)
 
     @computed_once
     def ledger(self) -> DataFrame:
         """Both channels' ledgers, told apart by ``channel``."""
-        return stack_channels(
-            *run_together(self.spark, lambda: self.standard_ledger, lambda: self.partner_ledger)
-        )
+        return stack_channels(*self.gather("standard_ledger", "partner_ledger"))
 
     def named_ledger(self, channel: str) -> DataFrame:
         ledger = self.standard_ledger if channel == STANDARD else self.partner_ledger
@@ -97,7 +115,7 @@ class Payout:
     @computed_once
     def roster(self) -> DataFrame:
         """The reps of both channels."""
-        claims = run_together(self.spark, lambda: self.standard_claims, lambda: self.partner_claims)
+        claims = self.gather("standard_claims", "partner_claims")
         reps = reports.merge_reps(*map(reports.active_reps, claims))
         return stage(reports.build_roster(reps, self.tables, self.settings))
 
@@ -109,7 +127,7 @@ class Payout:
     @computed_once
     def summary(self) -> DataFrame:
         """Both channels' summaries, told apart by ``channel``."""
-        flows, roster = run_together(self.spark, lambda: self.flows, lambda: self.roster)
+        flows, roster = self.gather("flows", "roster")
         return reports.settle(flows, reports.roster_by_channel(roster), self.settings, PER_CHANNEL)
 
     def violations(self, *channels: str) -> DataFrame:

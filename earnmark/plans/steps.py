@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from earnmark.functions.text import first_label
 from earnmark.operators import ledgers, reports
 from earnmark.operators.deductions import attach_deductions, deduct, deduction_comment
 from earnmark.operators.orders import (
+    CHANNELS,
     PARTNER,
     STANDARD,
     attach_customer_name,
@@ -17,7 +20,7 @@ from earnmark.operators.orders import (
     partner_sales,
 )
 from earnmark.operators.periods import EVERY_MONTH
-from earnmark.operators.revenue import attach_charges, live_payments
+from earnmark.operators.revenue import attach_charges, live_payments, revenue_by_order
 from earnmark.operators.skew import expand_copies
 from earnmark.operators.splits import fold_split_rules, is_complete_rule
 from earnmark.plans.payout import Payout
@@ -42,7 +45,9 @@ def period_payments_extract(
 
 def order_revenue(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total each order's payments and refunds of the month separately, in dollars."""
-    revenue = Payout(spark, source, settings).revenue
+    tables = Tables(spark, source, settings)
+    payments = live_payments(tables.payments, [settings.month])
+    revenue = revenue_by_order(payments, tables.charges, settings.rates)
     return revenue.select("order_id", "revenue_payment", "revenue_refund")
 
 
@@ -53,9 +58,9 @@ def exclusion_ids(spark: SparkSession, source: str, settings: Settings = DEFAULT
 
 def _unpriced_claims(payout: Payout, channel: str) -> DataFrame:
     """A channel's claims without the amounts, which need neither items, fees nor profits."""
-    tables, settings = payout.tables, payout.settings
     if channel == PARTNER:
-        return ledgers.partner_claims(payout.partner_sales, tables, settings)
+        return payout.partner_claims
+    tables, settings = payout.paid_tables, payout.settings
     paid = ledgers.paid_standard_orders(payout.revenue, tables, settings)
     return ledgers.standard_claims(paid, tables, settings)
 
@@ -95,7 +100,7 @@ def order_deductions(spark: SparkSession, source: str, settings: Settings = DEFA
 
 def deducted_revenue(payout: Payout) -> DataFrame:
     """The revenue of every known order after deductions, whatever its channel or owner."""
-    tables = payout.tables
+    tables = payout.paid_tables
     known = payout.revenue.join(tables.order_header.select("order_id"), "order_id")
     return deduct(known, tables.order_items, tables.order_attributes, payout.settings)
 
@@ -120,8 +125,9 @@ def split_rule_terms(spark: SparkSession, source: str, settings: Settings = DEFA
 def rep_roster(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the reps who own an order of the month in either channel, with their seniors."""
     payout = Payout(spark, source, settings)
-    reps = [reports.active_reps(_unpriced_claims(payout, c)) for c in (STANDARD, PARTNER)]
-    return reports.build_roster(reports.merge_reps(*reps), payout.tables, settings).select(
+    claims = run_together(spark, *(partial(_unpriced_claims, payout, c) for c in CHANNELS))
+    reps = reports.merge_reps(*map(reports.active_reps, claims))
+    return reports.build_roster(reps, payout.tables, settings).select(
         "user_id", "role_id", "user_name", "senior_role_id", "in_standard", "in_partner"
     )
 
@@ -133,8 +139,7 @@ def partner_revenue_profile(
 
     The payment and refund counts take a missing revenue for one that is not known to be zero.
     """
-    payout = Payout(spark, source, settings)
-    claims, profits = run_together(spark, lambda: payout.partner_claims, lambda: payout.profits)
+    claims, profits = Payout(spark, source, settings).gather("partner_claims", "profits")
     counted = {
         "order_rows": "true",
         "null_revenue": "profit IS NULL",

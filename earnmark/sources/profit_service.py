@@ -38,9 +38,9 @@ class ProfitService(Protocol):
 
 def _histories(barcodes: DataFrame, calls: DataFrame, policy: LookupPolicy) -> DataFrame:
     """Where each lookup stands. The empty barcode fails without ever being asked about."""
-    known = barcodes.join(call_history(calls), "barcode", "left")
+    known = call_history(barcodes.join(calls, "barcode", "left"))
     unfinished = F.expr(f"barcode != '' AND NOT final AND calls < {policy.max_calls}")
-    return known.fillna({"calls": 0, "final": False}).withColumn("unfinished", unfinished)
+    return known.fillna({"calls": 0}).withColumn("unfinished", unfinished)
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,6 @@ class RecordedService:
             self.replies.filter("barcode != ''")
             .select("barcode", F.row_number().over(in_order).alias("call_no"), "http_status", "body")
             .filter(F.col("call_no") <= self.policy.max_calls)
-            .join(barcodes, "barcode")
         )
         finished = _histories(barcodes, calls, self.policy).withColumns(
             {

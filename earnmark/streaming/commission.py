@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import COMMISSION, REVENUE, commission_on, net_revenue, total
 from earnmark.functions.text import exact_order_id
-from earnmark.operators.keys import KeySet
+from earnmark.operators.keys import IdSet, about_orders
 from earnmark.operators.ledgers import (
     build_standard_ledger,
     paid_standard_orders,
@@ -18,23 +18,10 @@ from earnmark.operators.owners import attach_sole_owner
 from earnmark.operators.revenue import live_payments, revenue_by_order
 from earnmark.runtime import stage
 from earnmark.settings import DEFAULTS, Settings
-from earnmark.sources.tables import Tables
 from earnmark.streaming.payments import ORDER_TOTALS
 from earnmark.streaming.runner import Stream, add_to_totals
 
 
-def _about_orders(tables: Tables, revenue: DataFrame) -> Tables:
-    """The tables, cut down to the orders whose revenue a batch has changed."""
-    orders = KeySet(revenue, "order_id")
-    assignments = tables.order_owner.withColumn("order_id", exact_order_id("order_ref"))
-    return tables.replaced(
-        order_header=orders.narrow(tables.order_header),
-        order_items=orders.narrow(tables.order_items),
-        order_attributes=orders.narrow(tables.order_attributes),
-        order_owner=orders.narrow(assignments).drop("order_id"),
-    )
-
-
 def stream_rep_accrual(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -50,7 +37,7 @@ def stream_rep_accrual(
     def handle(batch: DataFrame, label: str) -> None:
         payments = live_payments(batch)
         revenue = stage(revenue_by_order(payments, stream.charges_of(payments), settings.rates))
-        tables = _about_orders(stream.tables, revenue)
+        tables = about_orders(stream.tables, revenue, exact_order_id)
         paid = paid_standard_orders(revenue, tables, settings)
         owned = attach_sole_owner(paid, tables.order_owner)
         included = exclude_samples(owned, tables.exclusion_lists, STANDARD)
@@ -95,8 +82,8 @@ def stream_standard_ledger(
         add_to_totals(totals, increments, label)
         revenue = totals.written_as(label)
 
-        tables = _about_orders(stream.tables, revenue)
-        samples = KeySet(paid_standard_orders(revenue, tables, settings), "sample_id")
+        tables = about_orders(stream.tables, revenue, exact_order_id)
+        samples = IdSet(paid_standard_orders(revenue, tables, settings), "sample_id")
         tables = tables.replaced(samples=samples.narrow(tables.samples))
         claims = priced_standard_claims(revenue, tables, settings)
         reworked = build_standard_ledger(claims, tables.split_rules, settings)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.periods import within_days
 from earnmark.functions.text import first_label, leading_order_id
-from earnmark.operators.keys import KeySet
+from earnmark.operators.keys import IdSet
 from earnmark.operators.orders import partner_channel, standard_channel
 from earnmark.operators.owners import attach_role, owner_problems
 from earnmark.operators.revenue import attach_charges, live_payments
@@ -88,8 +88,8 @@ def stream_order_first_payment(
             lambda: seen_payments.append(new_payments.dropna(), label),
         )
         news = [seen.written_as(label).select("order_id") for seen in (seen_orders, seen_payments)]
-        touched = KeySet(news[0].union(news[1]), "order_id")
-        orders, payments = touched.restrict(seen_orders.read()), touched.narrow(seen_payments.read())
+        touched = IdSet(news[0].union(news[1]), "order_id")
+        orders, payments = touched.narrow(seen_orders.read()), touched.narrow(seen_payments.read())
         result.upsert(early_payments(orders, payments, days), label)
 
     orders = standard_channel(stream.tables.stream("order_header"), settings)

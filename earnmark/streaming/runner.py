@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.money import or_zero
-from earnmark.operators.keys import KeySet
+from earnmark.operators.keys import IdSet
 from earnmark.runtime import stage
 from earnmark.settings import Settings
 from earnmark.sources.store import Store, StoredTable
@@ -41,7 +41,7 @@ class Stream:
 
     def charges_of(self, payments: DataFrame) -> DataFrame:
         """The charges, cut down to what a batch of payments needs."""
-        return KeySet(payments, "charge_id").narrow(self.tables.charges)
+        return IdSet(payments, "charge_id").narrow(self.tables.charges)
 
     def _run(self, rows: DataFrame, handle: BatchHandler, mode: str) -> None:
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
@@ -65,7 +65,9 @@ def add_to_totals(totals: StoredTable, increments: DataFrame, label: str) -> Non
     if totals.exists():
         increments = stage(increments)
         sums = [(name, kind) for name, kind in increments.dtypes if name not in totals.key]
-        stored = KeySet(increments, *totals.key).narrow(totals.read())
+        stored = totals.read()
+        if "order_id" in totals.key:
+            stored = IdSet(increments, "order_id").narrow(stored)
         before = stored.select(*totals.key, F.struct(*(name for name, _ in sums)).alias("before"))
         increments = increments.join(before, list(totals.key), "left").select(
             *totals.key,
