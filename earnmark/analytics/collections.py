@@ -14,7 +14,9 @@ from earnmark.operators.orders import flag_sandbox, standard_channel
 from earnmark.operators.owners import attach_sole_owner
 from earnmark.operators.periods import EVERY_MONTH, in_months
 from earnmark.operators.revenue import (
+    attach_charges,
     charge_revenue,
+    convert_currency,
     first_payment_by_order,
     live_payments,
     revenue_by_order,
@@ -22,6 +24,8 @@ from earnmark.operators.revenue import (
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.tables import Tables
 
+CLOSE_WAITS_DAYS = (0, 1, 3, 7, 14, 30)
+
 
 def currency_revenue_rollup(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
@@ -139,3 +143,36 @@ def customer_cohort_revenue(
         .join(sizes, "cohort_start")
         .select("cohort_start", "months_since", "cohort_size", "paying_customers", "net_revenue")
     )
+
+
+def close_delay_exposure(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show what each month would have had to restate had it closed some days after its end.
+
+    Payments that arrived after such a close are missed, and those deleted after it are withdrawn.
+    A wait that leaves nothing to restate has no row.
+    """
+    tables = Tables(spark, source, settings)
+    month_end = F.add_months("period_start", 1)
+    booked = in_months(tables.payments, "created_at", EVERY_MONTH).withColumns(
+        {
+            "arrival_day": F.datediff("received_at", month_end),
+            "deletion_day": F.datediff("deleted_at", month_end),
+        }
+    )
+    unsettled = booked.filter("greatest(arrival_day, deletion_day) >= 0")
+    missed = F.expr("arrival_day >= wait_days AND deletion_day IS NULL")
+    withdrawn = F.expr("arrival_day < wait_days AND deletion_day >= wait_days")
+    return (
+        convert_currency(attach_charges(unsettled, tables.charges), settings.rates)
+        .withColumn("wait_days", F.explode(F.lit(list(CLOSE_WAITS_DAYS))))
+        .filter(missed | withdrawn)
+        .groupBy("period_start", "wait_days")
+        .agg(
+            F.count_if(missed).alias("missed_payments"),
+            total(F.when(missed, F.col("revenue_usd")), REVENUE).alias("missed_revenue"),
+            F.count_if(withdrawn).alias("withdrawn_payments"),
+            total(F.when(withdrawn, F.col("revenue_usd")), REVENUE).alias("withdrawn_revenue"),
+        )
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earnmark.functions.money import CENTS, COMMISSION, REVENUE, net_revenue, total
+from earnmark.functions.money import CENTS, COMMISSION, REVENUE, net_revenue, or_zero, total
 from earnmark.functions.periods import month_number
 from earnmark.operators.orders import PARTNER, STANDARD
 from earnmark.operators.periods import EVERY_MONTH
@@ -39,13 +39,16 @@ def combined_rep_statement(
     return statement
 
 
+def _monthly_totals(payout: Payout) -> DataFrame:
+    """One row per month and rep, so windows over it are as small as the staff and the calendar."""
+    return payout.summary.groupBy("period_start", "new_sales_id").agg(
+        total("commission_final", CENTS).alias("total_final")
+    )
+
+
 def rep_payout_trend(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each rep's total payout from month to month, with change, year to date and rank."""
-    monthly = (
-        Payout(spark, source, settings, EVERY_MONTH)
-        .summary.groupBy("period_start", "new_sales_id")
-        .agg(total("commission_final", CENTS).alias("total_final"))
-    )
+    monthly = _monthly_totals(Payout(spark, source, settings, EVERY_MONTH))
     month = month_number("period_start")
     month_before = Window.partitionBy("new_sales_id").orderBy(month).rangeBetween(-1, -1)
     year_so_far = Window.partitionBy("new_sales_id", F.year("period_start")).orderBy(month)
@@ -61,6 +64,23 @@ def rep_payout_trend(spark: SparkSession, source: str, settings: Settings = DEFA
     )
 
 
+def clawback_carry_forward(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Turn monthly totals into what payroll can pay, recovering a negative month from later ones."""
+    monthly = _monthly_totals(Payout(spark, source, settings, EVERY_MONTH))
+    so_far = Window.partitionBy("new_sales_id").orderBy("period_start")
+    # Pay is never taken back, so all pay to date is the highest that earnings to date have been.
+    owed = F.greatest(F.max("earned_to_date").over(so_far), F.lit(0)) - F.col("earned_to_date")
+    return (
+        monthly.withColumn("earned_to_date", F.sum("total_final").over(so_far))
+        .withColumn("owed_after", owed.cast(CENTS))
+        .withColumn("owed_before", or_zero(F.lag("owed_after").over(so_far)))
+        .withColumn("payable", F.expr("total_final - owed_before + owed_after").cast(CENTS))
+        .select(*monthly.columns, "owed_before", "payable", "owed_after")
+    )
+
+
 def _first_per_rep(rows: DataFrame, order: list, count: int) -> DataFrame:
     """Number each rep's first rows. Every task cuts its own rows to ``count`` before the shuffle."""
     place = F.row_number().over(Window.partitionBy("sales_user_id").orderBy(*order))

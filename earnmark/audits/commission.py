@@ -5,10 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnmark.functions.money import CENTS, COMMISSION, percent_of, total
-from earnmark.operators.orders import PARTNER, STANDARD
+from earnmark.functions.money import (
+    CENTS,
+    COMMISSION,
+    REVENUE,
+    commission_on,
+    net_revenue,
+    percent_of,
+    total,
+)
+from earnmark.operators.checks import standard_fault
+from earnmark.operators.ledgers import attach_profit
+from earnmark.operators.orders import CHANNELS, stack_channels
+from earnmark.operators.periods import EVERY_MONTH
 from earnmark.operators.reports import roster_by_channel
-from earnmark.operators.splits import HOUSE, is_complete_rule
+from earnmark.operators.splits import (
+    HOUSE,
+    applied_terms_key,
+    fold_split_rules,
+    is_complete_rule,
+    terms_key,
+)
 from earnmark.plans.payout import Payout
 from earnmark.settings import DEFAULTS, Settings
 
@@ -50,7 +67,7 @@ def commission_reconciliation(
     reported = payout.summary.groupBy("channel").agg(
         total("commission_final", CENTS).alias("reported")
     )
-    channels = spark.range(1).select(F.explode(F.lit([STANDARD, PARTNER])).alias("channel"))
+    channels = spark.range(1).select(F.explode(F.lit(list(CHANNELS))).alias("channel"))
     return (
         channels.join(accounted, "channel", "left")
         .join(reported, "channel", "left")
@@ -85,11 +102,9 @@ def split_recipient_shares(
 ) -> DataFrame:
     """Compare what the rules promise each recipient with what it gets when the last takes all."""
     payout = Payout(spark, source, settings)
-    # Structs compare equal on null fields, so the general terms match on a null customer.
-    rule_customer = F.when(F.col("has_customer_terms"), F.col("customer_id")).alias("customer_id")
     earnings = (
         payout.ledger.filter("NOT is_sandbox AND commission_from_revenue IS NOT NULL")
-        .groupBy("channel", F.struct("role_id", rule_customer).alias("terms"), "paid_role_id")
+        .groupBy("channel", applied_terms_key(), "paid_role_id")
         .agg(
             F.sum("commission_from_revenue").alias("earned"),
             F.sum("paid_to_senior").alias("passed_on"),
@@ -97,7 +112,7 @@ def split_recipient_shares(
     )
     promises = (
         payout.tables.split_rules.filter(is_complete_rule() & (F.col("to_role_id") != HOUSE))
-        .groupBy(F.struct("role_id", "customer_id").alias("terms"), "to_role_id")
+        .groupBy(terms_key(), "to_role_id")
         .agg(F.sum("ratio").alias("ratio"))
     )
     credited = F.expr("if(to_role_id = paid_role_id, passed_on, NULL)")
@@ -110,3 +125,52 @@ def split_recipient_shares(
         )
         .withColumn("difference", F.expr("credited - promised").cast(COMMISSION))
     )
+
+
+def split_terms_usage(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how much each set of split terms has ever moved and when it last applied.
+
+    Terms that never applied are out of date, or name a rep who does not hold the customer.
+    """
+    payout = Payout(spark, source, settings, EVERY_MONTH)
+    usage = (
+        payout.ledger.filter("NOT is_sandbox")
+        .groupBy(applied_terms_key())
+        .agg(
+            F.count("*").alias("ledger_rows"),
+            total("paid_total", COMMISSION).alias("paid_total"),
+            F.max("period_start").alias("last_used"),
+        )
+    )
+    return (
+        fold_split_rules(payout.tables.split_rules)
+        .select(terms_key(), "role_id", "customer_id", "total_ratio")
+        .join(usage, "terms", "left")
+        .fillna(0, ["ledger_rows", "paid_total"])
+        .drop("terms")
+    )
+
+
+def quarantined_commission(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Put a price on each failed check, so that the costliest faults are fixed first.
+
+    An order counts once under each of its problems, and a sandbox order is worth nothing.
+    """
+    payout = Payout(spark, source, settings)
+    standard, partner, profits = payout.gather("standard_claims", "partner_claims", "profits")
+    return (
+        stack_channels(standard.withColumn("problem", standard_fault()), attach_profit(partner, profits))
+        .filter("problem IS NOT NULL")
+        .groupBy("channel", "problem", "order_id")
+        .agg(F.min(F.when(~F.col("is_sandbox"), net_revenue())).alias("net"))
+        .groupBy("channel", "problem")
+        .agg(
+            F.count("*").alias("order_count"),
+            total("net", REVENUE).alias("revenue_at_stake"),
+            commission_on(total("net", REVENUE), settings.commission_rate).alias(
+                "commission_at_stake"
+            ),
+        )
+    )

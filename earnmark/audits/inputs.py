@@ -9,7 +9,7 @@ from earnmark.functions.money import CENTS, or_zero
 from earnmark.operators.deductions import fee_entries
 from earnmark.operators.owners import sales_staff
 from earnmark.operators.skew import flag_members, lookup
-from earnmark.operators.splits import HOUSE, fold_split_rules, is_complete_rule
+from earnmark.operators.splits import HOUSE, fold_split_rules, is_complete_rule, terms_key
 from earnmark.runtime import union_all
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.tables import Tables
@@ -57,10 +57,8 @@ def orphan_reference_audit(
 def split_rule_audit(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List every finding against a split rule that would misdirect or overspend commission."""
     tables = Tables(spark, source, settings)
-    # Structs compare equal on null fields, which keeps a role's general rules together.
-    group = F.struct("role_id", "customer_id").alias("terms")
-    rules = tables.split_rules.select("*", group)
-    terms = fold_split_rules(tables.split_rules).select(group, "total_ratio", "paid_role_id")
+    rules = tables.split_rules.select("*", terms_key())
+    terms = fold_split_rules(tables.split_rules).select(terms_key(), "total_ratio", "paid_role_id")
     alike = ("terms", "ratio", "to_role_id")
     firsts = rules.groupBy(*alike).agg(F.min("rule_seq").alias("first_seq"))
     sales_roles = sales_staff(tables.staff, settings).selectExpr("role_id AS to_role_id").distinct()

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.periods import day, month_start
 from earnmark.operators.keys import IdSet
-from earnmark.settings import Month
+from earnmark.settings import DEFAULTS, Month, Settings
 from earnmark.sources.store import Store
 
 # An 'insert' carries the payment. A 'delete' carries only its id.
@@ -65,10 +65,11 @@ class PaymentCopy:
 
 
 def merge_payment_changes(changes: DataFrame, output: str | None = None) -> DataFrame:
-    """Apply a feed of whole months of changes to the copy in ``output``, and return the copy.
+    """Apply a feed of changes to the copy in ``output``, and return the copy.
 
     The feed is split in one pass into a batch per month of change time. Batches are applied
     oldest first, and a restart carries on with the first one that is not recorded as applied.
+    A batch is named after its content too, so a month that has grown since is applied again.
     """
     spark = changes.sparkSession
     copy = PaymentCopy(Store(spark, output))
@@ -76,6 +77,14 @@ def merge_payment_changes(changes: DataFrame, output: str | None = None) -> Data
         "changes", schema=f"{CHANGE_SCHEMA}, batch date", partition_by=["batch"]
     )
     batches = landing.replace(changes.withColumn("batch", month_start("changed_at"))).read()
-    for (start,) in sorted(batches.select("batch").distinct().collect()):
-        copy.apply(batches.filter(F.col("batch") == day(start)), str(Month.of(start)))
+    checksum = F.expr("sum(CAST(xxhash64(payment_id, change_kind, changed_at) AS decimal(28,0)))")
+    for start, content in sorted(batches.groupBy("batch").agg(checksum).collect()):
+        copy.apply(batches.filter(F.col("batch") == day(start)), f"{Month.of(start)}_{content}")
     return copy.payments()
+
+
+def payment_feed_merge(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Bring the stored copy of payments up to date from the Parquet change feed in ``source``."""
+    return merge_payment_changes(spark.read.schema(CHANGE_SCHEMA).parquet(source), settings.output)

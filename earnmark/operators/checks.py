@@ -49,10 +49,13 @@ def _violations(rows: DataFrame, channel: str, problem: Column) -> DataFrame:
     return found.filter("problem IS NOT NULL")
 
 
+def standard_fault() -> Column:
+    """The check that a priced standard claim fails. Having no rep is none: it just pays nobody."""
+    return F.expr("nullif(coalesce(problem, if(bad_fee, 'bad_fee', NULL)), 'unowned')")
+
+
 def standard_violations(priced_claims: DataFrame) -> DataFrame:
-    """A standard order without a rep is no violation: it is a direct sale and pays nobody."""
-    problem = F.coalesce("problem", F.when(F.col("bad_fee"), "bad_fee"))
-    return _violations(priced_claims, STANDARD, F.nullif(problem, F.lit("unowned")))
+    return _violations(priced_claims, STANDARD, standard_fault())
 
 
 def partner_violations(claims: DataFrame) -> DataFrame:

@@ -34,6 +34,17 @@ def is_complete_rule() -> Column:
     return F.expr("role_id IS NOT NULL AND ratio IS NOT NULL AND to_role_id IS NOT NULL")
 
 
+def terms_key() -> Column:
+    """Names a rule's set of terms. As a struct it also matches where the customer is null."""
+    return F.struct("role_id", "customer_id").alias("terms")
+
+
+def applied_terms_key() -> Column:
+    """The `terms_key` of the terms that a ledger row was split by."""
+    customer = F.expr("if(has_customer_terms, customer_id, NULL) AS customer_id")
+    return F.struct("role_id", customer).alias("terms")
+
+
 def fold_split_rules(rules: DataFrame) -> DataFrame:
     """One row of terms per role and customer. A null customer holds the role's general terms.
 
