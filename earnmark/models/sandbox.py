@@ -17,6 +17,8 @@ from earnmark.sources.tables import Tables
 
 # Every clue starts as if this many average customers had it, so that rare ones prove little.
 PRIOR_CUSTOMERS = 10
+# Among thousands of names some lean one way by chance, so a weight must be this clearly not 0.
+STANDARD_ERRORS = 3
 # A customer is suspected when its clues make a listing this many times as likely, in odds.
 SUSPICIOUS_ODDS = 5
 
@@ -64,10 +66,11 @@ def unlisted_sandbox_customers(
     prior_log_odds = math.log(prior / (1 - prior))
 
     shown = profiles.withColumn("clue", F.explode(F.array_compact("clues")))
-    odds = (F.count_if("is_sandbox") + PRIOR_CUSTOMERS * prior) / (
-        F.count_if(~F.col("is_sandbox")) + PRIOR_CUSTOMERS * (1 - prior)
-    )
-    weights = shown.groupBy("clue").agg((F.log(odds) - prior_log_odds).alias("weight"))
+    on_list = F.count_if("is_sandbox") + PRIOR_CUSTOMERS * prior
+    off_list = F.count_if(~F.col("is_sandbox")) + PRIOR_CUSTOMERS * (1 - prior)
+    weight = F.log(on_list / off_list) - prior_log_odds
+    is_proven = F.abs(weight) >= STANDARD_ERRORS * F.sqrt(1 / on_list + 1 / off_list)
+    weights = shown.groupBy("clue").agg(F.when(is_proven, weight).otherwise(0).alias("weight"))
 
     evidence = F.sum("weight")
     return (
@@ -76,7 +79,7 @@ def unlisted_sandbox_customers(
         .agg(
             commission_on("net_revenue", settings.commission_rate).alias("commission_at_stake"),
             F.round(1 / (1 + F.exp(-prior_log_odds - evidence)), 6).alias("sandbox_probability"),
-            F.max_by("clue", F.struct("weight", "clue")).alias("strongest_clue"),
+            F.expr("max_by(clue, struct(weight, clue)) FILTER (WHERE weight > 0) AS strongest_clue"),
             (evidence >= math.log(SUSPICIOUS_ODDS)).alias("suspected"),
         )
     )
