@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import CENTS, COMMISSION, REVENUE, net_revenue, or_zero, total
 from earnmark.functions.periods import month_number
-from earnmark.operators.orders import PARTNER, STANDARD
+from earnmark.operators.orders import CHANNELS, PARTNER, STANDARD
 from earnmark.operators.periods import EVERY_MONTH
-from earnmark.plans.payout import ALL_CHECKED, Payout
+from earnmark.plans.payout import Payout
 from earnmark.runtime import stage
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.delimited import write_csv
@@ -20,10 +20,9 @@ def combined_rep_statement(
 ) -> DataFrame:
     """Write the month's payroll file: one amount per rep, and the orders still without a profit."""
     payout = Payout(spark, source, settings)
-    if settings.strict:
-        payout.screen(*ALL_CHECKED)
+    (summary,) = payout.screened(CHANNELS, lambda: payout.summary)
     final = F.col("commission_final")
-    amounts = payout.summary.groupBy("new_sales_id", "sales_id", "sales_name").agg(
+    amounts = summary.groupBy("new_sales_id", "sales_id", "sales_name").agg(
         total("revenue", CENTS).alias("total_revenue"),
         total(F.when(F.col("channel") == STANDARD, final), CENTS).alias("standard_final"),
         total(F.when(F.col("channel") == PARTNER, final), CENTS).alias("partner_final"),

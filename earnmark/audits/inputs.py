@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import CENTS, or_zero
 from earnmark.operators.deductions import fee_entries
+from earnmark.operators.keys import flag_members
 from earnmark.operators.owners import sales_staff
-from earnmark.operators.skew import flag_members, lookup
+from earnmark.operators.skew import lookup
 from earnmark.operators.splits import HOUSE, fold_split_rules, is_complete_rule, terms_key
 from earnmark.runtime import union_all
 from earnmark.settings import DEFAULTS, Settings
@@ -61,11 +62,11 @@ def split_rule_audit(spark: SparkSession, source: str, settings: Settings = DEFA
     terms = fold_split_rules(tables.split_rules).select(terms_key(), "total_ratio", "paid_role_id")
     alike = ("terms", "ratio", "to_role_id")
     firsts = rules.groupBy(*alike).agg(F.min("rule_seq").alias("first_seq"))
-    sales_roles = sales_staff(tables.staff, settings).selectExpr("role_id AS to_role_id").distinct()
+    sales_roles = sales_staff(tables.staff, settings).selectExpr("role_id AS to_role_id")
 
     compared = lookup(lookup(rules, terms, "terms"), firsts, *alike)
-    compared = flag_members(compared, sales_roles, "recipient_known")
-    compared = flag_members(compared, tables.customers.select("customer_id"), "customer_known")
+    compared = flag_members(compared, sales_roles, "to_role_id", "recipient_known")
+    compared = flag_members(compared, tables.customers, "customer_id", "customer_known")
     findings = {
         "bad_ratio": "ratio <= 0 OR ratio > 100",
         "over_100": "total_ratio > 100",

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earnmark.functions.money import COMMISSION, REVENUE, total
+from earnmark.operators.keys import IdSet
 from earnmark.operators.periods import EVERY_MONTH
-from earnmark.operators.skew import lookup
 from earnmark.plans.payout import Payout
-from earnmark.plans.steps import deducted_revenue
 from earnmark.runtime import stage
 from earnmark.settings import DEFAULTS, Settings
 
@@ -20,8 +19,8 @@ def repeated_deductions(
     """Find orders paid in instalments whose kit or fees are deducted again in a later month."""
     deduction = F.expr("fees_deducted + if(kit_amount != 0, product_deducted, 0)")
     return (
-        deducted_revenue(Payout(spark, source, settings, EVERY_MONTH))
-        .withColumn("deduction", deduction)
+        Payout(spark, source, settings, EVERY_MONTH)
+        .adjusted_revenue.withColumn("deduction", deduction)
         .filter("deduction > 0")
         .groupBy("order_id")
         .agg(
@@ -49,19 +48,22 @@ def samples_paid_twice(
     commission = F.col("commission_from_revenue")
     earned = stage(ledger.filter(commission > 0).select("sample_id", *counted, commission))
     # Few samples qualify, so they are picked out cheaply before anything is counted distinctly.
-    repeated = (
-        earned.groupBy("sample_id")
-        .agg(F.min("order_id").alias("first_order_id"), F.max("order_id").alias("last_order_id"))
-        .filter("first_order_id != last_order_id")
-    )
-    excess = F.when(F.col("order_id") != F.col("first_order_id"), commission)
+    spans = earned.groupBy("sample_id").agg(F.expr("min(order_id) < max(order_id) AS several"))
+    by_order = Window.partitionBy("order_id")
     return (
-        lookup(earned, repeated, "sample_id", how="inner")
+        IdSet(spans.filter("several"), "sample_id")
+        .narrow(earned)
+        .groupBy("sample_id", *counted)
+        .agg(F.sum(commission).alias("earned"))
+        .withColumn("order_earned", F.sum("earned").over(by_order).cast(COMMISSION))
         .groupBy("sample_id")
         .agg(
             *(F.count_distinct(column).alias(name) for column, name in counted.items()),
-            F.min("first_order_id").alias("first_order_id"),
-            total(commission, COMMISSION).alias("total_commission"),
-            total(excess, COMMISSION).alias("excess_commission"),
+            F.min("order_id").alias("first_order_id"),
+            total("earned", COMMISSION).alias("total_commission"),
+            F.min_by("order_earned", "order_id").alias("first_earned"),
         )
+        .filter("order_count >= 2")
+        .withColumn("excess_commission", F.expr("total_commission - first_earned").cast(COMMISSION))
+        .drop("first_earned")
     )

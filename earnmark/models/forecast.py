@@ -19,7 +19,7 @@ from earnmark.sources.tables import Tables
 HISTORY_WEEKS = 12
 # Each week counts this much of the one after it.
 WEEKLY_DECAY = 0.85
-# In learning, an order's week counts for at most this many times the 95th percentile.
+# In learning, a payment counts for at most this many times the 95th percentile.
 OUTLIER_FACTOR = 4
 # Growth is projected at no more than this rate per week, either way.
 MAX_WEEKLY_GROWTH = 0.02
@@ -39,8 +39,9 @@ def _order_weeks(tables: Tables, settings: Settings, first_week: date) -> DataFr
 def _tamed_weeks(recent: DataFrame) -> DataFrame:
     """Revenue per rep and week, with mistyped amounts cut back to a plausible size."""
     average = F.expr("double(revenue) / payment_count")
-    usual = recent.filter("revenue != 0").agg(F.percentile_approx(F.abs(average), 0.95)).first()[0]
-    limit = F.lit(OUTLIER_FACTOR * (usual or 0.0))
+    # Sizes rounded on a log scale take few values, so their percentile is cheap and repeatable.
+    log_size = F.round(F.log10(F.abs(average)), 2)
+    limit = F.lit(OUTLIER_FACTOR * 10 ** (recent.agg(F.percentile(log_size, 0.95)).first()[0] or 0))
     tamed = F.greatest(-limit, F.least(limit, average)) * F.col("payment_count")
     return recent.groupBy("sales_user_id", "week").agg(F.sum(tamed).alias("revenue"))
 
@@ -83,6 +84,6 @@ def rep_revenue_forecast(
             "sales_user_id",
             F.date_add(day(first_week), week * 7).alias("week_start"),
             "actual_revenue",
-            (F.col("level") * F.pow(F.lit(1 + growth), week)).alias("forecast_revenue"),
+            F.round(F.col("level") * F.pow(F.lit(1 + growth), week), 2).alias("forecast_revenue"),
         )
     )

@@ -71,5 +71,5 @@ def partner_profit_estimate(
     examples = stage(_count_items(orders, tables.order_items).drop("lines"))
     known = examples.filter("NOT is_new AND cached_profit IS NOT NULL")
     return _predict(known, examples.filter("is_new")).selectExpr(
-        "barcode", "order_id", "cached_profit", "prediction AS estimated_profit"
+        "barcode", "order_id", "cached_profit", "round(prediction, 2) AS estimated_profit"
     )

@@ -85,4 +85,4 @@ def refund_risk_model(
     )
     examples = stage(_describe_orders(orders, tables, settings, days))
     scored = _score(examples.filter("NOT is_new"), examples.filter("is_new"))
-    return scored.selectExpr("order_id", "refunded", "prediction AS refund_probability")
+    return scored.selectExpr("order_id", "refunded", "round(prediction, 6) AS refund_probability")

@@ -1,4 +1,8 @@
-"""Cutting whole-history tables down to the ids of one month or batch before they are shuffled."""
+"""Sets of ids, packed 64 neighbours to a word.
+
+Ids are handed out in sequence, so packing shrinks a set many times over before it is shuffled or
+broadcast. The sets are exact whatever the ids are.
+"""
 
 from __future__ import annotations
 
@@ -7,33 +11,53 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earnmark.operators.skew import MAX_BROADCAST_ROWS, lookup
 from earnmark.runtime import stage
 from earnmark.sources.tables import Tables
 
-# A word is two longs, so this many take a few tens of megabytes on each executor.
-MAX_BROADCAST_WORDS = 1_000_000
+
+def _word(column: str) -> Column:
+    return F.shiftright(column, 6)
+
+
+def _bit(column: str) -> Column:
+    return F.expr(f"shiftleft(1L, int({column} & 63))")
+
+
+def _packed(rows: DataFrame, column: str) -> DataFrame:
+    return rows.groupBy(_word(column).alias("word")).agg(F.bit_or(_bit(column)).alias("bits"))
+
+
+def _is_set(column: str) -> Column:
+    return _bit(column).bitwiseAND(F.col("bits")) != 0
+
+
+def flag_members(rows: DataFrame, members: DataFrame, column: str, flag: str) -> DataFrame:
+    """Add a flag, never null, that tells whether a row's id occurs in that column of ``members``."""
+    located = lookup(rows.withColumn("word", _word(column)), _packed(members, column), "word")
+    return located.withColumn(flag, _is_set(column).eqNullSafe(True)).drop("word", "bits")
 
 
 class IdSet:
-    """The ids in a column, packed 64 neighbours to a word and broadcast only if they count few."""
+    """The ids of one month or batch, for cutting whole-history tables down before a shuffle."""
 
     def __init__(self, rows: DataFrame, column: str):
-        word, bit = f"shiftright({column}, 6)", f"shiftleft(1L, int({column} & 63))"
-        words = stage(rows.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bit}) AS bits")))
-        count, low, high = words.selectExpr("count(*)", "min(word) * 64", "max(word) * 64 + 63").first()
-        self._few = count <= MAX_BROADCAST_WORDS
-        self._words = F.broadcast(words) if self._few else words
-        self._in_range = F.col(column).between(low, high)
-        self._in_words = F.expr(f"word = {word} AND (bits & {bit}) != 0")
+        self._column = column
+        self._words = stage(_packed(rows, column))
+        extent = self._words.selectExpr("count(*)", "min(word) * 64", "max(word) * 64 + 63")
+        self._word_count, self._low, self._high = extent.first()
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """Drop rows with other ids while the table is scanned. The join that follows decides.
 
         The range of the ids always applies and lets the source skip whole files. The ids
-        themselves apply only if they can be broadcast, so some other rows may remain.
+        themselves apply only if they are few enough to broadcast, so other rows may remain.
         """
-        in_range = table.filter(self._in_range)
-        return in_range.join(self._words, self._in_words, "left_semi") if self._few else in_range
+        in_range = table.filter(F.col(self._column).between(self._low, self._high))
+        if self._word_count > MAX_BROADCAST_ROWS:
+            return in_range
+        is_member = (F.col("word") == _word(self._column)) & _is_set(self._column)
+        return in_range.join(F.broadcast(self._words), is_member, "left_semi")
 
 
 def about_orders(tables: Tables, rows: DataFrame, order_id_of: Callable[[str], Column]) -> Tables:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from earnmark.functions.money import payment_part, refund_part
 from earnmark.functions.text import exact_order_id, first_label, leading_order_id
 from earnmark.operators.deductions import deduct, deduction_comment
+from earnmark.operators.keys import flag_members
 from earnmark.operators.orders import STANDARD, exclude_samples, flag_sandbox, standard_channel
 from earnmark.operators.owners import attach_owners, attach_role, owner_problems
 from earnmark.operators.periods import PER_MONTH
-from earnmark.operators.skew import expand_copies, flag_members, lookup
+from earnmark.operators.skew import expand_copies, lookup
 from earnmark.operators.splits import AMOUNTS, allocate
 from earnmark.settings import Settings
 from earnmark.sources.tables import Tables
@@ -44,7 +45,7 @@ def standard_claims(paid_orders: DataFrame, tables: Tables, settings: Settings)
     """Claims on standard orders. An assignment must spell the order's id exactly."""
     owned = attach_owners(paid_orders, tables.order_owner, exact_order_id)
     kept = exclude_samples(owned, tables.exclusion_lists, STANDARD)
-    checked = flag_members(kept, tables.samples.select("sample_id"), "sample_is_known")
+    checked = flag_members(kept, tables.samples, "sample_id", "sample_is_known")
     return _vetted(checked, tables, settings, {"missing_sample": ~F.col("sample_is_known")})
 
 

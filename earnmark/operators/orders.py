@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnmark.functions.text import full_name, is_marker, listed_id
+from earnmark.operators.keys import flag_members
 from earnmark.operators.periods import in_months
-from earnmark.operators.skew import flag_members, lookup
+from earnmark.operators.skew import lookup
 from earnmark.settings import Month, Settings
 
 STANDARD, PARTNER = "standard", "partner"
@@ -49,26 +50,25 @@ def partner_sales(
 
 
 def listed_ids(lists: DataFrame) -> DataFrame:
-    """The distinct ids on each list, leaving out entries that are not numbers."""
+    """The id in each entry of the lists, leaving out entries that are not numbers."""
     entries = lists.select("list_name", listed_id("entry_text").alias("listed_id"))
-    return entries.filter("listed_id IS NOT NULL").distinct()
+    return entries.filter("listed_id IS NOT NULL")
 
 
-def _ids_on(lists: DataFrame, list_name: str, column: str) -> DataFrame:
-    on_list = listed_ids(lists.filter(F.col("list_name") == list_name))
-    return on_list.select(F.col("listed_id").alias(column))
+def _flag_listed(rows: DataFrame, lists: DataFrame, name: str, column: str, flag: str) -> DataFrame:
+    members = listed_ids(lists.filter(F.col("list_name") == name))
+    return flag_members(rows, members.withColumnRenamed("listed_id", column), column, flag)
 
 
 def exclude_samples(orders: DataFrame, lists: DataFrame, channel: str) -> DataFrame:
     """Drop the orders without a sample, and those whose sample the channel has listed."""
-    excluded = _ids_on(lists, EXCLUDED_SAMPLE_LISTS[channel], "sample_id")
-    flagged = flag_members(orders.filter("sample_id IS NOT NULL"), excluded, "is_excluded")
-    return flagged.filter("NOT is_excluded").drop("is_excluded")
+    flagged = _flag_listed(orders, lists, EXCLUDED_SAMPLE_LISTS[channel], "sample_id", "excluded")
+    return flagged.filter("sample_id IS NOT NULL AND NOT excluded").drop("excluded")
 
 
 def flag_sandbox(rows: DataFrame, lists: DataFrame) -> DataFrame:
     """Add ``is_sandbox``, which is true for the customers listed as test accounts."""
-    return flag_members(rows, _ids_on(lists, SANDBOX_LIST, "customer_id"), "is_sandbox")
+    return _flag_listed(rows, lists, SANDBOX_LIST, "customer_id", "is_sandbox")
 
 
 def attach_customer_name(rows: DataFrame, customers: DataFrame, channel: str) -> DataFrame:

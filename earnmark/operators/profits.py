@@ -106,10 +106,7 @@ def lookup_outcomes(histories: DataFrame, policy: LookupPolicy) -> DataFrame:
     )
 
 
-def distinct_barcodes(orders: DataFrame) -> DataFrame:
-    return orders.select("barcode").filter("barcode IS NOT NULL").distinct()
-
-
-def uncached_barcodes(orders: DataFrame, cache: DataFrame) -> DataFrame:
-    """The orders' barcodes that have no entry. A cached failure counts as an entry."""
-    return distinct_barcodes(orders).join(cache.select("barcode"), "barcode", "left_anti")
+def barcode_usage(orders: DataFrame) -> DataFrame:
+    """The orders' distinct barcodes, each with its ``order_count``."""
+    labelled = orders.filter("barcode IS NOT NULL")
+    return labelled.groupBy("barcode").agg(F.count("*").alias("order_count"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COPIES_PER_CHUNK = 10_000
+# Only rows of two ids are broadcast on request, and this many take a few tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
@@ -22,10 +24,12 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     return laned_rows.join(laned_table, [*key, "lane"], how).drop("lane")
 
 
-def flag_members(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add a column, never null, that tells whether a row's key is among the distinct ``keys``."""
-    flagged = lookup(rows, keys.withColumn(flag, F.lit(True)), *keys.columns)
-    return flagged.withColumn(flag, F.isnotnull(flag))
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Count a table of ids and mark it for broadcast if it is small, or else leave it be.
+
+    This is for stateful streams, which run without adaptive execution.
+    """
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
 def expand_copies(rows: DataFrame) -> DataFrame:

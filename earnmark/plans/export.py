@@ -7,30 +7,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnmark.operators.orders import PARTNER, STANDARD, stack_channels
+from earnmark.operators.orders import CHANNELS, stack_channels
 from earnmark.operators.reports import DETAIL_COLUMNS
 from earnmark.operators.sequences import Sequences
 from earnmark.plans.monthly import detail_report
-from earnmark.plans.payout import ALL_CHECKED, Payout
+from earnmark.plans.payout import Payout
 from earnmark.runtime import run_together
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.delimited import read_csv, write_csv
 
 
-def _export(payout: Payout, channel: str) -> DataFrame:
-    report = detail_report(payout, channel)
-    export = write_csv(report, payout.store, "exports", payout.settings.month, f"{channel}_details")
-    return read_csv(export, report.schema)
-
-
 def detail_report_export(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Export both detail reports as CSV, and return the files' rows numbered as they stand."""
     payout = Payout(spark, source, settings)
-    if settings.strict:
-        payout.screen(*ALL_CHECKED)
-    exports = run_together(spark, *(partial(_export, payout, c) for c in (STANDARD, PARTNER)))
+
+    def export(channel: str, report: DataFrame) -> DataFrame:
+        files = write_csv(report, payout.store, "exports", settings.month, f"{channel}_details")
+        return read_csv(files, report.schema)
+
+    details = payout.screened(CHANNELS, *(partial(detail_report, payout, c) for c in CHANNELS))
+    exports = run_together(spark, *(partial(export, *pair) for pair in zip(CHANNELS, details)))
     lines = Sequences.of(stack_channels(*exports), ["channel"], ["file_no", "file_place"])
     numbered = lines.look_back(sums={"lines_before": F.lit(1)}).rows
     return numbered.selectExpr("channel", "lines_before + 1 AS line_no", *DETAIL_COLUMNS)

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earnmark.operators import checks, reports
-from earnmark.operators.checks import RULES
 from earnmark.operators.ledgers import PARTNER_LEDGER_COLUMNS, STANDARD_LEDGER_COLUMNS
-from earnmark.operators.orders import PARTNER, STANDARD
+from earnmark.operators.orders import CHANNELS, PARTNER, STANDARD
 from earnmark.operators.periods import PER_MONTH
-from earnmark.plans.payout import ALL_CHECKED, Payout
+from earnmark.plans.payout import Payout
 from earnmark.runtime import run_together, stage, union_all
 from earnmark.settings import DEFAULTS, Settings
 
 
 def detail_report(payout: Payout, channel: str) -> DataFrame:
     """A channel's detail report, in the order in which it is stored."""
-    rows_of = reports.standard_detail_rows if channel == STANDARD else reports.partner_detail_rows
-    return rows_of(payout.named_ledger(channel)).orderBy(*reports.DETAIL_KEY)
+    ledger = payout.named_ledger(channel)
+    if channel == STANDARD:
+        return reports.standard_detail_rows(ledger).orderBy("sample_id")
+    return reports.partner_detail_rows(ledger).orderBy(*reports.DETAIL_KEY)
 
 
 def summary_report(payout: Payout, channel: str) -> DataFrame:
@@ -41,24 +43,14 @@ REPORTS = {
 }
 
 
-def _publish(payout: Payout, name: str) -> DataFrame:
-    table = payout.store.table("reports", payout.settings.month, name)
-    return table.replace(REPORTS[name](payout)).read()
-
-
-def _publish_all(payout: Payout) -> dict[str, DataFrame]:
-    published = run_together(payout.spark, *(partial(_publish, payout, name) for name in REPORTS))
-    return dict(zip(REPORTS, published))
+def _publish(payout: Payout, channels: Sequence[str], names: Iterable[str]) -> list[DataFrame]:
+    """Check the channels, then replace the month's named reports and return them as stored."""
 
+    def write(name: str, report: DataFrame) -> DataFrame:
+        return payout.store.table("reports", payout.settings.month, name).replace(report).read()
 
-def _screened(spark: SparkSession, source: str, settings: Settings, *channels: str) -> Payout:
-    payout = Payout(spark, source, settings)
-    steps = [partial(payout.screen, *channels, RULES)]
-    if PARTNER in channels and not settings.strict:
-        # No check can stop this run, so the lookups need not wait for them.
-        steps.append(lambda: payout.profits)
-    run_together(spark, *steps)
-    return payout
+    built = payout.screened(channels, *(partial(REPORTS[name], payout) for name in names))
+    return run_together(payout.spark, *(partial(write, *named) for named in zip(names, built)))
 
 
 def monthly_payout_run(
@@ -69,55 +61,52 @@ def monthly_payout_run(
     All checks finish before any report is written. The run can be repeated or restarted at any
     point: saved lookups are not made again, and a report shows only once it is complete.
     """
-    published = _publish_all(_screened(spark, source, settings, STANDARD, PARTNER))
-    totals = [reports.report_totals(name, report) for name, report in published.items()]
-    return union_all(totals)
-
-
-def standard_ledger(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The month's payments, less deductions, as commission and shares for each sample."""
-    payout = _screened(spark, source, settings, STANDARD)
-    return payout.named_ledger(STANDARD).select(*STANDARD_LEDGER_COLUMNS)
-
-
-def partner_ledger(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The looked-up profit of the month's partner orders, as commission and shares."""
-    payout = _screened(spark, source, settings, PARTNER)
-    return payout.named_ledger(PARTNER).select(*PARTNER_LEDGER_COLUMNS)
+    payout = Payout(spark, source, settings)
+    payout.tables.verify_columns()
+    return union_all(map(reports.report_totals, REPORTS, _publish(payout, CHANNELS, REPORTS)))
 
 
 def standard_details(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the standard channel's revenue, commission and deductions for each sample."""
-    return _publish(_screened(spark, source, settings, STANDARD), "standard_details")
+    return _publish(Payout(spark, source, settings), [STANDARD], ["standard_details"])[0]
 
 
 def standard_summary(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish each rep's standard payout: own commission, shares received and shares given."""
-    return _publish(_screened(spark, source, settings, STANDARD), "standard_summary")
+    return _publish(Payout(spark, source, settings), [STANDARD], ["standard_summary"])[0]
 
 
 def partner_details(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the partner channel's amounts for each sample, null where a lookup failed."""
-    return _publish(_screened(spark, source, settings, PARTNER), "partner_details")
+    return _publish(Payout(spark, source, settings), [PARTNER], ["partner_details"])[0]
 
 
 def partner_summary(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the partner payout of the reps of both channels. Failed lookups add nothing."""
-    return _publish(_screened(spark, source, settings, PARTNER), "partner_summary")
+    return _publish(Payout(spark, source, settings), [PARTNER], ["partner_summary"])[0]
 
 
-def payout_input_violations(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Quarantine every order and rule of the month that cannot be paid correctly."""
-    return Payout(spark, source, settings).quarantine(*ALL_CHECKED)
+def _screened_ledger(payout: Payout, channel: str) -> DataFrame:
+    return payout.screened([channel], partial(payout.named_ledger, channel))[0]
+
+
+def standard_ledger(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Turn the month's payments, less deductions, into commission and shares for each sample."""
+    ledger = _screened_ledger(Payout(spark, source, settings), STANDARD)
+    return ledger.select(*STANDARD_LEDGER_COLUMNS)
 
 
-def violation_examples(
+def partner_ledger(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Turn the looked-up profit of the month's partner orders into commission and shares."""
+    ledger = _screened_ledger(Payout(spark, source, settings), PARTNER)
+    return ledger.select(*PARTNER_LEDGER_COLUMNS)
+
+
+def payout_input_violations(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List the first offenders and the full count of each failed check."""
-    return checks.first_offenders(Payout(spark, source, settings).violations(*ALL_CHECKED))
+    """Quarantine every order and rule of the month that cannot be paid correctly."""
+    return Payout(spark, source, settings).quarantine(CHANNELS)
 
 
 def payout_release_gate(
@@ -128,11 +117,11 @@ def payout_release_gate(
     With ``settings.strict``, a failed check raises `PayoutBlocked` instead of returning.
     """
     payout = Payout(spark, source, settings)
-    violations = payout.violations(*ALL_CHECKED)
+    payout.tables.verify_columns()
+    violations = payout.violations(CHANNELS)
     tally = stage(checks.tally_checks(violations))
     if tally.first().may_publish:
-        payout.quarantine(*ALL_CHECKED)
-        _publish_all(payout)
+        _publish(payout, CHANNELS, REPORTS)
     elif settings.strict:
         checks.raise_on_violation(violations)
     return tally

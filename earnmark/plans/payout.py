@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earnmark.functions.text import exact_order_id, leading_order_id
 from earnmark.operators import checks, ledgers, reports
-from earnmark.operators.checks import RULES
+from earnmark.operators.deductions import deduct
 from earnmark.operators.keys import about_orders
 from earnmark.operators.orders import (
     PARTNER,
@@ -28,7 +28,6 @@ from earnmark.sources.store import Store
 from earnmark.sources.tables import Tables
 
 PER_CHANNEL = (*PER_MONTH, "channel")
-ALL_CHECKED = (STANDARD, PARTNER, RULES)
 
 
 class Payout:
@@ -65,6 +64,19 @@ class Payout:
         """The tables, narrowed to the orders that have revenue."""
         return about_orders(self.tables, self.revenue, exact_order_id)
 
+    @computed_once
+    def adjusted_revenue(self) -> DataFrame:
+        """The revenue of every known order after deductions, whatever its channel or owner."""
+        tables = self.paid_tables
+        known = self.revenue.join(tables.order_header.select("order_id"), "order_id")
+        return deduct(known, tables.order_items, tables.order_attributes, self.settings)
+
+    @computed_once
+    def unpriced_standard_claims(self) -> DataFrame:
+        """The standard claims for jobs that need no amounts, and so neither items nor fees."""
+        paid = ledgers.paid_standard_orders(self.revenue, self.paid_tables, self.settings)
+        return ledgers.standard_claims(paid, self.paid_tables, self.settings)
+
     @computed_once
     def standard_claims(self) -> DataFrame:
         return stage(ledgers.priced_standard_claims(self.revenue, self.paid_tables, self.settings))
@@ -87,10 +99,7 @@ class Payout:
 
     @computed_once
     def profit_cache(self) -> ProfitCache:
-        """The saved cache, which the first run of all imports from the cache files."""
-        cache = ProfitCache(self.tables, self.store, self.settings)
-        cache.entries()
-        return cache
+        return ProfitCache(self.tables, self.store, self.settings).saved()
 
     @computed_once
     def profits(self) -> DataFrame:
@@ -130,28 +139,39 @@ class Payout:
         flows, roster = self.gather("flows", "roster")
         return reports.settle(flows, reports.roster_by_channel(roster), self.settings, PER_CHANNEL)
 
-    def violations(self, *channels: str) -> DataFrame:
-        """What fails the checks of these channels, with repeats counted in ``copies``."""
-        finders = {
-            STANDARD: lambda: checks.standard_violations(self.standard_claims),
-            PARTNER: lambda: checks.partner_violations(self.partner_claims),
-            RULES: lambda: checks.rule_violations(self.tables.split_rules),
-        }
-        found = run_together(self.spark, *(finders[channel] for channel in channels))
-        return union_all(found)
-
-    def quarantine(self, *channels: str) -> DataFrame:
-        """Replace the month's quarantine of these channels, and return what it now holds."""
-
-        def write(channel: str) -> DataFrame:
-            table = self.store.table("quarantine", self.settings.month, channel)
-            return table.replace(expand_copies(self.violations(channel))).read()
-
-        written = run_together(self.spark, *(partial(write, channel) for channel in channels))
-        return union_all(written)
-
-    def screen(self, *channels: str) -> None:
-        """Quarantine the offending rows. A strict run stops here if there are any."""
-        self.quarantine(*channels)
-        if self.settings.strict:
-            checks.raise_on_violation(self.violations(*channels))
+    def violations(self, channels: Sequence[str]) -> DataFrame:
+        """What fails the checks on these channels and on the rules. ``copies`` counts repeats."""
+        return self._for_each_subject(channels, self._violations_of)
+
+    def quarantine(self, channels: Sequence[str]) -> DataFrame:
+        """Replace the month's quarantine of these channels and of the rules, and return it."""
+
+        def write(subject: str) -> DataFrame:
+            table = self.store.table("quarantine", self.settings.month, subject)
+            return table.replace(expand_copies(self._violations_of(subject))).read()
+
+        return self._for_each_subject(channels, write)
+
+    def screened(self, channels: Sequence[str], *builds: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Quarantine the offending rows, and only then hand over what ``builds`` return.
+
+        A strict run raises instead if there are any, before it builds or looks up anything.
+        """
+        if not self.settings.strict:
+            return run_together(self.spark, partial(self.quarantine, channels), *builds)[1:]
+        self.quarantine(channels)
+        checks.raise_on_violation(self.violations(channels))
+        return run_together(self.spark, *builds)
+
+    def _violations_of(self, subject: str) -> DataFrame:
+        if subject == STANDARD:
+            return checks.standard_violations(self.standard_claims)
+        if subject == PARTNER:
+            return checks.partner_violations(self.partner_claims)
+        return checks.rule_violations(self.tables.split_rules)
+
+    def _for_each_subject(
+        self, channels: Sequence[str], action: Callable[[str], DataFrame]
+    ) -> DataFrame:
+        actions = [partial(action, subject) for subject in (*channels, checks.RULES)]
+        return union_all(run_together(self.spark, *actions))

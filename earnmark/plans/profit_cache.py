@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from earnmark.operators.orders import is_partner, partner_sales
 from earnmark.operators.profits import (
-    distinct_barcodes,
+    barcode_usage,
     latest_cache_entries,
     parse_cache_files,
     parse_replies,
-    uncached_barcodes,
 )
 from earnmark.runtime import run_together
 from earnmark.settings import DEFAULTS, Settings
@@ -67,24 +66,30 @@ class ProfitCache:
         self._table = store.table("profit_cache", schema=_SCHEMA, key=["barcode"])
 
     def entries(self) -> DataFrame:
+        """The saved entries, or those of the cache files while nothing has been saved."""
+        return self._table.read() if self._table.exists() else self._filed_entries()
+
+    def lacking(self, orders: DataFrame) -> DataFrame:
+        """The orders' barcodes that have no entry. A cached failure counts as an entry."""
+        return barcode_usage(orders).join(self.entries(), "barcode", "left_anti")
+
+    def saved(self) -> ProfitCache:
+        """This cache, after the files have been imported if it was never saved before."""
         if not self._table.exists():
             self.import_files()
-        return self._table.read()
+        return self
 
     def import_files(self) -> None:
-        """Take over the files' entries, except where the service has answered since."""
-        filed = filed_profits(self._tables, self._settings).selectExpr(
-            *_ENTRY, "false AS fetched", "false AS retried", "0 AS calls"
-        )
+        """Save the files' entries, except where the service has answered since."""
         if self._table.exists():
             answered = self._table.read().filter("fetched OR retried")
-            self._table.upsert(filed.join(answered, "barcode", "left_anti"))
+            self._table.upsert(self._filed_entries().join(answered, "barcode", "left_anti"))
         else:
-            self._table.replace(filed)
+            self._table.replace(self._filed_entries())
 
     def refresh(self, orders: DataFrame) -> DataFrame:
         """Look up and save the orders' barcodes that have no entry. Returns all entries."""
-        outcomes = self._look_up(uncached_barcodes(orders, self.entries()))
+        outcomes = self._look_up(self.saved().lacking(orders))
         self._table.append(
             outcomes.selectExpr(*_ENTRY, "true AS fetched", "false AS retried", "calls")
         )
@@ -92,15 +97,20 @@ class ProfitCache:
 
     def retry_failures(self) -> DataFrame:
         """Ask again about every failed entry and save the answers. Returns all entries."""
-        failures = self.entries().filter("failed").select("barcode", "fetched")
-        outcomes = self._look_up(failures.select("barcode")).join(failures, "barcode")
+        failures = self.saved().entries().filter("failed").select("barcode", "fetched")
+        outcomes = self._look_up(failures).join(failures, "barcode")
         self._table.upsert(outcomes.selectExpr(*_ENTRY, "fetched", "true AS retried", "calls"))
         return self._table.read()
 
+    def _filed_entries(self) -> DataFrame:
+        filed = filed_profits(self._tables, self._settings)
+        return filed.selectExpr(*_ENTRY, "false AS fetched", "false AS retried", "0 AS calls")
+
     def _look_up(self, barcodes: DataFrame) -> DataFrame:
         # A run that stops before it saves finds the cache at the same version, and so resumes.
         errand = f"after-cache-{self._table.version()}"
-        return profit_service(self._tables, self._store, self._settings, errand).look_up(barcodes)
+        service = profit_service(self._tables, self._store, self._settings, errand)
+        return service.look_up(barcodes.select("barcode"))
 
 
 def profit_cache_import(
@@ -131,7 +141,7 @@ def profit_lookup(spark: SparkSession, source: str, settings: Settings = DEFAULT
     tables, store = Tables(spark, source, settings), Store(spark, settings.output)
     outcomes = store.table("profit_lookup")
     service = profit_service(tables, store, settings, f"after-lookup-{outcomes.version()}")
-    barcodes = distinct_barcodes(tables.order_header.filter(is_partner(settings)))
+    barcodes = barcode_usage(tables.order_header.filter(is_partner(settings))).select("barcode")
     return outcomes.replace(service.look_up(barcodes)).read()
 
 

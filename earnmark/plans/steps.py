@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.periods import month_start
 from earnmark.functions.text import first_label
 from earnmark.operators import ledgers, reports
-from earnmark.operators.deductions import attach_deductions, deduct, deduction_comment
+from earnmark.operators.deductions import attach_deductions, deduction_comment
 from earnmark.operators.orders import (
-    CHANNELS,
     PARTNER,
     STANDARD,
     attach_customer_name,
@@ -24,7 +21,6 @@ from earnmark.operators.revenue import attach_charges, live_payments, revenue_by
 from earnmark.operators.skew import expand_copies
 from earnmark.operators.splits import fold_split_rules, is_complete_rule
 from earnmark.plans.payout import Payout
-from earnmark.runtime import run_together
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Tables
@@ -53,33 +49,21 @@ def order_revenue(spark: SparkSession, source: str, settings: Settings = DEFAULT
 
 def exclusion_ids(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the hand-kept lists of sandbox customers and excluded samples into clean ids."""
-    return listed_ids(Tables(spark, source, settings).exclusion_lists)
-
-
-def _unpriced_claims(payout: Payout, channel: str) -> DataFrame:
-    """A channel's claims without the amounts, which need neither items, fees nor profits."""
-    if channel == PARTNER:
-        return payout.partner_claims
-    tables, settings = payout.paid_tables, payout.settings
-    paid = ledgers.paid_standard_orders(payout.revenue, tables, settings)
-    return ledgers.standard_claims(paid, tables, settings)
-
-
-def _order_rows(payout: Payout, channel: str) -> DataFrame:
-    claims = _unpriced_claims(payout, channel)
-    return expand_copies(attach_customer_name(claims, payout.tables.customers, channel))
+    return listed_ids(Tables(spark, source, settings).exclusion_lists).distinct()
 
 
 def standard_orders(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the standard orders paid in the month, with customer, rep, role and first problem."""
-    rows = _order_rows(Payout(spark, source, settings), STANDARD)
-    return rows.select(*ledgers.STANDARD_CLAIM_COLUMNS)
+    payout = Payout(spark, source, settings)
+    named = attach_customer_name(payout.unpriced_standard_claims, payout.tables.customers, STANDARD)
+    return expand_copies(named).select(*ledgers.STANDARD_CLAIM_COLUMNS)
 
 
 def partner_orders(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the partner orders created in the month, with customer, rep, role and first problem."""
-    rows = _order_rows(Payout(spark, source, settings), PARTNER)
-    return rows.select(*ledgers.PARTNER_CLAIM_COLUMNS)
+    payout = Payout(spark, source, settings)
+    named = attach_customer_name(payout.partner_claims, payout.tables.customers, PARTNER)
+    return expand_copies(named).select(*ledgers.PARTNER_CLAIM_COLUMNS)
 
 
 def order_deductions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -98,18 +82,11 @@ def order_deductions(spark: SparkSession, source: str, settings: Settings = DEFA
     )
 
 
-def deducted_revenue(payout: Payout) -> DataFrame:
-    """The revenue of every known order after deductions, whatever its channel or owner."""
-    tables = payout.paid_tables
-    known = payout.revenue.join(tables.order_header.select("order_id"), "order_id")
-    return deduct(known, tables.order_items, tables.order_attributes, payout.settings)
-
-
 def adjusted_order_revenue(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Take product and fee deductions off each order's revenue of the month."""
-    return deducted_revenue(Payout(spark, source, settings)).select(
+    return Payout(spark, source, settings).adjusted_revenue.select(
         "order_id", "revenue_payment", "revenue_refund", "product_deducted", "fees_deducted"
     )
 
@@ -125,7 +102,7 @@ def split_rule_terms(spark: SparkSession, source: str, settings: Settings = DEFA
 def rep_roster(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the reps who own an order of the month in either channel, with their seniors."""
     payout = Payout(spark, source, settings)
-    claims = run_together(spark, *(partial(_unpriced_claims, payout, c) for c in CHANNELS))
+    claims = payout.gather("unpriced_standard_claims", "partner_claims")
     reps = reports.merge_reps(*map(reports.active_reps, claims))
     return reports.build_roster(reps, payout.tables, settings).select(
         "user_id", "role_id", "user_name", "senior_role_id", "in_standard", "in_partner"

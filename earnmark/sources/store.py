@@ -23,6 +23,10 @@ COMPACT_AFTER = 32
 _REPLACE, _APPEND, _UPSERT = "replace", "append", "upsert"
 
 
+class ConcurrentWrite(RuntimeError):
+    """A table changed after it was opened, so a write based on it might repeat or lose rows."""
+
+
 class Commit(NamedTuple):
     """One write. Its label, such as a stream's batch id, lets a replay be recognised."""
 
@@ -114,8 +118,10 @@ class StoredTable:
         self.schema = self.schema or _ddl(rows.drop("removed"))
         if label and self.holds(label):
             return self
-        self._last_number += 1
-        commit = Commit(self._last_number, kind, label)
+        commit = Commit(self._last_number + 1, kind, label)
+        if self._list(Commit(commit.number, "*", "").folder):
+            raise ConcurrentWrite(f"another job has written to {self.path} meanwhile")
+        self._last_number = commit.number
         writer = rows.write.format(self.format).options(**self.options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(f"{self.path}/{commit.folder}", partitionBy=list(self.partition_by) or None)

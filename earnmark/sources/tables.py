@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import copy
 import os
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.periods import month_start
+from earnmark.runtime import run_together
 from earnmark.settings import Settings, TableSource
 from earnmark.sources.files import is_file, literal_glob
 from earnmark.sources.schemas import COLUMNS, STORED_MONTH, schema_of
@@ -99,9 +101,14 @@ class Tables:
         source = self._sources.get(name) or TableSource("parquet", {"path": self._pattern(name)})
         options = reader_options(source)
         if source.format == "jdbc":
-            options = _with_key_range(self.spark, options)
+            options = _with_key_range(self.spark, {"preferTimestampNTZ": "true", **options})
         return conform(self.spark.read.format(source.format).options(**options).load(), name)
 
+    def verify_columns(self) -> None:
+        """Raise if a table lacks a declared column, which a Parquet scan would read as nulls."""
+        if not self._snapshot.manifest.exists():
+            run_together(self.spark, *(partial(self.checked, name) for name in COLUMNS))
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that arrive in its folder."""
         reader = self.spark.readStream.schema(schema_of(name))

@@ -11,7 +11,7 @@ from earnmark.operators.keys import IdSet
 from earnmark.operators.orders import partner_channel, standard_channel
 from earnmark.operators.owners import attach_role, owner_problems
 from earnmark.operators.revenue import attach_charges, live_payments
-from earnmark.operators.skew import lookup
+from earnmark.operators.skew import broadcast_if_small, lookup
 from earnmark.plans.profit_cache import ProfitCache
 from earnmark.runtime import run_together, stage
 from earnmark.settings import DEFAULTS, Settings
@@ -114,7 +114,8 @@ def stream_owner_alerts(
     )
     orders = partner_channel(stream.tables.stream("order_header"), settings)
     problems = owner_problems()
-    assignments = attach_role(stream.tables.stream("order_owner"), stream.tables.staff, settings)
+    staff = broadcast_if_small(stream.tables.staff)
+    assignments = attach_role(stream.tables.stream("order_owner"), staff, settings)
     arrivals = assignments.select(
         leading_order_id("order_ref").alias("order_id"),
         F.lit(False).alias("watched"),

@@ -86,12 +86,12 @@ def test_id_set_keeps_its_ids_and_falls_back_to_their_range(spark, monkeypatch):
     assert plain(IdSet(ids([*extremes, None]), "id").narrow(table)) == [(n,) for n in extremes]
     assert plain(IdSet(ids([None]), "id").narrow(table)) == []
 
-    monkeypatch.setattr(keys, "MAX_BROADCAST_WORDS", 1)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 1)
     assert plain(IdSet(ids([0, 64]), "id").narrow(table)) == [(n,) for n in (0, 1, 62, 63, 64, 65)]
 
 
 def test_monthly_run_is_exact_when_nothing_can_be_broadcast(spark, rough, monkeypatch):
-    monkeypatch.setattr(keys, "MAX_BROADCAST_WORDS", 0)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 0)
     with configured(spark, NO_BROADCASTS):
         totals = JOBS["monthly_payout_run"](spark, rough)
         assert_equals_sql(totals, sqlspec.statement("monthly_payout_run"), rough)

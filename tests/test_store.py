@@ -35,6 +35,13 @@ def test_unfinished_write_stays_invisible(open_table, rows):
     assert plain(open_table().read()) == [(2, 30)]
 
 
+def test_writer_that_missed_another_write_is_refused(open_table, rows):
+    stale = open_table()
+    open_table().append(rows("(1, 10)"), "theirs")
+    with pytest.raises(store.ConcurrentWrite):
+        stale.append(rows("(1, 10)"), "mine")
+
+
 def test_upserts_insert_update_and_remove_through_a_compaction(open_table, rows, monkeypatch):
     monkeypatch.setattr(store, "COMPACT_AFTER", 3)
     steps = [
