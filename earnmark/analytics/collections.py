@@ -119,7 +119,7 @@ def order_collection_lag(
 def customer_cohort_revenue(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Show what customers pay in each month after that of their first order, test accounts aside."""
+    """Show what customers pay in each month after their first order, test accounts aside."""
     tables = Tables(spark, source, settings)
     customers = (
         tables.order_header.select("customer_id", "created_date")

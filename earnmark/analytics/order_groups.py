@@ -30,7 +30,8 @@ def linked_order_groups(
     A group is named after its lowest order id. Only linked orders enter the iteration.
     """
     orders = Tables(spark, source, settings).order_header
-    links = _links_by(orders, "sample_id").union(_links_by(orders.filter("barcode != ''"), "barcode"))
+    labelled = orders.filter("barcode != ''")
+    links = _links_by(orders, "sample_id").union(_links_by(labelled, "barcode"))
     members = stage(connected_components(links).withColumnRenamed("node", "order_id"))
     groups = members.groupBy("component").agg(
         F.min("order_id").alias("group_id"), F.count("*").alias("group_size")

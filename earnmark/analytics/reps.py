@@ -66,7 +66,7 @@ def rep_payout_trend(spark: SparkSession, source: str, settings: Settings = DEFA
 def clawback_carry_forward(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Turn monthly totals into what payroll can pay, recovering a negative month from later ones."""
+    """Turn monthly totals into what payroll can pay, recovering negative months later on."""
     monthly = _monthly_totals(Payout(spark, source, settings, EVERY_MONTH))
     so_far = Window.partitionBy("new_sales_id").orderBy("period_start")
     # Pay is never taken back, so all pay to date is the highest that earnings to date have been.
@@ -81,7 +81,7 @@ def clawback_carry_forward(
 
 
 def _first_per_rep(rows: DataFrame, order: list, count: int) -> DataFrame:
-    """Number each rep's first rows. Every task cuts its own rows to ``count`` before the shuffle."""
+    """Number each rep's first rows. Every task cuts its own to ``count`` before the shuffle."""
     place = F.row_number().over(Window.partitionBy("sales_user_id").orderBy(*order))
     return rows.withColumn("place", place).filter(F.col("place") <= count)
 

@@ -70,11 +70,12 @@ def approx_rep_product_mix(
     tables = Tables(spark, source, settings)
     error = min_share / 10
     threshold = min_share - error
-    # The frequent-items sketch errs by at most 3.5 lines for each counter that it holds.
+    # The frequent-items sketch errs by at most 3.5 times a rep's lines over its counters.
     sketch = f"approx_top_k(item_type_id, {math.ceil(2 / threshold)}, {math.ceil(3.5 / error)})"
     owned = attach_sole_owner(tables.order_header.select("order_id"), tables.order_owner)
+    lines = tables.order_items.filter("item_type_id IS NOT NULL")
     return (
-        lookup(tables.order_items.filter("item_type_id IS NOT NULL"), owned, "order_id", how="inner")
+        lookup(lines, owned, "order_id", how="inner")
         .groupBy("sales_user_id")
         .agg(F.count("*").alias("rep_lines"), F.expr(sketch).alias("frequent"))
         .selectExpr("*", "inline(frequent) AS (item_type_id, approx_lines)")

@@ -49,20 +49,18 @@ def commission_reconciliation(
     credit, recipients = F.col("paid_to_senior"), F.col("recipients")
     # Five digits keep the product with a credit within 38, and so exact.
     further_recipients = (recipients - 1).cast("decimal(5,0)")
+    parts = {
+        "earned": "earned",
+        "house_share": F.col("paid_total") - credit,
+        "lost_credit": F.when(recipients == 0, credit),
+        "doubled_credit": F.when(recipients > 1, credit * further_recipients),
+    }
+    payable = F.expr("earned - house_share - lost_credit + doubled_credit")
     accounted = (
         _flows_with_recipients(payout)
         .groupBy("channel")
-        .agg(
-            total("earned", COMMISSION).alias("earned"),
-            total(F.col("paid_total") - credit, COMMISSION).alias("house_share"),
-            total(F.when(recipients == 0, credit), COMMISSION).alias("lost_credit"),
-            total(F.when(recipients > 1, credit * further_recipients), COMMISSION).alias(
-                "doubled_credit"
-            ),
-        )
-        .withColumn(
-            "payable", F.expr("earned - house_share - lost_credit + doubled_credit").cast(COMMISSION)
-        )
+        .agg(*(total(amount, COMMISSION).alias(part) for part, amount in parts.items()))
+        .withColumn("payable", payable.cast(COMMISSION))
     )
     reported = payout.summary.groupBy("channel").agg(
         total("commission_final", CENTS).alias("reported")
@@ -160,17 +158,17 @@ def quarantined_commission(
     """
     payout = Payout(spark, source, settings)
     standard, partner, profits = payout.gather("standard_claims", "partner_claims", "profits")
+    checked = standard.withColumn("problem", standard_fault())
+    at_stake = total("net", REVENUE)
     return (
-        stack_channels(standard.withColumn("problem", standard_fault()), attach_profit(partner, profits))
+        stack_channels(checked, attach_profit(partner, profits))
         .filter("problem IS NOT NULL")
         .groupBy("channel", "problem", "order_id")
         .agg(F.min(F.when(~F.col("is_sandbox"), net_revenue())).alias("net"))
         .groupBy("channel", "problem")
         .agg(
             F.count("*").alias("order_count"),
-            total("net", REVENUE).alias("revenue_at_stake"),
-            commission_on(total("net", REVENUE), settings.commission_rate).alias(
-                "commission_at_stake"
-            ),
+            at_stake.alias("revenue_at_stake"),
+            commission_on(at_stake, settings.commission_rate).alias("commission_at_stake"),
         )
     )

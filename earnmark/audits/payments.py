@@ -21,6 +21,20 @@ def _complete_payments(tables: Tables) -> DataFrame:
     return payments.select("payment_id", "charge_id", "amount", "created_at").dropna()
 
 
+def _charges_with_close_repeats(payments: DataFrame, minutes: int) -> IdSet:
+    """Every charge with two equal amounts within ``minutes``, and a few others, without a sort.
+
+    Each payment sets one of 64 bits for its slot of time and one for the next slot. Close
+    payments share a slot, so equal amounts that set two new bits each cannot be close.
+    """
+    slot = f"timestampdiff(MINUTE, TIMESTAMP_NTZ '1900-01-01', created_at) div {max(minutes, 1)}"
+    bits = " | ".join(f"shiftleft(1L, hash({slot} + {step}) & 63)" for step in (0, 1))
+    equal_amounts = payments.groupBy("charge_id", "amount").agg(
+        F.expr(f"bit_count(bit_or({bits})) < 2 * count(*) AS may_be_close")
+    )
+    return IdSet(equal_amounts.filter("may_be_close"), "charge_id")
+
+
 def double_posted_payments(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, within_minutes: int = 10
 ) -> DataFrame:
@@ -30,10 +44,11 @@ def double_posted_payments(
     as their original.
     """
     payments = _complete_payments(Tables(spark, source, settings)).filter("amount != 0")
-    latest_repeat = F.col("previous.created_at") + F.make_dt_interval(mins=F.lit(within_minutes))
-    is_repeat = F.coalesce(F.col("created_at") <= latest_repeat, F.lit(False))
+    suspects = _charges_with_close_repeats(payments, within_minutes).narrow(payments)
+    gap = F.col("created_at") - F.col("previous.created_at")
+    is_repeat = (gap <= F.make_dt_interval(mins=F.lit(within_minutes))).eqNullSafe(True)
     return (
-        Sequences.of(payments, ["charge_id", "amount"], _BOOKING_ORDER)
+        Sequences.of(suspects, ["charge_id", "amount"], _BOOKING_ORDER)
         .look_back(latest={"previous": F.struct(*_BOOKING_ORDER)})
         .look_back(latest={"original_payment_id": F.when(~is_repeat, F.col("payment_id"))})
         .rows.filter(is_repeat)

@@ -41,6 +41,7 @@ def sandbox_forgone_revenue(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show what was zeroed for each sandbox customer, to catch real customers on the list."""
+    commission = commission_on("forgone_revenue", settings.commission_rate)
     return (
         Payout(spark, source, settings)
         .ledger.filter("is_sandbox")
@@ -50,7 +51,7 @@ def sandbox_forgone_revenue(
             F.count_distinct("sales_user_id").alias("rep_count"),
             total("forgone_revenue", REVENUE).alias("forgone_revenue"),
         )
-        .withColumn("forgone_commission", commission_on("forgone_revenue", settings.commission_rate))
+        .withColumn("forgone_commission", commission)
     )
 
 

@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
 
     show = commands.add_parser("show", help="print a stored table's folders and first rows")
     show.add_argument("table", help="such as <output>/reports/2026-02/standard_summary")
+    show.add_argument("--key", nargs="+", default=(), help="needed if the table holds updates")
     for command in (run, show):
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser
@@ -96,7 +97,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if args.command == "list":
         print("\n".join(f"{name:32}{purpose(job)}" for name, job in JOBS.items()))
     elif args.command == "show":
-        table = Store(spark or build_session(), args.table).table()
+        table = Store(spark or build_session(), args.table).table(key=args.key)
         if not table.exists():
             parser.error(f"nothing is stored at {args.table}")
         print("\n".join(table.current_folders()))

@@ -41,8 +41,9 @@ def load_settings(path: str | None = None, **overrides: Any) -> Settings:
     given.update({name: value for name, value in overrides.items() if value is not None})
     if unknown := sorted(given.keys() - vars(DEFAULTS).keys()):
         raise ValueError(f"unknown settings: {', '.join(unknown)}")
-    converted = {name: convert(given[name]) for name, convert in _CONVERTERS.items() if name in given}
-    settings = Settings(**given | converted)
+    for name in given.keys() & _CONVERTERS.keys():
+        given[name] = _CONVERTERS[name](given[name])
+    settings = Settings(**given)
     if settings.month != DEFAULTS.month and "rates" not in given:
         raise ValueError(f"give the exchange rates of {settings.month}")
     return settings

@@ -29,7 +29,8 @@ def json_members(body: ColumnOrName) -> Column:
     sealed = F.concat(F.lit("["), quoted, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed = F.from_json(sealed, "array<map<string, string>>", _STRICT)
     intact = F.filter(F.array(parsed), lambda objects: F.get(objects, 1)["seal"] == seal)
-    return F.map_entries(F.get(F.get(intact, 0), 0))
+    # A failed parse is slow, and most bodies that are no object show it at a glance.
+    return F.when(as_column(body).contains("}"), F.map_entries(F.get(F.get(intact, 0), 0)))
 
 
 def member_value(members: ColumnOrName, key: Column) -> Column:

@@ -14,7 +14,7 @@ from earnmark.operators.orders import CHANNELS, is_partner
 from earnmark.operators.periods import EVERY_MONTH, in_months
 from earnmark.operators.revenue import live_payments
 from earnmark.plans.payout import Payout
-from earnmark.runtime import run_together, stage, union_all
+from earnmark.runtime import empty_frame, run_together, stage, union_all
 from earnmark.settings import DEFAULTS, Month, Settings
 from earnmark.sources.store import Store, StoredTable
 from earnmark.sources.tables import Tables
@@ -70,5 +70,5 @@ def payout_backfill(
     for first in range(0, len(due), months_per_pass):
         _store_payouts(Payout(spark, source, settings, due[first : first + months_per_pass]))
     if not months:
-        return spark.createDataFrame([], _SCHEMA)
+        return empty_frame(spark, _SCHEMA)
     return union_all(_payouts_of(store, month).read() for month in months)

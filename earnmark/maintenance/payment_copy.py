@@ -42,15 +42,18 @@ class PaymentCopy:
             *_VALUES,
             "if(change_kind = 'insert', changed_at, NULL) AS inserted_at",
             "if(change_kind = 'delete', changed_at, NULL) AS deleted_at",
-            "true AS changed",
+            "true AS in_batch",
         )
-        if self._table.exists():
-            known = IdSet(changes, "payment_id").narrow(self._table.read())
-            facts = facts.unionByName(known, allowMissingColumns=True)
-        merged = facts.groupBy("payment_id").agg(
-            *(F.max(name).alias(name) for name in (*_FACTS, "changed"))
+        stored = self._table.read(IdSet(changes, "payment_id").narrow)
+        merged = (
+            facts.unionByName(stored.withColumn("in_batch", F.lit(False)))
+            .groupBy("payment_id")
+            .agg(
+                *(F.max(name).alias(name) for name in (*_FACTS, "in_batch")),
+                F.expr("if(bool_and(in_batch), 'insert', 'update') AS change"),
+            )
         )
-        self._table.upsert(merged.filter("changed").drop("changed"), batch_name)
+        self._table.merge(merged.filter("in_batch").drop("in_batch"), batch_name)
 
     def payments(self) -> DataFrame:
         """The copy, with the number of monthly batches that have touched each row."""
@@ -73,7 +76,7 @@ def merge_payment_changes(changes: DataFrame, output: str | None = None) -> Data
     """
     spark = changes.sparkSession
     copy = PaymentCopy(Store(spark, output))
-    landing = Store(spark, None).table(
+    landing = Store(spark).table(
         "changes", schema=f"{CHANGE_SCHEMA}, batch date", partition_by=["batch"]
     )
     batches = landing.replace(changes.withColumn("batch", month_start("changed_at"))).read()

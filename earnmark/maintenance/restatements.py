@@ -124,7 +124,7 @@ def ledger_correction_merge(
     label = f"after-{stored.version()}"
     changes = ledger_changes(stored.read(), ledgers.filter("scenario = 'current'"))
     logged = log.append(changes, label).written_as(label)
-    stored.upsert(logged.select("sample_id", "new.*"), remove=F.isnull("order_id"))
+    stored.upsert(logged.select("sample_id", "new.*"), delete_if="order_id IS NULL")
 
     old_final, new_final = F.col("old.commission_final"), F.col("new.commission_final")
     return logged.select(

@@ -54,7 +54,7 @@ def payout_anomaly_scores(
 
     Payments, refunds and deductions are each put in dollar bands, and a rep's earlier months tell
     how rare each band is for them. ``anomaly_score`` adds up the three surprises and
-    ``main_reason`` names the largest. Sandbox rows and unknown revenue pay nothing and are left out.
+    ``main_reason`` names the largest. Sandbox rows and unknown revenue are left out.
     """
     months = [settings.month.shifted(-back) for back in range(history_months + 1)]
     rows = stage(

@@ -26,8 +26,12 @@ MAX_WEEKLY_GROWTH = 0.02
 
 
 def _order_weeks(tables: Tables, settings: Settings, first_week: date) -> DataFrame:
-    """Revenue per owned standard order and ``week``, counted from 0 at ``first_week``."""
-    week = F.floor(F.datediff("created_at", day(first_week)) / 7).cast("int")
+    """Revenue per owned standard order and ``week``, counted from 0 at ``first_week``.
+
+    All weeks before the history that is learnt from are folded into one.
+    """
+    weeks_on = F.floor(F.datediff("created_at", day(first_week)) / 7).cast("int")
+    week = F.greatest(weeks_on, F.lit(-HISTORY_WEEKS - 1))
     payments = live_payments(tables.payments).withColumn("week", week)
     revenue = revenue_by_order(payments, tables.charges, settings.rates, per=["week"])
     orders = standard_channel(tables.order_header, settings).select("order_id")
@@ -61,7 +65,8 @@ def rep_revenue_forecast(
 
     business = recent.groupBy("week").agg(F.sum("revenue").alias("revenue"))
     earliest, growth = business.selectExpr(
-        "coalesce(min(week), -1)", "coalesce(try_divide(regr_slope(revenue, week), avg(revenue)), 0)"
+        "coalesce(min(week), -1)",
+        "coalesce(try_divide(regr_slope(revenue, week), avg(revenue)), 0)",
     ).first()
     growth = max(-MAX_WEEKLY_GROWTH, min(MAX_WEEKLY_GROWTH, growth))
     # Weeks in which a rep sold nothing weigh in too, as zeros.

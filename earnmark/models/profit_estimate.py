@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.periods import instant
+from earnmark.operators.keys import IdSet
 from earnmark.operators.orders import is_partner
 from earnmark.plans.profit_cache import filed_profits
 from earnmark.runtime import stage
@@ -23,19 +24,20 @@ USUAL_ERROR = 20.0
 
 def _count_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Add ``features``: how many lines of each item type the order has."""
-    commonest = items.groupBy("item_type_id").count().dropna().orderBy(F.desc("count"), "item_type_id")
-    types = [row.item_type_id for row in commonest.take(PRICED_TYPES)]
+    popularity = items.groupBy("item_type_id").count().dropna()
+    commonest = popularity.orderBy(F.desc("count"), "item_type_id").take(PRICED_TYPES)
+    types = [row.item_type_id for row in commonest]
     slot = F.array_position(F.lit(types).cast("array<bigint>"), F.col("item_type_id"))
     # Lines are counted per slot first, so an order collects no more entries than there are slots.
     lines = (
         items.groupBy("order_id", F.coalesce(slot, F.lit(0)).alias("slot"))
         .count()
-        .join(orders.select("order_id"), "order_id")
         .groupBy("order_id")
         .agg(F.expr("map_from_entries(collect_list(struct(slot, count))) AS lines"))
     )
     counts = F.expr(f"transform(sequence(0L, {len(types)}L), n -> double(coalesce(lines[n], 0)))")
-    return orders.join(lines, "order_id", "left").withColumn("features", array_to_vector(counts))
+    features = array_to_vector(counts).alias("features")
+    return orders.join(lines, "order_id", "left").select(*orders.columns, features)
 
 
 def _predict(known: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -48,7 +50,8 @@ def _predict(known: DataFrame, wanted: DataFrame) -> DataFrame:
     regression.setWeightCol("weight")
     weight = F.expr(f"{USUAL_ERROR} / greatest({USUAL_ERROR}, abs(cached_profit - prediction))")
     for _ in range(REWEIGHTINGS):
-        model = regression.fit(model.transform(known).withColumn("weight", weight).drop("prediction"))
+        weighted = model.transform(known).withColumn("weight", weight)
+        model = regression.fit(weighted.drop("prediction"))
     return model.transform(wanted)
 
 
@@ -67,9 +70,9 @@ def partner_profit_estimate(
         .withColumn("is_new", F.col("at") >= instant(settings.month.start))
     )
     profits = filed_profits(tables, settings).selectExpr("barcode", "profit AS cached_profit")
-    orders = stage(barcodes.join(profits, "barcode", "left"))
-    examples = stage(_count_items(orders, tables.order_items).drop("lines"))
-    known = examples.filter("NOT is_new AND cached_profit IS NOT NULL")
-    return _predict(known, examples.filter("is_new")).selectExpr(
+    priced = barcodes.join(profits, "barcode", "left")
+    orders = stage(priced.filter("is_new OR cached_profit IS NOT NULL"))
+    examples = stage(_count_items(orders, IdSet(orders, "order_id").narrow(tables.order_items)))
+    return _predict(examples.filter("NOT is_new"), examples.filter("is_new")).selectExpr(
         "barcode", "order_id", "cached_profit", "round(prediction, 2) AS estimated_profit"
     )

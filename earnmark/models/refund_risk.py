@@ -43,7 +43,8 @@ def _describe_orders(orders: DataFrame, tables: Tables, settings: Settings, days
         orders.join(item_facts(tables.order_items, settings), "order_id", "left")
         .join(bills, "order_id", "left")
         .join(refunded, "order_id", "left")
-        .select("order_id", "is_new", traits.alias("traits"), F.isnotnull("refunds").alias("refunded"))
+        .withColumns({"traits": traits, "refunded": F.isnotnull("refunds")})
+        .select("order_id", "is_new", "traits", "refunded")
     )
 
 

@@ -73,13 +73,14 @@ def unlisted_sandbox_customers(
     weights = shown.groupBy("clue").agg(F.when(is_proven, weight).otherwise(0).alias("weight"))
 
     evidence = F.sum("weight")
+    strongest = F.expr("max_by(clue, struct(weight, clue)) FILTER (WHERE weight > 0)")
     return (
         lookup(shown.filter("NOT is_sandbox AND order_count > 0"), weights, "clue")
         .groupBy("customer_id", "first_name", "last_name", "order_count", "net_revenue")
         .agg(
             commission_on("net_revenue", settings.commission_rate).alias("commission_at_stake"),
             F.round(1 / (1 + F.exp(-prior_log_odds - evidence)), 6).alias("sandbox_probability"),
-            F.expr("max_by(clue, struct(weight, clue)) FILTER (WHERE weight > 0) AS strongest_clue"),
+            strongest.alias("strongest_clue"),
             (evidence >= math.log(SUSPICIOUS_ODDS)).alias("suspected"),
         )
     )

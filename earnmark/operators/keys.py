@@ -33,7 +33,7 @@ def _is_set(column: str) -> Column:
 
 
 def flag_members(rows: DataFrame, members: DataFrame, column: str, flag: str) -> DataFrame:
-    """Add a flag, never null, that tells whether a row's id occurs in that column of ``members``."""
+    """Add a flag, never null, for whether a row's id occurs in that column of ``members``."""
     located = lookup(rows.withColumn("word", _word(column)), _packed(members, column), "word")
     return located.withColumn(flag, _is_set(column).eqNullSafe(True)).drop("word", "bits")
 

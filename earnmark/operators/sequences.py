@@ -11,13 +11,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from earnmark.functions.money import or_zero
 from earnmark.runtime import stage
 
-_PIECE = ["slice_no", "key_hash"]
+Named = Mapping[str, Column]
+
+
+def _rows_before(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -25,64 +29,55 @@ class Sequences:
     """Rows that form one sequence per non-null ``key``, in an ``order`` that has no ties."""
 
     rows: DataFrame
+    # The rows of each slice's first and last key. Only these keys can run on into another slice.
+    border_rows: DataFrame
     key: Sequence[str]
     order: Sequence[str]
-    # The first and the last key of each slice: only these can run on into another slice.
-    borders: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Sequences:
-        ranged = rows.withColumn("key_hash", F.xxhash64(*key)).repartitionByRange(
-            "key_hash", *order
-        )
+        hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+        ranged = hashed.repartitionByRange("key_hash", *order)
         # The range bounds are sampled, so the slices are staged to give every reader the same.
         sliced = stage(ranged.withColumn("slice_no", F.spark_partition_id()))
-        ends = F.array_distinct(F.array(F.min("key_hash"), F.max("key_hash")))
-        borders = sliced.groupBy("slice_no").agg(F.explode(ends).alias("key_hash"))
-        return cls(sliced, key, order, borders)
+        ends = F.array(F.min("key_hash"), F.max("key_hash"))
+        # This and the later broadcasts hold two keys per slice, and so per shuffle partition.
+        borders = F.broadcast(sliced.groupBy("slice_no").agg(F.explode(ends).alias("key_hash")))
+        return cls(sliced, sliced.join(borders, borders.columns, "left_semi"), key, order)
 
-    def look_back(
-        self, latest: Mapping[str, Column] | None = None, sums: Mapping[str, Column] | None = None
-    ) -> Sequences:
+    def look_back(self, latest: Named | None = None, sums: Named | None = None) -> Sequences:
         """Add columns about the rows strictly before each row in its sequence.
 
         ``latest`` gives the last non-null value of an expression, or null. ``sums`` gives its
         sum, or 0.
         """
         latest, sums = latest or {}, sums or {}
-        before = (
-            Window.partitionBy(*_PIECE, *self.key)
-            .orderBy(*self.order)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        within_slice = self.rows.withColumns(
-            {name: F.last(value, ignorenulls=True).over(before) for name, value in latest.items()}
-            | {name: F.sum(value).over(before) for name, value in sums.items()}
-        )
-        # Both broadcasts hold two keys per slice, and there is one slice per shuffle partition.
+        piece = ["slice_no", *self.key]
+        before = _rows_before(piece, self.order)
+        within_slice = {
+            **{name: F.last(v, ignorenulls=True).over(before) for name, v in latest.items()},
+            **{name: F.sum(value).over(before) for name, value in sums.items()},
+        }
+        across_slices = {
+            **{name: F.coalesce(name, f"carried.{name}") for name in latest},
+            **{name: or_zero(name) + or_zero(f"carried.{name}") for name in sums},
+        }
         carried = F.broadcast(self._carried(latest, sums))
-        rows = within_slice.join(carried, ["slice_no", *self.key], "left").withColumns(
-            {name: F.coalesce(name, f"carried.{name}") for name in latest}
-            | {name: or_zero(name) + or_zero(f"carried.{name}") for name in sums}
-        )
-        return replace(self, rows=rows.drop("carried"))
 
-    def _carried(self, latest: Mapping[str, Column], sums: Mapping[str, Column]) -> DataFrame:
+        def extended(rows: DataFrame) -> DataFrame:
+            joined = rows.withColumns(within_slice).join(carried, piece, "left")
+            return joined.withColumns(across_slices).drop("carried")
+
+        return replace(self, rows=extended(self.rows), border_rows=extended(self.border_rows))
+
+    def _carried(self, latest: Named, sums: Named) -> DataFrame:
         """For each key at the border of a slice, what its earlier slices amount to."""
         position = F.struct(*self.order)
-        pieces = (
-            self.rows.join(F.broadcast(self.borders), _PIECE, "left_semi")
-            .groupBy("slice_no", *self.key)
-            .agg(
-                *(F.max_by(v, F.when(v.isNotNull(), position)).alias(n) for n, v in latest.items()),
-                *(F.sum(value).alias(name) for name, value in sums.items()),
-            )
-        )
-        earlier = (
-            Window.partitionBy(*self.key)
-            .orderBy("slice_no")
-            .rowsBetween(Window.unboundedPreceding, -1)
+        pieces = self.border_rows.groupBy("slice_no", *self.key).agg(
+            *(F.max_by(v, F.when(v.isNotNull(), position)).alias(n) for n, v in latest.items()),
+            *(F.sum(value).alias(name) for name, value in sums.items()),
         )
+        earlier = _rows_before(self.key, ["slice_no"])
         carried = F.struct(
             *(F.last(name, ignorenulls=True).over(earlier).alias(name) for name in latest),
             *(F.sum(name).over(earlier).alias(name) for name in sums),

@@ -152,7 +152,9 @@ class Payout:
 
         return self._for_each_subject(channels, write)
 
-    def screened(self, channels: Sequence[str], *builds: Callable[[], DataFrame]) -> list[DataFrame]:
+    def screened(
+        self, channels: Sequence[str], *builds: Callable[[], DataFrame]
+    ) -> list[DataFrame]:
         """Quarantine the offending rows, and only then hand over what ``builds`` return.
 
         A strict run raises instead if there are any, before it builds or looks up anything.

@@ -46,6 +46,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer knows to be empty and that needs no Python worker."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -7,6 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earnmark.runtime import empty_frame
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,6 +34,6 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def read_cache_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``*.json`` file, ranked by name. A missing folder has no files."""
     if not matching_paths(spark, folder, "."):
-        return spark.createDataFrame([], "file_id string, body string")
+        return empty_frame(spark, "file_id string, body string")
     files = spark.read.text(literal_glob(folder), wholetext=True, pathGlobFilter="*.json")
     return files.select(F.col("_metadata.file_name").alias("file_id"), F.col("value").alias("body"))

@@ -51,10 +51,10 @@ class RecordedService:
     policy: LookupPolicy
 
     def look_up(self, barcodes: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("barcode").orderBy("payload_id")
+        call_no = F.row_number().over(Window.partitionBy("barcode").orderBy("payload_id"))
         calls = (
             self.replies.filter("barcode != ''")
-            .select("barcode", F.row_number().over(in_order).alias("call_no"), "http_status", "body")
+            .select("barcode", call_no.alias("call_no"), "http_status", "body")
             .filter(F.col("call_no") <= self.policy.max_calls)
         )
         finished = _histories(barcodes, calls, self.policy).withColumns(
@@ -101,7 +101,7 @@ class LiveService:
 
         lot_count = math.ceil(due_count / policy.calls_per_save)
         allotted = due.withColumn("lot", F.pmod(F.hash("barcode"), F.lit(lot_count)))
-        queue = Store(due.sparkSession, None).table("due", partition_by=["lot"])
+        queue = Store(due.sparkSession).table("due", partition_by=["lot"])
         lots = queue.replace(allotted.repartition("lot")).read()
         for lot in range(lot_count):
             requests = lots.filter(F.col("lot") == lot).drop("lot").repartition(policy.workers)

@@ -7,20 +7,20 @@ next state. A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earnmark.runtime import scratch_folder
+from earnmark.runtime import empty_frame, scratch_folder
 from earnmark.sources.files import literal_glob, matching_paths
 
 # A keyed table is rewritten whole after this many writes, which bounds the work of a read.
 COMPACT_AFTER = 32
 
-_REPLACE, _APPEND, _UPSERT = "replace", "append", "upsert"
+_REPLACE, _APPEND, _MERGE = "replace", "append", "merge"
 
 
 class ConcurrentWrite(RuntimeError):
@@ -46,11 +46,7 @@ class Commit(NamedTuple):
 
 @dataclass
 class StoredTable:
-    """A folder of commits that reads as one table.
-
-    Upserts store only the changed rows and are merged by ``key`` on reading. A write whose
-    ``label`` the table already holds is skipped.
-    """
+    """A folder of commits that reads as one table. A write with a known ``label`` is skipped."""
 
     spark: SparkSession
     path: str
@@ -87,25 +83,33 @@ class StoredTable:
         """Add rows. In a keyed table their keys must never have been stored before."""
         return self._write(rows, _APPEND, label)
 
-    def upsert(self, rows: DataFrame, label: str = "", remove: Column | None = None) -> StoredTable:
-        """Insert or update one row per key, or take the key out where ``remove`` holds."""
-        marked = rows.withColumn("removed", F.lit(False) if remove is None else remove)
-        return self._write(marked, _UPSERT, label)
+    def upsert(self, rows: DataFrame, label: str = "", delete_if: str = "false") -> StoredTable:
+        """Insert or update one row per key, or take the key out where the condition holds."""
+        if not self.exists():
+            return self.append(rows.filter(f"({delete_if}) IS NOT TRUE"), label)
+        change = f"if({delete_if}, 'delete', 'update') AS change"
+        return self.merge(rows.selectExpr("*", change), label)
+
+    def merge(self, changes: DataFrame, label: str = "") -> StoredTable:
+        """Store one ``change`` per key: 'update', 'delete', or 'insert' for a key never stored.
+
+        Only the changes are written. They are merged on reading, at no cost for the inserts.
+        """
+        return self._write(changes, _MERGE, label)
 
-    def read(self) -> DataFrame:
-        """The current rows. A table that was never written is empty."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``narrow`` may drop whole keys before their versions are merged."""
         current = self._current()
-        settled = self._scan([commit for commit in current if commit.kind != _UPSERT])
-        if upserts := [commit for commit in current if commit.kind == _UPSERT]:
-            changes = self._latest_changes(upserts)
-            untouched = settled.join(changes.select(*self.key), list(self.key), "left_anti")
-            settled = untouched.unionByName(changes.filter("removed IS NOT TRUE"))
-        return settled.drop("removed", "commit")
+        rows = narrow(self._scan(current))
+        if merges := [commit for commit in current if commit.kind == _MERGE]:
+            revisions = narrow(self._scan(merges)).filter("change != 'insert'")
+            rows = self._revised(rows.filter("change IS NULL OR change = 'insert'"), revisions)
+        return rows.drop("change", "commit")
 
     def written_as(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
         commits = [commit for commit in self._commits if commit.label == label]
-        return self._scan(commits).drop("removed", "commit")
+        return self._scan(commits).drop("change", "commit")
 
     def _list(self, pattern: str) -> list[Commit]:
         return sorted(Commit.at(path) for path in matching_paths(self.spark, self.path, pattern))
@@ -115,7 +119,7 @@ class StoredTable:
         return self._commits[max(replaced, default=0) :]
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> StoredTable:
-        self.schema = self.schema or _ddl(rows.drop("removed"))
+        self.schema = self.schema or _ddl(rows)
         if label and self.holds(label):
             return self
         commit = Commit(self._last_number + 1, kind, label)
@@ -130,39 +134,38 @@ class StoredTable:
             self.replace(self.read())
         return self
 
-    def _latest_changes(self, upserts: list[Commit]) -> DataFrame:
-        changes = self._scan(upserts)
-        if len(upserts) == 1:
-            return changes
+    def _revised(self, originals: DataFrame, revisions: DataFrame) -> DataFrame:
+        if not self.key:
+            raise ValueError(f"{self.path} holds updates and can only be read with its key")
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
-        ranked = changes.withColumn("age", F.row_number().over(newest_first))
-        return ranked.filter("age = 1").drop("age")
+        ranked = revisions.withColumn("age", F.row_number().over(newest_first))
+        updated = ranked.filter("age = 1 AND change = 'update'").drop("age")
+        return updated.unionByName(originals.join(revisions, list(self.key), "left_anti"))
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
         self.schema = self.schema or self._stored_schema()
-        schema = f"{self.schema}, removed boolean, commit string"
-        empty = self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
+        empty = empty_frame(self.spark, f"{self.schema}, change string, commit string")
         if not commits:
             return empty
         folders = [literal_glob(f"{self.path}/{commit.folder}") for commit in commits]
         reader = self.spark.read.options(basePath=self.path, **self.options)
-        return reader.load(folders, self.format, schema).select(empty.columns)
+        return reader.load(folders, self.format, empty.schema).select(empty.columns)
 
     def _stored_schema(self) -> str:
         if not self._commits:
             raise FileNotFoundError(f"nothing is stored at {self.path}")
         latest = literal_glob(self.current_folders()[-1])
-        return _ddl(self.spark.read.load(latest, self.format, **self.options).drop("removed"))
+        return _ddl(self.spark.read.load(latest, self.format, **self.options))
 
 
 def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes if name != "change")
 
 
 class Store:
     """The output folder of a deployment, or a fresh scratch folder if none is given."""
 
-    def __init__(self, spark: SparkSession, root: str | None):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_folder(spark)
 

@@ -88,8 +88,8 @@ def stream_standard_ledger(
         claims = priced_standard_claims(revenue, tables, settings)
         reworked = build_standard_ledger(claims, tables.split_rules, settings)
 
-        stored = ledger.read()
-        holders = samples.narrow(stored).selectExpr("sample_id", "order_id AS held_by")
+        stored = ledger.read(samples.narrow)
+        holders = stored.selectExpr("sample_id", "order_id AS held_by")
         winners = reworked.join(holders, "sample_id", "left").filter(
             "held_by IS NULL OR order_id <= held_by"
         )

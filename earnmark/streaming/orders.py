@@ -130,6 +130,6 @@ def stream_owner_alerts(
     )
     stream.run_aggregate(
         standings.filter("watched").select("order_id", "owner_rows", problem.alias("problem")),
-        lambda changed, label: alerts.upsert(changed, label, remove=F.isnull("problem")),
+        lambda changed, label: alerts.upsert(changed, label, delete_if="problem IS NULL"),
     )
     return alerts.read()

@@ -126,7 +126,8 @@ def stream_rolling_refund_rate(
         add_to_totals(spans, fanned_out.groupBy(span_start, "currency").agg(*sums), label)
 
     stream.run(stream.tables.stream("payments"), handle)
-    return spans.read().selectExpr("*", "try_divide(double(-refunded), double(paid)) AS refund_rate")
+    refund_rate = F.expr("try_divide(double(-refunded), double(paid))")
+    return spans.read().withColumn("refund_rate", refund_rate)
 
 
 def stream_overrefunded_charges(
@@ -156,7 +157,7 @@ def stream_overrefunded_charges(
 
     def handle(changed: DataFrame, label: str) -> None:
         orders = stream.charges_of(changed).select("charge_id", "order_id")
-        alerts.upsert(changed.join(orders, "charge_id", "left"), label, remove=F.col("balance") >= 0)
+        alerts.upsert(changed.join(orders, "charge_id", "left"), label, delete_if="balance >= 0")
 
     stream.run_aggregate(balances, handle)
     return alerts.read()

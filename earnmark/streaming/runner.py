@@ -65,9 +65,8 @@ def add_to_totals(totals: StoredTable, increments: DataFrame, label: str) -> Non
     if totals.exists():
         increments = stage(increments)
         sums = [(name, kind) for name, kind in increments.dtypes if name not in totals.key]
-        stored = totals.read()
-        if "order_id" in totals.key:
-            stored = IdSet(increments, "order_id").narrow(stored)
+        per_order = "order_id" in totals.key
+        stored = totals.read(IdSet(increments, "order_id").narrow) if per_order else totals.read()
         before = stored.select(*totals.key, F.struct(*(name for name, _ in sums)).alias("before"))
         increments = increments.join(before, list(totals.key), "left").select(
             *totals.key,

@@ -8,6 +8,7 @@ import pytest
 from earnmark import Settings
 from earnmark.session import build_session
 from tests.helpers import TEST_SESSION, write_roughened
+from tests.tangled_tables import write_tangled
 from tests.worked_month import WorkedMonth
 
 
@@ -32,6 +33,11 @@ def rough(supplied, tmp_path_factory) -> str:
     return write_roughened(supplied, tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(scope="session")
+def tangled(tmp_path_factory) -> str:
+    return write_tangled(tmp_path_factory.mktemp("tangled"), seed=1)
+
+
 @pytest.fixture(scope="session")
 def worked(tmp_path_factory) -> str:
     return WorkedMonth().write(tmp_path_factory.mktemp("worked"))

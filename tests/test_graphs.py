@@ -71,4 +71,5 @@ def test_linked_orders_agree_with_merging_sets(spark, tmp_path):
     expected = sorted((n, min(members), len(members)) for members, _ in groups for n in members)
 
     header = [(n, sample, 1, 1, None, None, barcode) for n, (sample, barcode) in orders.items()]
-    assert plain(linked_order_groups(spark, write_tables(tmp_path, order_header=header))) == expected
+    source = write_tables(tmp_path, order_header=header)
+    assert plain(linked_order_groups(spark, source)) == expected

@@ -24,6 +24,10 @@ def altered(source, folder, table, query):
     return str(folder)
 
 
+def paid_before(source, folder, day):
+    return altered(source, folder, "payments", f"FROM payments WHERE created_at < '{day}'")
+
+
 def test_profit_estimate_beats_the_median_without_seeing_the_answers(spark, supplied, tmp_path):
     barcodes = sql_rows(
         supplied,
@@ -40,7 +44,7 @@ def test_profit_estimate_beats_the_median_without_seeing_the_answers(spark, supp
     assert np.abs(actual - estimate).mean() <= 0.6 * np.abs(actual - median).mean()
 
     newer_file = "{" + ", ".join(f'"{row.barcode}": 9999' for row in rows) + "}"
-    query = f"FROM profit_payloads UNION ALL SELECT 1e15::BIGINT, 'cache', NULL, NULL, '{newer_file}'"
+    query = f"FROM profit_payloads UNION ALL SELECT {2**62}, 'cache', NULL, NULL, '{newer_file}'"
     again = partner_profit_estimate(spark, altered(supplied, tmp_path, "profit_payloads", query))
     assert {r[0]: r[3] for r in again.collect()} == pytest.approx({r[0]: r[3] for r in rows})
 
@@ -58,11 +62,12 @@ def test_refund_risk_ranks_and_is_calibrated_without_later_payments(spark, suppl
     )
     rows = refund_risk_model(spark, supplied).collect()
     assert bag(row[:2] for row in rows) == bag(outcomes)
-    refunded, kept = (np.array([r[2] for r in rows if r.refunded is side]) for side in (True, False))
+    refunded = np.array([row.refund_probability for row in rows if row.refunded])
+    kept = np.array([row.refund_probability for row in rows if not row.refunded])
     assert (np.sign(refunded[:, None] - kept).mean() + 1) / 2 >= 0.6
     assert np.mean([row[2] for row in rows]) == pytest.approx(len(refunded) / len(rows), abs=0.04)
 
-    earlier = altered(supplied, tmp_path, "payments", "FROM payments WHERE created_at < '2026-02-01'")
+    earlier = paid_before(supplied, tmp_path, "2026-02-01")
     again = refund_risk_model(spark, earlier).collect()
     assert {r[0]: r[2] for r in again} == pytest.approx({r[0]: r[2] for r in rows})
 
@@ -70,7 +75,8 @@ def test_refund_risk_ranks_and_is_calibrated_without_later_payments(spark, suppl
 def test_forecast_beats_repeating_the_last_week_without_later_payments(spark, supplied, tmp_path):
     weeks = sql_rows(
         supplied,
-        """SELECT sales_user_id, date_trunc('week', created_at)::DATE::VARCHAR, coalesce(sum(usd), 0)
+        """SELECT sales_user_id, date_trunc('week', created_at)::DATE::VARCHAR,
+                  coalesce(sum(usd), 0)
            FROM {payments} JOIN order_header USING (order_id) JOIN {owners} USING (order_id)
            WHERE deleted_at IS NULL AND created_at IS NOT NULL
              AND lower(charge_method) <> 'partner' GROUP BY ALL""",
@@ -87,7 +93,7 @@ def test_forecast_beats_repeating_the_last_week_without_later_payments(spark, su
     error = sum(abs(float(row.actual_revenue) - row.forecast_revenue) for row in rows)
     assert error <= sum(abs(row[2] - revenue.get((row[0], "2026-02-23"), 0)) for row in rows)
 
-    earlier = altered(supplied, tmp_path, "payments", "FROM payments WHERE created_at < '2026-03-02'")
+    earlier = paid_before(supplied, tmp_path, "2026-03-02")
     again = rep_revenue_forecast(spark, earlier).collect()
     assert {r[:2]: r[3] for r in again} == pytest.approx({r[:2]: r[3] for r in rows})
 
@@ -95,8 +101,8 @@ def test_forecast_beats_repeating_the_last_week_without_later_payments(spark, su
 def test_segments_are_tight_and_built_on_exact_measures(spark, rough):
     measures = sql_rows(
         rough,
-        """SELECT customer_id, count(DISTINCT h.order_id), DATE '2026-04-01' - max(created_date)::DATE,
-                  coalesce(sum(usd), 0)
+        """SELECT customer_id, count(DISTINCT h.order_id),
+                  DATE '2026-04-01' - max(created_date)::DATE, coalesce(sum(usd), 0)
            FROM order_header h LEFT JOIN {payments} p
              ON p.order_id = h.order_id AND deleted_at IS NULL AND amount > 0
             AND created_at < '2026-04-01'
@@ -117,7 +123,8 @@ def test_segments_are_tight_and_built_on_exact_measures(spark, rough):
 
 def test_anomaly_is_judged_against_the_reps_own_history(spark, tmp_path):
     # Rep 1 sells for about $100 and rep 2 for about $5,000. Order 200 would be usual for rep 2.
-    sales = [(n, 1 + n % 2, (100, 5000)[n % 2] + n % 7, f"2026-0{1 + n // 160}-05") for n in range(200)]
+    days = ["2026-01-05"] * 160 + ["2026-02-05"] * 40
+    sales = [(n, 1 + n % 2, (100, 5000)[n % 2] + n % 7, day) for n, day in enumerate(days)]
     sales += [(200, 1, 5000, "2026-02-05"), (201, 2, 5000, "2026-02-05")]
     payments = [(n, n, amount, day, None, day) for n, _, amount, day in sales]
     source = write_tables(

@@ -22,7 +22,8 @@ EXPECTED = {
 
 
 def stored_reports(spark, settings):
-    tables = {n: Store(spark, settings.output).table("reports", settings.month, n) for n in EXPECTED}
+    store = Store(spark, settings.output)
+    tables = {name: store.table("reports", settings.month, name) for name in EXPECTED}
     return {
         name: plain(table.read().drop("patient_id", "customer_id", "order_time"))
         for name, table in tables.items()
@@ -30,7 +31,7 @@ def stored_reports(spark, settings):
     }
 
 
-def test_restarted_run_gives_the_worked_reports_and_other_months_leave_them(spark, worked, settings):
+def test_worked_reports_survive_a_restart_and_the_next_month(spark, worked, settings):
     with stopped_at("partner_summary"):
         monthly.monthly_payout_run(spark, worked, settings)
     assert "partner_summary" not in stored_reports(spark, settings)

@@ -78,13 +78,16 @@ def by_json_module(body):
 
 def random_body(rng):
     keys = ['"data"', '"profit"', '"labProfit"', '"result"', '"a"', '"b:1"', '"\\""', '""']
-    number = f"{rng.randrange(-(10**15), 10**15) // 10 ** rng.randrange(15)}.{rng.randrange(10**10)}"
-    values = [number, f'"{number}"', "7e-2", "0", "null", "true", '"x: 1"', '[1, {"a": 2}]', '"\\\\"']
+    whole = rng.randrange(-(10**15), 10**15) // 10 ** rng.randrange(15)
+    number = f"{whole}.{rng.randrange(10**10)}"
+    values = [number, f'"{number}"', "7e-2", "0", "null", "true"]
+    values += ['"x: 1"', '[1, {"a": 2}]', '"\\\\"']
     members = [f"{rng.choice(keys)} : {rng.choice(values)}" for _ in range(rng.randrange(4))]
     body = "{" + ",".join(members) + "}" if rng.random() < 0.9 else rng.choice(values)
     if rng.random() < 0.5:
         place = rng.randrange(len(body) + 1)
-        body = body[:place] + rng.choice(['', *'{}[]",:.-+0 \\\n']) + body[place + rng.randrange(2) :]
+        damage = rng.choice(["", *'{}[]",:.-+0 \\\n'])
+        body = body[:place] + damage + body[place + rng.randrange(2) :]
     return body
 
 

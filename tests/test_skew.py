@@ -29,7 +29,8 @@ def largest_share(rows, partition=None):
 
 
 def test_lookups_split_a_hot_key_where_plain_joins_cannot(spark):
-    rows = spark.range(0, 40_000, 1, 16).selectExpr("xxhash64(id) AS id", "if(id % 2 = 0, 1, id) AS key")
+    ids = spark.range(0, 40_000, 1, 16)
+    rows = ids.selectExpr("xxhash64(id) AS id", "if(id % 2 = 0, 1, id) AS key")
     first, second = (
         spark.range(40_000).groupBy(F.col("id").cast("string").cast("long").alias("key")).agg(
             F.count("*").alias(name)
@@ -57,7 +58,8 @@ def test_sequences_agree_with_a_plain_window_across_slices(spark):
         "if(id % 2 = 0, 5, id % 7) AS time",
         "if(id % 1301 < 3, id, NULL) AS rare",
     )
-    before = Window.partitionBy("key").orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("key").orderBy("time", "id")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select(
         "id", F.last("rare", True).over(before), F.coalesce(F.sum("id").over(before), F.lit(0))
     )
@@ -70,7 +72,12 @@ def test_sequences_agree_with_a_plain_window_across_slices(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["customer_owner_history", "unowned_order_attribution", "double_posted_payments", "refund_origin"],
+    [
+        "customer_owner_history",
+        "unowned_order_attribution",
+        "double_posted_payments",
+        "refund_origin",
+    ],
 )
 def test_ordered_jobs_are_exact_when_keys_are_cut_into_slices(spark, rough, name):
     with configured(spark, {**MANY_PARTITIONS, "spark.sql.shuffle.partitions": "64"}):

@@ -52,8 +52,7 @@ def test_upserts_insert_update_and_remove_through_a_compaction(open_table, rows,
         ("(1, NULL), (4, 41)", [(2, 22), (4, 41)]),
     ]
     for batch, (values, expected) in enumerate(steps):
-        changes = rows(values)
-        open_table(key=["id"]).upsert(changes, f"batch-{batch}", remove=changes.price.isNull())
+        open_table(key=["id"]).upsert(rows(values), f"batch-{batch}", delete_if="price IS NULL")
         assert plain(open_table(key=["id"]).read()) == expected
     assert len(open_table().current_folders()) == 2
 

@@ -137,7 +137,12 @@ class WorkedMonth:
                 (6, 30001),
             ],
             order_attributes=self.attributes,
-            customers=[(1, "Clinic", "One"), (2, "Clinic", "Two"), (3, "Solo"), (9, "Test", "Account")],
+            customers=[
+                (1, "Clinic", "One"),
+                (2, "Clinic", "Two"),
+                (3, "Solo"),
+                (9, "Test", "Account"),
+            ],
             samples=[(sample,) for sample in self.samples],
             staff=[(user, *facts) for user, facts in self.staff.items()],
             split_rules=self.rules,
