@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import CENTS, COMMISSION, REVENUE, net_revenue, or_zero, total
 from earnmark.functions.periods import month_number
-from earnmark.operators.orders import CHANNELS, PARTNER, STANDARD
+from earnmark.operators.orders import PARTNER, STANDARD
 from earnmark.operators.periods import EVERY_MONTH
 from earnmark.plans.payout import Payout
 from earnmark.runtime import stage
@@ -20,7 +20,7 @@ def combined_rep_statement(
 ) -> DataFrame:
     """Write the month's payroll file: one amount per rep, and the orders still without a profit."""
     payout = Payout(spark, source, settings)
-    (summary,) = payout.screened(CHANNELS, lambda: payout.summary)
+    (summary,) = payout.screened(lambda: payout.summary)
     final = F.col("commission_final")
     amounts = summary.groupBy("new_sales_id", "sales_id", "sales_name").agg(
         total("revenue", CENTS).alias("total_revenue"),

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import REVENUE, commission_on, net_revenue, total
 from earnmark.functions.text import first_label
+from earnmark.operators.keys import IdSet
 from earnmark.operators.ledgers import first_order_per_sample, is_payable
 from earnmark.operators.orders import PARTNER, STANDARD, is_partner, is_redraw, stack_channels
 from earnmark.operators.periods import in_months
-from earnmark.operators.revenue import attach_charges, convert_currency
-from earnmark.operators.skew import lookup
+from earnmark.operators.revenue import billed, convert_currency
+from earnmark.operators.skew import lookup, salted_lookup
 from earnmark.plans.payout import Payout
 from earnmark.runtime import run_together
 from earnmark.settings import DEFAULTS, Settings
@@ -106,7 +107,11 @@ def payment_disposition(
         .join(winners, "order_id", "left")
     )
     booked = in_months(tables.payments, "created_at", payout.months)
-    payments = convert_currency(attach_charges(booked, tables.charges), settings.rates)
+    # Orders are joined to charges first, so that the many payments are shuffled only once.
+    charges = lookup(billed(IdSet(booked, "charge_id").narrow(tables.charges)), orders, "order_id")
+    traced = convert_currency(
+        salted_lookup(booked, charges, "charge_id", "payment_id"), settings.rates
+    )
     outcome = first_label(
         {
             "deleted": F.isnotnull("deleted_at"),
@@ -122,7 +127,6 @@ def payment_disposition(
         },
         "counted",
     )
-    traced = lookup(payments, orders, "order_id")
     return traced.select("payment_id", "order_id", "revenue_usd", outcome.alias("outcome"))
 
 

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import argparse
-import inspect
-import re
 import sys
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
+from typing import get_type_hints
 
 from pyspark.sql import SparkSession
 
-from earnmark.catalog import JOBS, purpose
+from earnmark.catalog import JOBS, Job, purpose
 from earnmark.config import load_settings
 from earnmark.operators.checks import PayoutBlocked
 from earnmark.plans.monthly import payout_release_gate
@@ -21,6 +20,15 @@ from earnmark.sources.store import Store
 
 EXIT_BLOCKED = 1
 
+_READERS = {
+    int: int,
+    float: float,
+    str | None: str,
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+    Collection[Month]: lambda months: [Month.parse(month) for month in months.split(",")],
+}
+
 
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
@@ -29,15 +37,12 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _parameter_value(text: str) -> object:
-    """A job's parameters are numbers, dates, lists of months or names."""
-    forms = {
-        r"-?\d+": int,
-        r"\d*\.\d+": float,
-        r"\d{4}-\d\d-\d\d": date.fromisoformat,
-        r"\d{4}-\d\d(,\d{4}-\d\d)*": lambda months: [Month.parse(m) for m in months.split(",")],
-    }
-    return next((read(text) for form, read in forms.items() if re.fullmatch(form, text)), text)
+def _job_parameters(job: Job, assignments: Sequence[tuple[str, str]]) -> dict[str, object]:
+    """Read each value as the type that the job declares for it."""
+    declared = get_type_hints(job)
+    if unknown := [name for name, _ in assignments if declared.get(name) not in _READERS]:
+        raise ValueError(f"{job.__name__} has no parameter {', '.join(unknown)}")
+    return {name: _READERS[declared[name]](text) for name, text in assignments}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -67,7 +72,6 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run(parser: argparse.ArgumentParser, args: argparse.Namespace, spark: SparkSession | None):
     job = JOBS[args.job]
-    parameters = {name: _parameter_value(value) for name, value in args.param}
     try:
         settings = load_settings(
             args.config,
@@ -77,7 +81,7 @@ def _run(parser: argparse.ArgumentParser, args: argparse.Namespace, spark: Spark
             # A scheduler must see a closed gate as a failure, so the gate is always strict here.
             strict=args.strict or job is payout_release_gate or None,
         )
-        inspect.signature(job).bind(spark, args.source, settings, **parameters)
+        parameters = _job_parameters(job, args.param)
     except (ValueError, TypeError, ArithmeticError, OSError) as mistake:
         parser.error(str(mistake))
     if args.save and not settings.output:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.periods import day
 from earnmark.operators.checks import raise_on_violation
-from earnmark.operators.orders import CHANNELS, is_partner
+from earnmark.operators.orders import is_partner
 from earnmark.operators.periods import EVERY_MONTH, in_months
 from earnmark.operators.revenue import live_payments
 from earnmark.plans.payout import Payout
@@ -41,7 +41,7 @@ def _payouts_of(store: Store, month: Month) -> StoredTable:
 
 def _store_payouts(payout: Payout) -> None:
     if payout.settings.strict:
-        raise_on_violation(payout.violations(CHANNELS))
+        raise_on_violation(payout.violations())
     summary = stage(payout.summary)
 
     def write(month: Month) -> None:

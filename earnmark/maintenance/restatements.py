@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.money import CENTS, COMMISSION, or_zero, total
-from earnmark.functions.text import first_label
+from earnmark.functions.text import exact_order_id, first_label
 from earnmark.operators import reports
+from earnmark.operators.keys import about_orders
 from earnmark.operators.ledgers import (
     STANDARD_LEDGER_COLUMNS,
     build_standard_ledger,
@@ -31,12 +32,14 @@ PER_SCENARIO = ("scenario",)
 
 def _scenario_claims(tables: Tables, settings: Settings, scenarios: Scenarios) -> DataFrame:
     """The claims of all scenarios together, so that the order tables are read and joined once."""
-    revenue = union_all(
-        revenue_by_order(live_payments(payments, [settings.month]), tables.charges, rates)
-        .withColumn("scenario", F.lit(name))
-        for name, (payments, rates) in scenarios.items()
-    )
-    return priced_standard_claims(revenue, tables, settings)
+
+    def revenue_in(name: str) -> DataFrame:
+        payments, rates = scenarios[name]
+        booked = live_payments(payments, [settings.month])
+        return revenue_by_order(booked, tables.charges, rates).withColumn("scenario", F.lit(name))
+
+    revenue = stage(union_all(map(revenue_in, scenarios)))
+    return priced_standard_claims(revenue, about_orders(tables, revenue, exact_order_id), settings)
 
 
 def _closed_and_current(tables: Tables, settings: Settings, close: date | None) -> Scenarios:

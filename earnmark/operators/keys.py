@@ -63,12 +63,15 @@ class IdSet:
 def about_orders(tables: Tables, rows: DataFrame, order_id_of: Callable[[str], Column]) -> Tables:
     """The tables, with those that describe orders narrowed to the orders among ``rows``."""
     orders = IdSet(rows, "order_id")
-    # No filter is pushed through an explode, so each assignment's text is parsed only once here.
-    order_id = F.explode(F.array(order_id_of("order_ref")))
-    assignments = orders.narrow(tables.order_owner.withColumn("order_id", order_id))
-    return tables.replaced(
-        order_header=orders.narrow(tables.order_header),
-        order_items=orders.narrow(tables.order_items),
-        order_attributes=orders.narrow(tables.order_attributes),
-        order_owner=assignments.drop("order_id"),
+
+    def narrow_assignments(owners: DataFrame) -> DataFrame:
+        # No filter is pushed through an explode, so each text is parsed only once here.
+        order_id = F.explode(F.array(order_id_of("order_ref")))
+        return orders.narrow(owners.withColumn("order_id", order_id)).drop("order_id")
+
+    return tables.narrowed(
+        order_header=orders.narrow,
+        order_items=orders.narrow,
+        order_attributes=orders.narrow,
+        order_owner=narrow_assignments,
     )

@@ -20,7 +20,7 @@ from earnmark.functions.money import (
 )
 from earnmark.functions.periods import instant
 from earnmark.operators.periods import EVERY_MONTH, PER_MONTH, in_months
-from earnmark.operators.skew import lookup
+from earnmark.operators.skew import salted_lookup
 from earnmark.settings import Month
 
 
@@ -46,7 +46,7 @@ def billed(charges: DataFrame) -> DataFrame:
 
 def attach_charges(payments: DataFrame, charges: DataFrame) -> DataFrame:
     """Give every single payment the order and currency of its charge, or nulls."""
-    return lookup(payments, billed(charges), "charge_id")
+    return salted_lookup(payments, billed(charges), "charge_id", "payment_id")
 
 
 def convert_currency(payments: DataFrame, rates: Mapping[str, Decimal]) -> DataFrame:

@@ -9,6 +9,13 @@ COPIES_PER_CHUNK = 10_000
 # Only rows of two ids are broadcast on request, and this many take a few tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Salting spreads the busiest keys that have at least this many rows. Any others are left to
+# adaptive execution.
+BUSY_KEY_ROWS = 10_000
+MAX_BUSY_KEYS = 100
+SALTS = 1024
+KEY_SAMPLE_SHARE = 0.002
+
 
 def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> DataFrame:
     """Join rows, in which a key may be hot or null, to a table with few rows per key.
@@ -24,6 +31,22 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
     return laned_rows.join(laned_table, [*key, "lane"], how).drop("lane")
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """A left `lookup` that spreads the busiest keys over many tasks from the start.
+
+    Adaptive execution splits a partition only beyond several times the usual size. For the
+    largest joins it pays to find the busy keys first, which reads that one column twice. Only
+    their rows of the table are repeated. The sample decides the spread, never the result.
+    """
+    sampled = rows.select(key).sample(KEY_SAMPLE_SHARE, seed=0).groupBy(key).count()
+    busy = sampled.filter(F.col("count") >= BUSY_KEY_ROWS * KEY_SAMPLE_SHARE)
+    busy_keys = [row[key] for row in busy.orderBy(F.desc("count")).take(MAX_BUSY_KEYS)]
+    salts = F.when(F.isnull(key) | F.col(key).isin(busy_keys), SALTS).otherwise(1)
+    salted_rows = rows.withColumn("salt", F.pmod(F.hash(row_id), salts))
+    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted_rows, repeated, key, "salt").drop("salt")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Count a table of ids and mark it for broadcast if it is small, or else leave it be.
 

@@ -27,7 +27,7 @@ def detail_report_export(
         files = write_csv(report, payout.store, "exports", settings.month, f"{channel}_details")
         return read_csv(files, report.schema)
 
-    details = payout.screened(CHANNELS, *(partial(detail_report, payout, c) for c in CHANNELS))
+    details = payout.screened(*(partial(detail_report, payout, c) for c in CHANNELS))
     exports = run_together(spark, *(partial(export, *pair) for pair in zip(CHANNELS, details)))
     lines = Sequences.of(stack_channels(*exports), ["channel"], ["file_no", "file_place"])
     numbered = lines.look_back(sums={"lines_before": F.lit(1)}).rows

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earnmark.operators import checks, reports
 from earnmark.operators.ledgers import PARTNER_LEDGER_COLUMNS, STANDARD_LEDGER_COLUMNS
-from earnmark.operators.orders import CHANNELS, PARTNER, STANDARD
+from earnmark.operators.orders import PARTNER, STANDARD
 from earnmark.operators.periods import PER_MONTH
 from earnmark.plans.payout import Payout
 from earnmark.runtime import run_together, stage, union_all
@@ -43,13 +42,13 @@ REPORTS = {
 }
 
 
-def _publish(payout: Payout, channels: Sequence[str], names: Iterable[str]) -> list[DataFrame]:
-    """Check the channels, then replace the month's named reports and return them as stored."""
+def _publish(payout: Payout, *names: str) -> list[DataFrame]:
+    """Check the inputs, then replace the month's named reports and return them as stored."""
 
     def write(name: str, report: DataFrame) -> DataFrame:
         return payout.store.table("reports", payout.settings.month, name).replace(report).read()
 
-    built = payout.screened(channels, *(partial(REPORTS[name], payout) for name in names))
+    built = payout.screened(*(partial(REPORTS[name], payout) for name in names))
     return run_together(payout.spark, *(partial(write, *named) for named in zip(names, built)))
 
 
@@ -63,42 +62,40 @@ def monthly_payout_run(
     """
     payout = Payout(spark, source, settings)
     payout.tables.verify_columns()
-    return union_all(map(reports.report_totals, REPORTS, _publish(payout, CHANNELS, REPORTS)))
+    return union_all(map(reports.report_totals, REPORTS, _publish(payout, *REPORTS)))
 
 
 def standard_details(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the standard channel's revenue, commission and deductions for each sample."""
-    return _publish(Payout(spark, source, settings), [STANDARD], ["standard_details"])[0]
+    return _publish(Payout(spark, source, settings, channels=[STANDARD]), "standard_details")[0]
 
 
 def standard_summary(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish each rep's standard payout: own commission, shares received and shares given."""
-    return _publish(Payout(spark, source, settings), [STANDARD], ["standard_summary"])[0]
+    return _publish(Payout(spark, source, settings, channels=[STANDARD]), "standard_summary")[0]
 
 
 def partner_details(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the partner channel's amounts for each sample, null where a lookup failed."""
-    return _publish(Payout(spark, source, settings), [PARTNER], ["partner_details"])[0]
+    return _publish(Payout(spark, source, settings, channels=[PARTNER]), "partner_details")[0]
 
 
 def partner_summary(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the partner payout of the reps of both channels. Failed lookups add nothing."""
-    return _publish(Payout(spark, source, settings), [PARTNER], ["partner_summary"])[0]
-
-
-def _screened_ledger(payout: Payout, channel: str) -> DataFrame:
-    return payout.screened([channel], partial(payout.named_ledger, channel))[0]
+    return _publish(Payout(spark, source, settings, channels=[PARTNER]), "partner_summary")[0]
 
 
 def standard_ledger(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the month's payments, less deductions, into commission and shares for each sample."""
-    ledger = _screened_ledger(Payout(spark, source, settings), STANDARD)
+    payout = Payout(spark, source, settings, channels=[STANDARD])
+    (ledger,) = payout.screened(partial(payout.named_ledger, STANDARD))
     return ledger.select(*STANDARD_LEDGER_COLUMNS)
 
 
 def partner_ledger(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the looked-up profit of the month's partner orders into commission and shares."""
-    ledger = _screened_ledger(Payout(spark, source, settings), PARTNER)
+    payout = Payout(spark, source, settings, channels=[PARTNER])
+    (ledger,) = payout.screened(partial(payout.named_ledger, PARTNER))
     return ledger.select(*PARTNER_LEDGER_COLUMNS)
 
 
@@ -106,7 +103,7 @@ def payout_input_violations(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Quarantine every order and rule of the month that cannot be paid correctly."""
-    return Payout(spark, source, settings).quarantine(CHANNELS)
+    return Payout(spark, source, settings).quarantine()
 
 
 def payout_release_gate(
@@ -118,10 +115,10 @@ def payout_release_gate(
     """
     payout = Payout(spark, source, settings)
     payout.tables.verify_columns()
-    violations = payout.violations(CHANNELS)
+    violations = payout.violations()
     tally = stage(checks.tally_checks(violations))
     if tally.first().may_publish:
-        _publish(payout, CHANNELS, REPORTS)
+        _publish(payout, *REPORTS)
     elif settings.strict:
         checks.raise_on_violation(violations)
     return tally

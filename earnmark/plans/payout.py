@@ -12,6 +12,7 @@ from earnmark.operators import checks, ledgers, reports
 from earnmark.operators.deductions import deduct
 from earnmark.operators.keys import about_orders
 from earnmark.operators.orders import (
+    CHANNELS,
     PARTNER,
     STANDARD,
     attach_customer_name,
@@ -44,8 +45,9 @@ class Payout:
         source: str,
         settings: Settings,
         months: Sequence[Month] | None = None,
+        channels: Sequence[str] = CHANNELS,
     ):
-        self.spark, self.settings = spark, settings
+        self.spark, self.settings, self.channels = spark, settings, channels
         self.months = [settings.month] if months is None else months
         self.tables = Tables(spark, source, settings)
         self.store = Store(spark, settings.output)
@@ -123,8 +125,9 @@ class Payout:
 
     @computed_once
     def roster(self) -> DataFrame:
-        """The reps of both channels."""
-        claims = self.gather("standard_claims", "partner_claims")
+        """The reps of both channels, even if only the partner channel is being paid."""
+        standard = "standard_claims" if STANDARD in self.channels else "unpriced_standard_claims"
+        claims = self.gather(standard, "partner_claims")
         reps = reports.merge_reps(*map(reports.active_reps, claims))
         return stage(reports.build_roster(reps, self.tables, self.settings))
 
@@ -139,30 +142,28 @@ class Payout:
         flows, roster = self.gather("flows", "roster")
         return reports.settle(flows, reports.roster_by_channel(roster), self.settings, PER_CHANNEL)
 
-    def violations(self, channels: Sequence[str]) -> DataFrame:
-        """What fails the checks on these channels and on the rules. ``copies`` counts repeats."""
-        return self._for_each_subject(channels, self._violations_of)
+    def violations(self) -> DataFrame:
+        """What fails the checks on the channels paid and on the rules, repeats as ``copies``."""
+        return self._for_each_subject(self._violations_of)
 
-    def quarantine(self, channels: Sequence[str]) -> DataFrame:
-        """Replace the month's quarantine of these channels and of the rules, and return it."""
+    def quarantine(self) -> DataFrame:
+        """Replace the month's quarantine of the channels paid and of the rules, and return it."""
 
         def write(subject: str) -> DataFrame:
             table = self.store.table("quarantine", self.settings.month, subject)
             return table.replace(expand_copies(self._violations_of(subject))).read()
 
-        return self._for_each_subject(channels, write)
+        return self._for_each_subject(write)
 
-    def screened(
-        self, channels: Sequence[str], *builds: Callable[[], DataFrame]
-    ) -> list[DataFrame]:
+    def screened(self, *builds: Callable[[], DataFrame]) -> list[DataFrame]:
         """Quarantine the offending rows, and only then hand over what ``builds`` return.
 
         A strict run raises instead if there are any, before it builds or looks up anything.
         """
         if not self.settings.strict:
-            return run_together(self.spark, partial(self.quarantine, channels), *builds)[1:]
-        self.quarantine(channels)
-        checks.raise_on_violation(self.violations(channels))
+            return run_together(self.spark, self.quarantine, *builds)[1:]
+        self.quarantine()
+        checks.raise_on_violation(self.violations())
         return run_together(self.spark, *builds)
 
     def _violations_of(self, subject: str) -> DataFrame:
@@ -172,8 +173,6 @@ class Payout:
             return checks.partner_violations(self.partner_claims)
         return checks.rule_violations(self.tables.split_rules)
 
-    def _for_each_subject(
-        self, channels: Sequence[str], action: Callable[[str], DataFrame]
-    ) -> DataFrame:
-        actions = [partial(action, subject) for subject in (*channels, checks.RULES)]
+    def _for_each_subject(self, action: Callable[[str], DataFrame]) -> DataFrame:
+        actions = [partial(action, subject) for subject in (*self.channels, checks.RULES)]
         return union_all(run_together(self.spark, *actions))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.periods import month_start
 from earnmark.functions.text import first_label
-from earnmark.operators import ledgers, reports
+from earnmark.operators import ledgers
 from earnmark.operators.deductions import attach_deductions, deduction_comment
 from earnmark.operators.orders import (
     PARTNER,
@@ -101,10 +101,7 @@ def split_rule_terms(spark: SparkSession, source: str, settings: Settings = DEFA
 
 def rep_roster(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the reps who own an order of the month in either channel, with their seniors."""
-    payout = Payout(spark, source, settings)
-    claims = payout.gather("unpriced_standard_claims", "partner_claims")
-    reps = reports.merge_reps(*map(reports.active_reps, claims))
-    return reports.build_roster(reps, payout.tables, settings).select(
+    return Payout(spark, source, settings, channels=()).roster.select(
         "user_id", "role_id", "user_name", "senior_role_id", "in_standard", "in_partner"
     )
 

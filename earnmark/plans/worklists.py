@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.text import first_label
 from earnmark.operators.checks import first_offenders
-from earnmark.operators.orders import CHANNELS, stack_channels
+from earnmark.operators.orders import stack_channels
 from earnmark.operators.owners import owner_problems
 from earnmark.plans.payout import Payout
 from earnmark.plans.profit_cache import ProfitCache
@@ -18,7 +18,7 @@ def violation_examples(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """List the first offenders and the full count of each failed check."""
-    return first_offenders(Payout(spark, source, settings).violations(CHANNELS))
+    return first_offenders(Payout(spark, source, settings).violations())
 
 
 def missing_samples(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 import os
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,24 +78,23 @@ class Tables:
         self._snapshot = Snapshot(spark, self._folder)
         self._sources = settings.sources
         self._files_per_batch = settings.stream_files_per_batch
+        self._opened: dict[str, DataFrame] = {}
+        self._narrowers: dict[str, Callable[[DataFrame], DataFrame]] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
+        """Open a table when it is first used, so that a job needs only the tables it reads."""
         if name not in COLUMNS:
             raise AttributeError(name)
-        if name in self._sources:
-            table = self.checked(name)
-        elif self._snapshot.manifest.exists():
-            table = self._snapshot.read(name)
-        else:
-            table = self.spark.read.schema(schema_of(name)).parquet(self._pattern(name))
-        setattr(self, name, table)
-        return table
-
-    def replaced(self, **frames: DataFrame) -> Tables:
-        """A copy in which the named tables are these frames."""
-        tables = copy.copy(self)
-        vars(tables).update(frames)
-        return tables
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        narrow = self._narrowers.get(name)
+        return narrow(self._opened[name]) if narrow else self._opened[name]
+
+    def narrowed(self, **narrowers: Callable[[DataFrame], DataFrame]) -> Tables:
+        """A view of the same tables in which each named one goes through its function."""
+        view = copy.copy(self)
+        view._narrowers = self._narrowers | narrowers
+        return view
 
     def checked(self, name: str) -> DataFrame:
         """Read a table as its source describes it, then hold it to the declared schema."""
@@ -120,6 +120,13 @@ class Tables:
             return reader.parquet(f"{literal_glob(self._folder)}/{{{name}}}.parquet")
         return reader.parquet(self._pattern(name))
 
+    def _open(self, name: str) -> DataFrame:
+        if name in self._sources:
+            return self.checked(name)
+        if self._snapshot.manifest.exists():
+            return self._snapshot.read(name)
+        return self.spark.read.schema(schema_of(name)).parquet(self._pattern(name))
+
     def _pattern(self, name: str) -> str:
         return f"{literal_glob(self._folder)}/{name}.parquet"
 

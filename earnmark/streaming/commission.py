@@ -84,7 +84,7 @@ def stream_standard_ledger(
 
         tables = about_orders(stream.tables, revenue, exact_order_id)
         samples = IdSet(paid_standard_orders(revenue, tables, settings), "sample_id")
-        tables = tables.replaced(samples=samples.narrow(tables.samples))
+        tables = tables.narrowed(samples=samples.narrow)
         claims = priced_standard_claims(revenue, tables, settings)
         reworked = build_standard_ledger(claims, tables.split_rules, settings)
 

@@ -11,7 +11,7 @@ from earnmark.operators.keys import IdSet
 from earnmark.operators.orders import partner_channel, standard_channel
 from earnmark.operators.owners import attach_role, owner_problems
 from earnmark.operators.revenue import attach_charges, live_payments
-from earnmark.operators.skew import broadcast_if_small, lookup
+from earnmark.operators.skew import broadcast_if_small, lookup, salted_lookup
 from earnmark.plans.profit_cache import ProfitCache
 from earnmark.runtime import run_together, stage
 from earnmark.settings import DEFAULTS, Settings
@@ -47,7 +47,7 @@ def stream_partner_profit(
 def early_payments(orders: DataFrame, payments: DataFrame, days: int) -> DataFrame:
     """For each order, the number and the first of its payments in its first ``days`` days."""
     matches = (
-        lookup(payments, orders, "order_id", how="inner")
+        salted_lookup(payments, orders, "order_id", "payment_id")
         .filter(within_days("created_at", "created_date", days))
         .groupBy("order_id")
         .agg(

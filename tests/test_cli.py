@@ -26,6 +26,12 @@ def test_run_takes_month_and_rates_and_saves_what_show_prints(spark, worked, tmp
     assert "|12      |50.00000000 " in capsys.readouterr().out
 
 
+def test_job_parameter_is_read_as_its_declared_type(spark, worked, capsys):
+    run = ["run", "unpaid_order_aging", "--source", worked, "--param", "close=2026-06-01"]
+    assert main(run, spark) == 0
+    assert "|101          |91+     |1 " in capsys.readouterr().out
+
+
 def test_closed_gate_ends_with_a_failure_that_names_the_offenders(spark, tmp_path, capsys):
     month = WorkedMonth()
     month.orders[21].users = month.orders[23].users = []

@@ -9,7 +9,7 @@ from earnmark.catalog import JOBS
 from earnmark.operators import keys, skew
 from earnmark.operators.keys import IdSet
 from earnmark.operators.sequences import Sequences
-from tests.helpers import assert_equals_sql, configured, plain
+from tests.helpers import assert_equals_sql, bag, configured, plain
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_BROADCASTS = {
@@ -42,6 +42,15 @@ def test_lookups_split_a_hot_key_where_plain_joins_cannot(spark):
         assert largest_share(skew.lookup(skew.lookup(rows, first, "key"), second, "key")) < 0.2
 
 
+def test_salting_spreads_a_hot_key_and_nulls_without_adaptive_execution(spark):
+    rows = spark.range(90_000).selectExpr("id", "nullif(if(id % 3 = 2, id, id % 3), 0) AS key")
+    table = spark.range(50_000).selectExpr("id AS key", "-id AS value")
+    with configured(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        joined = skew.salted_lookup(rows, table, "key", "id")
+        assert largest_share(joined) < 0.2
+        assert bag(joined.collect()) == bag(rows.join(table, "key", "left").collect())
+
+
 def test_many_copies_of_a_row_are_shared_out(spark, monkeypatch):
     monkeypatch.setattr(skew, "COPIES_PER_CHUNK", 10)
     rows = spark.sql("SELECT n, n AS copies FROM VALUES (1L), (10L), (11L), (999L) AS t(n)")

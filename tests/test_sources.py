@@ -5,16 +5,26 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 
 from earnmark import Settings, TableSource, sqlspec
 from earnmark.operators.revenue import live_payments
+from earnmark.plans.monthly import monthly_payout_run
 from earnmark.plans.snapshot import source_snapshot
 from earnmark.plans.steps import order_revenue
 from earnmark.sources.delimited import read_csv, write_csv
 from earnmark.sources.schemas import COLUMNS
 from earnmark.sources.store import Store
 from earnmark.sources.tables import SchemaMismatch, Tables, reader_options
-from tests.helpers import assert_equals_sql, bag, configured, plain, stopped_at
+from tests.helpers import (
+    arrow_table,
+    assert_equals_sql,
+    bag,
+    configured,
+    plain,
+    stopped_at,
+    write_tables,
+)
 
 
 def items_from_csv(spark, folder, text):
@@ -50,6 +60,28 @@ def test_secrets_come_from_the_environment(monkeypatch):
     assert reader_options(source) == {"dbtable": "payments", "password": "not-a-secret"}
 
 
+def test_monthly_run_refuses_a_parquet_table_that_lacks_a_column(spark, tmp_path):
+    source = write_tables(tmp_path)
+    pq.write_table(arrow_table("payments", []).drop(["deleted_at"]), tmp_path / "payments.parquet")
+    with pytest.raises(SchemaMismatch, match="payments lacks the columns deleted_at"):
+        monthly_payout_run(spark, source)
+
+
+def test_database_table_is_read_in_parallel_over_its_key_range(spark, tmp_path, monkeypatch):
+    # The reader is replaced, so this checks what would be asked of a database and needs none.
+    asked, answers = [], iter([spark.sql("SELECT 3, 90"), spark.sql("SELECT 7 AS SAMPLE_ID")])
+    monkeypatch.setattr(DataFrameReader, "options", lambda self, **o: asked.append(o) or self)
+    monkeypatch.setattr(DataFrameReader, "load", lambda self: next(answers))
+    options = {"dbtable": "lab.samples", "partitionColumn": "sample_id", "numPartitions": "4"}
+    settings = Settings(sources={"samples": TableSource("jdbc", options)})
+
+    assert plain(Tables(spark, tmp_path, settings).samples) == [(7,)]
+    assert asked[0]["query"].endswith("MAX(sample_id) AS high FROM lab.samples")
+    assert not asked[0].keys() & {"dbtable", "partitionColumn"}
+    bounds = {"lowerBound": "3", "upperBound": "90"}
+    assert asked[1] == {"preferTimestampNTZ": "true", **options, **bounds}
+
+
 def test_snapshot_resumes_and_then_serves_as_a_source(spark, data_dir, settings):
     source = str(data_dir / "sf0.001")
     folder = Path(settings.output, "snapshots", "2026-02")
