@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from earnmark.operators.skew import MAX_BROADCAST_ROWS, lookup
-from earnmark.runtime import stage
+from earnmark.runtime import computed_once, is_large, stage
 from earnmark.sources.tables import Tables
 
 
@@ -42,23 +42,31 @@ class IdSet:
     """The ids of one month or batch, for cutting whole-history tables down before a shuffle."""
 
     def __init__(self, rows: DataFrame, column: str):
-        self._column = column
-        self._words = stage(_packed(rows, column))
-        extent = self._words.selectExpr("count(*)", "min(word) * 64", "max(word) * 64 + 63")
-        self._word_count, self._low, self._high = extent.first()
+        self._rows, self._column = rows, column
 
     def narrow(self, table: DataFrame) -> DataFrame:
-        """Drop rows with other ids while the table is scanned. The join that follows decides.
+        """Drop rows with other ids while a large table is scanned. Some of them may remain.
 
-        The range of the ids always applies and lets the source skip whole files. The ids
-        themselves apply only if they are few enough to broadcast, so other rows may remain.
+        The range of the ids lets the source skip whole files. The ids themselves apply too if
+        they are few enough to broadcast.
         """
-        in_range = table.filter(F.col(self._column).between(self._low, self._high))
-        if self._word_count > MAX_BROADCAST_ROWS:
+        if not is_large(table):
+            return table
+        word_count, low, high = self._extent
+        in_range = table.filter(F.col(self._column).between(low, high))
+        if word_count > MAX_BROADCAST_ROWS:
             return in_range
         is_member = (F.col("word") == _word(self._column)) & _is_set(self._column)
         return in_range.join(F.broadcast(self._words), is_member, "left_semi")
 
+    @computed_once
+    def _words(self) -> DataFrame:
+        return stage(_packed(self._rows, self._column))
+
+    @computed_once
+    def _extent(self) -> Row:
+        return self._words.selectExpr("count(*)", "min(word) * 64", "max(word) * 64 + 63").first()
+
 
 def about_orders(tables: Tables, rows: DataFrame, order_id_of: Callable[[str], Column]) -> Tables:
     """The tables, with those that describe orders narrowed to the orders among ``rows``."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earnmark.runtime import is_large
+
 COPIES_PER_CHUNK = 10_000
 # Only rows of two ids are broadcast on request, and this many take a few tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -38,6 +40,8 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> D
     largest joins it pays to find the busy keys first, which reads that one column twice. Only
     their rows of the table are repeated. The sample decides the spread, never the result.
     """
+    if not is_large(rows):
+        return lookup(rows, table, key)
     sampled = rows.select(key).sample(KEY_SAMPLE_SHARE, seed=0).groupBy(key).count()
     busy = sampled.filter(F.col("count") >= BUSY_KEY_ROWS * KEY_SAMPLE_SHARE)
     busy_keys = [row[key] for row in busy.orderBy(F.desc("count")).take(MAX_BUSY_KEYS)]

@@ -1,4 +1,4 @@
-"""The detail reports as sorted CSV for finance."""
+"""The four reports as sorted CSV for finance. Each job returns what its files read back as."""
 
 from __future__ import annotations
 
@@ -10,25 +10,38 @@ from pyspark.sql import functions as F
 from earnmark.operators.orders import CHANNELS, stack_channels
 from earnmark.operators.reports import DETAIL_COLUMNS
 from earnmark.operators.sequences import Sequences
-from earnmark.plans.monthly import detail_report
+from earnmark.plans.monthly import REPORTS
 from earnmark.plans.payout import Payout
 from earnmark.runtime import run_together
 from earnmark.settings import DEFAULTS, Settings
-from earnmark.sources.delimited import read_csv, write_csv
+from earnmark.sources.delimited import FILE_ORDER, read_csv, write_csv
+
+
+def _export(payout: Payout, kind: str) -> DataFrame:
+    """Replace the month's export of both channels' reports of one kind, and read it back."""
+
+    def write(name: str, report: DataFrame) -> DataFrame:
+        files = write_csv(report, payout.store, "exports", payout.settings.month, name)
+        return read_csv(files, report.schema)
+
+    names = [f"{channel}_{kind}" for channel in CHANNELS]
+    built = payout.screened(*(partial(REPORTS[name], payout) for name in names))
+    writes = [partial(write, name, report) for name, report in zip(names, built)]
+    return stack_channels(*run_together(payout.spark, *writes))
 
 
 def detail_report_export(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Export both detail reports as CSV, and return the files' rows numbered as they stand."""
-    payout = Payout(spark, source, settings)
+    """Export both detail reports as CSV with failed amounts as NA, and number their lines."""
+    lines = _export(Payout(spark, source, settings), "details")
+    numbered = Sequences.of(lines, ["channel"], FILE_ORDER).look_back(sums={"before": F.lit(1)})
+    return numbered.rows.selectExpr("channel", "before + 1 AS line_no", *DETAIL_COLUMNS)
 
-    def export(channel: str, report: DataFrame) -> DataFrame:
-        files = write_csv(report, payout.store, "exports", settings.month, f"{channel}_details")
-        return read_csv(files, report.schema)
 
-    details = payout.screened(*(partial(detail_report, payout, c) for c in CHANNELS))
-    exports = run_together(spark, *(partial(export, *pair) for pair in zip(CHANNELS, details)))
-    lines = Sequences.of(stack_channels(*exports), ["channel"], ["file_no", "file_place"])
-    numbered = lines.look_back(sums={"lines_before": F.lit(1)}).rows
-    return numbered.selectExpr("channel", "lines_before + 1 AS line_no", *DETAIL_COLUMNS)
+def summary_report_export(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Export both summaries as CSV."""
+    lines = _export(Payout(spark, source, settings), "summary")
+    return lines.select("channel", *lines.drop("channel", *FILE_ORDER).columns)

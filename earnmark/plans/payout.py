@@ -34,6 +34,8 @@ PER_CHANNEL = (*PER_MONTH, "channel")
 class Payout:
     """The payout of ``settings.month``, or of several ``months`` in one pass over the tables.
 
+    ``channels`` are the ones being paid, whose inputs must therefore pass the checks.
+
     The tables hold all of history and a month concerns a small part of it. So each channel first
     finds its orders and narrows the other tables to them. Results with several readers, such as
     the claims that feed the checks, the roster and the ledger, are staged. The rest stay lazy.
@@ -105,9 +107,9 @@ class Payout:
 
     @computed_once
     def profits(self) -> DataFrame:
-        """The profit cache, after the barcodes it lacked have been looked up and saved."""
+        """The partner orders' cache entries, once the missing ones are looked up and saved."""
         cache, sales = self.gather("profit_cache", "partner_sales")
-        return cache.refresh(sales)
+        return cache.refreshed(sales).entries_for(sales)
 
     @computed_once
     def partner_ledger(self) -> DataFrame:

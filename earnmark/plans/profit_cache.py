@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earnmark.operators.keys import IdSet
 from earnmark.operators.orders import is_partner, partner_sales
 from earnmark.operators.profits import (
     barcode_usage,
@@ -69,9 +70,15 @@ class ProfitCache:
         """The saved entries, or those of the cache files while nothing has been saved."""
         return self._table.read() if self._table.exists() else self._filed_entries()
 
+    def entries_for(self, orders: DataFrame) -> DataFrame:
+        """The entries, narrowed to the orders' barcodes by way of their hashes."""
+        hashed = {"barcode_hash": F.xxhash64("barcode")}
+        wanted = IdSet(orders.withColumns(hashed), "barcode_hash")
+        return wanted.narrow(self.entries().withColumns(hashed)).drop("barcode_hash")
+
     def lacking(self, orders: DataFrame) -> DataFrame:
         """The orders' barcodes that have no entry. A cached failure counts as an entry."""
-        return barcode_usage(orders).join(self.entries(), "barcode", "left_anti")
+        return barcode_usage(orders).join(self.entries_for(orders), "barcode", "left_anti")
 
     def saved(self) -> ProfitCache:
         """This cache, after the files have been imported if it was never saved before."""
@@ -87,13 +94,13 @@ class ProfitCache:
         else:
             self._table.replace(self._filed_entries())
 
-    def refresh(self, orders: DataFrame) -> DataFrame:
-        """Look up and save the orders' barcodes that have no entry. Returns all entries."""
+    def refreshed(self, orders: DataFrame) -> ProfitCache:
+        """This cache, after the orders' barcodes that had no entry are looked up and saved."""
         outcomes = self._look_up(self.saved().lacking(orders))
         self._table.append(
             outcomes.selectExpr(*_ENTRY, "true AS fetched", "false AS retried", "calls")
         )
-        return self._table.read()
+        return self
 
     def retry_failures(self) -> DataFrame:
         """Ask again about every failed entry and save the answers. Returns all entries."""
@@ -151,7 +158,8 @@ def profit_cache_refresh(
     """Bring the cache up to date for the month's partner orders, and return all of it."""
     tables, store = Tables(spark, source, settings), Store(spark, settings.output)
     sales = partner_sales(tables.order_header, tables.exclusion_lists, settings, [settings.month])
-    return ProfitCache(tables, store, settings).refresh(sales).select(*_ENTRY, "fetched", "calls")
+    cache = ProfitCache(tables, store, settings).refreshed(sales)
+    return cache.entries().select(*_ENTRY, "fetched", "calls")
 
 
 def profit_cache_profile(

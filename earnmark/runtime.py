@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
+# Below this size, shuffling a table as it is costs less than an extra pass to prepare for it.
+LARGE_TABLE_BYTES = 32 * 1024**2
 
 _folder_lock = threading.Lock()
 
@@ -46,6 +48,12 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Judged by the optimizer's estimate, which takes rows of unknown size to be huge."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) >= LARGE_TABLE_BYTES
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty and that needs no Python worker."""
     return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
@@ -10,11 +12,13 @@ from earnmark.operators.profits import FAILED_MARK
 from earnmark.sources.files import literal_glob
 from earnmark.sources.store import Store, StoredTable
 
+# The columns that tell where in an export a row stands.
+FILE_ORDER = ("file_no", "file_place")
+
 # RFC 4180 quoting. Spark's defaults would trim names and treat backslashes as escapes.
 _DIALECT = {
     "header": "true",
     "escape": '"',
-    "quoteAll": "true",
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
@@ -23,37 +27,40 @@ _DIALECT = {
 
 
 def write_csv(report: DataFrame, store: Store, *names: object) -> StoredTable:
-    """Replace a CSV export. Files are numbered in the report's order, and nulls show as NA."""
-    as_text = report.select(*(_to_text(field).alias(field.name) for field in report.schema))
-    return store.table(*names, format="csv", options=_DIALECT).replace(as_text)
+    """Replace a CSV export, whose files are numbered in the report's order.
+
+    A null amount is written as NA, any other null as nothing, and empty text as two quotes.
+    """
+    spelled = report.withColumns(
+        {name: _spelled(name, money_type) for name, money_type in _amounts(report.schema).items()}
+    )
+    return store.table(*names, format="csv", options=_DIALECT).replace(spelled)
 
 
 def read_csv(export: StoredTable, schema: StructType) -> DataFrame:
-    """Read an export back, adding the ``file_no`` and the ``file_place`` of every row.
-
-    Only columns that are not text take NA for null, so a name or comment of "NA" survives.
-    """
-    text_schema = StructType([StructField(field.name, StringType()) for field in schema])
-    reader = export.spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema="false")
-    lines = reader.csv([literal_glob(path) for path in export.current_folders()], text_schema)
-    return lines.select(
-        *(_from_text(field).alias(field.name) for field in schema),
-        F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("file_no"),
-        # A multi-line file is read whole by one task, so these ids rise from line to line.
-        F.monotonically_increasing_id().alias("file_place"),
+    """Read an export back, adding the `FILE_ORDER` columns."""
+    amounts = _amounts(schema)
+    as_written = [StructField(f.name, StringType()) if f.name in amounts else f for f in schema]
+    # With a null marker that occurs nowhere, only nothing is null and two quotes stay empty text.
+    reader = export.spark.read.options(
+        **_DIALECT, nullValue=uuid.uuid4().hex, mode="FAILFAST", enforceSchema="false"
+    )
+    lines = reader.csv(list(map(literal_glob, export.current_folders())), StructType(as_written))
+    return lines.withColumns(
+        {
+            **{name: F.nullif(name, F.lit(FAILED_MARK)).cast(to) for name, to in amounts.items()},
+            "file_no": F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int"),
+            # A multi-line file is read whole by one task, so these ids rise from line to line.
+            "file_place": F.monotonically_increasing_id(),
+        }
     )
 
 
-def _to_text(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, DecimalType):
-        # A plain cast may write zero as 0E-16.
-        value = F.format_number(value, field.dataType.scale)
-        value = F.replace(value, F.lit(","))
-    return F.coalesce(value.cast("string"), F.lit(FAILED_MARK))
+def _amounts(schema: StructType) -> dict[str, DecimalType]:
+    return {f.name: f.dataType for f in schema if isinstance(f.dataType, DecimalType)}
 
 
-def _from_text(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return F.coalesce(field.name, F.lit(""))
-    return F.nullif(field.name, F.lit(FAILED_MARK)).cast(field.dataType)
+def _spelled(amount: str, money_type: DecimalType) -> Column:
+    # A plain cast may write zero as 0E-16.
+    digits = F.replace(F.format_number(amount, money_type.scale), F.lit(","))
+    return F.coalesce(digits, F.lit(FAILED_MARK))

@@ -56,7 +56,7 @@ class Snapshot:
 class Tables:
     """The twelve input tables, from a complete snapshot or a folder of ``<name>.parquet``.
 
-    A table named in ``settings.sources`` comes from there and is checked against its schema.
+    Without a snapshot, a table named in ``settings.sources`` comes from there instead.
     """
 
     payments: DataFrame
@@ -121,10 +121,10 @@ class Tables:
         return reader.parquet(self._pattern(name))
 
     def _open(self, name: str) -> DataFrame:
-        if name in self._sources:
-            return self.checked(name)
         if self._snapshot.manifest.exists():
             return self._snapshot.read(name)
+        if name in self._sources:
+            return self.checked(name)
         return self.spark.read.schema(schema_of(name)).parquet(self._pattern(name))
 
     def _pattern(self, name: str) -> str:

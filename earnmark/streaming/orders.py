@@ -13,7 +13,7 @@ from earnmark.operators.owners import attach_role, owner_problems
 from earnmark.operators.revenue import attach_charges, live_payments
 from earnmark.operators.skew import broadcast_if_small, lookup, salted_lookup
 from earnmark.plans.profit_cache import ProfitCache
-from earnmark.runtime import run_together, stage
+from earnmark.runtime import run_together, stage, union_all
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.streaming.runner import Stream
 
@@ -31,9 +31,9 @@ def stream_partner_profit(
 
     def handle(batch: DataFrame, label: str) -> None:
         orders = stage(batch)
-        entries = ProfitCache(stream.tables, stream.output, settings).refresh(orders)
+        cache = ProfitCache(stream.tables, stream.output, settings).refreshed(orders)
         origin = first_label({"none": F.isnull("barcode"), "service": F.col("fetched")}, "cache")
-        priced = lookup(orders, entries, "barcode").fillna({"failed": False})
+        priced = lookup(orders, cache.entries_for(orders), "barcode").fillna({"failed": False})
         enriched.append(
             priced.select("order_id", "barcode", "profit", "failed", origin.alias("profit_source")),
             label,
@@ -87,9 +87,11 @@ def stream_order_first_payment(
             lambda: seen_orders.append(new_orders, label),
             lambda: seen_payments.append(new_payments.dropna(), label),
         )
-        news = [seen.written_as(label).select("order_id") for seen in (seen_orders, seen_payments)]
-        touched = IdSet(news[0].union(news[1]), "order_id")
-        orders, payments = touched.narrow(seen_orders.read()), touched.narrow(seen_payments.read())
+        seen = (seen_orders, seen_payments)
+        news = union_all(table.written_as(label).select("order_id") for table in seen)
+        touched = IdSet(news, "order_id")
+        orders = seen_orders.read(touched.narrow).join(news.distinct(), "order_id", "left_semi")
+        payments = seen_payments.read(touched.narrow)
         result.upsert(early_payments(orders, payments, days), label)
 
     orders = standard_channel(stream.tables.stream("order_header"), settings)

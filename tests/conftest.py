@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from earnmark import Settings
+from earnmark import Settings, runtime
 from earnmark.session import build_session
 from tests.helpers import TEST_SESSION, write_roughened
 from tests.tangled_tables import write_tangled
@@ -17,6 +17,14 @@ def spark():
     return build_session("local[*]", TEST_SESSION)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def supplied_tables_count_as_large():
+    """So the supplied tables are narrowed and salted, while the hand-made ones are not."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runtime, "LARGE_TABLE_BYTES", 24 * 1024)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

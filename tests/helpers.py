@@ -28,8 +28,11 @@ TEST_SESSION = {
     "spark.log.level": "OFF",
     # The tests run thousands of tiny stages, which never repay an optimising compiler.
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g"
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        " -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g"
     ),
+    "spark.sql.maxPlanStringLength": "1024",
+    "spark.sql.ui.retainedExecutions": "20",
     "spark.shuffle.sort.bypassMergeThreshold": "1",
 }
 

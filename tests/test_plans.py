@@ -9,6 +9,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from earnmark.plans.monthly import monthly_payout_run
 from earnmark.runtime import shared_folder
+from tests.helpers import configured
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,8 @@ def plans(spark, worked) -> str:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrame, "checkpoint", recording(DataFrame.checkpoint, lambda rows: rows))
         patch.setattr(DataFrameWriter, "save", recording(DataFrameWriter.save, lambda w: w._df))
-        monthly_payout_run(spark, worked)
+        with configured(spark, {"spark.sql.maxPlanStringLength": "10m"}):
+            monthly_payout_run(spark, worked)
     return "\n".join(seen)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from earnmark import sqlspec
+from earnmark import runtime, sqlspec
 from earnmark.catalog import JOBS
 from earnmark.operators import keys, skew
 from earnmark.operators.keys import IdSet
@@ -97,6 +97,7 @@ def test_id_set_keeps_its_ids_and_falls_back_to_their_range(spark, monkeypatch):
     def ids(values):
         return spark.range(1).select(F.explode(F.lit(values).cast("array<long>")).alias("id"))
 
+    monkeypatch.setattr(runtime, "LARGE_TABLE_BYTES", 0)
     extremes = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
     table = ids([*extremes, -66, -2, 1, 62, 65, 5000, None])
     assert plain(IdSet(ids([*extremes, None]), "id").narrow(table)) == [(n,) for n in extremes]

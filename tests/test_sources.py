@@ -98,7 +98,10 @@ def test_snapshot_resumes_and_then_serves_as_a_source(spark, data_dir, settings)
         original = pq.read_table(f"{source}/{name}.parquet").to_pylist()
         stored = getattr(copy, name).select(*columns).collect()
         assert bag(stored) == bag(row.values() for row in original)
-    assert_equals_sql(order_revenue(spark, folder), sqlspec.statement("order_revenue"), source)
+    # The same settings serve both runs, so the snapshot must win over the source it was made from.
+    unreachable = settings.changed(sources={"payments": TableSource("jdbc")})
+    revenue = order_revenue(spark, folder, unreachable)
+    assert_equals_sql(revenue, sqlspec.statement("order_revenue"), source)
 
     scan = live_payments(copy.payments, [settings.month])._jdf.queryExecution().sparkPlan()
     assert "2026-02-01" in scan.collectLeaves().head().partitionFilters().toString()
@@ -107,7 +110,7 @@ def test_snapshot_resumes_and_then_serves_as_a_source(spark, data_dir, settings)
 def test_csv_export_keeps_order_text_and_digits(spark, settings):
     # Names made up to trip a CSV reader.
     names = ["a, b", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\r\nlf\r", " x ", "NA", ""]
-    names += ["Zoë ヌ", "#hash", "name", '""', "null"]
+    names += ["Zoë ヌ", "#hash", "name", '""', "null", "lone\rreturn", " ", "\t", None]
     amounts = ["0", "1234567890123456.1234567890123456", "-0.0000000000000001", None]
     rows = [(n, names[n % len(names)], amounts[n % 4]) for n in range(120)]
     report = spark.createDataFrame(rows, "id long, name string, amount string").selectExpr(
@@ -122,7 +125,8 @@ def test_csv_export_keeps_order_text_and_digits(spark, settings):
     for path in files:
         with path.open(newline="", encoding="utf-8") as file:
             lines += csv.DictReader(file)
-    assert [(int(line["id"]), line["name"]) for line in lines] == [row[:2] for row in rows]
+    written = [(int(line["id"]), line["name"]) for line in lines]
+    assert written == [(n, name or "") for n, name, _ in rows]
     assert [line["amount"] for line in lines[:4]] == ["0.0000000000000000", *amounts[1:3], "NA"]
 
     read_back = read_csv(export, report.schema).orderBy("file_no", "file_place")
