@@ -1,12 +1,12 @@
-"""The command line: ``python -m earnmark list | run | show``."""
+"""The command line: ``python -m earnmark list | run | show | locate``."""
 
 from __future__ import annotations
 
 import argparse
 import sys
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from typing import get_type_hints
+from typing import NoReturn, get_type_hints
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,9 @@ from earnmark.sources.store import Store
 
 EXIT_BLOCKED = 1
 
+# Ends the program with a usage message.
+Refuse = Callable[[str], NoReturn]
+
 _READERS = {
     int: int,
     float: float,
@@ -62,17 +65,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rate", metavar="CODE=DOLLARS", help="give once per currency", **repeatable)
     run.add_argument("--param", metavar="NAME=VALUE", help="a parameter of the job", **repeatable)
 
-    show = commands.add_parser("show", help="print a stored table's folders and first rows")
-    show.add_argument("table", help="such as <output>/reports/2026-02/standard_summary")
+    show = commands.add_parser("show", help="print the first rows of a stored Parquet table")
     show.add_argument("--key", nargs="+", default=(), help="needed if the table holds updates")
+    locate = commands.add_parser("locate", help="print the folders in force of a table or export")
+    for command in (show, locate):
+        command.add_argument("table", help="such as <output>/reports/2026-02/standard_summary")
     for command in (run, show):
         command.add_argument("--rows", type=int, default=20, help="how many rows to print")
     return parser
 
 
-def _run(parser: argparse.ArgumentParser, args: argparse.Namespace, spark: SparkSession | None):
+def _run(args: argparse.Namespace, refuse: Refuse, spark: SparkSession | None) -> None:
     job = JOBS[args.job]
     try:
+        parameters = _job_parameters(job, args.param)
         settings = load_settings(
             args.config,
             month=args.month,
@@ -81,11 +87,10 @@ def _run(parser: argparse.ArgumentParser, args: argparse.Namespace, spark: Spark
             # A scheduler must see a closed gate as a failure, so the gate is always strict here.
             strict=args.strict or job is payout_release_gate or None,
         )
-        parameters = _job_parameters(job, args.param)
     except (ValueError, TypeError, ArithmeticError, OSError) as mistake:
-        parser.error(str(mistake))
+        refuse(str(mistake))
     if args.save and not settings.output:
-        parser.error("--save needs an output folder")
+        refuse("--save needs an output folder")
 
     spark = spark or build_session()
     result = job(spark, args.source, settings, **parameters)
@@ -95,21 +100,27 @@ def _run(parser: argparse.ArgumentParser, args: argparse.Namespace, spark: Spark
     result.show(args.rows, truncate=False)
 
 
+def _inspect(args: argparse.Namespace, refuse: Refuse, spark: SparkSession | None) -> None:
+    table = Store(spark or build_session(), args.table).table(key=getattr(args, "key", ()))
+    if not table.exists():
+        refuse(f"nothing is stored at {args.table}")
+    if args.command == "locate":
+        print("\n".join(table.current_folders()))
+    else:
+        table.read().show(args.rows, truncate=False)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "list":
-        print("\n".join(f"{name:32}{purpose(job)}" for name, job in JOBS.items()))
-    elif args.command == "show":
-        table = Store(spark or build_session(), args.table).table(key=args.key)
-        if not table.exists():
-            parser.error(f"nothing is stored at {args.table}")
-        print("\n".join(table.current_folders()))
-        table.read().show(args.rows, truncate=False)
-    else:
-        try:
-            _run(parser, args, spark)
-        except PayoutBlocked as blocked:
-            print(f"earnmark: no report was written: {blocked}", file=sys.stderr)
-            return EXIT_BLOCKED
+    try:
+        if args.command == "list":
+            print("\n".join(f"{name:32}{purpose(job)}" for name, job in JOBS.items()))
+        elif args.command == "run":
+            _run(args, parser.error, spark)
+        else:
+            _inspect(args, parser.error, spark)
+    except PayoutBlocked as blocked:
+        print(f"earnmark: no report was written: {blocked}", file=sys.stderr)
+        return EXIT_BLOCKED
     return 0

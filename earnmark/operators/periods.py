@@ -30,7 +30,8 @@ def in_months(rows: DataFrame, time_column: str, months: Sequence[Month]) -> Dat
         return rows.filter(time.isNotNull()).withColumn("period_start", month_start(time))
     if STORED_MONTH in rows.columns:
         rows = rows.filter(F.col(STORED_MONTH).isin([day(month.start) for month in months]))
-    ranges = [(time >= instant(month.start)) & (time < instant(month.end)) for month in months]
+    starts = [instant(month.start) for month in months]
+    ranges = [(time >= start) & (time < start + F.expr("INTERVAL 1 MONTH")) for start in starts]
     # A literal period costs nothing: the optimizer drops it from every grouping key.
     period = day(months[0].start) if len(months) == 1 else month_start(time)
     return rows.filter(reduce(or_, ranges)).withColumn("period_start", period)

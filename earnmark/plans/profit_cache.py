@@ -13,7 +13,7 @@ from earnmark.operators.profits import (
     parse_cache_files,
     parse_replies,
 )
-from earnmark.runtime import run_together
+from earnmark.runtime import run_together, stage
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.files import read_cache_files
 from earnmark.sources.profit_service import (
@@ -96,10 +96,10 @@ class ProfitCache:
 
     def refreshed(self, orders: DataFrame) -> ProfitCache:
         """This cache, after the orders' barcodes that had no entry are looked up and saved."""
-        outcomes = self._look_up(self.saved().lacking(orders))
-        self._table.append(
-            outcomes.selectExpr(*_ENTRY, "true AS fetched", "false AS retried", "calls")
-        )
+        lacking = stage(self.saved().lacking(orders))
+        if not lacking.isEmpty():
+            fetched = (*_ENTRY, "true AS fetched", "false AS retried", "calls")
+            self._table.append(self._look_up(lacking).selectExpr(*fetched))
         return self
 
     def retry_failures(self) -> DataFrame:

@@ -22,6 +22,7 @@ TIMES = [
     "2026-03-08 01:55:00",
     "2026-03-08 02:05:00",
     "2026-03-08 03:04:00",
+    "9999-12-31 23:59:59",
 ]
 AMOUNTS = ["0", "0.01", "12.50", "101", "101", "1051", "2000.13", "-101", "-0.01", "-1500"]
 CURRENCIES = ["usd", "usd", "usd", "USD", "Eur", "jpy", "nok", " usd", "cad", "unknown", ""]

@@ -24,6 +24,8 @@ def test_run_takes_month_and_rates_and_saves_what_show_prints(spark, worked, tmp
     capsys.readouterr()
     assert main(["show", f"{tmp_path}/results/2026-03/order_revenue"], spark) == 0
     assert "|12      |50.00000000 " in capsys.readouterr().out
+    assert main(["locate", f"{tmp_path}/results/2026-03/order_revenue"], spark) == 0
+    assert Path(capsys.readouterr().out.strip(), "_SUCCESS").exists()
 
 
 def test_job_parameter_is_read_as_its_declared_type(spark, worked, capsys):
