@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import REVENUE, commission_on, net_revenue, total
 from earnmark.functions.text import first_label
-from earnmark.operators.keys import IdSet
+from earnmark.operators.keys import charges_of
 from earnmark.operators.ledgers import first_order_per_sample, is_payable
 from earnmark.operators.orders import PARTNER, STANDARD, is_partner, is_redraw, stack_channels
 from earnmark.operators.periods import in_months
@@ -89,29 +89,30 @@ def detail_summary_gap(
     )
 
 
+def _order_standings(payout: Payout) -> DataFrame:
+    """How far each order got. The columns of a step that it did not reach are null."""
+    claims = payout.standard_claims
+    known = payout.paid_tables.order_header.select(
+        "order_id", F.lit(True).alias("has_order"), is_partner(payout.settings).alias("is_partner")
+    )
+    claimed = claims.groupBy("order_id").agg(
+        F.expr("bool_and(problem <=> 'unowned') AS unowned"),
+        F.bool_or(is_payable()).alias("payable"),
+    )
+    in_ledger = first_order_per_sample(claims.filter(is_payable())).select("order_id", "is_sandbox")
+    return known.join(claimed, "order_id", "left").join(in_ledger, "order_id", "left")
+
+
 def payment_disposition(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Trace every payment of the month to the standard ledger, or say why it earned nothing."""
     payout = Payout(spark, source, settings)
-    tables, claims = payout.tables, payout.standard_claims
-    standings = claims.groupBy("order_id").agg(
-        F.expr("bool_and(problem <=> 'unowned') AS unowned"),
-        F.bool_or(is_payable()).alias("payable"),
-    )
-    winners = first_order_per_sample(claims.filter(is_payable())).select("order_id", "is_sandbox")
-    orders = (
-        tables.order_header.select("order_id", is_partner(settings).alias("is_partner"))
-        .withColumn("has_order", F.lit(True))
-        .join(standings, "order_id", "left")
-        .join(winners, "order_id", "left")
-    )
-    booked = in_months(tables.payments, "created_at", payout.months)
+    booked = in_months(payout.tables.payments, "created_at", payout.months)
     # Orders are joined to charges first, so that the many payments are shuffled only once.
-    charges = lookup(billed(IdSet(booked, "charge_id").narrow(tables.charges)), orders, "order_id")
-    traced = convert_currency(
-        salted_lookup(booked, charges, "charge_id", "payment_id"), settings.rates
-    )
+    charges = billed(charges_of(booked, payout.tables))
+    standings = lookup(charges, _order_standings(payout), "order_id")
+    traced = salted_lookup(booked, standings, "charge_id", "payment_id")
     outcome = first_label(
         {
             "deleted": F.isnotnull("deleted_at"),
@@ -127,7 +128,8 @@ def payment_disposition(
         },
         "counted",
     )
-    return traced.select("payment_id", "order_id", "revenue_usd", outcome.alias("outcome"))
+    valued = convert_currency(traced, settings.rates)
+    return valued.select("payment_id", "order_id", "revenue_usd", outcome.alias("outcome"))
 
 
 def repeat_sample_orders(
@@ -142,11 +144,13 @@ def repeat_sample_orders(
     discarded = (
         lookup(payable, kept, "sample_id")
         .filter("order_id != kept_order_id")
-        .groupBy("order_id")
+        .groupBy("order_id", "sample_id")
         .agg(
-            *(F.min(c).alias(c) for c in ("sample_id", "sales_user_id", *kept.columns[1:])),
+            F.min("sales_user_id").alias("sales_user_id"),
+            F.min("kept_order_id").alias("kept_order_id"),
+            F.min("kept_user_id").alias("kept_user_id"),
             F.min(net_revenue()).cast(REVENUE).alias("discarded_revenue"),
         )
     )
-    notes = payout.tables.order_header.select("order_id", is_redraw(settings).alias("noted_redraw"))
-    return discarded.join(notes, "order_id")
+    noted = is_redraw(settings).alias("noted_redraw")
+    return discarded.join(payout.paid_tables.order_header.select("order_id", noted), "order_id")

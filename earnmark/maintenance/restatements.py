@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from earnmark.functions.money import CENTS, COMMISSION, or_zero, total
 from earnmark.functions.text import exact_order_id, first_label
 from earnmark.operators import reports
-from earnmark.operators.keys import about_orders
+from earnmark.operators.keys import about_orders, charges_of
 from earnmark.operators.ledgers import (
     STANDARD_LEDGER_COLUMNS,
     build_standard_ledger,
     priced_standard_claims,
 )
 from earnmark.operators.orders import STANDARD, attach_customer_name
+from earnmark.operators.periods import in_months
 from earnmark.operators.revenue import live_payments, payments_as_of, revenue_by_order
 from earnmark.runtime import stage, union_all
 from earnmark.settings import DEFAULTS, Settings
@@ -32,11 +33,12 @@ PER_SCENARIO = ("scenario",)
 
 def _scenario_claims(tables: Tables, settings: Settings, scenarios: Scenarios) -> DataFrame:
     """The claims of all scenarios together, so that the order tables are read and joined once."""
+    charges = charges_of(in_months(tables.payments, "created_at", [settings.month]), tables)
 
     def revenue_in(name: str) -> DataFrame:
         payments, rates = scenarios[name]
         booked = live_payments(payments, [settings.month])
-        return revenue_by_order(booked, tables.charges, rates).withColumn("scenario", F.lit(name))
+        return revenue_by_order(booked, charges, rates).withColumn("scenario", F.lit(name))
 
     revenue = stage(union_all(map(revenue_in, scenarios)))
     return priced_standard_claims(revenue, about_orders(tables, revenue, exact_order_id), settings)

@@ -50,11 +50,12 @@ def _surprises(observed: DataFrame) -> DataFrame:
 def payout_anomaly_scores(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, history_months: int = 6
 ) -> DataFrame:
-    """Rank the month's ledger rows of each channel for review, the most unusual first.
+    """Rank the month's ledger rows of each channel for review, the most worrying first.
 
     Payments, refunds and deductions are each put in dollar bands, and a rep's earlier months tell
     how rare each band is for them. ``anomaly_score`` adds up the three surprises and
-    ``main_reason`` names the largest. Sandbox rows and unknown revenue are left out.
+    ``main_reason`` names the largest. The rank weighs that score by the revenue's magnitude, so
+    that an odd few dollars come after an odd fortune. Rows that can pay nothing are left out.
     """
     months = [settings.month.shifted(-back) for back in range(history_months + 1)]
     rows = stage(
@@ -77,10 +78,11 @@ def payout_anomaly_scores(
             F.expr("max_by(aspect, struct(surprise, aspect)) AS main_reason"),
         )
     )
+    urgency = F.expr("anomaly_score * log10(10 + abs(revenue))")
     queue = Sequences.of(
-        scored.selectExpr("*", "-anomaly_score AS calm", "-abs(revenue) AS smallness"),
+        scored.withColumn("can_wait", -urgency),
         ["channel"],
-        ["calm", "smallness", "order_id", "sales_user_id"],
+        ["can_wait", "order_id", "sales_user_id"],
     )
     ranked = queue.look_back(sums={"ahead": F.lit(1)}).rows
     return ranked.selectExpr(*scored.columns, "ahead + 1 AS review_rank")

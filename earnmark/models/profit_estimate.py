@@ -20,10 +20,12 @@ PRICED_TYPES = 500
 REWEIGHTINGS = 2
 # Errors up to this many dollars count in full. Larger ones are weighted down, as in Huber's loss.
 USUAL_ERROR = 20.0
+# An order with more lines than this is weighted down, or a single huge one would set every price.
+USUAL_LINES = 20
 
 
 def _count_items(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Add ``features``: how many lines of each item type the order has."""
+    """Add the order's ``line_count``, and as ``features`` its lines of each item type."""
     popularity = items.groupBy("item_type_id").count().dropna()
     commonest = popularity.orderBy(F.desc("count"), "item_type_id").take(PRICED_TYPES)
     types = [row.item_type_id for row in commonest]
@@ -33,11 +35,14 @@ def _count_items(orders: DataFrame, items: DataFrame) -> DataFrame:
         items.groupBy("order_id", F.coalesce(slot, F.lit(0)).alias("slot"))
         .count()
         .groupBy("order_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(slot, count))) AS lines"))
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(slot, count))) AS lines"),
+            F.sum("count").alias("line_count"),
+        )
     )
     counts = F.expr(f"transform(sequence(0L, {len(types)}L), n -> double(coalesce(lines[n], 0)))")
     features = array_to_vector(counts).alias("features")
-    return orders.join(lines, "order_id", "left").select(*orders.columns, features)
+    return orders.join(lines, "order_id", "left").select(*orders.columns, "line_count", features)
 
 
 def _predict(known: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -45,12 +50,14 @@ def _predict(known: DataFrame, wanted: DataFrame) -> DataFrame:
     if known.isEmpty():
         return wanted.withColumn("prediction", F.lit(0.0))
     # The normal equations take one pass per fit. A slight ridge keeps rare types solvable.
-    regression = LinearRegression(labelCol="cached_profit", solver="normal", regParam=0.01)
-    model = regression.fit(known)
-    regression.setWeightCol("weight")
-    weight = F.expr(f"{USUAL_ERROR} / greatest({USUAL_ERROR}, abs(cached_profit - prediction))")
+    regression = LinearRegression(
+        labelCol="cached_profit", weightCol="weight", solver="normal", regParam=0.01
+    )
+    by_size = F.expr(f"pow({USUAL_LINES} / greatest({USUAL_LINES}, line_count), 2)")
+    by_error = F.expr(f"{USUAL_ERROR} / greatest({USUAL_ERROR}, abs(cached_profit - prediction))")
+    model = regression.fit(known.withColumn("weight", by_size))
     for _ in range(REWEIGHTINGS):
-        weighted = model.transform(known).withColumn("weight", weight)
+        weighted = model.transform(known).withColumn("weight", by_size * by_error)
         model = regression.fit(weighted.drop("prediction"))
     return model.transform(wanted)
 

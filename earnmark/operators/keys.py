@@ -68,6 +68,11 @@ class IdSet:
         return self._words.selectExpr("count(*)", "min(word) * 64", "max(word) * 64 + 63").first()
 
 
+def charges_of(payments: DataFrame, tables: Tables) -> DataFrame:
+    """The charges, narrowed to those of a month's or a batch's payments."""
+    return IdSet(payments, "charge_id").narrow(tables.charges)
+
+
 def about_orders(tables: Tables, rows: DataFrame, order_id_of: Callable[[str], Column]) -> Tables:
     """The tables, with those that describe orders narrowed to the orders among ``rows``."""
     orders = IdSet(rows, "order_id")

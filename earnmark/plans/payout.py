@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earnmark.functions.text import exact_order_id, leading_order_id
 from earnmark.operators import checks, ledgers, reports
 from earnmark.operators.deductions import deduct
-from earnmark.operators.keys import about_orders
+from earnmark.operators.keys import about_orders, charges_of
 from earnmark.operators.orders import (
     CHANNELS,
     PARTNER,
@@ -61,7 +61,8 @@ class Payout:
     @computed_once
     def revenue(self) -> DataFrame:
         payments = live_payments(self.tables.payments, self.months)
-        return stage(revenue_by_order(payments, self.tables.charges, self.settings.rates))
+        charges = charges_of(payments, self.tables) if self.months else self.tables.charges
+        return stage(revenue_by_order(payments, charges, self.settings.rates))
 
     @computed_once
     def paid_tables(self) -> Tables:

@@ -9,6 +9,7 @@ from earnmark.functions.periods import month_start
 from earnmark.functions.text import first_label
 from earnmark.operators import ledgers
 from earnmark.operators.deductions import attach_deductions, deduction_comment
+from earnmark.operators.keys import charges_of
 from earnmark.operators.orders import (
     PARTNER,
     STANDARD,
@@ -31,8 +32,8 @@ def period_payments_extract(
 ) -> DataFrame:
     """Store the month's live payments and refunds with the order and currency of their charges."""
     tables = Tables(spark, source, settings)
-    payments = attach_charges(live_payments(tables.payments, [settings.month]), tables.charges)
-    extract = payments.select(
+    payments = live_payments(tables.payments, [settings.month])
+    extract = attach_charges(payments, charges_of(payments, tables)).select(
         "payment_id", "charge_id", "amount", "currency", "order_id", "created_at"
     )
     table = Store(spark, settings.output).table("payment_extracts", settings.month)
@@ -43,7 +44,7 @@ def order_revenue(spark: SparkSession, source: str, settings: Settings = DEFAULT
     """Total each order's payments and refunds of the month separately, in dollars."""
     tables = Tables(spark, source, settings)
     payments = live_payments(tables.payments, [settings.month])
-    revenue = revenue_by_order(payments, tables.charges, settings.rates)
+    revenue = revenue_by_order(payments, charges_of(payments, tables), settings.rates)
     return revenue.select("order_id", "revenue_payment", "revenue_refund")
 
 

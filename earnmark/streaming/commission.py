@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import COMMISSION, REVENUE, commission_on, net_revenue, total
 from earnmark.functions.text import exact_order_id
-from earnmark.operators.keys import IdSet, about_orders
+from earnmark.operators.keys import IdSet, about_orders, charges_of
 from earnmark.operators.ledgers import (
     build_standard_ledger,
     paid_standard_orders,
@@ -36,7 +36,8 @@ def stream_rep_accrual(
 
     def handle(batch: DataFrame, label: str) -> None:
         payments = live_payments(batch)
-        revenue = stage(revenue_by_order(payments, stream.charges_of(payments), settings.rates))
+        charges = charges_of(payments, stream.tables)
+        revenue = stage(revenue_by_order(payments, charges, settings.rates))
         tables = about_orders(stream.tables, revenue, exact_order_id)
         paid = paid_standard_orders(revenue, tables, settings)
         owned = attach_sole_owner(paid, tables.order_owner)
@@ -78,7 +79,7 @@ def stream_standard_ledger(
 
     def handle(batch: DataFrame, label: str) -> None:
         payments = live_payments(batch, [settings.month])
-        increments = revenue_by_order(payments, stream.charges_of(payments), settings.rates)
+        increments = revenue_by_order(payments, charges_of(payments, stream.tables), settings.rates)
         add_to_totals(totals, increments, label)
         revenue = totals.written_as(label)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from earnmark.functions.money import CENTS, payment_part, refund_part, total
 from earnmark.functions.periods import month_start
 from earnmark.functions.text import first_label
+from earnmark.operators.keys import charges_of
 from earnmark.operators.revenue import (
     attach_charges,
     charge_revenue,
@@ -57,7 +58,7 @@ def stream_payment_intake(
     quarantine = stream.store.table("quarantine", schema=schema)
 
     def handle(payments: DataFrame, label: str) -> None:
-        routed = stage(route_payments(payments, stream.charges_of(payments), settings))
+        routed = stage(route_payments(payments, charges_of(payments, stream.tables), settings))
         booked = F.col("route").isin(*BOOKED_ROUTES)
         run_together(
             spark,
@@ -87,7 +88,7 @@ def stream_order_revenue(
 
     def handle(batch: DataFrame, label: str) -> None:
         payments = live_payments(batch)
-        revenue = revenue_by_order(payments, stream.charges_of(payments), settings.rates)
+        revenue = revenue_by_order(payments, charges_of(payments, stream.tables), settings.rates)
         add_to_totals(totals, revenue, label)
 
     stream.run(stream.tables.stream("payments"), handle)
@@ -114,9 +115,10 @@ def stream_rolling_refund_rate(
     def handle(batch: DataFrame, label: str) -> None:
         payments = live_payments(batch).filter("amount IS NOT NULL")
         dated = payments.withColumn("booked_on", F.to_date("created_at"))
+        charges = charges_of(payments, stream.tables)
         # Days are totalled first, so that it is days and not payments that fan out into spans.
         days = (
-            charge_revenue(dated, stream.charges_of(payments), settings.rates, per=["booked_on"])
+            charge_revenue(dated, charges, settings.rates, per=["booked_on"])
             .filter("currency IS NOT NULL")
             .groupBy("booked_on", "currency")
             .agg(*sums)
@@ -156,7 +158,7 @@ def stream_overrefunded_charges(
     )
 
     def handle(changed: DataFrame, label: str) -> None:
-        orders = stream.charges_of(changed).select("charge_id", "order_id")
+        orders = charges_of(changed, stream.tables).select("charge_id", "order_id")
         alerts.upsert(changed.join(orders, "charge_id", "left"), label, delete_if="balance >= 0")
 
     stream.run_aggregate(balances, handle)

@@ -39,10 +39,6 @@ class Stream:
         """
         self._run(aggregate, lambda groups, label: handle(stage(groups), label), "update")
 
-    def charges_of(self, payments: DataFrame) -> DataFrame:
-        """The charges, cut down to what a batch of payments needs."""
-        return IdSet(payments, "charge_id").narrow(self.tables.charges)
-
     def _run(self, rows: DataFrame, handle: BatchHandler, mode: str) -> None:
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
         query = (

@@ -1,5 +1,6 @@
 """Accuracy on held-out rows, and proof that the held-out facts do not leak into the models."""
 
+import json
 import random
 import shutil
 
@@ -49,6 +50,23 @@ def test_profit_estimate_beats_the_median_without_seeing_the_answers(spark, supp
     assert {r[0]: r[3] for r in again.collect()} == pytest.approx({r[0]: r[3] for r in rows})
 
 
+def test_one_huge_order_does_not_set_the_item_prices(spark, tmp_path):
+    # Item type 1 is worth $100 and type 2 $30. Orders from 100 on are new.
+    baskets = {n: [1] * (n % 3) + [2] * (n % 4) for n in range(1, 100)}
+    profits = {f"B{n}": 100 * items.count(1) + 30 * items.count(2) for n, items in baskets.items()}
+    baskets |= {0: [1, 2] * 5000, 100: [1, 1, 2], 101: [], 102: [2, 777, None]}
+    source = write_tables(
+        tmp_path,
+        order_header=[
+            (n, n, 1, 1, f"2026-0{1 + n // 100}-09", "partner", f"B{n}") for n in baskets
+        ],
+        order_items=[(n, item) for n, items in baskets.items() for item in items],
+        profit_payloads=[(1, "cache", None, None, json.dumps({**profits, "B0": 250}))],
+    )
+    estimates = dict(plain(partner_profit_estimate(spark, source), "order_id", "estimated_profit"))
+    assert estimates == pytest.approx({100: 230, 101: 0, 102: 30}, abs=10)
+
+
 def test_refund_risk_ranks_and_is_calibrated_without_later_payments(spark, supplied, tmp_path):
     outcomes = sql_rows(
         supplied,
