@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.operators.graphs import connected_components
-from earnmark.operators.skew import lookup
+from earnmark.operators.skew import lookup, salted_lookup
 from earnmark.runtime import stage
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.tables import Tables
 
 
-def _links_by(orders: DataFrame, column: str) -> DataFrame:
-    """Tie the orders that share a value to the first of them, which takes one link per order."""
+def _anchors_by(orders: DataFrame, column: str) -> DataFrame:
+    """For the orders that share their value with others: the first order that has it."""
+    holders = orders.select("order_id", column).dropna()
     shared = (
-        orders.groupBy(column)
-        .agg(F.min("order_id").alias("peer"), F.count("*").alias("holders"))
-        .filter("holders > 1")
+        holders.groupBy(column)
+        .agg(F.min("order_id").alias("anchor"), F.count("*").alias("holder_count"))
+        .filter("holder_count > 1")
     )
-    return lookup(orders, shared, column, how="inner").selectExpr("order_id AS node", "peer")
+    return salted_lookup(holders, shared, column, "order_id").select("order_id", "anchor").dropna()
 
 
 def linked_order_groups(
@@ -27,16 +28,28 @@ def linked_order_groups(
 ) -> DataFrame:
     """Group the orders connected through any chain of shared samples or barcodes.
 
-    A group is named after its lowest order id. Only linked orders enter the iteration.
+    Each shared sample or barcode is stood for by its first order, its anchor, and an order that
+    has two anchors links them. Only anchors enter the iteration, however many orders each has.
+    A group is named after its lowest order id, which is always an anchor.
     """
     orders = Tables(spark, source, settings).order_header
-    labelled = orders.filter("barcode != ''")
-    links = _links_by(orders, "sample_id").union(_links_by(labelled, "barcode"))
-    members = stage(connected_components(links).withColumnRenamed("node", "order_id"))
-    groups = members.groupBy("component").agg(
-        F.min("order_id").alias("group_id"), F.count("*").alias("group_size")
+    anchored = stage(
+        _anchors_by(orders, "sample_id")
+        .union(_anchors_by(orders.filter("barcode != ''"), "barcode"))
+        .groupBy("order_id")
+        .agg(F.min("anchor").alias("node"), F.max("anchor").alias("peer"))
     )
-    return orders.join(lookup(members, groups, "component"), "order_id", "left").selectExpr(
+    anchors = stage(
+        anchored.groupBy("node")
+        .count()
+        .join(connected_components(anchored), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    groups = anchors.groupBy("component").agg(
+        F.min("node").alias("group_id"), F.sum("count").alias("group_size")
+    )
+    grouped = salted_lookup(anchored, lookup(anchors, groups, "component"), "node", "order_id")
+    return orders.join(grouped, "order_id", "left").selectExpr(
         "order_id",
         "coalesce(group_id, order_id) AS group_id",
         "coalesce(group_size, 1) AS group_size",
