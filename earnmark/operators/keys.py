@@ -73,6 +73,13 @@ def charges_of(payments: DataFrame, tables: Tables) -> DataFrame:
     return IdSet(payments, "charge_id").narrow(tables.charges)
 
 
+def with_barcodes_of(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """A table narrowed to the barcodes among ``rows``, whose hashes stand in for ids."""
+    hashed = {"barcode_hash": F.xxhash64("barcode")}
+    wanted = IdSet(rows.withColumns(hashed), "barcode_hash")
+    return wanted.narrow(table.withColumns(hashed)).drop("barcode_hash")
+
+
 def about_orders(tables: Tables, rows: DataFrame, order_id_of: Callable[[str], Column]) -> Tables:
     """The tables, with those that describe orders narrowed to the orders among ``rows``."""
     orders = IdSet(rows, "order_id")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnmark.operators.keys import IdSet
+from earnmark.operators.keys import with_barcodes_of
 from earnmark.operators.orders import is_partner, partner_sales
 from earnmark.operators.profits import (
     barcode_usage,
@@ -71,10 +73,7 @@ class ProfitCache:
         return self._table.read() if self._table.exists() else self._filed_entries()
 
     def entries_for(self, orders: DataFrame) -> DataFrame:
-        """The entries, narrowed to the orders' barcodes by way of their hashes."""
-        hashed = {"barcode_hash": F.xxhash64("barcode")}
-        wanted = IdSet(orders.withColumns(hashed), "barcode_hash")
-        return wanted.narrow(self.entries().withColumns(hashed)).drop("barcode_hash")
+        return with_barcodes_of(orders, self.entries())
 
     def lacking(self, orders: DataFrame) -> DataFrame:
         """The orders' barcodes that have no entry. A cached failure counts as an entry."""
@@ -116,7 +115,8 @@ class ProfitCache:
     def _look_up(self, barcodes: DataFrame) -> DataFrame:
         # A run that stops before it saves finds the cache at the same version, and so resumes.
         errand = f"after-cache-{self._table.version()}"
-        service = profit_service(self._tables, self._store, self._settings, errand)
+        tables = self._tables.narrowed(profit_payloads=partial(with_barcodes_of, barcodes))
+        service = profit_service(tables, self._store, self._settings, errand)
         return service.look_up(barcodes.select("barcode"))
 
 

@@ -71,7 +71,7 @@ class LiveService:
     """Calls the service in waves: everyone's first call, then the second calls still needed, ...
 
     Replies are saved to ``journal`` every ``policy.calls_per_save`` calls, and a lookup resumes
-    from what the journal holds. A stop or a lost executor repeats at most that many calls.
+    from what the journal holds. A stop or a lost executor repeats about that many calls.
     """
 
     fetch: Fetch
