@@ -17,7 +17,7 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 # Below this size, shuffling a table as it is costs less than an extra pass to prepare for it.
-LARGE_TABLE_BYTES = 32 * 1024**2
+LARGE_TABLE_BYTES = 16 * 1024**2
 
 _folder_lock = threading.Lock()
 
