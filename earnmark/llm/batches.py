@@ -58,11 +58,13 @@ class Words:
         """Sum a value of each occurrence by text."""
         return np.bincount(self.owner, values, self.text_count)
 
-    def buckets(self, hashed: Iterable[tuple[np.ndarray, np.ndarray]], bits: int) -> pa.ListArray:
-        """For each text, the distinct buckets that its part of ``(owners, hashes)`` falls into."""
+    def buckets(
+        self, hashed: Iterable[tuple[np.ndarray, np.ndarray]], bits: int, repeats: int = 1
+    ) -> pa.ListArray:
+        """For each text, the buckets of its ``(owners, hashes)``, each at most ``repeats`` times."""
         keys = np.concatenate([owner << bits | bucket(hashes, bits) for owner, hashes in hashed])
         keys.sort()
-        keys = keys[np.diff(keys, prepend=-1) != 0]
+        keys = keys[keys != np.r_[np.full(repeats, -1), keys][: len(keys)]]
         lengths = np.bincount(keys >> bits, minlength=self.text_count)
         return list_array((keys & (1 << bits) - 1).astype(np.int32), lengths)
 

@@ -47,16 +47,23 @@ SECOND_PERSON = """
     tú tus usted ustedes vosotros
 """.split()
 # Characters that are typed in place of the letters they resemble.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+LOOKALIKES = dict(zip("013457@$!", "oieastasi"))
+PUNCTUATION = "!\"#%&'()*,-./:;<>?[]_{|}~¡¿«»“”„‘’…"
 # A digit or symbol between letters, or letters spelled out with separators.
 OBFUSCATION = r"\pL[0-9@$!*#%]+\pL|(?:^|\PL)(?:\pL[._-]){3}\pL"
 
 NEARBY_WORDS = 4
-STEM_LETTERS = 4
+STEM_LENGTHS = (4, 6)
+# An example vouches for a stem once for each different word that has it, up to this many times.
+VOTES_PER_EXAMPLE = 4
 # Terms are hashed to this many bits, which bounds the lexicons without leaving any term out.
 TERM_BITS = 22
-# A learnt lexicon holds the terms of whose examples at least this (smoothed) share is toxic.
-TOXIC_SHARES = (0.6, 0.75, 0.9)
+# A learnt lexicon holds the terms of whose votes at least this share is from toxic examples, after
+# adding PRIOR_VOTES that are split like the examples themselves.
+TOXIC_SHARES = (0.5, 0.7, 0.85)
+PRIOR_VOTES = 2
+# The trees' own share in a score, which keeps their order within a flat step of the calibration.
+TIE_BREAK = 1e-3
 
 
 @dataclass(frozen=True)
@@ -86,7 +93,8 @@ class ToxicityModel:
         described = docs.withColumn(vector, dense_features(text_or_empty(), self.lexicons))
         calibration = self.calibration.copy().setFeaturesCol(vote).setPredictionCol(chance)
         scored = calibration.transform(_vote(self.trees, described, vector, vote))
-        return scored.withColumn(column, F.col(chance)).drop(vector, vote, chance)
+        score = F.col(chance) + TIE_BREAK * (F.col(vote) - F.col(chance))
+        return scored.withColumn(column, score).drop(vector, vote, chance)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score below the threshold, unchanged and with their repeats."""
@@ -123,10 +131,10 @@ def fit_toxicity(
     described = stage(in_fixed_order(union_all(folds), max_examples))
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=128, stepSize=0.3, seed=0)
     forest = boosting.fit(described.filter(is_training))
-    votes = _vote(forest, described.filter(~is_training), "features", "vote").select("vote", "label")
+    votes = _vote(forest, described.filter(~is_training), "features", "vote")
     # Two end points keep the calibration defined where the fold has no examples.
     ends = docs.sparkSession.sql("VALUES (0D, 0D), (1D, 1D) AS ends(vote, label)")
-    calibration = IsotonicRegression(featuresCol="vote").fit(votes.union(ends))
+    calibration = IsotonicRegression(featuresCol="vote").fit(votes.select(ends.columns).union(ends))
     return ToxicityModel(lexicons, forest, calibration, toxic_share)
 
 
@@ -149,7 +157,7 @@ def describe(texts: pa.Array, lexicons: Lexicons) -> dict[str, np.ndarray]:
     grade_of = np.zeros(2**TERM_BITS, np.int8)
     grade_of[lexicons.terms] = lexicons.grades
     members = {"insults": _is_in(forms, lexicons.insults)}
-    for kind, hashes in zip(("words", "stems"), _term_hashes(forms)):
+    for kind, hashes in _term_hashes(forms).items():
         grades = grade_of[bucket(hashes, TERM_BITS)]
         members |= {f"{kind}_{share}": grades > n for n, share in enumerate(TOXIC_SHARES)}
 
@@ -180,15 +188,25 @@ def describe(texts: pa.Array, lexicons: Lexicons) -> dict[str, np.ndarray]:
 
 def _plain_forms(words: pa.Array) -> pa.Array:
     """Lower-cased, without punctuation around them, and with lookalikes read as letters."""
-    forms = pc.utf8_trim(pc.utf8_lower(words), "!\"#%&'()*,-./:;<>?[]_{|}~¡¿«»“”„‘’…")
+    forms = pc.utf8_trim(pc.utf8_lower(words), PUNCTUATION)
     for lookalike, letter in LOOKALIKES.items():
         forms = pc.replace_substring(forms, lookalike, letter)
     return forms
 
 
-def _term_hashes(forms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    stems = pc.utf8_slice_codeunits(forms, 0, STEM_LETTERS)
-    return hash_strings(forms), hash_strings(stems, seed=1)
+def _term_hashes(forms: pa.Array) -> dict[str, np.ndarray]:
+    stems = {n: pc.utf8_slice_codeunits(forms, 0, n) for n in STEM_LENGTHS}
+    hashed = {f"stems_{n}": hash_strings(stem, seed=n) for n, stem in stems.items()}
+    return {"words": hash_strings(forms), **hashed}
+
+
+def _term_votes(texts: pa.Array) -> pa.ListArray:
+    words = Words.of(texts)
+    forms = _plain_forms(words.distinct).dictionary_encode()
+    used = np.unique(words.owner << 32 | forms.indices.to_numpy()[words.code])
+    owner, form = np.divmod(used, 2**32)
+    hashed = ((owner, hashes[form]) for hashes in _term_hashes(forms.dictionary).values())
+    return words.buckets(hashed, TERM_BITS, VOTES_PER_EXAMPLE)
 
 
 def _is_in(forms: pa.Array, listed: Sequence[str]) -> np.ndarray:
@@ -210,18 +228,16 @@ def _learn_lexicons(
     """The lexicons without each fold in turn, and last those of all folds."""
 
     @F.arrow_udf("array<int>")
-    def hashed_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for words in map(Words.of, text_chunks(batches)):
-            hashes = _term_hashes(_plain_forms(words.distinct))
-            yield words.buckets([(words.owner, kind[words.code]) for kind in hashes], TERM_BITS)
+    def term_votes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(_term_votes, text_chunks(batches))
 
     def grade(left_out: int) -> Column:
         label = F.when(F.col("fold") != left_out, F.col("label"))
-        share = (F.count_if(label == 1) + toxic_share) / (F.count(label) + 1)
+        share = (F.count_if(label == 1) + PRIOR_VOTES * toxic_share) / (F.count(label) + PRIOR_VOTES)
         return sum((share >= needed).cast("tinyint") for needed in TOXIC_SHARES)
 
-    occurrences = examples.select("fold", "label", F.explode_outer(hashed_terms("text")).alias("term"))
-    graded = occurrences.groupBy("term").agg(F.array(*map(grade, range(FOLDS + 1))).alias("grades"))
+    votes = examples.select("fold", "label", F.explode_outer(term_votes("text")).alias("term"))
+    graded = votes.groupBy("term").agg(F.array(*map(grade, range(FOLDS + 1))).alias("grades"))
     listed = graded.filter("term IS NOT NULL AND array_max(grades) > 0").toArrow()
     grades = pc.list_flatten(listed["grades"]).to_numpy().reshape(-1, FOLDS + 1)
     return [Lexicons(insults, listed["term"].to_numpy(), column.copy()) for column in grades.T]
