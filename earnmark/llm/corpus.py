@@ -27,7 +27,8 @@ def word_count() -> Column:
 
 def source_key() -> Column:
     """The source as a key that is never null, and sorts by code point with null last."""
-    return F.struct(F.isnull("source").alias("is_null"), F.col("source").cast("string").alias("name"))
+    name = F.col("source").cast("string")
+    return F.struct(name.isNull().alias("is_null"), name.alias("name"))
 
 
 def row_key(rows: DataFrame) -> Column:
@@ -49,8 +50,8 @@ def restore_rows(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     packed = rows.select(row_key(rows).alias("row_key"), F.struct("*").alias("whole_row"))
     joined = lookup(decisions, packed.dropDuplicates(["row_key"]), "row_key", how="inner")
     added = [name for name in decisions.columns if name != "row_key"]
-    own = [F.col("whole_row")[name].alias(name) for name in rows.columns if name.lower() not in added]
-    return joined.select(*own, *added)
+    own = [name for name in rows.columns if name.lower() not in added]
+    return joined.select(*(F.col("whole_row")[name].alias(name) for name in own), *added)
 
 
 def sums_before(

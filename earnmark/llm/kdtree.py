@@ -76,7 +76,8 @@ class KdTree:
 
     def _gaps(self, nodes: slice, point: np.ndarray) -> np.ndarray:
         """The squared distances from a point to the cells of some nodes."""
-        return squared_norms(np.minimum(np.maximum(point, self.low[nodes]), self.high[nodes]) - point)
+        closest = np.minimum(np.maximum(point, self.low[nodes]), self.high[nodes])
+        return squared_norms(closest - point)
 
 
 def squared_norms(rows: np.ndarray) -> np.ndarray:

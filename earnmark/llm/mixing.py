@@ -29,7 +29,7 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """``(source, weight)``, dealing the pattern out to the sources by code point, null last."""
     sources = docs.select(source_key().alias("stratum")).distinct()
     ranked = sums_before(sources, [], ["stratum"], rank=F.lit(1))
-    weight = F.lit([float(weight) for weight in pattern])[(F.col("rank") % len(pattern)).cast("int")]
+    weight = F.lit(list(map(float, pattern)))[(F.col("rank") % len(pattern)).cast("int")]
     return ranked.select(F.col("stratum.name").alias("source"), weight.alias("weight"))
 
 
@@ -148,7 +148,10 @@ def _balance(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataF
         if measured.filter(~is_balanced).isEmpty():
             return stage(union_all(part.select(result) for part in solved).hint("rebalance"))
         bracketed = measured.filter(~is_balanced).withColumns(
-            {"low": F.expr("if(surplus < 0, tilt, low)"), "high": F.expr("if(surplus > 0, tilt, high)")}
+            {
+                "low": F.expr("if(surplus < 0, tilt, low)"),
+                "high": F.expr("if(surplus > 0, tilt, high)"),
+            }
         )
         step = f"if({newton} > low AND {newton} < high, {newton}, sign(low) * sqrt(low * high))"
         unsolved = bracketed.withColumn("tilt", F.expr(step)).select(*result, "low", "high")
@@ -167,4 +170,5 @@ def _round_into_copies(rated: DataFrame, seed: int) -> DataFrame:
     order = ["size", "luck", "row_key", "repeat"]
     summed = sums_before(fixed, ["stratum"], order, carry=F.col("steps") % one)
     start = f"pmod(xxhash64({seed}, stratum), {one})"
-    return summed.withColumn("copies", F.expr(f"int(((carry + {start}) % {one} + steps) DIV {one})"))
+    copies = F.expr(f"int(((carry + {start}) % {one} + steps) DIV {one})")
+    return summed.withColumn("copies", copies)

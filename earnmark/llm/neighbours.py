@@ -52,7 +52,7 @@ class Search:
 
     @property
     def stretch(self) -> float:
-        """The chi-square quantile: how many times longer a squared distance may be in projection."""
+        """The chi-square quantile: by what factor projecting may stretch a squared distance."""
 
         def tail(x: float) -> float:
             terms = range(self.projections // 2)
@@ -84,9 +84,9 @@ def nearest_neighbours(
 
     at_home = _search_regions(points, asked.withColumn("reach", F.lit(math.inf)), search)
     at_home = stage(_best(at_home, search))
-    reach = at_home.filter(F.col("rank") == search.neighbours).selectExpr("query_id", "score AS reach")
+    farthest = at_home.filter(F.col("rank") == search.neighbours)
     visits = (
-        asked.join(reach, "query_id", "left")
+        asked.join(farthest.selectExpr("query_id", "score AS reach"), "query_id", "left")
         .withColumns({"home": F.col("region"), "reach": F.coalesce("reach", F.lit(math.inf))})
         .withColumn("region", F.explode_outer(_regions_in_reach(top, search.stretch)))
         .filter("region != home")
@@ -122,8 +122,8 @@ def _projected(rows: DataFrame, search: Search) -> DataFrame:
 
 
 def _top_of_tree(points: DataFrame, search: Search) -> KdTree:
-    sample = points.select("vec_id", "point").orderBy(F.xxhash64("vec_id")).limit(search.sample_rows)
-    matrix = _matrix(sample.toArrow()["point"], search.projections)
+    shuffled = points.select("vec_id", "point").orderBy(F.xxhash64("vec_id"))
+    matrix = _matrix(shuffled.limit(search.sample_rows).toArrow()["point"], search.projections)
     regions = 2 * points.count() // search.task_rows
     return KdTree.build(matrix, min(regions, len(matrix) // SAMPLE_ROWS_PER_REGION))[0]
 
@@ -139,7 +139,8 @@ def _own_region(top: KdTree) -> Column:
 def _regions_in_reach(top: KdTree, stretch: float) -> Column:
     @F.arrow_udf("array<bigint>")
     def regions_in_reach(points: pa.Array, reaches: pa.Array) -> pa.Array:
-        found = map(top.leaves_within, _matrix(points, _width(points)), stretch * np.square(reaches))
+        squared_radii = stretch * np.square(reaches)
+        found = map(top.leaves_within, _matrix(points, _width(points)), squared_radii)
         return pa.array(found, pa.list_(pa.int64()))
 
     return regions_in_reach("point", "reach")
@@ -147,8 +148,9 @@ def _regions_in_reach(top: KdTree, stretch: float) -> Column:
 
 def _search_regions(points: DataFrame, visits: DataFrame, search: Search) -> DataFrame:
     """Bring each part of a region's rows together with each block of its visiting queries."""
-    parts = points.groupBy("region").agg(F.ceil(F.count("*") / search.task_rows).alias("parts"))
-    blocks = visits.groupBy("region").agg(F.ceil(F.count("*") / search.task_queries).alias("blocks"))
+    rows = F.count("*")
+    parts = points.groupBy("region").agg(F.ceil(rows / search.task_rows).alias("parts"))
+    blocks = visits.groupBy("region").agg(F.ceil(rows / search.task_queries).alias("blocks"))
     # One row per region, and the sample bounds their number.
     layout = F.broadcast(stage(parts.join(blocks, "region")))
     held = points.join(layout, "region").selectExpr(

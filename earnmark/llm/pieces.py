@@ -107,8 +107,9 @@ def decode(ids: Column, model: PieceModel) -> Column:
             lengths = pc.list_value_length(batch).fill_null(0)
             for chunk in chunks(lengths):
                 parts = spellings.take(pc.index_in(batch[chunk].flatten(), numbers)).fill_null(b"")
-                texts = pc.binary_join(list_array(parts, lengths[chunk].to_numpy()), b"").to_pylist()
-                yield pa.array([text.decode(errors="replace").removeprefix(" ") for text in texts])
+                joined = pc.binary_join(list_array(parts, lengths[chunk].to_numpy()), b"")
+                texts = (text.decode(errors="replace") for text in joined.to_pylist())
+                yield pa.array([text.removeprefix(" ") for text in texts])
 
     return spelled(ids.cast("array<int>"))
 

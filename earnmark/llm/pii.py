@@ -57,7 +57,7 @@ class Recognizer:
 
 def passes_luhn(digits: Column) -> Column:
     def add(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, digit).otherwise(digit * 2 - F.when(digit > 4, 9).otherwise(0))
+        return F.when(place % 2 == 0, digit).when(digit < 5, digit * 2).otherwise(digit * 2 - 9)
 
     return _sum(F.transform(_numbers(F.reverse(digits)), add)) % 10 == 0
 
@@ -167,10 +167,8 @@ def find_pii(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS) -> C
     overlap. A match that its validator refuses is dropped whole. Null and empty texts have none.
     """
     found = F.concat(*(_spans(text, kind, rank) for rank, kind in enumerate(recognizers)))
-    spans = F.transform(
-        F.sort_array(found),
-        lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "score"))),
-    )
+    fields = ("kind", "start", "end", "score")
+    spans = F.transform(F.sort_array(found), lambda s: F.struct(*(s[f].alias(f) for f in fields)))
     cues = "".join(sorted({recognizer.cue for recognizer in recognizers}))
     return F.when(text.rlike(f"[{cues}]"), spans).otherwise(F.array())
 
@@ -196,7 +194,8 @@ def redact(text: Column, spans: Column) -> Column:
     def redacted(spans: Column) -> Column:
         ends = _running(F.array_prepend(spans["end"], 0), F.greatest)
         rewritten = _let(
-            F.split(text, ""), lambda letters: _let(ends, lambda done: rewrite(spans, letters, done))
+            F.split(text, ""),
+            lambda letters: _let(ends, lambda covered: rewrite(spans, letters, covered)),
         )
         return F.when(F.size(spans) > 0, rewritten).otherwise(text)
 
@@ -256,7 +255,8 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     def double(totals: Column, power: Column) -> Column:
         back = F.pow(2, power).cast("int")
         return F.transform(
-            totals, lambda own, at: F.when(at < back, own).otherwise(combine(totals[at - back], own))
+            totals,
+            lambda own, at: F.when(at < back, own).otherwise(combine(totals[at - back], own)),
         )
 
     def scan(values: Column) -> Column:

@@ -86,11 +86,8 @@ def fit_quality(
     """
     examples = stage(labelled_examples(docs, labels, max_examples))
     is_training = F.col("fold") != CALIBRATION_FOLD
-    training = stage(
-        examples.filter(is_training).select(
-            "doc_id", F.expr("2 * label - 1 AS sign"), ngram_indicators(F.col("text")).alias("ngrams")
-        )
-    )
+    described = examples.withColumn("ngrams", ngram_indicators(F.col("text"))).filter(is_training)
+    training = stage(described.selectExpr("doc_id", "2 * label - 1 AS sign", "ngrams"))
     good, bad = training.selectExpr("count_if(sign > 0)", "count_if(sign < 0)").first()
     if not good or not bad:
         odds = float(np.log((good + 1) / (bad + 1)))

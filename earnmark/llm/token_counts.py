@@ -33,7 +33,8 @@ def length_histogram(docs: DataFrame, encoded_length: Column) -> DataFrame:
     longest_first = bins.withColumn("place", -F.col("length"))
     summed = sums_before(longest_first, [], ["place"], longer=F.col("documents"), beyond=tokens)
     totals = {"total_documents": total_documents, "total_tokens": total_tokens}
-    return summed.withColumns({name: F.lit(n).cast("long") for name, n in totals.items()}).selectExpr(
+    constants = {name: F.lit(total).cast("long") for name, total in totals.items()}
+    return summed.withColumns(constants).selectExpr(
         "length",
         "documents",
         "longer + documents AS documents_at_least",
