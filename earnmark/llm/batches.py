@@ -61,7 +61,7 @@ class Words:
     def buckets(
         self, hashed: Iterable[tuple[np.ndarray, np.ndarray]], bits: int, repeats: int = 1
     ) -> pa.ListArray:
-        """For each text, the buckets of its ``(owners, hashes)``, each at most ``repeats`` times."""
+        """By text, the buckets of ``(owners, hashes)``, each at most ``repeats`` times."""
         keys = np.concatenate([owner << bits | bucket(hashes, bits) for owner, hashes in hashed])
         keys.sort()
         keys = keys[keys != np.r_[np.full(repeats, -1), keys][: len(keys)]]

@@ -62,6 +62,9 @@ TERM_BITS = 22
 # adding PRIOR_VOTES that are split like the examples themselves.
 TOXIC_SHARES = (0.5, 0.7, 0.85)
 PRIOR_VOTES = 2
+# The calibration also sees this many evenly spaced points at which the trees are right. Where the
+# examples are few, these keep a single one from pulling a whole range of scores to 0 or 1.
+PRIOR_POINTS = 41
 # The trees' own share in a score, which keeps their order within a flat step of the calibration.
 TIE_BREAK = 1e-3
 
@@ -108,7 +111,7 @@ def fit_toxicity(
     max_examples: int = MAX_EXAMPLES,
     insults: Sequence[str] = INSULTS,
     trees: int = 20,
-    depth: int = 3,
+    depth: int = 2,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of ``labels(doc_id, label)``, where 1 is toxic.
 
@@ -129,12 +132,15 @@ def fit_toxicity(
         for fold, others in enumerate(without_fold)
     )
     described = stage(in_fixed_order(union_all(folds), max_examples))
-    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=128, stepSize=0.3, seed=0)
+    boosting = GBTClassifier(
+        maxIter=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=3, stepSize=0.3, seed=0
+    )
     forest = boosting.fit(described.filter(is_training))
     votes = _vote(forest, described.filter(~is_training), "features", "vote")
-    # Two end points keep the calibration defined where the fold has no examples.
-    ends = docs.sparkSession.sql("VALUES (0D, 0D), (1D, 1D) AS ends(vote, label)")
-    calibration = IsotonicRegression(featuresCol="vote").fit(votes.select(ends.columns).union(ends))
+    prior = docs.sparkSession.range(PRIOR_POINTS, numPartitions=1).selectExpr(
+        f"id / {PRIOR_POINTS - 1} AS vote", "vote AS label"
+    )
+    calibration = IsotonicRegression(featuresCol="vote").fit(prior.union(votes[prior.columns]))
     return ToxicityModel(lexicons, forest, calibration, toxic_share)
 
 
@@ -151,7 +157,11 @@ def dense_features(text: Column, lexicons: Lexicons) -> Column:
 
 
 def describe(texts: pa.Array, lexicons: Lexicons) -> dict[str, np.ndarray]:
-    """The features of some texts, by name."""
+    """The features of some texts, by name.
+
+    All are rates, so that chance hits do not add up in a long text. A repeat density leaves out
+    the first hit, which in a short text may be chance too.
+    """
     words = Words.of(texts)
     forms = _plain_forms(words.distinct)
     grade_of = np.zeros(2**TERM_BITS, np.int8)
@@ -164,19 +174,19 @@ def describe(texts: pa.Array, lexicons: Lexicons) -> dict[str, np.ndarray]:
     def count(per_word: np.ndarray | pa.Array) -> np.ndarray:
         return words.total(np.asarray(per_word)[words.code])
 
-    word_count = words.total(np.ones(len(words.code)))
-    length = np.maximum(word_count, 1)
+    length = np.maximum(words.total(np.ones(len(words.code))), 1)
     characters = np.maximum(count(pc.utf8_length(words.distinct)), 1)
-    features = {"words": word_count}
+    features = {}
     for name, is_member in members.items():
         hits = count(is_member)
-        features |= {f"{name}_hits": hits, f"{name}_density": hits / length}
+        features[f"{name}_density"] = hits / length
+        features[f"{name}_repeat_density"] = np.maximum(hits - 1, 0) / length
     is_you = _is_in(forms, SECOND_PERSON)
     is_listed = np.logical_or.reduce([*members.values()])
     aimed = words.total(is_listed[words.code] & _is_near(words, is_you[words.code]))
     return features | {
         "second_person_density": count(is_you) / length,
-        "hits_near_second_person": aimed,
+        "density_near_second_person": aimed / length,
         "share_near_second_person": aimed / np.maximum(count(is_listed), 1),
         "capital_rate": count(pc.count_substring_regex(words.distinct, r"\p{Lu}")) / characters,
         "shouting_rate": count(pc.utf8_is_upper(words.distinct)) / length,
@@ -233,7 +243,8 @@ def _learn_lexicons(
 
     def grade(left_out: int) -> Column:
         label = F.when(F.col("fold") != left_out, F.col("label"))
-        share = (F.count_if(label == 1) + PRIOR_VOTES * toxic_share) / (F.count(label) + PRIOR_VOTES)
+        toxic_votes = F.count_if(label == 1) + PRIOR_VOTES * toxic_share
+        share = toxic_votes / (F.count(label) + PRIOR_VOTES)
         return sum((share >= needed).cast("tinyint") for needed in TOXIC_SHARES)
 
     votes = examples.select("fold", "label", F.explode_outer(term_votes("text")).alias("term"))
