@@ -10,7 +10,7 @@ from earnmark.functions.text import first_label
 from earnmark.operators.graphs import follow_chains
 from earnmark.operators.owners import sales_staff
 from earnmark.operators.skew import lookup
-from earnmark.operators.splits import HOUSE, general_terms
+from earnmark.operators.splits import HOUSE, fold_split_rules, general_terms
 from earnmark.plans.payout import Payout
 from earnmark.runtime import run_together
 from earnmark.settings import DEFAULTS, Settings
@@ -29,7 +29,7 @@ def senior_chain_closure(
     """Follow every sales role's seniors until the chain reaches the top, stops short or circles."""
     tables = Tables(spark, source, settings)
     links = (
-        general_terms(tables.split_rules)
+        general_terms(fold_split_rules(tables.split_rules))
         .filter(~F.col("role_id").isin(*settings.top_roles))
         .selectExpr("role_id AS node", "first_role_id AS next")
         .dropna()
@@ -109,7 +109,7 @@ def cascaded_senior_credits(
 ) -> DataFrame:
     """Show what each senior role would keep if credits were split again all the way up."""
     payout = Payout(spark, source, settings)
-    terms = general_terms(payout.tables.split_rules)
+    terms = general_terms(payout.terms)
     links = terms.selectExpr("role_id AS node", "paid_role_id AS next").dropna()
     flows, chains = run_together(spark, lambda: payout.flows, lambda: follow_chains(links))
     credits = (

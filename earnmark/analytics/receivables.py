@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earnmark.functions.money import REVENUE, net_revenue, total
@@ -14,9 +14,7 @@ from earnmark.operators.orders import flag_sandbox, standard_channel
 from earnmark.operators.owners import attach_sole_owner
 from earnmark.operators.periods import EVERY_MONTH, in_months
 from earnmark.operators.revenue import (
-    attach_charges,
     charge_revenue,
-    convert_currency,
     first_payment_by_order,
     live_payments,
     revenue_by_order,
@@ -24,8 +22,6 @@ from earnmark.operators.revenue import (
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.tables import Tables
 
-CLOSE_WAITS_DAYS = (0, 1, 3, 7, 14, 30)
-
 
 def currency_revenue_rollup(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
@@ -35,7 +31,7 @@ def currency_revenue_rollup(
     A null month or currency marks a subtotal. Currencies without a rate are 'unknown'.
     """
     tables = Tables(spark, source, settings)
-    charges = charge_revenue(live_payments(tables.payments), tables.charges, settings.rates)
+    charges = charge_revenue(live_payments(tables.payments), tables.charges, settings.exchange)
     cells = charges.selectExpr(
         "period_start",
         "if(rate IS NULL, 'unknown', currency) AS currency",
@@ -130,7 +126,7 @@ def customer_cohort_revenue(
     members = flag_sandbox(customers, tables.exclusion_lists).filter("NOT is_sandbox")
     sizes = members.groupBy("cohort_start").agg(F.count("*").alias("cohort_size"))
     spending = (
-        revenue_by_order(live_payments(tables.payments), tables.charges, settings.rates)
+        revenue_by_order(live_payments(tables.payments), tables.charges, settings.exchange)
         .join(tables.order_header.select("order_id", "customer_id"), "order_id")
         .groupBy("customer_id", "period_start")
         .agg(F.sum(net_revenue()).alias("net"))
@@ -146,33 +142,38 @@ def customer_cohort_revenue(
 
 
 def close_delay_exposure(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, longest_wait: int = 30
 ) -> DataFrame:
     """Show what each month would have had to restate had it closed some days after its end.
 
     Payments that arrived after such a close are missed, and those deleted after it are withdrawn.
-    A wait that leaves nothing to restate has no row.
+    Every month has a row for every wait, so its first row of zeros is its first safe closing day.
     """
     tables = Tables(spark, source, settings)
-    month_end = F.add_months("period_start", 1)
+
+    def day_after_end(moment: str) -> Column:
+        """Days that no wait can tell apart are merged, which keeps the totals few."""
+        days = F.datediff(moment, F.add_months("period_start", 1))
+        return F.when(days < 0, -1).when(days > longest_wait, longest_wait).otherwise(days)
+
     booked = in_months(tables.payments, "created_at", EVERY_MONTH).withColumns(
-        {
-            "arrival_day": F.datediff("received_at", month_end),
-            "deletion_day": F.datediff("deleted_at", month_end),
-        }
+        {"arrival_day": day_after_end("received_at"), "deletion_day": day_after_end("deleted_at")}
+    )
+    timing = ["period_start", "arrival_day", "deletion_day"]
+    totals = (
+        charge_revenue(booked, tables.charges, settings.exchange, timing)
+        .groupBy(timing)
+        .agg(F.sum("payment_count").alias("payments"), total(net_revenue(), REVENUE).alias("usd"))
     )
-    unsettled = booked.filter("greatest(arrival_day, deletion_day) >= 0")
     missed = F.expr("arrival_day >= wait_days AND deletion_day IS NULL")
     withdrawn = F.expr("arrival_day < wait_days AND deletion_day >= wait_days")
     return (
-        convert_currency(attach_charges(unsettled, tables.charges), settings.rates)
-        .withColumn("wait_days", F.explode(F.lit(list(CLOSE_WAITS_DAYS))))
-        .filter(missed | withdrawn)
+        totals.withColumn("wait_days", F.explode(F.sequence(F.lit(0), F.lit(longest_wait))))
         .groupBy("period_start", "wait_days")
         .agg(
-            F.count_if(missed).alias("missed_payments"),
-            total(F.when(missed, F.col("revenue_usd")), REVENUE).alias("missed_revenue"),
-            F.count_if(withdrawn).alias("withdrawn_payments"),
-            total(F.when(withdrawn, F.col("revenue_usd")), REVENUE).alias("withdrawn_revenue"),
+            F.sum(F.when(missed, F.col("payments")).otherwise(0)).alias("missed_payments"),
+            total(F.when(missed, F.col("usd")), REVENUE).alias("missed_revenue"),
+            F.sum(F.when(withdrawn, F.col("payments")).otherwise(0)).alias("withdrawn_payments"),
+            total(F.when(withdrawn, F.col("usd")), REVENUE).alias("withdrawn_revenue"),
         )
     )

@@ -2,7 +2,7 @@ WITH views AS (
     SELECT *, period_start + INTERVAL 1 MONTH + to_days(wait_days) AS closed_at,
            received_at < closed_at AND coalesce(deleted_at >= closed_at, true) AS counted_then,
            deleted_at IS NULL AS counts_now
-    FROM (SELECT *, unnest([0, 1, 3, 7, 14, 30]) AS wait_days
+    FROM (SELECT *, unnest(range(31))::INTEGER AS wait_days
           FROM {{valued_payments}}
           WHERE created_at IS NOT NULL)
 )
@@ -15,4 +15,3 @@ SELECT period_start, wait_days,
            AS withdrawn_revenue
 FROM views
 GROUP BY period_start, wait_days
-HAVING missed_payments + withdrawn_payments > 0

@@ -15,14 +15,13 @@ from earnmark.functions.money import (
     total,
 )
 from earnmark.operators.checks import standard_fault
-from earnmark.operators.ledgers import attach_profit
+from earnmark.operators.ledgers import attach_profit, is_payable
 from earnmark.operators.orders import CHANNELS, stack_channels
 from earnmark.operators.periods import EVERY_MONTH
 from earnmark.operators.reports import roster_by_channel
 from earnmark.operators.splits import (
     HOUSE,
     applied_terms_key,
-    fold_split_rules,
     is_complete_rule,
     terms_key,
 )
@@ -141,8 +140,7 @@ def split_terms_usage(spark: SparkSession, source: str, settings: Settings = DEF
         )
     )
     return (
-        fold_split_rules(payout.tables.split_rules)
-        .select(terms_key(), "role_id", "customer_id", "total_ratio")
+        payout.terms.select(terms_key(), "role_id", "customer_id", "total_ratio")
         .join(usage, "terms", "left")
         .fillna(0, ["ledger_rows", "paid_total"])
         .drop("terms")
@@ -154,15 +152,18 @@ def quarantined_commission(
 ) -> DataFrame:
     """Put a price on each failed check, so that the costliest faults are fixed first.
 
-    An order counts once under each of its problems, and a sandbox order is worth nothing.
+    An order counts once under each of its problems, and a sandbox order is worth nothing. An order
+    that has a sound owner besides is not held back by any check, and so is left out.
     """
     payout = Payout(spark, source, settings)
     standard, partner, profits = payout.gather("standard_claims", "partner_claims", "profits")
     checked = standard.withColumn("problem", standard_fault())
+    sound = stack_channels(standard.filter(is_payable()), partner.filter("problem IS NULL"))
     at_stake = total("net", REVENUE)
     return (
         stack_channels(checked, attach_profit(partner, profits))
         .filter("problem IS NOT NULL")
+        .join(sound, ["channel", "order_id"], "left_anti")
         .groupBy("channel", "problem", "order_id")
         .agg(F.min(F.when(~F.col("is_sandbox"), net_revenue())).alias("net"))
         .groupBy("channel", "problem")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import CENTS
 from earnmark.functions.periods import month_start
-from earnmark.operators.keys import IdSet
+from earnmark.operators.keys import restrict_to
 from earnmark.operators.revenue import live_payments
 from earnmark.operators.sequences import Sequences
 from earnmark.settings import DEFAULTS, Settings
@@ -21,7 +21,7 @@ def _complete_payments(tables: Tables) -> DataFrame:
     return payments.select("payment_id", "charge_id", "amount", "created_at").dropna()
 
 
-def _charges_with_close_repeats(payments: DataFrame, minutes: int) -> IdSet:
+def _charges_with_close_repeats(payments: DataFrame, minutes: int) -> DataFrame:
     """Every charge with two equal amounts within ``minutes``, and a few others, without a sort.
 
     Each payment sets one of 64 bits for its slot of time and one for the next slot. Close
@@ -32,7 +32,7 @@ def _charges_with_close_repeats(payments: DataFrame, minutes: int) -> IdSet:
     equal_amounts = payments.groupBy("charge_id", "amount").agg(
         F.expr(f"bit_count(bit_or({bits})) < 2 * count(*) AS may_be_close")
     )
-    return IdSet(equal_amounts.filter("may_be_close"), "charge_id")
+    return equal_amounts.filter("may_be_close").select("charge_id").distinct()
 
 
 def double_posted_payments(
@@ -44,7 +44,8 @@ def double_posted_payments(
     as their original.
     """
     payments = _complete_payments(Tables(spark, source, settings)).filter("amount != 0")
-    suspects = _charges_with_close_repeats(payments, within_minutes).narrow(payments)
+    charges = _charges_with_close_repeats(payments, within_minutes)
+    suspects = restrict_to(payments, charges, "charge_id")
     gap = F.col("created_at") - F.col("previous.created_at")
     is_repeat = (gap <= F.make_dt_interval(mins=F.lit(within_minutes))).eqNullSafe(True)
     return (
@@ -66,7 +67,8 @@ def refund_origin(spark: SparkSession, source: str, settings: Settings = DEFAULT
     """
     payments = _complete_payments(Tables(spark, source, settings))
     amount = F.col("amount")
-    of_refunded_charges = IdSet(payments.filter(amount < 0), "charge_id").narrow(payments)
+    refunded = payments.filter(amount < 0).select("charge_id").distinct()
+    of_refunded_charges = restrict_to(payments, refunded, "charge_id")
     history = Sequences.of(of_refunded_charges, ["charge_id"], _BOOKING_ORDER).look_back(
         latest={"origin": F.when(amount > 0, F.struct(*_BOOKING_ORDER))},
         sums={"balance_before": amount},

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earnmark.functions.money import COMMISSION, REVENUE, total
-from earnmark.operators.keys import IdSet
+from earnmark.operators.keys import restrict_to
 from earnmark.operators.periods import EVERY_MONTH
 from earnmark.plans.payout import Payout
 from earnmark.runtime import stage
@@ -51,8 +51,7 @@ def samples_paid_twice(
     spans = earned.groupBy("sample_id").agg(F.expr("min(order_id) < max(order_id) AS several"))
     by_order = Window.partitionBy("order_id")
     return (
-        IdSet(spans.filter("several"), "sample_id")
-        .narrow(earned)
+        restrict_to(earned, spans.filter("several"), "sample_id")
         .groupBy("sample_id", *counted)
         .agg(F.sum(commission).alias("earned"))
         .withColumn("order_earned", F.sum("earned").over(by_order).cast(COMMISSION))

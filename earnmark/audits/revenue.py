@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import REVENUE, commission_on, net_revenue, total
 from earnmark.functions.text import first_label
-from earnmark.operators.keys import charges_of
 from earnmark.operators.ledgers import first_order_per_sample, is_payable
 from earnmark.operators.orders import PARTNER, STANDARD, is_partner, is_redraw, stack_channels
 from earnmark.operators.periods import in_months
@@ -92,7 +91,7 @@ def detail_summary_gap(
 def _order_standings(payout: Payout) -> DataFrame:
     """How far each order got. The columns of a step that it did not reach are null."""
     claims = payout.standard_claims
-    known = payout.paid_tables.order_header.select(
+    known = payout.tables.order_header.select(
         "order_id", F.lit(True).alias("has_order"), is_partner(payout.settings).alias("is_partner")
     )
     claimed = claims.groupBy("order_id").agg(
@@ -110,8 +109,7 @@ def payment_disposition(
     payout = Payout(spark, source, settings)
     booked = in_months(payout.tables.payments, "created_at", payout.months)
     # Orders are joined to charges first, so that the many payments are shuffled only once.
-    charges = billed(charges_of(booked, payout.tables))
-    standings = lookup(charges, _order_standings(payout), "order_id")
+    standings = lookup(billed(payout.tables.charges), _order_standings(payout), "order_id")
     traced = salted_lookup(booked, standings, "charge_id", "payment_id")
     outcome = first_label(
         {
@@ -128,7 +126,7 @@ def payment_disposition(
         },
         "counted",
     )
-    valued = convert_currency(traced, settings.rates)
+    valued = convert_currency(traced, settings.exchange)
     return valued.select("payment_id", "order_id", "revenue_usd", outcome.alias("outcome"))
 
 
@@ -153,4 +151,4 @@ def repeat_sample_orders(
         )
     )
     noted = is_redraw(settings).alias("noted_redraw")
-    return discarded.join(payout.paid_tables.order_header.select("order_id", noted), "order_id")
+    return discarded.join(payout.tables.order_header.select("order_id", noted), "order_id")

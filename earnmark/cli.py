@@ -16,6 +16,8 @@ from earnmark.operators.checks import PayoutBlocked
 from earnmark.plans.monthly import payout_release_gate
 from earnmark.session import build_session
 from earnmark.settings import Month
+from earnmark.sources.files import exists, literal_glob
+from earnmark.sources.publishing import publish
 from earnmark.sources.store import Store
 
 EXIT_BLOCKED = 1
@@ -56,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job and print the first rows of its result")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--source", required=True, help="folder of input tables, or a snapshot")
-    run.add_argument("--output", help="folder for reports, caches and stream state")
+    run.add_argument("--output", help="folder for reports, caches and state, unless configured")
     run.add_argument("--config", help="TOML file of settings")
     run.add_argument("--month", metavar="YYYY-MM")
     run.add_argument("--strict", action="store_true", help="stop if any check fails")
@@ -89,25 +91,28 @@ def _run(args: argparse.Namespace, refuse: Refuse, spark: SparkSession | None) -
         )
     except (ValueError, TypeError, ArithmeticError, OSError) as mistake:
         refuse(str(mistake))
-    if args.save and not settings.output:
-        refuse("--save needs an output folder")
+    if not settings.output:
+        refuse("a run needs an output folder, from --output or the settings file")
 
     spark = spark or build_session()
     result = job(spark, args.source, settings, **parameters)
     if args.save:
-        table = Store(spark, settings.output).table("results", settings.month, args.job)
-        result = table.replace(result).read()
+        store = Store(spark, settings.output)
+        result = publish(result, store, "results", settings.month, args.job)
     result.show(args.rows, truncate=False)
 
 
 def _inspect(args: argparse.Namespace, refuse: Refuse, spark: SparkSession | None) -> None:
-    table = Store(spark or build_session(), args.table).table(key=getattr(args, "key", ()))
-    if not table.exists():
+    spark = spark or build_session()
+    table = Store(spark, args.table).table(key=getattr(args, "key", ()))
+    is_published = exists(spark, f"{table.path}/_SUCCESS")
+    if not is_published and not table.exists():
         refuse(f"nothing is stored at {args.table}")
     if args.command == "locate":
-        print("\n".join(table.current_folders()))
+        print(table.path if is_published else "\n".join(table.current_folders()))
     else:
-        table.read().show(args.rows, truncate=False)
+        rows = spark.read.parquet(literal_glob(table.path)) if is_published else table.read()
+        rows.show(args.rows, truncate=False)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:

@@ -20,15 +20,20 @@ def _lookup_policy(table: Mapping[str, Any]) -> LookupPolicy:
     return LookupPolicy(**{k: float(v) if isinstance(v, Decimal) else v for k, v in table.items()})
 
 
+def _table_sources(given: Mapping[str, Any] | list) -> TableSource | list[TableSource]:
+    return list(map(_table_sources, given)) if isinstance(given, list) else TableSource(**given)
+
+
 _CONVERTERS = {
     "month": Month.parse,
     "rates": _rates,
     "provisional_rates": _rates,
+    "monthly_rates": lambda months: {Month.parse(m): _rates(rates) for m, rates in months.items()},
     "commission_rate": Decimal,
     "kits": lambda kits: tuple(Kit(**{**kit, "amount": Decimal(kit["amount"])}) for kit in kits),
     "non_earning_types": tuple,
     "top_roles": tuple,
-    "sources": lambda sources: {name: TableSource(**source) for name, source in sources.items()},
+    "sources": lambda sources: {name: _table_sources(given) for name, given in sources.items()},
     "fetch": HttpFetch,
     "lookup": _lookup_policy,
 }
@@ -43,7 +48,4 @@ def load_settings(path: str | None = None, **overrides: Any) -> Settings:
         raise ValueError(f"unknown settings: {', '.join(unknown)}")
     for name in given.keys() & _CONVERTERS.keys():
         given[name] = _CONVERTERS[name](given[name])
-    settings = Settings(**given)
-    if settings.month != DEFAULTS.month and "rates" not in given:
-        raise ValueError(f"give the exchange rates of {settings.month}")
-    return settings
+    return Settings(**given)

@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.periods import day
-from earnmark.operators.checks import raise_on_violation
-from earnmark.operators.orders import is_partner
-from earnmark.operators.periods import EVERY_MONTH, in_months
-from earnmark.operators.revenue import live_payments
-from earnmark.plans.payout import Payout
+from earnmark.plans.payout import Payout, active_months
 from earnmark.runtime import empty_frame, run_together, stage, union_all
 from earnmark.settings import DEFAULTS, Month, Settings
-from earnmark.sources.store import Store, StoredTable
+from earnmark.sources.files import exists, matching_paths, touch, write_parquet
+from earnmark.sources.publishing import read_published, replacing
+from earnmark.sources.store import Store
 from earnmark.sources.tables import Tables
 
 _SCHEMA = (
@@ -25,28 +23,19 @@ _SCHEMA = (
     " commission_from_self decimal(18,2), commission_from_others decimal(18,2),"
     " commission_to_others decimal(18,2), commission_final decimal(18,2)"
 )
+_STORED_MONTHS = "payouts/[0-9][0-9][0-9][0-9]-[01][0-9]"
 
 
-def active_months(tables: Tables, settings: Settings) -> list[Month]:
-    """The months that have a live payment or a partner order."""
-    partner_orders = tables.order_header.filter(is_partner(settings))
-    dated = [live_payments(tables.payments), in_months(partner_orders, "created_date", EVERY_MONTH)]
-    starts = union_all(rows.select("period_start") for rows in dated).distinct()
-    return sorted(Month.of(row.period_start) for row in starts.collect())
-
-
-def _payouts_of(store: Store, month: Month) -> StoredTable:
-    return store.table("payouts", month, schema=_SCHEMA, partition_by=["channel"])
-
-
-def _store_payouts(payout: Payout) -> None:
+def _store_payouts(payout: Payout, run_marker: str) -> None:
     if payout.settings.strict:
-        raise_on_violation(payout.violations())
+        payout.raise_on_violation()
     summary = stage(payout.summary)
 
     def write(month: Month) -> None:
         rows = summary.filter(F.col("period_start") == day(month.start))
-        _payouts_of(payout.store, month).replace(rows)
+        with replacing(payout.store, "payouts", month) as draft:
+            write_parquet(rows, draft, partition_by=["channel"])
+            touch(payout.spark, f"{draft}/{run_marker}")
 
     run_together(payout.spark, *(partial(write, month) for month in payout.months))
 
@@ -60,15 +49,22 @@ def payout_backfill(
 ) -> DataFrame:
     """Work out and store both channels' rep payouts for every month, and return them all.
 
-    Months that are already stored are skipped unless named in ``redo``. The others share one
-    profit cache and are computed ``months_per_pass`` at a time, in one scan of the tables.
+    Every run recomputes every month. Only a run that resumes a stopped one skips the months which
+    that one finished, unless they are named in ``redo``. The months share one profit cache and are
+    computed ``months_per_pass`` at a time, in one scan of the tables.
     """
     tables, store = Tables(spark, source, settings), Store(spark, settings.output)
     settings = settings.changed(output=store.root)
-    months = active_months(tables, settings)
-    due = [month for month in months if month in redo or not _payouts_of(store, month).exists()]
+    finished_runs = store.table("backfill_runs")
+    # Each month's folder is marked with the run that wrote it, which a resumed run is part of.
+    marker = f"_after-run-{finished_runs.version()}"
+    # A stored month that has lost all its rows since is recomputed too, and so emptied.
+    stored = [Month.parse(path[-7:]) for path in matching_paths(spark, store.root, _STORED_MONTHS)]
+    months = sorted({*active_months(tables, settings), *stored})
+    due = [m for m in months if m in redo or not exists(spark, store.path("payouts", m, marker))]
     for first in range(0, len(due), months_per_pass):
-        _store_payouts(Payout(spark, source, settings, due[first : first + months_per_pass]))
-    if not months:
-        return empty_frame(spark, _SCHEMA)
-    return union_all(_payouts_of(store, month).read() for month in months)
+        payout = Payout(spark, source, settings, due[first : first + months_per_pass])
+        _store_payouts(payout, marker)
+    finished_runs.append(spark.sql("SELECT current_timestamp() AS finished_at"))
+    none = empty_frame(spark, _SCHEMA)
+    return union_all([none, *(read_published(none, store, "payouts", month) for month in months)])

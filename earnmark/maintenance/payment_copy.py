@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.periods import day, month_start
-from earnmark.operators.keys import IdSet
 from earnmark.settings import DEFAULTS, Month, Settings
 from earnmark.sources.store import Store
 
@@ -31,7 +30,9 @@ class PaymentCopy:
     """
 
     def __init__(self, store: Store):
-        self._table = store.table("payment_copy", schema=_STORED_SCHEMA, key=["payment_id"])
+        self._table = store.table(
+            "payment_copy", schema=_STORED_SCHEMA, key=["payment_id"], range_by="payment_id"
+        )
 
     def apply(self, changes: DataFrame, batch_name: str) -> None:
         """Upsert one batch of changes, unless a batch of this name has been applied."""
@@ -44,7 +45,7 @@ class PaymentCopy:
             "if(change_kind = 'delete', changed_at, NULL) AS deleted_at",
             "true AS in_batch",
         )
-        stored = self._table.read(IdSet(changes, "payment_id").narrow)
+        stored = self._table.read_among(changes)
         merged = (
             facts.unionByName(stored.withColumn("in_batch", F.lit(False)))
             .groupBy("payment_id")

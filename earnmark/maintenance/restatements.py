@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,49 +11,50 @@ from pyspark.sql import functions as F
 from earnmark.functions.money import CENTS, COMMISSION, or_zero, total
 from earnmark.functions.text import exact_order_id, first_label
 from earnmark.operators import reports
-from earnmark.operators.keys import about_orders, charges_of
+from earnmark.operators.keys import about_orders
 from earnmark.operators.ledgers import (
     STANDARD_LEDGER_COLUMNS,
     build_standard_ledger,
     priced_standard_claims,
 )
 from earnmark.operators.orders import STANDARD, attach_customer_name
-from earnmark.operators.periods import in_months
 from earnmark.operators.revenue import live_payments, payments_as_of, revenue_by_order
-from earnmark.runtime import stage, union_all
-from earnmark.settings import DEFAULTS, Settings
+from earnmark.operators.splits import fold_split_rules
+from earnmark.runtime import stage, stage_as_table, union_all
+from earnmark.settings import DEFAULTS, Exchange, Settings
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Tables
 
 # A version of the month under its name: the payments that count, and the rates they convert at.
-Scenarios = Mapping[str, tuple[DataFrame, Mapping[str, Decimal]]]
+Scenarios = Mapping[str, tuple[DataFrame, Exchange]]
 PER_SCENARIO = ("scenario",)
 
 
 def _scenario_claims(tables: Tables, settings: Settings, scenarios: Scenarios) -> DataFrame:
     """The claims of all scenarios together, so that the order tables are read and joined once."""
-    charges = charges_of(in_months(tables.payments, "created_at", [settings.month]), tables)
 
     def revenue_in(name: str) -> DataFrame:
         payments, rates = scenarios[name]
         booked = live_payments(payments, [settings.month])
-        return revenue_by_order(booked, charges, rates).withColumn("scenario", F.lit(name))
+        return revenue_by_order(booked, tables.charges, rates).withColumn("scenario", F.lit(name))
 
-    revenue = stage(union_all(map(revenue_in, scenarios)))
+    revenue = stage_as_table(union_all(map(revenue_in, scenarios)))
     return priced_standard_claims(revenue, about_orders(tables, revenue, exact_order_id), settings)
 
 
 def _closed_and_current(tables: Tables, settings: Settings, close: date | None) -> Scenarios:
     closed = payments_as_of(tables.payments, close or settings.month.end)
-    return {"closed": (closed, settings.rates), "current": (tables.payments, settings.rates)}
+    return {"closed": (closed, settings.exchange), "current": (tables.payments, settings.exchange)}
 
 
 def _restate(tables: Tables, settings: Settings, scenarios: Scenarios) -> DataFrame:
     """Set the summaries of two scenarios side by side, with the move from first to second."""
     claims = stage(_scenario_claims(tables, settings, scenarios))
-    ledger = build_standard_ledger(claims, tables.split_rules, settings, PER_SCENARIO)
+    terms = fold_split_rules(tables.split_rules)
+    ledger = build_standard_ledger(claims, terms, settings, PER_SCENARIO)
     flows = reports.commission_flows(ledger, PER_SCENARIO)
-    roster = reports.build_roster(reports.active_reps(claims, PER_SCENARIO), tables, settings)
+    reps = reports.active_reps(claims, PER_SCENARIO)
+    roster = reports.build_roster(reps, tables.staff, terms, settings)
     amounts = [
         total(F.when(F.col("scenario") == name, F.col(column)), CENTS).alias(f"{name}_{suffix}")
         for column, suffix in (("revenue", "revenue"), ("commission_final", "final"))
@@ -84,10 +84,12 @@ def exchange_rate_restatement(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show how each rep's payout moves when month-end rates replace the provisional ones."""
+    if not settings.provisional_rates:
+        raise ValueError(f"give the provisional rates of {settings.month}")
     tables = Tables(spark, source, settings)
     scenarios = {
-        "provisional": (tables.payments, settings.provisional_rates),
-        "settled": (tables.payments, settings.rates),
+        "provisional": (tables.payments, Exchange(settings.provisional_rates)),
+        "settled": (tables.payments, settings.exchange),
     }
     return _restate(tables, settings, scenarios)
 
@@ -120,7 +122,8 @@ def ledger_correction_merge(
     if stored.exists():
         scenarios = {"current": scenarios["current"]}
     claims = _scenario_claims(tables, settings, scenarios)
-    unnamed = build_standard_ledger(claims, tables.split_rules, settings, PER_SCENARIO)
+    terms = fold_split_rules(tables.split_rules)
+    unnamed = build_standard_ledger(claims, terms, settings, PER_SCENARIO)
     named = attach_customer_name(unnamed, tables.customers, STANDARD)
     ledgers = stage(named.select("scenario", *STANDARD_LEDGER_COLUMNS))
     if not stored.exists():

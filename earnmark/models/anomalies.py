@@ -9,9 +9,10 @@ from earnmark.functions.money import REVENUE, net_revenue
 from earnmark.functions.periods import day
 from earnmark.operators.sequences import Sequences
 from earnmark.operators.skew import lookup
-from earnmark.plans.payout import Payout
+from earnmark.plans.payout import Payout, active_months
 from earnmark.runtime import stage
 from earnmark.settings import DEFAULTS, Settings
+from earnmark.sources.tables import Tables
 
 # A rep's own history is blended with this many rows' worth of the whole channel's.
 CHANNEL_WEIGHT = 20
@@ -48,7 +49,7 @@ def _surprises(observed: DataFrame) -> DataFrame:
 
 
 def payout_anomaly_scores(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, history_months: int = 6
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank the month's ledger rows of each channel for review, the most worrying first.
 
@@ -57,7 +58,8 @@ def payout_anomaly_scores(
     ``main_reason`` names the largest. The rank weighs that score by the revenue's magnitude, so
     that an odd few dollars come after an odd fortune. Rows that can pay nothing are left out.
     """
-    months = [settings.month.shifted(-back) for back in range(history_months + 1)]
+    active = active_months(Tables(spark, source, settings), settings)
+    months = [*(month for month in active if month < settings.month), settings.month]
     rows = stage(
         Payout(spark, source, settings, months)
         .ledger.withColumn("revenue", net_revenue().cast(REVENUE))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.money import REVENUE, net_revenue, total
@@ -16,7 +16,6 @@ from earnmark.runtime import stage
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.tables import Tables
 
-HISTORY_WEEKS = 12
 # Each week counts this much of the one after it.
 WEEKLY_DECAY = 0.85
 # In learning, a payment counts for at most this many times the 95th percentile.
@@ -26,28 +25,42 @@ MAX_WEEKLY_GROWTH = 0.02
 
 
 def _order_weeks(tables: Tables, settings: Settings, first_week: date) -> DataFrame:
-    """Revenue per owned standard order and ``week``, counted from 0 at ``first_week``.
-
-    All weeks before the history that is learnt from are folded into one.
-    """
-    weeks_on = F.floor(F.datediff("created_at", day(first_week)) / 7).cast("int")
-    week = F.greatest(weeks_on, F.lit(-HISTORY_WEEKS - 1))
+    """Revenue per owned standard order and ``week``, counted from 0 at ``first_week``."""
+    week = F.floor(F.datediff("created_at", day(first_week)) / 7).cast("int")
     payments = live_payments(tables.payments).withColumn("week", week)
-    revenue = revenue_by_order(payments, tables.charges, settings.rates, per=["week"])
+    revenue = revenue_by_order(payments, tables.charges, settings.exchange, per=["week"])
     orders = standard_channel(tables.order_header, settings).select("order_id")
     return attach_sole_owner(revenue.join(orders, "order_id"), tables.order_owner).select(
         "sales_user_id", "week", "payment_count", net_revenue().alias("revenue")
     )
 
 
-def _tamed_weeks(recent: DataFrame) -> DataFrame:
+def _tamed_weeks(past: DataFrame) -> DataFrame:
     """Revenue per rep and week, with mistyped amounts cut back to a plausible size."""
     average = F.expr("double(revenue) / payment_count")
     # Sizes rounded on a log scale take few values, so their percentile is cheap and repeatable.
     log_size = F.round(F.log10(F.abs(average)), 2)
-    limit = F.lit(OUTLIER_FACTOR * 10 ** (recent.agg(F.percentile(log_size, 0.95)).first()[0] or 0))
+    limit = F.lit(OUTLIER_FACTOR * 10 ** (past.agg(F.percentile(log_size, 0.95)).first()[0] or 0))
     tamed = F.greatest(-limit, F.least(limit, average)) * F.col("payment_count")
-    return recent.groupBy("sales_user_id", "week").agg(F.sum(tamed).alias("revenue"))
+    return past.groupBy("sales_user_id", "week").agg(F.sum(tamed).alias("revenue"))
+
+
+def _week_weight() -> Column:
+    return F.pow(F.lit(WEEKLY_DECAY), -F.col("week"))
+
+
+def _trend(past: DataFrame) -> tuple[int, float]:
+    """The business's first week, and its weekly growth by weighted least squares."""
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(value * _week_weight()), F.sum(_week_weight()))
+
+    week, revenue = F.col("week").cast("double"), F.col("revenue")
+    spread = F.round(mean(week * week) - mean(week) ** 2, 6)
+    slope = F.try_divide(mean(week * revenue) - mean(week) * mean(revenue), spread)
+    business = past.groupBy("week").agg(F.sum("revenue").alias("revenue"))
+    earliest, growth = business.select(F.min("week"), F.try_divide(slope, mean(revenue))).first()
+    return earliest or -1, max(-MAX_WEEKLY_GROWTH, min(MAX_WEEKLY_GROWTH, growth or 0.0))
 
 
 def rep_revenue_forecast(
@@ -55,34 +68,28 @@ def rep_revenue_forecast(
 ) -> DataFrame:
     """Forecast each rep's weekly revenue from the first Monday after the month, beside the actual.
 
-    A rep's level is an exponentially weighted mean of their recent weeks. One rep's weeks are too
-    noisy to show a trend, so every level grows at the rate of the whole business.
+    A rep's level is an exponentially weighted mean of all their earlier weeks. One rep's weeks are
+    too noisy to show a trend, so every level grows at the rate of the whole business.
     """
     first_week = settings.month.end + timedelta(days=-settings.month.end.weekday() % 7)
     order_weeks = stage(_order_weeks(Tables(spark, source, settings), settings, first_week))
     week = F.col("week")
-    recent = stage(_tamed_weeks(order_weeks.filter(week.between(-HISTORY_WEEKS, -1))))
-
-    business = recent.groupBy("week").agg(F.sum("revenue").alias("revenue"))
-    earliest, growth = business.selectExpr(
-        "coalesce(min(week), -1)",
-        "coalesce(try_divide(regr_slope(revenue, week), avg(revenue)), 0)",
-    ).first()
-    growth = max(-MAX_WEEKLY_GROWTH, min(MAX_WEEKLY_GROWTH, growth))
+    past = stage(_tamed_weeks(order_weeks.filter(week < 0)))
+
+    earliest, growth = _trend(past)
     # Weeks in which a rep sold nothing weigh in too, as zeros.
-    weights = sum((1 + growth) ** past / WEEKLY_DECAY**past for past in range(earliest, 0))
-    level = F.sum(F.col("revenue") / F.pow(F.lit(WEEKLY_DECAY), week)) / weights
-    levels = recent.groupBy("sales_user_id").agg(level.alias("level"))
+    ratio = WEEKLY_DECAY / (1 + growth)
+    weights = ratio * (1 - ratio**-earliest) / (1 - ratio)
+    level = F.sum(F.col("revenue") * _week_weight()) / weights
+    levels = past.groupBy("sales_user_id").agg(level.alias("level"))
 
-    reps = order_weeks.filter(week < 0).select("sales_user_id").distinct()
     actuals = (
         order_weeks.filter(week >= 0)
         .groupBy("sales_user_id", "week")
         .agg(total("revenue", REVENUE).alias("actual_revenue"))
     )
     return (
-        reps.join(levels, "sales_user_id", "left")
-        .withColumn("week", F.explode(F.lit(list(range(weeks)))))
+        levels.withColumn("week", F.explode(F.lit(list(range(weeks)))))
         .join(actuals, ["sales_user_id", "week"], "left")
         .fillna(0)
         .select(

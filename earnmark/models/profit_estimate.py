@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from earnmark.functions.periods import instant
-from earnmark.operators.keys import IdSet
+from earnmark.operators.keys import restrict_to
 from earnmark.operators.orders import is_partner
+from earnmark.operators.sequences import Sequences
+from earnmark.operators.skew import lookup
 from earnmark.plans.profit_cache import filed_profits
 from earnmark.runtime import stage
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.tables import Tables
 
-# The commonest item types each get a price of their own. Any others share one.
-PRICED_TYPES = 500
 REWEIGHTINGS = 2
 # Errors up to this many dollars count in full. Larger ones are weighted down, as in Huber's loss.
 USUAL_ERROR = 20.0
@@ -26,33 +27,39 @@ USUAL_LINES = 20
 
 def _count_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Add the order's ``line_count``, and as ``features`` its lines of each item type."""
-    popularity = items.groupBy("item_type_id").count().dropna()
-    commonest = popularity.orderBy(F.desc("count"), "item_type_id").take(PRICED_TYPES)
-    types = [row.item_type_id for row in commonest]
-    slot = F.array_position(F.lit(types).cast("array<bigint>"), F.col("item_type_id"))
-    # Lines are counted per slot first, so an order collects no more entries than there are slots.
+    # As a struct, an unknown item type is a key like any other, and gets a price of its own.
+    typed = items.select("order_id", F.struct("item_type_id").alias("item_type"))
+    types = typed.select("item_type", F.lit(0).alias("catalog")).distinct()
+    numbered = Sequences.of(types, ["catalog"], ["item_type"]).look_back(sums={"slot": F.lit(1)})
+    slots = numbered.rows.select("item_type", "slot")
+    # Lines are counted per type first, so an order collects no more entries than there are types.
     lines = (
-        items.groupBy("order_id", F.coalesce(slot, F.lit(0)).alias("slot"))
-        .count()
+        lookup(typed.groupBy("order_id", "item_type").count(), slots, "item_type")
         .groupBy("order_id")
         .agg(
-            F.expr("map_from_entries(collect_list(struct(slot, count))) AS lines"),
+            F.expr("sort_array(collect_list(struct(slot, count))) AS lines"),
             F.sum("count").alias("line_count"),
         )
     )
-    counts = F.expr(f"transform(sequence(0L, {len(types)}L), n -> double(coalesce(lines[n], 0)))")
-    features = array_to_vector(counts).alias("features")
-    return orders.join(lines, "order_id", "left").select(*orders.columns, "line_count", features)
+    counts = F.coalesce("lines", F.array())
+    features = _sparse_vector(max(slots.count(), 1), counts["slot"], counts["count"])
+    described = orders.join(lines, "order_id", "left").withColumn("features", features)
+    return described.drop("lines")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function for this, but it reads a vector from JSON of its stored fields."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT())).vector
 
 
 def _predict(known: DataFrame, wanted: DataFrame) -> DataFrame:
     """Fit a price per item type, refitting with stale and freak profits weighted down."""
     if known.isEmpty():
         return wanted.withColumn("prediction", F.lit(0.0))
-    # The normal equations take one pass per fit. A slight ridge keeps rare types solvable.
-    regression = LinearRegression(
-        labelCol="cached_profit", weightCol="weight", solver="normal", regParam=0.01
-    )
+    # Spark solves the normal equations in one pass where it can. The ridge is for rare types.
+    regression = LinearRegression(labelCol="cached_profit", weightCol="weight", regParam=0.01)
     by_size = F.expr(f"pow({USUAL_LINES} / greatest({USUAL_LINES}, line_count), 2)")
     by_error = F.expr(f"{USUAL_ERROR} / greatest({USUAL_ERROR}, abs(cached_profit - prediction))")
     model = regression.fit(known.withColumn("weight", by_size))
@@ -79,7 +86,7 @@ def partner_profit_estimate(
     profits = filed_profits(tables, settings).selectExpr("barcode", "profit AS cached_profit")
     priced = barcodes.join(profits, "barcode", "left")
     orders = stage(priced.filter("is_new OR cached_profit IS NOT NULL"))
-    examples = stage(_count_items(orders, IdSet(orders, "order_id").narrow(tables.order_items)))
+    examples = stage(_count_items(orders, restrict_to(tables.order_items, orders, "order_id")))
     return _predict(examples.filter("NOT is_new"), examples.filter("is_new")).selectExpr(
         "barcode", "order_id", "cached_profit", "round(prediction, 2) AS estimated_profit"
     )

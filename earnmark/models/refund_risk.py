@@ -19,8 +19,6 @@ from earnmark.runtime import stage
 from earnmark.settings import DEFAULTS, Month, Settings
 from earnmark.sources.tables import Tables
 
-MAX_TRAITS = 200
-
 
 def _describe_orders(orders: DataFrame, tables: Tables, settings: Settings, days: int) -> DataFrame:
     """Each order's ``traits``, none of which comes from a payment, and whether it was refunded."""
@@ -58,10 +56,12 @@ def _score(settled: DataFrame, new: DataFrame) -> DataFrame:
             F.count("*").alias("orders"), F.avg(F.col("refunded").cast("int")).alias("label")
         )
     )
-    share = cells.selectExpr("coalesce(sum(label * orders) / sum(orders), 0D)").first()[0]
+    share, most_traits = cells.selectExpr(
+        "coalesce(sum(label * orders) / sum(orders), 0D)", "sum(size(traits))"
+    ).first()
     if share in (0.0, 1.0):
         return new.withColumn("prediction", F.lit(share))
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS)
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=most_traits)
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="orders", regParam=0.001, tol=1e-4
     )

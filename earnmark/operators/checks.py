@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from earnmark.functions.money import or_zero
@@ -30,14 +30,22 @@ MISSING_SAMPLES_SHOWN = 100
 
 
 class PayoutBlocked(RuntimeError):
-    """A check failed in a run that may not pay around bad data."""
+    """A check failed in a run that may not pay around bad data.
 
-    def __init__(self, channel: str, problem: str, total_rows: int, offender_ids: list[int]):
-        super().__init__(
-            f"check '{channel} {problem}' failed on {total_rows} rows; "
+    ``orders`` are the first offending orders, with what it takes to trace and mend them.
+    """
+
+    def __init__(
+        self, channel: str, problem: str, rows: int, offender_ids: list[int], orders: list[Row]
+    ):
+        headline = (
+            f"check '{channel} {problem}' failed on {rows} rows; "
             f"offending ids: {', '.join(map(str, offender_ids))}"
         )
-        self.channel, self.problem, self.offender_ids = channel, problem, offender_ids
+        lines = [", ".join(f"{k}={v}" for k, v in order.asDict().items()) for order in orders]
+        super().__init__("\n  ".join([headline, *lines]))
+        self.channel, self.problem = channel, problem
+        self.offender_ids, self.orders = offender_ids, orders
 
 
 def _violations(rows: DataFrame, channel: str, problem: Column) -> DataFrame:
@@ -114,7 +122,7 @@ def first_offenders(violations: DataFrame) -> DataFrame:
     )
 
 
-def raise_on_violation(violations: DataFrame) -> None:
+def raise_on_violation(violations: DataFrame, orders: DataFrame) -> None:
     """Raise `PayoutBlocked` for the first check that fails, if any does."""
     failed = tally_checks(violations).filter("stops_run").first()
     if failed is None:
@@ -122,4 +130,8 @@ def raise_on_violation(violations: DataFrame) -> None:
     of_check = (F.col("channel") == failed.channel) & (F.col("problem") == failed.problem)
     examples = first_offenders(violations.filter(of_check)).take(MISSING_SAMPLES_SHOWN)
     offender_ids = sorted({example.offender_id for example in examples})
-    raise PayoutBlocked(failed.channel, failed.problem, failed.violations, offender_ids)
+    claims = violations.filter(of_check).select("order_id", "sales_user_id").distinct()
+    headers = orders.select("order_id", "sample_id", "barcode", "customer_id", "created_date")
+    first_claims = claims.orderBy(claims.columns).limit(EXAMPLES_SHOWN)
+    shown = first_claims.join(headers, "order_id").orderBy(claims.columns).take(EXAMPLES_SHOWN)
+    raise PayoutBlocked(failed.channel, failed.problem, failed.violations, offender_ids, shown)

@@ -1,18 +1,14 @@
-"""Sets of ids, packed 64 neighbours to a word.
-
-Ids are handed out in sequence, so packing shrinks a set many times over before it is shuffled or
-broadcast. The sets are exact whatever the ids are.
-"""
+"""Keeping or flagging the rows whose key occurs in another table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnmark.operators.skew import MAX_BROADCAST_ROWS, lookup
-from earnmark.runtime import computed_once, is_large, stage
+from earnmark.operators.skew import lookup
 from earnmark.sources.tables import Tables
 
 
@@ -33,65 +29,34 @@ def _is_set(column: str) -> Column:
 
 
 def flag_members(rows: DataFrame, members: DataFrame, column: str, flag: str) -> DataFrame:
-    """Add a flag, never null, for whether a row's id occurs in that column of ``members``."""
+    """Add a flag, never null, for whether a row's id occurs in that column of ``members``.
+
+    Ids are handed out in sequence, so packing 64 neighbours into a word shrinks the members many
+    times over before they are joined. The result is exact whatever the ids are.
+    """
     located = lookup(rows.withColumn("word", _word(column)), _packed(members, column), "word")
     return located.withColumn(flag, _is_set(column).eqNullSafe(True)).drop("word", "bits")
 
 
-class IdSet:
-    """The ids of one month or batch, for cutting whole-history tables down before a shuffle."""
-
-    def __init__(self, rows: DataFrame, column: str):
-        self._rows, self._column = rows, column
-
-    def narrow(self, table: DataFrame) -> DataFrame:
-        """Drop rows with other ids while a large table is scanned. Some of them may remain.
-
-        The range of the ids lets the source skip whole files. The ids themselves apply too if
-        they are few enough to broadcast.
-        """
-        if not is_large(table):
-            return table
-        word_count, low, high = self._extent
-        in_range = table.filter(F.col(self._column).between(low, high))
-        if word_count > MAX_BROADCAST_ROWS:
-            return in_range
-        is_member = (F.col("word") == _word(self._column)) & _is_set(self._column)
-        return in_range.join(F.broadcast(self._words), is_member, "left_semi")
-
-    @computed_once
-    def _words(self) -> DataFrame:
-        return stage(_packed(self._rows, self._column))
-
-    @computed_once
-    def _extent(self) -> Row:
-        return self._words.selectExpr("count(*)", "min(word) * 64", "max(word) * 64 + 63").first()
+def restrict_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose key occurs in ``rows``, by a semi join that splits hot keys."""
+    return lookup(table, rows.select(key), key, how="left_semi").select(table.columns)
 
 
 def charges_of(payments: DataFrame, tables: Tables) -> DataFrame:
-    """The charges, narrowed to those of a month's or a batch's payments."""
-    return IdSet(payments, "charge_id").narrow(tables.charges)
-
-
-def with_barcodes_of(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """A table narrowed to the barcodes among ``rows``, whose hashes stand in for ids."""
-    hashed = {"barcode_hash": F.xxhash64("barcode")}
-    wanted = IdSet(rows.withColumns(hashed), "barcode_hash")
-    return wanted.narrow(table.withColumns(hashed)).drop("barcode_hash")
+    """The charges of a batch's payments, so that a left join need not shuffle all the others."""
+    return restrict_to(tables.charges, payments.select("charge_id").distinct(), "charge_id")
 
 
 def about_orders(tables: Tables, rows: DataFrame, order_id_of: Callable[[str], Column]) -> Tables:
-    """The tables, with those that describe orders narrowed to the orders among ``rows``."""
-    orders = IdSet(rows, "order_id")
+    """The tables, with those that get totalled by order restricted to the orders among ``rows``."""
+    of_orders = partial(restrict_to, rows=rows, key="order_id")
 
-    def narrow_assignments(owners: DataFrame) -> DataFrame:
+    def of_assignments(owners: DataFrame) -> DataFrame:
         # No filter is pushed through an explode, so each text is parsed only once here.
         order_id = F.explode(F.array(order_id_of("order_ref")))
-        return orders.narrow(owners.withColumn("order_id", order_id)).drop("order_id")
+        return of_orders(owners.withColumn("order_id", order_id)).drop("order_id")
 
     return tables.narrowed(
-        order_header=orders.narrow,
-        order_items=orders.narrow,
-        order_attributes=orders.narrow,
-        order_owner=narrow_assignments,
+        order_items=of_orders, order_attributes=of_orders, order_owner=of_assignments
     )

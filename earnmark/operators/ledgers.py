@@ -91,11 +91,11 @@ def first_order_per_sample(claims: DataFrame, per: Sequence[str] = PER_MONTH) ->
 
 
 def build_standard_ledger(
-    claims: DataFrame, rules: DataFrame, settings: Settings, per: Sequence[str] = PER_MONTH
+    claims: DataFrame, terms: DataFrame, settings: Settings, per: Sequence[str] = PER_MONTH
 ) -> DataFrame:
     """One ledger row per sample, from priced standard claims."""
     winners = first_order_per_sample(claims.filter(is_payable()), per)
-    return allocate(winners.withColumn("comment", deduction_comment(settings)), rules, settings)
+    return allocate(winners.withColumn("comment", deduction_comment(settings)), terms, settings)
 
 
 def attach_profit(orders: DataFrame, profits: DataFrame) -> DataFrame:
@@ -107,9 +107,9 @@ def attach_profit(orders: DataFrame, profits: DataFrame) -> DataFrame:
 
 
 def build_partner_ledger(
-    claims: DataFrame, profits: DataFrame, rules: DataFrame, settings: Settings
+    claims: DataFrame, profits: DataFrame, terms: DataFrame, settings: Settings
 ) -> DataFrame:
     """One ledger row per sound assignment: a repeated assignment earns again."""
     priced = attach_profit(claims.filter("problem IS NULL"), profits)
-    ledger = allocate(priced.withColumn("comment", F.lit("")), rules, settings)
+    ledger = allocate(priced.withColumn("comment", F.lit("")), terms, settings)
     return expand_copies(ledger)

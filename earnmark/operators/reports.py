@@ -20,7 +20,6 @@ from earnmark.operators.orders import PARTNER, STANDARD, stack_channels
 from earnmark.operators.periods import PER_MONTH
 from earnmark.operators.splits import attach_shown_senior
 from earnmark.settings import Settings
-from earnmark.sources.tables import Tables
 
 DETAIL_KEY = ("sample_id", "patient_id", "customer_id", "customer_name", "order_time")
 DETAIL_AMOUNTS = {
@@ -81,10 +80,12 @@ def merge_reps(standard: DataFrame, partner: DataFrame) -> DataFrame:
     )
 
 
-def build_roster(reps: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+def build_roster(
+    reps: DataFrame, staff: DataFrame, terms: DataFrame, settings: Settings
+) -> DataFrame:
     """Add each rep's name and the senior that the summaries show."""
-    named = reps.join(tables.staff.select("user_id", "user_name"), "user_id")
-    return attach_shown_senior(named, tables.split_rules, settings)
+    named = reps.join(staff.select("user_id", "user_name"), "user_id")
+    return attach_shown_senior(named, terms, settings)
 
 
 def roster_by_channel(roster: DataFrame) -> DataFrame:

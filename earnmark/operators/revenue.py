@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
-from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnmark.functions.money import (
@@ -18,10 +17,10 @@ from earnmark.functions.money import (
     refund_part,
     total,
 )
-from earnmark.functions.periods import instant
+from earnmark.functions.periods import day, instant, month_start
 from earnmark.operators.periods import EVERY_MONTH, PER_MONTH, in_months
 from earnmark.operators.skew import salted_lookup
-from earnmark.settings import Month
+from earnmark.settings import Exchange, Month
 
 
 def live_payments(payments: DataFrame, months: Sequence[Month] = EVERY_MONTH) -> DataFrame:
@@ -49,31 +48,45 @@ def attach_charges(payments: DataFrame, charges: DataFrame) -> DataFrame:
     return salted_lookup(payments, billed(charges), "charge_id", "payment_id")
 
 
-def convert_currency(payments: DataFrame, rates: Mapping[str, Decimal]) -> DataFrame:
+def _rate_month(exchange: Exchange) -> Column:
+    """The month of a payment if that has rates of its own. Without any such, this is a constant."""
+    booked = month_start("created_at")
+    return F.when(booked.isin([day(month.start) for month in exchange.by_month]), booked)
+
+
+def _rate(exchange: Exchange, rate_month: Column) -> Column:
+    rate = exchange_rate("currency", exchange.usual)
+    for month, rates in exchange.by_month.items():
+        own = exchange_rate("currency", rates)
+        rate = F.when(rate_month == day(month.start), own).otherwise(rate)
+    return rate
+
+
+def convert_currency(payments: DataFrame, exchange: Exchange) -> DataFrame:
     """Add ``rate`` and ``revenue_usd``, which are null for a currency without a rate."""
-    rated = payments.withColumn("rate", exchange_rate("currency", rates))
+    rated = payments.withColumn("rate", _rate(exchange, _rate_month(exchange)))
     return rated.withColumn("revenue_usd", in_dollars("amount", "rate"))
 
 
 def charge_revenue(
     payments: DataFrame,
     charges: DataFrame,
-    rates: Mapping[str, Decimal],
+    exchange: Exchange,
     per: Sequence[str] = PER_MONTH,
 ) -> DataFrame:
     """Total each charge's payments and refunds apart, in its own currency and in dollars.
 
-    A charge has one rate, and rates are positive, so converting the totals equals converting
-    each payment. Totalling first folds a busy charge to one row before anything is shuffled.
+    A charge is totalled once per set of rates that applies to it. Rates are positive, so converting
+    the totals equals converting each payment, and a busy charge is folded before any shuffle.
     """
-    totals = payments.groupBy(*per, "charge_id").agg(
+    totals = payments.groupBy(*per, "charge_id", _rate_month(exchange).alias("rate_month")).agg(
         F.count("*").alias("payment_count"),
         F.count("amount").alias("amount_count"),
         total(payment_part("amount"), CENTS).alias("paid"),
         total(refund_part("amount"), CENTS).alias("refunded"),
     )
     charged = totals.join(billed(charges), "charge_id", "left")
-    return charged.withColumn("rate", exchange_rate("currency", rates)).withColumns(
+    return charged.withColumn("rate", _rate(exchange, F.col("rate_month"))).withColumns(
         {
             "revenue_payment": in_dollars("paid", "rate"),
             "revenue_refund": in_dollars("refunded", "rate"),
@@ -84,12 +97,12 @@ def charge_revenue(
 def revenue_by_order(
     payments: DataFrame,
     charges: DataFrame,
-    rates: Mapping[str, Decimal],
+    exchange: Exchange,
     per: Sequence[str] = PER_MONTH,
 ) -> DataFrame:
     """Dollar payments and refunds of each order. Payments without a value add 0 but count."""
     return (
-        charge_revenue(payments, charges, rates, per)
+        charge_revenue(payments, charges, exchange, per)
         .filter("order_id IS NOT NULL")
         .groupBy(*per, "order_id")
         .agg(

@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earnmark.runtime import is_large
-
 COPIES_PER_CHUNK = 10_000
 # Only rows of two ids are broadcast on request, and this many take a few tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
-# Salting spreads the busiest keys that have at least this many rows. Any others are left to
-# adaptive execution.
+# A key is busy if it has this many rows and this share of all, which only a thousand keys can.
 BUSY_KEY_ROWS = 10_000
-MAX_BUSY_KEYS = 100
+BUSY_KEY_SHARE = 0.001
 SALTS = 1024
 KEY_SAMPLE_SHARE = 0.002
 
@@ -34,17 +31,16 @@ def lookup(rows: DataFrame, table: DataFrame, *key: str, how: str = "left") -> D
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
-    """A left `lookup` that spreads the busiest keys over many tasks from the start.
+    """A left `lookup` that spreads every busy key over many tasks from the start.
 
     Adaptive execution splits a partition only beyond several times the usual size. For the
     largest joins it pays to find the busy keys first, which reads that one column twice. Only
     their rows of the table are repeated. The sample decides the spread, never the result.
     """
-    if not is_large(rows):
-        return lookup(rows, table, key)
     sampled = rows.select(key).sample(KEY_SAMPLE_SHARE, seed=0).groupBy(key).count()
-    busy = sampled.filter(F.col("count") >= BUSY_KEY_ROWS * KEY_SAMPLE_SHARE)
-    busy_keys = [row[key] for row in busy.orderBy(F.desc("count")).take(MAX_BUSY_KEYS)]
+    by_share = sampled.select(F.sum("count") * BUSY_KEY_SHARE).scalar()
+    is_busy = F.col("count") >= F.greatest(by_share, F.lit(BUSY_KEY_ROWS * KEY_SAMPLE_SHARE))
+    busy_keys = [row[key] for row in sampled.filter(is_busy).collect()]
     salts = F.when(F.isnull(key) | F.col(key).isin(busy_keys), SALTS).otherwise(1)
     salted_rows = rows.withColumn("salt", F.pmod(F.hash(row_id), salts))
     repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -65,16 +65,16 @@ def fold_split_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def general_terms(rules: DataFrame) -> DataFrame:
-    """Each role's terms for the customers that have none of their own."""
-    return fold_split_rules(rules.filter("customer_id IS NULL")).drop("customer_id")
+def general_terms(terms: DataFrame) -> DataFrame:
+    """Of the folded rules, each role's terms for the customers that have none of their own."""
+    return terms.filter("customer_id IS NULL").drop("customer_id")
 
 
-def attach_terms(rows: DataFrame, rules: DataFrame) -> DataFrame:
+def attach_terms(rows: DataFrame, terms: DataFrame) -> DataFrame:
     """Add the terms in force. A customer's terms replace the general ones as a whole."""
-    terms = F.struct("total_ratio", "senior_ratio", "paid_role_id")
-    by_customer = fold_split_rules(rules).select("role_id", "customer_id", terms.alias("own"))
-    general = general_terms(rules).select("role_id", terms.alias("general"))
+    shares = F.struct("total_ratio", "senior_ratio", "paid_role_id")
+    by_customer = terms.select("role_id", "customer_id", shares.alias("own"))
+    general = general_terms(terms).select("role_id", shares.alias("general"))
     matched = lookup(lookup(rows, by_customer, "role_id", "customer_id"), general, "role_id")
     chosen = F.coalesce("own", "general")
     return matched.withColumns(
@@ -116,14 +116,14 @@ def zero_sandbox(rows: DataFrame) -> DataFrame:
     )
 
 
-def allocate(rows: DataFrame, rules: DataFrame, settings: Settings) -> DataFrame:
+def allocate(rows: DataFrame, terms: DataFrame, settings: Settings) -> DataFrame:
     """Turn rows that have revenue, a role and a customer into ledger rows."""
-    return zero_sandbox(split_commission(attach_terms(rows, rules), settings))
+    return zero_sandbox(split_commission(attach_terms(rows, terms), settings))
 
 
-def attach_shown_senior(reps: DataFrame, rules: DataFrame, settings: Settings) -> DataFrame:
+def attach_shown_senior(reps: DataFrame, terms: DataFrame, settings: Settings) -> DataFrame:
     """Add ``senior_role_id``: a top role itself, else its first general recipient, else 0."""
-    seniors = general_terms(rules).select("role_id", "first_role_id")
+    seniors = general_terms(terms).select("role_id", "first_role_id")
     role = F.col("role_id")
     shown = F.when(role.isin(*settings.top_roles), role).otherwise(
         F.coalesce("first_role_id", F.lit(HOUSE))

@@ -21,8 +21,9 @@ def _export(payout: Payout, kind: str) -> DataFrame:
     """Replace the month's export of both channels' reports of one kind, and read it back."""
 
     def write(name: str, report: DataFrame) -> DataFrame:
-        files = write_csv(report, payout.store, "exports", payout.settings.month, name)
-        return read_csv(files, report.schema)
+        place = (payout.store, "exports", payout.settings.month, name)
+        write_csv(report, *place)
+        return read_csv(report.schema, *place)
 
     names = [f"{channel}_{kind}" for channel in CHANNELS]
     built = payout.screened(*(partial(REPORTS[name], payout) for name in names))

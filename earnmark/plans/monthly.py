@@ -13,6 +13,8 @@ from earnmark.operators.periods import PER_MONTH
 from earnmark.plans.payout import Payout
 from earnmark.runtime import run_together, stage, union_all
 from earnmark.settings import DEFAULTS, Settings
+from earnmark.sources.files import write_parquet
+from earnmark.sources.publishing import publish, read_published, replacing
 
 
 def detail_report(payout: Payout, channel: str) -> DataFrame:
@@ -27,7 +29,7 @@ def summary_report(payout: Payout, channel: str) -> DataFrame:
     """A channel's summary. The standard one needs nothing from the partner channel."""
     if channel == STANDARD:
         ledger, reps = payout.standard_ledger, reports.active_reps(payout.standard_claims)
-        roster = reports.build_roster(reps, payout.tables, payout.settings)
+        roster = reports.build_roster(reps, payout.tables.staff, payout.terms, payout.settings)
     else:
         ledger, roster = payout.gather("partner_ledger", "roster")
     flows = reports.commission_flows(ledger)
@@ -42,14 +44,20 @@ REPORTS = {
 }
 
 
-def _publish(payout: Payout, *names: str) -> list[DataFrame]:
-    """Check the inputs, then replace the month's named reports and return them as stored."""
+def _publish(payout: Payout, name: str) -> DataFrame:
+    """Check the inputs, then replace one of the month's reports and return it as stored."""
+    (report,) = payout.screened(partial(REPORTS[name], payout))
+    return publish(report, payout.store, "reports", payout.settings.month, name)
 
-    def write(name: str, report: DataFrame) -> DataFrame:
-        return payout.store.table("reports", payout.settings.month, name).replace(report).read()
 
-    built = payout.screened(*(partial(REPORTS[name], payout) for name in names))
-    return run_together(payout.spark, *(partial(write, *named) for named in zip(names, built)))
+def _publish_all(payout: Payout) -> list[DataFrame]:
+    """Check the inputs, then replace the month's four reports together."""
+    place = (payout.store, "reports", payout.settings.month)
+    built = dict(zip(REPORTS, payout.screened(*(partial(f, payout) for f in REPORTS.values()))))
+    with replacing(*place) as draft:
+        writes = [partial(write_parquet, rows, f"{draft}/{name}") for name, rows in built.items()]
+        run_together(payout.spark, *writes)
+    return [read_published(rows, *place, name) for name, rows in built.items()]
 
 
 def monthly_payout_run(
@@ -58,31 +66,30 @@ def monthly_payout_run(
     """Run the month's payout end to end, and return control totals of the four stored reports.
 
     All checks finish before any report is written. The run can be repeated or restarted at any
-    point: saved lookups are not made again, and a report shows only once it is complete.
+    point: saved lookups are not made again, and the four reports appear together once complete.
     """
-    payout = Payout(spark, source, settings)
-    payout.tables.verify_columns()
-    return union_all(map(reports.report_totals, REPORTS, _publish(payout, *REPORTS)))
+    payout = Payout(spark, source, settings, stage_ledgers=True)
+    return union_all(map(reports.report_totals, REPORTS, _publish_all(payout)))
 
 
 def standard_details(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the standard channel's revenue, commission and deductions for each sample."""
-    return _publish(Payout(spark, source, settings, channels=[STANDARD]), "standard_details")[0]
+    return _publish(Payout(spark, source, settings, channels=[STANDARD]), "standard_details")
 
 
 def standard_summary(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish each rep's standard payout: own commission, shares received and shares given."""
-    return _publish(Payout(spark, source, settings, channels=[STANDARD]), "standard_summary")[0]
+    return _publish(Payout(spark, source, settings, channels=[STANDARD]), "standard_summary")
 
 
 def partner_details(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the partner channel's amounts for each sample, null where a lookup failed."""
-    return _publish(Payout(spark, source, settings, channels=[PARTNER]), "partner_details")[0]
+    return _publish(Payout(spark, source, settings, channels=[PARTNER]), "partner_details")
 
 
 def partner_summary(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the partner payout of the reps of both channels. Failed lookups add nothing."""
-    return _publish(Payout(spark, source, settings, channels=[PARTNER]), "partner_summary")[0]
+    return _publish(Payout(spark, source, settings, channels=[PARTNER]), "partner_summary")
 
 
 def standard_ledger(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -113,12 +120,10 @@ def payout_release_gate(
 
     With ``settings.strict``, a failed check raises `PayoutBlocked` instead of returning.
     """
-    payout = Payout(spark, source, settings)
-    payout.tables.verify_columns()
-    violations = payout.violations()
-    tally = stage(checks.tally_checks(violations))
+    payout = Payout(spark, source, settings, stage_ledgers=True)
+    tally = stage(checks.tally_checks(payout.violations()))
     if tally.first().may_publish:
-        _publish(payout, *REPORTS)
+        _publish_all(payout)
     elif settings.strict:
-        checks.raise_on_violation(violations)
+        payout.raise_on_violation()
     return tally

@@ -10,31 +10,46 @@ from pyspark.sql import DataFrame, SparkSession
 from earnmark.functions.text import exact_order_id, leading_order_id
 from earnmark.operators import checks, ledgers, reports
 from earnmark.operators.deductions import deduct
-from earnmark.operators.keys import about_orders, charges_of
+from earnmark.operators.keys import about_orders
 from earnmark.operators.orders import (
     CHANNELS,
     PARTNER,
     STANDARD,
     attach_customer_name,
+    is_partner,
     partner_sales,
     stack_channels,
 )
-from earnmark.operators.periods import PER_MONTH
+from earnmark.operators.periods import EVERY_MONTH, PER_MONTH, in_months
 from earnmark.operators.revenue import live_payments, revenue_by_order
 from earnmark.operators.skew import expand_copies
+from earnmark.operators.splits import fold_split_rules
 from earnmark.plans.profit_cache import ProfitCache
-from earnmark.runtime import computed_once, run_together, stage, union_all
+from earnmark.runtime import computed_once, run_together, stage, stage_as_table, union_all
 from earnmark.settings import Month, Settings
+from earnmark.sources.publishing import publish
+from earnmark.sources.schemas import COLUMNS
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Tables
 
 PER_CHANNEL = (*PER_MONTH, "channel")
+# The payloads may be absent, where cache files and a live service take their place.
+REQUIRED_TABLES = [name for name in COLUMNS if name != "profit_payloads"]
+
+
+def active_months(tables: Tables, settings: Settings) -> list[Month]:
+    """The months that have a live payment or a partner order."""
+    partner_orders = tables.order_header.filter(is_partner(settings))
+    dated = [live_payments(tables.payments), in_months(partner_orders, "created_date", EVERY_MONTH)]
+    starts = union_all(rows.select("period_start") for rows in dated).distinct()
+    return sorted(Month.of(row.period_start) for row in starts.collect())
 
 
 class Payout:
     """The payout of ``settings.month``, or of several ``months`` in one pass over the tables.
 
-    ``channels`` are the ones being paid, whose inputs must therefore pass the checks.
+    ``channels`` are the ones being paid, whose inputs must therefore pass the checks. A job that
+    makes several reports from each ledger sets ``stage_ledgers``, so that each is built once.
 
     The tables hold all of history and a month concerns a small part of it. So each channel first
     finds its orders and narrows the other tables to them. Results with several readers, such as
@@ -48,21 +63,27 @@ class Payout:
         settings: Settings,
         months: Sequence[Month] | None = None,
         channels: Sequence[str] = CHANNELS,
+        stage_ledgers: bool = False,
     ):
         self.spark, self.settings, self.channels = spark, settings, channels
         self.months = [settings.month] if months is None else months
         self.tables = Tables(spark, source, settings)
         self.store = Store(spark, settings.output)
+        self._stage_ledgers = stage_ledgers
 
     def gather(self, *names: str) -> list:
         """Several of the results below, worked out side by side."""
         return run_together(self.spark, *(partial(getattr, self, name) for name in names))
 
+    @computed_once
+    def terms(self) -> DataFrame:
+        return stage_as_table(fold_split_rules(self.tables.split_rules))
+
     @computed_once
     def revenue(self) -> DataFrame:
         payments = live_payments(self.tables.payments, self.months)
-        charges = charges_of(payments, self.tables) if self.months else self.tables.charges
-        return stage(revenue_by_order(payments, charges, self.settings.rates))
+        revenue = revenue_by_order(payments, self.tables.charges, self.settings.exchange)
+        return stage_as_table(revenue)
 
     @computed_once
     def paid_tables(self) -> Tables:
@@ -88,14 +109,15 @@ class Payout:
 
     @computed_once
     def standard_ledger(self) -> DataFrame:
-        rules = self.tables.split_rules
-        return ledgers.build_standard_ledger(self.standard_claims, rules, self.settings)
+        claims, terms = self.gather("standard_claims", "terms")
+        ledger = ledgers.build_standard_ledger(claims, terms, self.settings)
+        return stage(ledger) if self._stage_ledgers else ledger
 
     @computed_once
     def partner_sales(self) -> DataFrame:
         orders, lists = self.tables.order_header, self.tables.exclusion_lists
         sales = partner_sales(orders, lists, self.settings, self.months)
-        return stage(sales.drop("charge_method", "note"))
+        return stage_as_table(sales.drop("charge_method", "note"))
 
     @computed_once
     def partner_claims(self) -> DataFrame:
@@ -114,8 +136,9 @@ class Payout:
 
     @computed_once
     def partner_ledger(self) -> DataFrame:
-        claims, profits = self.gather("partner_claims", "profits")
-        return ledgers.build_partner_ledger(claims, profits, self.tables.split_rules, self.settings)
+        claims, profits, terms = self.gather("partner_claims", "profits", "terms")
+        ledger = ledgers.build_partner_ledger(claims, profits, terms, self.settings)
+        return stage(ledger) if self._stage_ledgers else ledger
 
     @computed_once
     def ledger(self) -> DataFrame:
@@ -132,7 +155,7 @@ class Payout:
         standard = "standard_claims" if STANDARD in self.channels else "unpriced_standard_claims"
         claims = self.gather(standard, "partner_claims")
         reps = reports.merge_reps(*map(reports.active_reps, claims))
-        return stage(reports.build_roster(reps, self.tables, self.settings))
+        return stage(reports.build_roster(reps, self.tables.staff, self.terms, self.settings))
 
     @computed_once
     def flows(self) -> DataFrame:
@@ -149,12 +172,15 @@ class Payout:
         """What fails the checks on the channels paid and on the rules, repeats as ``copies``."""
         return self._for_each_subject(self._violations_of)
 
+    def raise_on_violation(self) -> None:
+        checks.raise_on_violation(self.violations(), self.tables.order_header)
+
     def quarantine(self) -> DataFrame:
         """Replace the month's quarantine of the channels paid and of the rules, and return it."""
 
         def write(subject: str) -> DataFrame:
-            table = self.store.table("quarantine", self.settings.month, subject)
-            return table.replace(expand_copies(self._violations_of(subject))).read()
+            rows = expand_copies(self._violations_of(subject))
+            return publish(rows, self.store, "quarantine", self.settings.month, subject)
 
         return self._for_each_subject(write)
 
@@ -163,10 +189,11 @@ class Payout:
 
         A strict run raises instead if there are any, before it builds or looks up anything.
         """
+        self.tables.verify(*REQUIRED_TABLES)
         if not self.settings.strict:
             return run_together(self.spark, self.quarantine, *builds)[1:]
         self.quarantine()
-        checks.raise_on_violation(self.violations())
+        self.raise_on_violation()
         return run_together(self.spark, *builds)
 
     def _violations_of(self, subject: str) -> DataFrame:

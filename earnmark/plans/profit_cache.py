@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnmark.operators.keys import with_barcodes_of
+from earnmark.operators.keys import restrict_to
 from earnmark.operators.orders import is_partner, partner_sales
 from earnmark.operators.profits import (
     barcode_usage,
@@ -15,7 +15,7 @@ from earnmark.operators.profits import (
     parse_cache_files,
     parse_replies,
 )
-from earnmark.runtime import run_together, stage
+from earnmark.runtime import computed_once, run_together, stage
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.files import read_cache_files
 from earnmark.sources.profit_service import (
@@ -24,6 +24,7 @@ from earnmark.sources.profit_service import (
     ProfitService,
     RecordedService,
 )
+from earnmark.sources.publishing import publish
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Tables
 
@@ -37,16 +38,16 @@ _SCHEMA = (
 
 
 def cache_files(tables: Tables, settings: Settings) -> DataFrame:
-    """The JSON files saved by earlier runs, parsed, from their folder or from the payloads."""
+    """The JSON files saved by earlier runs, from their folder or from the payloads."""
     if settings.cache_files:
-        return parse_cache_files(read_cache_files(tables.spark, settings.cache_files))
+        return read_cache_files(tables.spark, settings.cache_files)
     saved = tables.profit_payloads.filter("origin = 'cache'")
-    return parse_cache_files(saved.selectExpr("payload_id AS file_id", "body"))
+    return saved.selectExpr("payload_id AS file_id", "body")
 
 
 def filed_profits(tables: Tables, settings: Settings) -> DataFrame:
     """What the cache files say about each barcode."""
-    return latest_cache_entries(cache_files(tables, settings))
+    return latest_cache_entries(parse_cache_files(cache_files(tables, settings)))
 
 
 def recorded_replies(tables: Tables) -> DataFrame:
@@ -69,30 +70,25 @@ class ProfitCache:
         self._table = store.table("profit_cache", schema=_SCHEMA, key=["barcode"])
 
     def entries(self) -> DataFrame:
-        """The saved entries, or those of the cache files while nothing has been saved."""
-        return self._table.read() if self._table.exists() else self._filed_entries()
+        """The saved entries, with those of cache files that have not been imported yet."""
+        if self._table.holds(self._files_label):
+            return self._table.read()
+        news = self._news_from_files()
+        return self._table.read().join(news, "barcode", "left_anti").unionByName(news)
 
     def entries_for(self, orders: DataFrame) -> DataFrame:
-        return with_barcodes_of(orders, self.entries())
+        return restrict_to(self.entries(), barcode_usage(orders), "barcode")
 
     def lacking(self, orders: DataFrame) -> DataFrame:
         """The orders' barcodes that have no entry. A cached failure counts as an entry."""
         return barcode_usage(orders).join(self.entries_for(orders), "barcode", "left_anti")
 
     def saved(self) -> ProfitCache:
-        """This cache, after the files have been imported if it was never saved before."""
-        if not self._table.exists():
-            self.import_files()
+        """This cache, after the files have been imported if any of them is new or changed."""
+        if not self._table.holds(self._files_label):
+            self._table.upsert(self._news_from_files(), self._files_label)
         return self
 
-    def import_files(self) -> None:
-        """Save the files' entries, except where the service has answered since."""
-        if self._table.exists():
-            answered = self._table.read().filter("fetched OR retried")
-            self._table.upsert(self._filed_entries().join(answered, "barcode", "left_anti"))
-        else:
-            self._table.replace(self._filed_entries())
-
     def refreshed(self, orders: DataFrame) -> ProfitCache:
         """This cache, after the orders' barcodes that had no entry are looked up and saved."""
         lacking = stage(self.saved().lacking(orders))
@@ -108,14 +104,27 @@ class ProfitCache:
         self._table.upsert(outcomes.selectExpr(*_ENTRY, "fetched", "true AS retried", "calls"))
         return self._table.read()
 
-    def _filed_entries(self) -> DataFrame:
-        filed = filed_profits(self._tables, self._settings)
-        return filed.selectExpr(*_ENTRY, "false AS fetched", "false AS retried", "0 AS calls")
+    @computed_once
+    def _files_label(self) -> str:
+        """Names the files by their content, which takes a scan but no parsing."""
+        checksum = "sum(CAST(xxhash64(file_id, body) AS decimal(28,0)))"
+        return f"files_{cache_files(self._tables, self._settings).selectExpr(checksum).first()[0]}"
+
+    def _news_from_files(self) -> DataFrame:
+        """The files' entries that are not saved as such, unless the service has answered since."""
+        filed, saved = filed_profits(self._tables, self._settings), self._table.read()
+        is_known = F.expr(
+            "filed.barcode = saved.barcode AND (saved.fetched OR saved.retried"
+            " OR filed.profit <=> saved.profit AND filed.failed = saved.failed)"
+        )
+        news = filed.alias("filed").join(saved.alias("saved"), is_known, "left_anti")
+        return news.selectExpr(*_ENTRY, "false AS fetched", "false AS retried", "0 AS calls")
 
     def _look_up(self, barcodes: DataFrame) -> DataFrame:
         # A run that stops before it saves finds the cache at the same version, and so resumes.
         errand = f"after-cache-{self._table.version()}"
-        tables = self._tables.narrowed(profit_payloads=partial(with_barcodes_of, barcodes))
+        of_barcodes = partial(restrict_to, rows=barcodes, key="barcode")
+        tables = self._tables.narrowed(profit_payloads=of_barcodes)
         service = profit_service(tables, self._store, self._settings, errand)
         return service.look_up(barcodes.select("barcode"))
 
@@ -123,16 +132,19 @@ class ProfitCache:
 def profit_cache_import(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load the saved JSON cache files into the cache table, setting malformed files aside."""
+    """Load the saved JSON cache files into the cache table, setting malformed files aside.
+
+    Returns the files' own entries, whatever lookups have since put in the table.
+    """
     tables, store = Tables(spark, source, settings), Store(spark, settings.output)
-    cache = ProfitCache(tables, store, settings)
-    malformed = cache_files(tables, settings).filter("members IS NULL").drop("members")
+    files = parse_cache_files(cache_files(tables, settings))
+    malformed = files.filter("members IS NULL").drop("members")
     run_together(
         spark,
-        cache.import_files,
-        lambda: store.table("quarantine", "cache_files").replace(malformed),
+        ProfitCache(tables, store, settings).saved,
+        partial(publish, malformed, store, "quarantine", "cache_files"),
     )
-    return cache.entries().filter("NOT fetched").select(*_ENTRY)
+    return latest_cache_entries(files)
 
 
 def profit_reply_parse(

@@ -37,7 +37,7 @@ def source_snapshot(
 
     def copy(table: str) -> DataFrame:
         if not snapshot.holds(table):
-            snapshot.write(table, tables.checked(table))
+            snapshot.write(table, getattr(tables, table))
         return control_counts(table, snapshot.read(table))
 
     if not snapshot.manifest.exists():

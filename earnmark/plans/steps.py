@@ -9,7 +9,6 @@ from earnmark.functions.periods import month_start
 from earnmark.functions.text import first_label
 from earnmark.operators import ledgers
 from earnmark.operators.deductions import attach_deductions, deduction_comment
-from earnmark.operators.keys import charges_of
 from earnmark.operators.orders import (
     PARTNER,
     STANDARD,
@@ -23,6 +22,7 @@ from earnmark.operators.skew import expand_copies
 from earnmark.operators.splits import fold_split_rules, is_complete_rule
 from earnmark.plans.payout import Payout
 from earnmark.settings import DEFAULTS, Settings
+from earnmark.sources.publishing import publish
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Tables
 
@@ -33,18 +33,17 @@ def period_payments_extract(
     """Store the month's live payments and refunds with the order and currency of their charges."""
     tables = Tables(spark, source, settings)
     payments = live_payments(tables.payments, [settings.month])
-    extract = attach_charges(payments, charges_of(payments, tables)).select(
+    extract = attach_charges(payments, tables.charges).select(
         "payment_id", "charge_id", "amount", "currency", "order_id", "created_at"
     )
-    table = Store(spark, settings.output).table("payment_extracts", settings.month)
-    return table.replace(extract).read()
+    return publish(extract, Store(spark, settings.output), "payment_extracts", settings.month)
 
 
 def order_revenue(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total each order's payments and refunds of the month separately, in dollars."""
     tables = Tables(spark, source, settings)
     payments = live_payments(tables.payments, [settings.month])
-    revenue = revenue_by_order(payments, charges_of(payments, tables), settings.rates)
+    revenue = revenue_by_order(payments, tables.charges, settings.exchange)
     return revenue.select("order_id", "revenue_payment", "revenue_refund")
 
 
@@ -95,8 +94,8 @@ def adjusted_order_revenue(
 def split_rule_terms(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fold the split rules into terms per role and customer, setting incomplete rules aside."""
     rules = Tables(spark, source, settings).split_rules
-    rejected = Store(spark, settings.output).table("quarantine", "split_rules")
-    rejected.replace(rules.filter(~is_complete_rule()))
+    rejected = rules.filter(~is_complete_rule())
+    publish(rejected, Store(spark, settings.output), "quarantine", "split_rules")
     return fold_split_rules(rules)
 
 

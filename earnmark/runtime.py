@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -16,8 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
-# Below this size, shuffling a table as it is costs less than an extra pass to prepare for it.
-LARGE_TABLE_BYTES = 16 * 1024**2
 
 _folder_lock = threading.Lock()
 
@@ -25,13 +24,13 @@ _folder_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Only a session that runs in one JVM may leave the setting out, and gets a temporary folder.
     """
     context = spark.sparkContext
     with _folder_lock:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not context.master.startswith("local"):
+            if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="earnmark-"))
         return context.getCheckpointDir()
@@ -48,10 +47,11 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def is_large(rows: DataFrame) -> bool:
-    """Judged by the optimizer's estimate, which takes rows of unknown size to be huge."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) >= LARGE_TABLE_BYTES
+def stage_as_table(rows: DataFrame) -> DataFrame:
+    """Like `stage`, but as Parquet, whose size Spark knows when it plans a join with the rows."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.save(path, "parquet")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

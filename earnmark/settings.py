@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from decimal import Decimal
@@ -31,6 +31,8 @@ FEBRUARY_2026_RATES = {
     "dkk": Decimal("0.159"),
 }
 
+# Dollars per unit of each currency.
+Rates = Mapping[str, Decimal]
 # One call to the profit service: (barcode, timeout in seconds) -> (HTTP status, body).
 Fetch = Callable[[str, float], tuple[int, str]]
 
@@ -72,6 +74,17 @@ class Month:
         return f"{self.year:04d}-{self.month:02d}"
 
 
+DEFAULT_MONTH = Month(2026, 2)
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """The rates that payments convert at: those of their month if it has any, else the usual."""
+
+    usual: Rates
+    by_month: Mapping[Month, Rates] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Kit:
     """A product whose cost comes off the revenue of an order that contains it."""
@@ -106,20 +119,26 @@ class TableSource:
     """Where one input table lives, as a Spark data source format and its options.
 
     ``secrets`` maps an option, such as ``password``, to the environment variable that holds it.
+    ``columns`` gives, as Spark SQL, each declared column that the source has in another form.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
     secrets: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Settings:
     """The commission plan of a month, and where and how jobs run it."""
 
-    month: Month = Month(2026, 2)
-    rates: Mapping[str, Decimal] = field(default_factory=FEBRUARY_2026_RATES.copy)
-    provisional_rates: Mapping[str, Decimal] = field(default_factory=JANUARY_2026_RATES.copy)
+    month: Month = DEFAULT_MONTH
+    # The month's own rates. Only the default month, or one in ``monthly_rates``, can do without.
+    rates: Rates | None = None
+    # What the month was first worked out with: by default the rates of the month before, if known.
+    provisional_rates: Rates | None = None
+    # Rates of other months, for the jobs that span several. Any month left out takes ``rates``.
+    monthly_rates: Mapping[Month, Rates] = field(default_factory=dict)
     commission_rate: Decimal = Decimal("0.04")
 
     # Kits in order of priority. Other item types strictly inside the range earn nothing.
@@ -143,8 +162,8 @@ class Settings:
     # Folder for reports, caches and stream state. Without one, each run takes a fresh
     # folder under ``spark.checkpoint.dir``.
     output: str | None = None
-    # Tables that are not Parquet files in the source folder.
-    sources: Mapping[str, TableSource] = field(default_factory=dict)
+    # Tables that are not Parquet files in the source folder. Several sources are stacked.
+    sources: Mapping[str, TableSource | Sequence[TableSource]] = field(default_factory=dict)
 
     # Folder of saved JSON cache files, used in place of those in ``profit_payloads``.
     cache_files: str | None = None
@@ -157,12 +176,32 @@ class Settings:
     stream_files_per_batch: int = 1000
 
     def __post_init__(self) -> None:
-        for currency, rate in (*self.rates.items(), *self.provisional_rates.items()):
-            _require_exact(f"the {currency} rate", rate, below=10_000, places=6)
+        known = dict(self.monthly_rates)
+        if self.month == DEFAULT_MONTH:
+            known.setdefault(DEFAULT_MONTH, FEBRUARY_2026_RATES.copy())
+            known.setdefault(DEFAULT_MONTH.shifted(-1), JANUARY_2026_RATES.copy())
+        if self.rates is None:
+            if self.month not in known:
+                raise ValueError(f"give the exchange rates of {self.month}")
+            object.__setattr__(self, "rates", known[self.month])
+        if self.provisional_rates is None:
+            object.__setattr__(self, "provisional_rates", known.get(self.month.shifted(-1)))
+        for rates in (self.rates, self.provisional_rates or {}, *self.monthly_rates.values()):
+            for currency, rate in rates.items():
+                _require_exact(f"the {currency} rate", rate, below=10_000, places=6)
         _require_exact("the commission rate", self.commission_rate, below=1, places=4)
 
+    @property
+    def exchange(self) -> Exchange:
+        others = {m: rates for m, rates in self.monthly_rates.items() if m != self.month}
+        return Exchange(self.rates, others)
+
     def changed(self, **changes) -> Settings:
-        """A copy with some fields set otherwise."""
+        """A copy with some fields set otherwise. Another month does not inherit the rates."""
+        if changes.get("month", self.month) != self.month:
+            changes = {"rates": None, "provisional_rates": None, **changes}
+        elif self.month in changes.get("monthly_rates", ()):
+            changes = {"rates": None, **changes}
         return replace(self, **changes)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from earnmark.operators.profits import FAILED_MARK
 from earnmark.sources.files import literal_glob
-from earnmark.sources.store import Store, StoredTable
+from earnmark.sources.publishing import replacing
+from earnmark.sources.store import Store
 
 # The columns that tell where in an export a row stands.
 FILE_ORDER = ("file_no", "file_place")
@@ -26,7 +27,7 @@ _DIALECT = {
 }
 
 
-def write_csv(report: DataFrame, store: Store, *names: object) -> StoredTable:
+def write_csv(report: DataFrame, store: Store, *names: object) -> None:
     """Replace a CSV export, whose files are numbered in the report's order.
 
     A null amount is written as NA, any other null as nothing, and empty text as two quotes.
@@ -34,18 +35,19 @@ def write_csv(report: DataFrame, store: Store, *names: object) -> StoredTable:
     spelled = report.withColumns(
         {name: _spelled(name, money_type) for name, money_type in _amounts(report.schema).items()}
     )
-    return store.table(*names, format="csv", options=_DIALECT).replace(spelled)
+    with replacing(store, *names) as draft:
+        spelled.write.save(draft, "csv", **_DIALECT)
 
 
-def read_csv(export: StoredTable, schema: StructType) -> DataFrame:
+def read_csv(schema: StructType, store: Store, *names: object) -> DataFrame:
     """Read an export back, adding the `FILE_ORDER` columns."""
     amounts = _amounts(schema)
     as_written = [StructField(f.name, StringType()) if f.name in amounts else f for f in schema]
     # With a null marker that occurs nowhere, only nothing is null and two quotes stay empty text.
-    reader = export.spark.read.options(
+    reader = store.spark.read.options(
         **_DIALECT, nullValue=uuid.uuid4().hex, mode="FAILFAST", enforceSchema="false"
     )
-    lines = reader.csv(list(map(literal_glob, export.current_folders())), StructType(as_written))
+    lines = reader.csv(literal_glob(store.path(*names)), StructType(as_written))
     return lines.withColumns(
         {
             **{name: F.nullif(name, F.lit(FAILED_MARK)).cast(to) for name, to in amounts.items()},

@@ -1,8 +1,9 @@
-"""Looking at folders on any file system that Spark can reach. Nothing here deletes."""
+"""Folders on any file system that Spark can reach. Nothing here deletes or overwrites."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,32 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a folder to a path that must not exist yet."""
+    (file_system, old), (_, new) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder, each partition in as few files as its size calls for."""
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.save(path, "parquet", partitionBy=list(partition_by) or None)
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a pattern. A missing folder has none."""
     file_system, location = _locate(spark, f"{literal_glob(folder)}/{pattern}")

@@ -102,7 +102,7 @@ class LiveService:
         lot_count = math.ceil(due_count / policy.calls_per_save)
         allotted = due.withColumn("lot", F.pmod(F.hash("barcode"), F.lit(lot_count)))
         queue = Store(due.sparkSession).table("due", partition_by=["lot"])
-        lots = queue.replace(allotted.repartition("lot")).read()
+        lots = queue.replace(allotted).read()
         for lot in range(lot_count):
             requests = lots.filter(F.col("lot") == lot).drop("lot").repartition(policy.workers)
             self.journal.append(requests.mapInPandas(call_all, CALL_SCHEMA))

@@ -1,26 +1,31 @@
-"""Stored results that a stopped job can never leave half written.
+"""Tables that jobs keep changing, and that a stopped job can never leave half written.
 
 Every write goes to a new numbered folder, and counts only once Spark has put its ``_SUCCESS``
 marker there. Nothing is overwritten or deleted, so a job can read a table while it writes the
-next state. A table has one writer at a time.
+next state. A table has one writer at a time. Results for other tools go through `publish`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earnmark.operators.skew import lookup
 from earnmark.runtime import empty_frame, scratch_folder
-from earnmark.sources.files import literal_glob, matching_paths
+from earnmark.sources.files import literal_glob, matching_paths, write_parquet
 
-# A keyed table is rewritten whole after this many writes, which bounds the work of a read.
+# A range is rewritten once it is spread over more folders, which bounds the work of a read.
 COMPACT_AFTER = 32
+# Ids are stored in ranges of this length, which wrap around so that their number is bounded.
+RANGE_IDS = 2**22
+RANGES = 4096
 
-_REPLACE, _APPEND, _MERGE = "replace", "append", "merge"
+_REPLACE, _APPEND, _MERGE, _COMPACT = "replace", "append", "merge", "compact"
 
 
 class ConcurrentWrite(RuntimeError):
@@ -44,22 +49,32 @@ class Commit(NamedTuple):
         return f"commit={self.number:09d}.{self.kind}.{self.label}".rstrip(".")
 
 
+# What a commit wrote to one range: the range's subfolder, or "" in a table without ranges.
+Piece = tuple[Commit, str]
+
+
 @dataclass
 class StoredTable:
-    """A folder of commits that reads as one table. A write with a known ``label`` is skipped."""
+    """A folder of commits that reads as one table. A write with a known ``label`` is skipped.
+
+    With ``range_by``, an id column, rows are partitioned by ranges of it. A batch then reads and
+    compacts only the ranges that it touches.
+    """
 
     spark: SparkSession
     path: str
     schema: str | None = None
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    range_by: str | None = None
 
     def __post_init__(self) -> None:
         begun = self._list("commit=*")
         self._last_number = begun[-1].number if begun else 0
         self._commits = self._list("commit=*/_SUCCESS") if begun else []
+        self._ranges: dict[Commit, set[str]] = defaultdict(set)
+        if begun:
+            self._note_ranges("commit=*")
 
     def exists(self) -> bool:
         return bool(self._commits)
@@ -73,7 +88,7 @@ class StoredTable:
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table. Data files anywhere else are history."""
-        return [f"{self.path}/{commit.folder}" for commit in self._current()]
+        return list(map(self._folder, self._current()))
 
     def replace(self, rows: DataFrame, label: str = "") -> StoredTable:
         """Make ``rows`` the table's whole content."""
@@ -97,26 +112,48 @@ class StoredTable:
         """
         return self._write(changes, _MERGE, label)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` may drop whole keys before their versions are merged."""
-        current = self._current()
-        rows = narrow(self._scan(current))
-        if merges := [commit for commit in current if commit.kind == _MERGE]:
-            revisions = narrow(self._scan(merges)).filter("change != 'insert'")
-            rows = self._revised(rows.filter("change IS NULL OR change = 'insert'"), revisions)
-        return rows.drop("change", "commit")
+    def read(self) -> DataFrame:
+        return self._merged(self._current())
+
+    def read_among(self, rows: DataFrame) -> DataFrame:
+        """The current rows whose ``range_by`` id occurs in ``rows``."""
+        ids = rows.select(self.range_by).distinct()
+        touched = rows.select(self._range()).distinct().collect()
+        return self._merged(self._current(f"id_range={row[0]}" for row in touched), ids)
 
     def written_as(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
         commits = [commit for commit in self._commits if commit.label == label]
-        return self._scan(commits).drop("change", "commit")
+        pieces = [(commit, part) for commit in commits for part in self._ranges[commit]]
+        return self._scan(pieces).drop("change", "commit")
 
     def _list(self, pattern: str) -> list[Commit]:
         return sorted(Commit.at(path) for path in matching_paths(self.spark, self.path, pattern))
 
-    def _current(self) -> list[Commit]:
-        replaced = [place for place, commit in enumerate(self._commits) if commit.kind == _REPLACE]
-        return self._commits[max(replaced, default=0) :]
+    def _note_ranges(self, commits: str) -> None:
+        for path in matching_paths(self.spark, self.path, f"{commits}/[^_.]*"):
+            name = path.rpartition("/")[2]
+            self._ranges[Commit.at(path)].add(name if name.startswith("id_range=") else "")
+        if self.range_by and any("" in parts for parts in self._ranges.values()):
+            raise ValueError(f"{self.path} was not stored by ranges of {self.range_by}")
+
+    def _range(self) -> Column:
+        return F.expr(f"pmod(coalesce({self.range_by}, 0) DIV {RANGE_IDS}, {RANGES})")
+
+    def _folder(self, piece: Piece) -> str:
+        return f"{self.path}/{piece[0].folder}/{piece[1]}".rstrip("/")
+
+    def _current(self, parts: Iterable[str] | None = None) -> list[Piece]:
+        in_force: dict[str, list[Piece]] = defaultdict(list)
+        for commit in self._commits:
+            if commit.kind == _REPLACE:
+                in_force.clear()
+            for part in self._ranges[commit]:
+                if commit.kind == _COMPACT:
+                    in_force[part].clear()
+                in_force[part].append((commit, part))
+        wanted = list(in_force if parts is None else parts)
+        return sorted(piece for part in wanted for piece in in_force[part])
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> StoredTable:
         self.schema = self.schema or _ddl(rows)
@@ -126,14 +163,24 @@ class StoredTable:
         if self._list(Commit(commit.number, "*", "").folder):
             raise ConcurrentWrite(f"another job has written to {self.path} meanwhile")
         self._last_number = commit.number
-        writer = rows.write.format(self.format).options(**self.options)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(f"{self.path}/{commit.folder}", partitionBy=list(self.partition_by) or None)
+        ranges = {"id_range": self._range()} if self.range_by else {}
+        layout = [*ranges, *self.partition_by]
+        write_parquet(rows.withColumns(ranges), f"{self.path}/{commit.folder}", layout)
         self._commits.append(commit)
-        if self.key and len(self._current()) > COMPACT_AFTER:
-            self.replace(self.read())
+        self._note_ranges(literal_glob(commit.folder))
+        spread = Counter(part for _, part in self._current(self._ranges[commit]))
+        crowded = [part for part, folders in spread.items() if folders > COMPACT_AFTER]
+        if crowded and (self.key or self.range_by):
+            self._write(self._merged(self._current(crowded)), _COMPACT, "")
         return self
 
+    def _merged(self, pieces: list[Piece], ids: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(pieces, ids)
+        if merges := [piece for piece in pieces if piece[0].kind == _MERGE]:
+            revisions = self._scan(merges, ids).filter("change != 'insert'")
+            rows = self._revised(rows.filter("change IS NULL OR change = 'insert'"), revisions)
+        return rows.drop("change", "commit")
+
     def _revised(self, originals: DataFrame, revisions: DataFrame) -> DataFrame:
         if not self.key:
             raise ValueError(f"{self.path} holds updates and can only be read with its key")
@@ -142,20 +189,21 @@ class StoredTable:
         updated = ranked.filter("age = 1 AND change = 'update'").drop("age")
         return updated.unionByName(originals.join(revisions, list(self.key), "left_anti"))
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
+    def _scan(self, pieces: list[Piece], ids: DataFrame | None = None) -> DataFrame:
         self.schema = self.schema or self._stored_schema()
         empty = empty_frame(self.spark, f"{self.schema}, change string, commit string")
-        if not commits:
+        if not pieces:
             return empty
-        folders = [literal_glob(f"{self.path}/{commit.folder}") for commit in commits]
-        reader = self.spark.read.options(basePath=self.path, **self.options)
-        return reader.load(folders, self.format, empty.schema).select(empty.columns)
+        folders = [literal_glob(self._folder(piece)) for piece in pieces]
+        rows = self.spark.read.load(folders, "parquet", empty.schema, basePath=self.path)
+        if ids is not None:
+            rows = lookup(rows, ids, self.range_by, how="left_semi")
+        return rows.select(empty.columns)
 
     def _stored_schema(self) -> str:
-        if not self._commits:
+        if not (folders := self.current_folders()):
             raise FileNotFoundError(f"nothing is stored at {self.path}")
-        latest = literal_glob(self.current_folders()[-1])
-        return _ddl(self.spark.read.load(latest, self.format, **self.options))
+        return _ddl(self.spark.read.parquet(literal_glob(folders[-1])))
 
 
 def _ddl(rows: DataFrame) -> str:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import copy
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from earnmark.functions.periods import month_start
-from earnmark.runtime import run_together
+from earnmark.runtime import run_together, union_all
 from earnmark.settings import Settings, TableSource
-from earnmark.sources.files import is_file, literal_glob
+from earnmark.sources.files import is_file, literal_glob, matching_paths
 from earnmark.sources.schemas import COLUMNS, STORED_MONTH, schema_of
 from earnmark.sources.store import Store, StoredTable
 
@@ -46,6 +47,12 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         return self._table(name).read()
 
+    def stream(self, name: str, reader: DataStreamReader) -> DataFrame:
+        table = self._table(name)
+        # A table without rows has no data files, so the stream finds none in its whole folder.
+        (folder,) = table.current_folders() or [table.path]
+        return reader.schema(table.schema).parquet(literal_glob(folder)).select(*COLUMNS[name])
+
     def _table(self, name: str) -> StoredTable:
         if name not in _DATED_BY:
             return self._store.table(name, schema=schema_of(name))
@@ -56,7 +63,8 @@ class Snapshot:
 class Tables:
     """The twelve input tables, from a complete snapshot or a folder of ``<name>.parquet``.
 
-    Without a snapshot, a table named in ``settings.sources`` comes from there instead.
+    Without a snapshot, a table named in ``settings.sources`` comes from there instead. A table
+    that lacks a declared column is refused, since reading that as nulls could change what is paid.
     """
 
     payments: DataFrame
@@ -90,42 +98,53 @@ class Tables:
         narrow = self._narrowers.get(name)
         return narrow(self._opened[name]) if narrow else self._opened[name]
 
+    def verify(self, *names: str) -> None:
+        """Open some tables now and side by side, so that any faulty one stops a job early."""
+        run_together(self.spark, *(partial(getattr, self, name) for name in names))
+
     def narrowed(self, **narrowers: Callable[[DataFrame], DataFrame]) -> Tables:
         """A view of the same tables in which each named one goes through its function."""
         view = copy.copy(self)
         view._narrowers = self._narrowers | narrowers
         return view
 
-    def checked(self, name: str) -> DataFrame:
-        """Read a table as its source describes it, then hold it to the declared schema."""
-        source = self._sources.get(name) or TableSource("parquet", {"path": self._pattern(name)})
-        options = reader_options(source)
-        if source.format == "jdbc":
-            options = _with_key_range(self.spark, {"preferTimestampNTZ": "true", **options})
-        return conform(self.spark.read.format(source.format).options(**options).load(), name)
-
-    def verify_columns(self) -> None:
-        """Raise if a table lacks a declared column, which a Parquet scan would read as nulls."""
-        if not self._snapshot.manifest.exists():
-            run_together(self.spark, *(partial(self.checked, name) for name in COLUMNS))
-
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that arrive in its folder."""
-        reader = self.spark.readStream.schema(schema_of(name))
-        reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
-        if source := self._sources.get(name):
-            return reader.format(source.format).options(**reader_options(source)).load()
+        if self._snapshot.manifest.exists():
+            return self._snapshot.stream(name, self._stream_reader())
+        if name in self._sources:
+            return union_all(self._stream_from(source, name) for source in self._sources_of(name))
+        reader, pattern = self._stream_reader(), self._pattern(name)
         if is_file(self.spark, f"{self._folder}/{name}.parquet"):
             # A file stream takes a single file only in the form of a pattern.
-            return reader.parquet(f"{literal_glob(self._folder)}/{{{name}}}.parquet")
-        return reader.parquet(self._pattern(name))
+            pattern = f"{literal_glob(self._folder)}/{{{name}}}.parquet"
+        elif not matching_paths(self.spark, f"{self._folder}/{name}.parquet", "[^_.]*"):
+            return reader.schema(schema_of(name)).parquet(pattern)
+        found = self.spark.read.parquet(pattern).schema
+        return conform(reader.schema(found).parquet(pattern), name)
 
     def _open(self, name: str) -> DataFrame:
         if self._snapshot.manifest.exists():
             return self._snapshot.read(name)
-        if name in self._sources:
-            return self.checked(name)
-        return self.spark.read.schema(schema_of(name)).parquet(self._pattern(name))
+        sources = self._sources_of(name)
+        return union_all(conform(_mapped(self._load(source), source), name) for source in sources)
+
+    def _sources_of(self, name: str) -> Sequence[TableSource]:
+        given = self._sources.get(name) or TableSource("parquet", {"path": self._pattern(name)})
+        return [given] if isinstance(given, TableSource) else given
+
+    def _load(self, source: TableSource) -> DataFrame:
+        options = reader_options(source)
+        if source.format == "jdbc":
+            options = _with_key_range(self.spark, {"preferTimestampNTZ": "true", **options})
+        return self.spark.read.format(source.format).options(**options).load()
+
+    def _stream_reader(self) -> DataStreamReader:
+        return self.spark.readStream.option("maxFilesPerTrigger", self._files_per_batch)
+
+    def _stream_from(self, source: TableSource, name: str) -> DataFrame:
+        reader = self._stream_reader().format(source.format).options(**reader_options(source))
+        return conform(_mapped(reader.schema(self._load(source).schema).load(), source), name)
 
     def _pattern(self, name: str) -> str:
         return f"{literal_glob(self._folder)}/{name}.parquet"
@@ -139,6 +158,12 @@ def reader_options(source: TableSource) -> dict[str, str]:
     return {**source.options, **secrets}
 
 
+def _mapped(rows: DataFrame, source: TableSource) -> DataFrame:
+    if not source.columns:
+        return rows
+    return rows.withColumns({name: F.expr(sql) for name, sql in source.columns.items()})
+
+
 def _with_key_range(spark: SparkSession, options: dict[str, str]) -> dict[str, str]:
     """Ask the database for the bounds of ``partitionColumn`` unless the settings give them."""
     column = options.get("partitionColumn")
@@ -155,6 +180,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
     A missing column raises at once. A value that would be lost or altered fails the job.
     """
+    if rows.dtypes == list(COLUMNS[table].items()):
+        return rows
     found = {name.lower(): data_type for name, data_type in rows.dtypes}
     if missing := [name for name in COLUMNS[table] if name not in found]:
         raise SchemaMismatch(f"{table} lacks the columns {', '.join(missing)}")

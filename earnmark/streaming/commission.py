@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import COMMISSION, REVENUE, commission_on, net_revenue, total
 from earnmark.functions.text import exact_order_id
-from earnmark.operators.keys import IdSet, about_orders, charges_of
+from earnmark.operators.keys import about_orders, restrict_to
 from earnmark.operators.ledgers import (
     build_standard_ledger,
     paid_standard_orders,
@@ -16,7 +16,8 @@ from earnmark.operators.ledgers import (
 from earnmark.operators.orders import STANDARD, exclude_samples, flag_sandbox
 from earnmark.operators.owners import attach_sole_owner
 from earnmark.operators.revenue import live_payments, revenue_by_order
-from earnmark.runtime import stage
+from earnmark.operators.splits import fold_split_rules
+from earnmark.runtime import stage_as_table
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.streaming.payments import ORDER_TOTALS
 from earnmark.streaming.runner import Stream, add_to_totals
@@ -36,8 +37,8 @@ def stream_rep_accrual(
 
     def handle(batch: DataFrame, label: str) -> None:
         payments = live_payments(batch)
-        charges = charges_of(payments, stream.tables)
-        revenue = stage(revenue_by_order(payments, charges, settings.rates))
+        charges = stream.tables.charges
+        revenue = stage_as_table(revenue_by_order(payments, charges, settings.exchange))
         tables = about_orders(stream.tables, revenue, exact_order_id)
         paid = paid_standard_orders(revenue, tables, settings)
         owned = attach_sole_owner(paid, tables.order_owner)
@@ -75,21 +76,23 @@ def stream_standard_ledger(
         f" commission_from_revenue {COMMISSION}, paid_to_senior {COMMISSION},"
         f" paid_role_id bigint, commission_final {COMMISSION}",
         key=["sample_id"],
+        range_by="sample_id",
     )
 
     def handle(batch: DataFrame, label: str) -> None:
         payments = live_payments(batch, [settings.month])
-        increments = revenue_by_order(payments, charges_of(payments, stream.tables), settings.rates)
+        increments = revenue_by_order(payments, stream.tables.charges, settings.exchange)
         add_to_totals(totals, increments, label)
         revenue = totals.written_as(label)
 
         tables = about_orders(stream.tables, revenue, exact_order_id)
-        samples = IdSet(paid_standard_orders(revenue, tables, settings), "sample_id")
-        tables = tables.narrowed(samples=samples.narrow)
+        samples = paid_standard_orders(revenue, tables, settings).select("sample_id").distinct()
+        samples = stage_as_table(samples)
+        tables = tables.narrowed(samples=lambda known: restrict_to(known, samples, "sample_id"))
         claims = priced_standard_claims(revenue, tables, settings)
-        reworked = build_standard_ledger(claims, tables.split_rules, settings)
+        reworked = build_standard_ledger(claims, fold_split_rules(tables.split_rules), settings)
 
-        stored = ledger.read(samples.narrow)
+        stored = ledger.read_among(samples)
         holders = stored.selectExpr("sample_id", "order_id AS held_by")
         winners = reworked.join(holders, "sample_id", "left").filter(
             "held_by IS NULL OR order_id <= held_by"

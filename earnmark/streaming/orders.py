@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.periods import within_days
 from earnmark.functions.text import first_label, leading_order_id
-from earnmark.operators.keys import IdSet, charges_of
+from earnmark.operators.keys import charges_of
 from earnmark.operators.orders import partner_channel, standard_channel
 from earnmark.operators.owners import attach_role, owner_problems
 from earnmark.operators.revenue import attach_charges, live_payments
@@ -68,12 +68,14 @@ def stream_order_first_payment(
     join would instead hold all of a busy order's payments in the state of a single task.
     """
     stream = Stream(spark, source, settings, f"first_payment_{days}_days")
-    seen_orders, seen_payments = stream.store.table("orders"), stream.store.table("payments")
+    seen_orders = stream.store.table("orders", range_by="order_id")
+    seen_payments = stream.store.table("payments", range_by="order_id")
     result = stream.store.table(
         "first_payments",
         schema="order_id bigint, payment_count bigint, first_payment_id bigint,"
         " first_paid_at timestamp_ntz",
         key=["order_id"],
+        range_by="order_id",
     )
 
     def handle(batch: DataFrame, label: str) -> None:
@@ -89,9 +91,7 @@ def stream_order_first_payment(
         )
         seen = (seen_orders, seen_payments)
         news = union_all(table.written_as(label).select("order_id") for table in seen)
-        touched = IdSet(news, "order_id")
-        orders = seen_orders.read(touched.narrow).join(news.distinct(), "order_id", "left_semi")
-        payments = seen_payments.read(touched.narrow)
+        orders, payments = (table.read_among(news) for table in seen)
         result.upsert(early_payments(orders, payments, days), label)
 
     orders = standard_channel(stream.tables.stream("order_header"), settings)

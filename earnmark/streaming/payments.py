@@ -35,7 +35,7 @@ def route_payments(payments: DataFrame, charges: DataFrame, settings: Settings)
         },
         "accepted",
     )
-    valued = convert_currency(attach_charges(payments, charges), settings.rates)
+    valued = convert_currency(attach_charges(payments, charges), settings.exchange)
     return valued.withColumn("route", route).select(
         "payment_id",
         "order_id",
@@ -76,6 +76,7 @@ ORDER_TOTALS = {
         " revenue_payment decimal(22,8), revenue_refund decimal(22,8)"
     ),
     "key": ("period_start", "order_id"),
+    "range_by": "order_id",
 }
 
 
@@ -88,7 +89,7 @@ def stream_order_revenue(
 
     def handle(batch: DataFrame, label: str) -> None:
         payments = live_payments(batch)
-        revenue = revenue_by_order(payments, charges_of(payments, stream.tables), settings.rates)
+        revenue = revenue_by_order(payments, stream.tables.charges, settings.exchange)
         add_to_totals(totals, revenue, label)
 
     stream.run(stream.tables.stream("payments"), handle)
@@ -115,10 +116,9 @@ def stream_rolling_refund_rate(
     def handle(batch: DataFrame, label: str) -> None:
         payments = live_payments(batch).filter("amount IS NOT NULL")
         dated = payments.withColumn("booked_on", F.to_date("created_at"))
-        charges = charges_of(payments, stream.tables)
         # Days are totalled first, so that it is days and not payments that fan out into spans.
         days = (
-            charge_revenue(dated, charges, settings.rates, per=["booked_on"])
+            charge_revenue(dated, stream.tables.charges, settings.exchange, per=["booked_on"])
             .filter("currency IS NOT NULL")
             .groupBy("booked_on", "currency")
             .agg(*sums)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.money import or_zero
-from earnmark.operators.keys import IdSet
 from earnmark.runtime import stage
+from earnmark.session import STATE_STORE
 from earnmark.settings import Settings
 from earnmark.sources.store import Store, StoredTable
 from earnmark.sources.tables import Tables
@@ -17,6 +19,22 @@ from earnmark.sources.tables import Tables
 # Handles one batch. The label is the same on a replay, and makes each table skip it.
 BatchHandler = Callable[[DataFrame, str], None]
 
+_session_lock = threading.Lock()
+
+
+@contextmanager
+def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
+    """Lend the session those state store settings that it lacks, while a query copies them."""
+    with _session_lock:
+        lent = [name for name in STATE_STORE if spark.conf.get(name, None) is None]
+        for name in lent:
+            spark.conf.set(name, STATE_STORE[name])
+        try:
+            yield
+        finally:
+            for name in lent:
+                spark.conf.unset(name)
+
 
 class Stream:
     """A streaming job's input tables, and its own folder for a checkpoint and stored tables."""
@@ -41,13 +59,14 @@ class Stream:
 
     def _run(self, rows: DataFrame, handle: BatchHandler, mode: str) -> None:
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
-        query = (
+        writer = (
             rows.writeStream.outputMode(mode)
             .foreachBatch(lambda batch, batch_id: handle(batch, f"batch-{batch_id}"))
             .option("checkpointLocation", self.store.path("checkpoint"))
             .trigger(**trigger)
-            .start()
         )
+        with _state_off_the_heap(rows.sparkSession):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
@@ -61,8 +80,7 @@ def add_to_totals(totals: StoredTable, increments: DataFrame, label: str) -> Non
     if totals.exists():
         increments = stage(increments)
         sums = [(name, kind) for name, kind in increments.dtypes if name not in totals.key]
-        per_order = "order_id" in totals.key
-        stored = totals.read(IdSet(increments, "order_id").narrow) if per_order else totals.read()
+        stored = totals.read_among(increments) if totals.range_by else totals.read()
         before = stored.select(*totals.key, F.struct(*(name for name, _ in sums)).alias("before"))
         increments = increments.join(before, list(totals.key), "left").select(
             *totals.key,
