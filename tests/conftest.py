@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from earnmark import Settings, runtime
+from earnmark import Settings
 from earnmark.session import build_session
 from tests.helpers import TEST_SESSION, write_roughened
 from tests.tangled_tables import write_tangled
@@ -13,20 +13,15 @@ from tests.worked_month import WorkedMonth
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return build_session("local[*]", TEST_SESSION)
-
-
-@pytest.fixture(scope="session", autouse=True)
-def supplied_tables_count_as_large():
-    """So the supplied tables are narrowed and salted, while the hand-made ones are not."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(runtime, "LARGE_TABLE_BYTES", 24 * 1024)
-        yield
+def spark(tmp_path_factory):
+    shared = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
+    return build_session("local[*]", TEST_SESSION | shared)
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -13,11 +13,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from earnmark import sqlspec
 from earnmark.sources.schemas import COLUMNS
-from earnmark.sources.store import StoredTable
 
 TEST_SESSION = {
     "spark.driver.memory": "6g",
@@ -164,17 +163,16 @@ def configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def stopped_at(path_part: str, after_writing: bool = False) -> Iterator[None]:
-    """Expect the job inside to die when it writes to a table whose path has this part."""
-    write = StoredTable._write
+    """Expect the job inside to die when it writes to a path that has this part."""
+    save = DataFrameWriter.save
 
-    def dying_write(table: StoredTable, *args):
-        if path_part not in table.path:
-            return write(table, *args)
-        if after_writing:
-            write(table, *args)
-        raise OSError("stopped by the test")
+    def dying_save(writer: DataFrameWriter, path: str, *args, **kwargs):
+        if path_part not in path or after_writing:
+            save(writer, path, *args, **kwargs)
+        if path_part in path:
+            raise OSError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "_write", dying_write)
+        patch.setattr(DataFrameWriter, "save", dying_save)
         with pytest.raises(Exception, match="stopped by the test"):
             yield

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from earnmark import Settings
+from earnmark import Month, Settings
 from earnmark.cli import EXIT_BLOCKED, main
 from earnmark.config import load_settings
 from tests.worked_month import WorkedMonth
@@ -28,9 +28,9 @@ def test_run_takes_month_and_rates_and_saves_what_show_prints(spark, worked, tmp
     assert Path(capsys.readouterr().out.strip(), "_SUCCESS").exists()
 
 
-def test_job_parameter_is_read_as_its_declared_type(spark, worked, capsys):
+def test_job_parameter_is_read_as_its_declared_type(spark, worked, tmp_path, capsys):
     run = ["run", "unpaid_order_aging", "--source", worked, "--param", "close=2026-06-01"]
-    assert main(run, spark) == 0
+    assert main([*run, "--output", f"{tmp_path}/output"], spark) == 0
     assert "|101          |91+     |1 " in capsys.readouterr().out
 
 
@@ -38,7 +38,7 @@ def test_closed_gate_ends_with_a_failure_that_names_the_offenders(spark, tmp_pat
     month = WorkedMonth()
     month.orders[21].users = month.orders[23].users = []
     run = ["run", "payout_release_gate", "--source", month.write(tmp_path)]
-    assert main(run, spark) == EXIT_BLOCKED
+    assert main([*run, "--output", f"{tmp_path}/output"], spark) == EXIT_BLOCKED
     assert "'partner unowned' failed on 2 rows; offending ids: 21, 23" in capsys.readouterr().err
 
 
@@ -49,7 +49,7 @@ def test_closed_gate_ends_with_a_failure_that_names_the_offenders(spark, tmp_pat
         (["--month", "2026-13"], "there is no month 13"),
         (["--rate", "usd=-1"], "the usd rate"),
         (["--param", "places=3"], "places"),
-        (["--save"], "needs an output folder"),
+        ([], "needs an output folder"),
     ],
 )
 def test_mistakes_are_refused_before_anything_runs(arguments, complaint, capsys):
@@ -63,3 +63,14 @@ def test_example_settings_load():
     assert settings.strict and settings.rates == Settings().rates
     assert settings.rates["jpy"] == Decimal("0.0066")
     assert settings.sources["payments"].secrets["password"] == "BILLING_DB_PASSWORD"
+    assert settings.sources["exclusion_lists"][1].columns["entry_text"] == "customer_id"
+    assert settings.changed(month=Month(2026, 1)).rates["eur"] == Decimal("1.20")
+
+
+def test_another_month_needs_its_own_rates():
+    march, rates = Month(2026, 3), {"usd": Decimal(1)}
+    for build in (Settings, Settings().changed):
+        with pytest.raises(ValueError, match="give the exchange rates of 2026-03"):
+            build(month=march)
+        assert build(month=march, monthly_rates={march: rates}).rates == rates
+        assert build(month=march, rates=rates).provisional_rates is None

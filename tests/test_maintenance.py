@@ -16,22 +16,40 @@ from tests.worked_month import DAY, WorkedMonth
 AFTER_CLOSE = "2026-03-01 00:00:00"
 
 
-def test_backfill_redoes_only_unfinished_or_named_months(spark, worked, settings):
+def test_resumed_backfill_redoes_only_unfinished_or_named_months(spark, worked, settings):
     def writes():
-        return {m.name: len(list(m.iterdir())) for m in Path(settings.output, "payouts").iterdir()}
+        months = [month.name for month in Path(settings.output, "payouts").iterdir()]
+        history = Path(settings.output, "history", "payouts")
+        return {month: 1 + len(list(history.glob(f"{month}/*-replaced"))) for month in months}
 
     with stopped_at("payouts/2026-02"):
         payout_backfill(spark, worked, settings)
     assert writes() == {"2026-03": 1}
 
-    payout_backfill(spark, worked, settings)
-    assert writes() == {"2026-02": 1, "2026-03": 1}
+    with stopped_at("payouts/2026-02"):
+        payout_backfill(spark, worked, settings, redo=[Month(2026, 3)])
+    assert writes() == {"2026-03": 2}
 
-    payouts = payout_backfill(spark, worked, settings, redo=[Month(2026, 3)])
+    payouts = payout_backfill(spark, worked, settings)
     assert writes() == {"2026-02": 1, "2026-03": 2}
     assert_equals_sql(payouts, sqlspec.statement("payout_backfill"), worked)
 
 
+def test_backfill_after_a_finished_one_recomputes_every_month(spark, worked, tmp_path, settings):
+    def revenue(payouts):
+        standard = payouts.filter("channel = 'standard'")
+        return plain(standard.selectExpr("month(period_start)", "new_sales_id", "revenue"))
+
+    settings = settings.changed(monthly_rates={Month(2026, 3): {"usd": Decimal(2)}})
+    before = revenue(payout_backfill(spark, worked, settings))
+    assert before == [(2, 101, 49), (2, 102, 929), (2, 103, 500), (3, 101, 200)]
+
+    month = WorkedMonth()
+    month.other_payments = [(3, 1000, DAY, None, AFTER_CLOSE)]
+    after = revenue(payout_backfill(spark, month.write(tmp_path / "later"), settings))
+    assert after == [(2, 101, 49), (2, 102, 929), (2, 103, 1500)]
+
+
 def test_ledger_merge_logs_each_change_once(spark, tmp_path, settings):
     month = WorkedMonth()
     month.orders[1].amounts = month.orders[3].amounts = ()

@@ -67,6 +67,22 @@ def test_one_huge_order_does_not_set_the_item_prices(spark, tmp_path):
     assert estimates == pytest.approx({100: 230, 101: 0, 102: 30}, abs=10)
 
 
+def test_rarest_of_many_item_types_has_a_price_of_its_own(spark, tmp_path):
+    # Types 1 to 500 are sold thrice for $10. The two rarest are sold twice, and once more lately.
+    prices = {item: 10 for item in range(1, 501)} | {501: 90, 502: 400}
+    sold = [*list(prices) * 2, *range(1, 501)]
+    orders = [*((item, "2026-01-09") for item in sold), (501, "2026-02-09"), (502, "2026-02-09")]
+    profits = {f"B{n}": prices[item] for n, item in enumerate(sold)}
+    source = write_tables(
+        tmp_path,
+        order_header=[(n, n, 1, 1, day, "partner", f"B{n}") for n, (_, day) in enumerate(orders)],
+        order_items=[(n, item) for n, (item, _) in enumerate(orders)],
+        profit_payloads=[(1, "cache", None, None, json.dumps(profits))],
+    )
+    estimates = plain(partner_profit_estimate(spark, source), "order_id", "estimated_profit")
+    assert [estimate for _, estimate in estimates] == pytest.approx([90, 400], abs=2)
+
+
 def test_refund_risk_ranks_and_is_calibrated_without_later_payments(spark, supplied, tmp_path):
     outcomes = sql_rows(
         supplied,
@@ -116,6 +132,20 @@ def test_forecast_beats_repeating_the_last_week_without_later_payments(spark, su
     assert {r[:2]: r[3] for r in again} == pytest.approx({r[:2]: r[3] for r in rows})
 
 
+def test_forecast_learns_from_payments_of_any_age(spark, tmp_path):
+    days = {1: "2025-10-13", 2: "1900-01-01"}
+    source = write_tables(
+        tmp_path,
+        payments=[(n, n, 10_000, day, None, day) for n, day in days.items()],
+        charges=[(n, n, "usd") for n in days],
+        order_header=[(n, n, 1, 1, day, "card") for n, day in days.items()],
+        order_owner=[(n, n) for n in days],
+    )
+    forecast = rep_revenue_forecast(spark, source, weeks=1)
+    twenty_weeks_old, ancient = plain(forecast, "sales_user_id", "forecast_revenue")
+    assert 10 < twenty_weeks_old[1] < 200 and ancient[1] == 0
+
+
 def test_segments_are_tight_and_built_on_exact_measures(spark, rough):
     measures = sql_rows(
         rough,
@@ -141,7 +171,8 @@ def test_segments_are_tight_and_built_on_exact_measures(spark, rough):
 
 def test_anomaly_is_judged_against_the_reps_own_history(spark, tmp_path):
     # Rep 1 sells for about $100 and rep 2 for about $5,000. Order 200 would be usual for rep 2.
-    days = ["2026-01-05"] * 160 + ["2026-02-05"] * 40
+    # Their history is two years old, and counts all the same.
+    days = ["2024-01-05"] * 160 + ["2026-02-05"] * 40
     sales = [(n, 1 + n % 2, (100, 5000)[n % 2] + n % 7, day) for n, day in enumerate(days)]
     sales += [(200, 1, 5000, "2026-02-05"), (201, 2, 5000, "2026-02-05")]
     payments = [(n, n, amount, day, None, day) for n, _, amount, day in sales]

@@ -1,14 +1,15 @@
 """The monthly run against a hand-worked month, and what it leaves behind when it is stopped."""
 
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from earnmark import Kit, Month
+from earnmark.catalog import JOBS
 from earnmark.operators.checks import PayoutBlocked
 from earnmark.plans import monthly
-from earnmark.sources.store import Store
 from tests import worked_month
 from tests.helpers import plain, stopped_at
 from tests.worked_month import WorkedMonth
@@ -19,22 +20,21 @@ EXPECTED = {
     "partner_details": worked_month.PARTNER_DETAILS,
     "partner_summary": worked_month.PARTNER_SUMMARY,
 }
+UNCHECKED = ("patient_id", "customer_id", "order_time")
 
 
 def stored_reports(spark, settings):
-    store = Store(spark, settings.output)
-    tables = {name: store.table("reports", settings.month, name) for name in EXPECTED}
+    """As any Parquet reader sees them."""
     return {
-        name: plain(table.read().drop("patient_id", "customer_id", "order_time"))
-        for name, table in tables.items()
-        if table.exists()
+        path.name: plain(spark.read.parquet(str(path)).drop(*UNCHECKED))
+        for path in Path(settings.output, "reports", str(settings.month)).glob("*")
     }
 
 
 def test_worked_reports_survive_a_restart_and_the_next_month(spark, worked, settings):
     with stopped_at("partner_summary"):
         monthly.monthly_payout_run(spark, worked, settings)
-    assert "partner_summary" not in stored_reports(spark, settings)
+    assert not stored_reports(spark, settings)
 
     assert plain(monthly.monthly_payout_run(spark, worked, settings)) == [
         ("partner_details", 5, 850, 25.6),
@@ -45,8 +45,8 @@ def test_worked_reports_survive_a_restart_and_the_next_month(spark, worked, sett
     assert stored_reports(spark, settings) == EXPECTED
 
     # March has one payment and no partner order, and an empty channel does not stop the other.
-    march = monthly.monthly_payout_run(spark, worked, settings.changed(month=Month(2026, 3)))
-    assert plain(march) == [
+    march = settings.changed(month=Month(2026, 3), rates={"usd": Decimal(1)})
+    assert plain(monthly.monthly_payout_run(spark, worked, march)) == [
         ("partner_details", 0, 0, 0),
         ("partner_summary", 1, 0, 0),
         ("standard_details", 1, 100, 4),
@@ -55,6 +55,38 @@ def test_worked_reports_survive_a_restart_and_the_next_month(spark, worked, sett
     assert stored_reports(spark, settings) == EXPECTED
 
 
+def test_rerun_leaves_four_old_reports_or_four_new_ones(spark, worked, tmp_path, settings):
+    monthly.monthly_payout_run(spark, worked, settings)
+    month = WorkedMonth()
+    month.orders[3].amounts, month.orders[22].users = (500, 1000), [105, 105]
+    changed = month.write(tmp_path / "changed")
+    with stopped_at("standard_summary", after_writing=True):
+        monthly.monthly_payout_run(spark, changed, settings)
+    assert stored_reports(spark, settings) == EXPECTED
+
+    monthly.monthly_payout_run(spark, changed, settings)
+    reports = stored_reports(spark, settings)
+    for name, old in EXPECTED.items():
+        assert reports[name] != old and len(reports[name]) == len(old)
+    assert reports["standard_summary"][2] == (103, 21, 7, "Rep C", 1500, 60, 0, -18, 42)
+
+
+@pytest.mark.parametrize(
+    ("job", "folder", "row_count"),
+    [
+        ("standard_summary", "reports/2026-02/standard_summary", 3),
+        ("period_payments_extract", "payment_extracts/2026-02", 13),
+        ("summary_report_export", "exports/2026-02/partner_summary", 4),
+        ("combined_rep_statement", "exports/2026-02/payroll", 4),
+    ],
+)
+def test_plain_reader_sees_one_generation(spark, worked, settings, job, folder, row_count):
+    for _ in range(2):
+        JOBS[job](spark, worked, settings)
+    reader = spark.read.format("csv" if "exports" in folder else "parquet").option("header", True)
+    assert reader.load(f"{settings.output}/{folder}").count() == row_count
+
+
 def test_open_gate_publishes_repeated_assignments_and_masked_samples(spark, tmp_path, settings):
     month = WorkedMonth()
     month.orders[22].users = [105, 105]
@@ -130,6 +162,8 @@ def test_closed_gate_counts_every_check_and_writes_no_report(spark, faulty, sett
 
 
 def test_strict_run_names_the_first_failed_check(spark, faulty, settings):
-    with pytest.raises(PayoutBlocked, match="standard missing_sample.*1010"):
+    with pytest.raises(PayoutBlocked, match="standard missing_sample.*1010") as blocked:
         monthly.monthly_payout_run(spark, faulty, settings.changed(strict=True))
-    assert [path.name for path in Path(settings.output).iterdir()] == ["quarantine"]
+    assert blocked.value.orders == [(10, None, 1010, None, 1, datetime(2026, 2, 10, 9))]
+    assert "customer_id=1, created_date=2026-02-10" in str(blocked.value)
+    assert {path.name for path in Path(settings.output).iterdir()} == {"history", "quarantine"}

@@ -43,12 +43,24 @@ def test_payments_are_scanned_once_for_the_month_and_four_columns(plans):
     assert re.findall(r"(\w+):", scan[1]) == ["charge_id", "amount", "created_at", "deleted_at"]
 
 
+@pytest.mark.parametrize("column", ["to_role_id", "item_type_id", "attr_key", "currency"])
+def test_growing_tables_are_not_scanned_again_for_each_report(plans, column):
+    # The rules are read once to be folded and once to be checked.
+    scans = re.findall(rf"ReadSchema: .*\b{column}:", plans)
+    assert len(scans) == (2 if column == "to_role_id" else 1)
+
+
+def test_standard_ledger_is_built_once(plans):
+    assert len(re.findall(r"Arguments: .*sample_id.*row_number\(\), 1, Final", plans)) == 1
+
+
 def test_every_window_is_cut_to_its_first_rows_before_the_shuffle(plans):
     windows = re.findall(r"^\(\d+\) Window$", plans, re.MULTILINE)
     assert windows and len(re.findall(r"row_number\(\), \d+, Partial", plans)) == len(windows)
 
 
-def test_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))

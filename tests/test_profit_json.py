@@ -6,7 +6,6 @@ import re
 from decimal import ROUND_HALF_UP, Decimal
 
 from earnmark.plans.profit_cache import profit_cache_import, profit_reply_parse
-from earnmark.sources.store import Store
 from tests.helpers import plain, write_tables
 
 REPLIES = {
@@ -117,8 +116,8 @@ def test_latest_cache_entry_wins_and_a_truncated_file_is_set_aside(spark, tmp_pa
     payloads = [(n, "cache", None, None, body) for n, body in enumerate(CACHE_FILES)]
     source = write_tables(tmp_path, profit_payloads=reversed(payloads))
     assert plain(profit_cache_import(spark, source, settings)) == CACHE_ENTRIES
-    set_aside = Store(spark, settings.output).table("quarantine", "cache_files")
-    assert plain(set_aside.read()) == [(2, CACHE_FILES[2])]
+    set_aside = spark.read.parquet(f"{settings.output}/quarantine/cache_files")
+    assert plain(set_aside) == [(2, CACHE_FILES[2])]
 
 
 def test_cache_files_may_come_from_a_folder_that_does_not_exist_yet(spark, tmp_path, settings):

@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from earnmark import runtime, sqlspec
+from earnmark import sqlspec
 from earnmark.catalog import JOBS
-from earnmark.operators import keys, skew
-from earnmark.operators.keys import IdSet
+from earnmark.operators import skew
+from earnmark.operators.keys import restrict_to
 from earnmark.operators.sequences import Sequences
 from tests.helpers import assert_equals_sql, bag, configured, plain
 
@@ -93,22 +93,18 @@ def test_ordered_jobs_are_exact_when_keys_are_cut_into_slices(spark, rough, name
         assert_equals_sql(JOBS[name](spark, rough), sqlspec.statement(name), rough)
 
 
-def test_id_set_keeps_its_ids_and_falls_back_to_their_range(spark, monkeypatch):
+def test_restriction_keeps_exactly_the_given_keys(spark):
     def ids(values):
         return spark.range(1).select(F.explode(F.lit(values).cast("array<long>")).alias("id"))
 
-    monkeypatch.setattr(runtime, "LARGE_TABLE_BYTES", 0)
     extremes = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
     table = ids([*extremes, -66, -2, 1, 62, 65, 5000, None])
-    assert plain(IdSet(ids([*extremes, None]), "id").narrow(table)) == [(n,) for n in extremes]
-    assert plain(IdSet(ids([None]), "id").narrow(table)) == []
+    wanted = ids([*extremes, *extremes, None])
+    assert plain(restrict_to(table, wanted, "id")) == [(n,) for n in extremes]
+    assert plain(restrict_to(table, ids([None]), "id")) == []
 
-    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 1)
-    assert plain(IdSet(ids([0, 64]), "id").narrow(table)) == [(n,) for n in (0, 1, 62, 63, 64, 65)]
 
-
-def test_monthly_run_is_exact_when_nothing_can_be_broadcast(spark, rough, monkeypatch):
-    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 0)
+def test_monthly_run_is_exact_when_nothing_can_be_broadcast(spark, rough):
     with configured(spark, NO_BROADCASTS):
         totals = JOBS["monthly_payout_run"](spark, rough)
         assert_equals_sql(totals, sqlspec.statement("monthly_payout_run"), rough)

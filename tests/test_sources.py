@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from earnmark import Settings, TableSource, sqlspec
+from earnmark.catalog import JOBS
 from earnmark.operators.revenue import live_payments
-from earnmark.plans.monthly import monthly_payout_run
 from earnmark.plans.snapshot import source_snapshot
 from earnmark.plans.steps import order_revenue
 from earnmark.sources.delimited import read_csv, write_csv
@@ -60,11 +60,40 @@ def test_secrets_come_from_the_environment(monkeypatch):
     assert reader_options(source) == {"dbtable": "payments", "password": "not-a-secret"}
 
 
-def test_monthly_run_refuses_a_parquet_table_that_lacks_a_column(spark, tmp_path):
+@pytest.mark.parametrize(
+    "job",
+    [
+        *("monthly_payout_run", "payout_backfill", "combined_rep_statement"),
+        *("standard_details", "standard_summary", "standard_ledger"),
+        *("partner_details", "partner_summary", "partner_ledger"),
+        *("order_revenue", "stream_order_revenue"),
+    ],
+)
+def test_parquet_table_that_lacks_a_column_is_refused(spark, tmp_path, job):
     source = write_tables(tmp_path)
     pq.write_table(arrow_table("payments", []).drop(["deleted_at"]), tmp_path / "payments.parquet")
     with pytest.raises(SchemaMismatch, match="payments lacks the columns deleted_at"):
-        monthly_payout_run(spark, source)
+        JOBS[job](spark, source)
+
+
+def test_table_is_stacked_from_sources_in_shapes_of_their_own(spark, tmp_path):
+    (tmp_path / "fees.csv").write_text("id,order,total\n1,7,12.50\n")
+    columns = {
+        "row_seq": "id + 1000",
+        "order_id": "`order`",
+        "attr_key": "'conciergeFee'",
+        "attr_value": "total",
+    }
+    folder = write_tables(tmp_path, order_attributes=[(1, 7, "consultationFee", "30")])
+    sources = [
+        TableSource("parquet", {"path": f"{folder}/order_attributes.parquet"}),
+        TableSource("csv", {"path": f"{folder}/fees.csv", "header": "true"}, columns=columns),
+    ]
+    tables = Tables(spark, folder, Settings(sources={"order_attributes": sources}))
+    assert plain(tables.order_attributes) == [
+        (1, 7, "consultationFee", "30"),
+        (1001, 7, "conciergeFee", "12.50"),
+    ]
 
 
 def test_database_table_is_read_in_parallel_over_its_key_range(spark, tmp_path, monkeypatch):
@@ -102,6 +131,8 @@ def test_snapshot_resumes_and_then_serves_as_a_source(spark, data_dir, settings)
     unreachable = settings.changed(sources={"payments": TableSource("jdbc")})
     revenue = order_revenue(spark, folder, unreachable)
     assert_equals_sql(revenue, sqlspec.statement("order_revenue"), source)
+    for stream in ("stream_order_revenue", "stream_owner_alerts"):
+        assert_equals_sql(JOBS[stream](spark, folder), sqlspec.statement(stream), source)
 
     scan = live_payments(copy.payments, [settings.month])._jdf.queryExecution().sparkPlan()
     assert "2026-02-01" in scan.collectLeaves().head().partitionFilters().toString()
@@ -116,10 +147,11 @@ def test_csv_export_keeps_order_text_and_digits(spark, settings):
     report = spark.createDataFrame(rows, "id long, name string, amount string").selectExpr(
         "id", "name", "CAST(amount AS decimal(32,16)) AS amount"
     )
+    store = Store(spark, settings.output)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        export = write_csv(report.orderBy("id"), Store(spark, settings.output), "export")
+        write_csv(report.orderBy("id"), store, "export")
 
-    files = sorted(Path(export.current_folders()[0]).glob("*.csv"))
+    files = sorted(Path(store.path("export")).glob("*.csv"))
     assert len(files) > 1
     lines = []
     for path in files:
@@ -129,5 +161,5 @@ def test_csv_export_keeps_order_text_and_digits(spark, settings):
     assert written == [(n, name or "") for n, name, _ in rows]
     assert [line["amount"] for line in lines[:4]] == ["0.0000000000000000", *amounts[1:3], "NA"]
 
-    read_back = read_csv(export, report.schema).orderBy("file_no", "file_place")
+    read_back = read_csv(report.schema, store, "export").orderBy("file_no", "file_place")
     assert read_back.select(*report.columns).collect() == report.collect()

@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from earnmark.sources import store
+from earnmark.sources import publishing, store
+from earnmark.sources.publishing import publish
 from earnmark.sources.store import Store
+from earnmark.streaming.runner import add_to_totals
 from tests.helpers import plain
 
 
@@ -58,3 +60,46 @@ def test_upserts_insert_update_and_remove_through_a_compaction(open_table, rows,
 
     replayed = open_table(key=["id"]).upsert(rows(steps[0][0]), "batch-0")
     assert plain(replayed.read()) == steps[-1][1]
+
+
+def test_batches_read_and_rewrite_only_the_ranges_they_touch(open_table, rows, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 8)
+    far = 5 * store.RANGE_IDS
+    totals = open_table(key=["id"], range_by="id")
+    add_to_totals(totals, rows(f"(1, 10), ({far}, 70)"), "first")
+    untouched = totals.read_among(rows(f"({far}, 0)")).inputFiles()
+    for batch in range(40):
+        add_to_totals(totals, rows(f"({batch % 2}, 1)"), f"batch-{batch}")
+        assert len(totals.current_folders()) <= 8 + 1
+
+    reopened = open_table(key=["id"], range_by="id")
+    assert plain(reopened.read()) == [(0, 20), (1, 30), (far, 70)]
+    assert reopened.read_among(rows(f"({far}, 0)")).inputFiles() == untouched != []
+    near = reopened.read_among(rows("(1, 0)"))
+    assert plain(near) == [(1, 30)] and all("id_range=0/" in path for path in near.inputFiles())
+
+
+def test_appended_rows_are_compacted_too(open_table, rows, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    for batch in range(5):
+        log = open_table(range_by="id").append(rows(f"(-1, {batch})"), f"batch-{batch}")
+    assert len(log.current_folders()) == 1
+    assert plain(log.read()) == [(-1, batch) for batch in range(5)]
+    assert plain(log.written_as("batch-4")) == [(-1, 4)]
+
+
+def test_earlier_generation_comes_back_if_the_new_one_cannot_move_in(
+    spark, tmp_path, rows, monkeypatch
+):
+    output, move = Store(spark, tmp_path / "odd [name] {x}"), publishing.move
+    published = publish(rows("(1, 10)"), output, "prices")
+
+    def failing_move(spark, path, new_path):
+        if path.endswith("-draft"):
+            raise OSError("stopped by the test")
+        move(spark, path, new_path)
+
+    monkeypatch.setattr(publishing, "move", failing_move)
+    with pytest.raises(OSError):
+        publish(rows("(2, 20)"), output, "prices")
+    assert plain(published) == [(1, 10)]

@@ -113,6 +113,13 @@ class WorkedMonth:
             (2, 1, "consultationFee", "30"),
             (3, 1, "conciergeFee", "20"),
         ]
+        self.payloads = [
+            (1, "cache", None, None, '{"B21": 600, "B26": "NA"}'),
+            (2, "service", "B22", 503, "try later"),
+            (3, "service", "B22", 200, '{"77": 250}'),
+            (4, "service", "B25", 200, "-50"),
+            (5, "service", "B26", 200, "75"),
+        ]
 
     def write(self, folder: Path) -> str:
         orders = self.orders.values()
@@ -147,11 +154,5 @@ class WorkedMonth:
             staff=[(user, *facts) for user, facts in self.staff.items()],
             split_rules=self.rules,
             exclusion_lists=[("sandbox_customer", " 9.0")],
-            profit_payloads=[
-                (1, "cache", None, None, '{"B21": 600, "B26": "NA"}'),
-                (2, "service", "B22", 503, "try later"),
-                (3, "service", "B22", 200, '{"77": 250}'),
-                (4, "service", "B25", 200, "-50"),
-                (5, "service", "B26", 200, "75"),
-            ],
+            profit_payloads=self.payloads,
         )
