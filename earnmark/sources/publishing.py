@@ -43,5 +43,6 @@ def publish(rows: DataFrame, store: Store, *names: object) -> DataFrame:
 
 def read_published(like: DataFrame, store: Store, *names: object) -> DataFrame:
     """A published folder under the schema of ``like``, even if it has no rows."""
-    reader = store.spark.read.schema(like.schema)
-    return reader.parquet(literal_glob(store.path(*names))).select(like.columns)
+    rows = store.spark.read.schema(like.schema).parquet(literal_glob(store.path(*names)))
+    # Partition columns are read last.
+    return rows if rows.columns == like.columns else rows.select(like.columns)
