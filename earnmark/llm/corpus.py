@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from earnmark.operators.sequences import Sequences
 from earnmark.operators.skew import lookup
+from earnmark.runtime import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
+BUSY_ROW_DECISIONS = 100
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,10 +47,16 @@ def restore_rows(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     """Give each decision the whole row that its ``row_key`` names, in one shuffle of the rows.
 
     The decision's other columns are added, replacing any of the same name. Identical rows are
-    interchangeable, so they are merged before the shuffle.
+    interchangeable, so they are merged before the shuffle. One that very many decisions name is
+    picked out after it, and then shared among many tasks.
     """
+    decisions = stage(decisions)
     packed = rows.select(row_key(rows).alias("row_key"), F.struct("*").alias("whole_row"))
-    joined = lookup(decisions, packed.dropDuplicates(["row_key"]), "row_key", how="inner")
+    distinct = packed.dropDuplicates(["row_key"])
+    busy = decisions.groupBy("row_key").count().filter(F.col("count") >= BUSY_ROW_DECISIONS)
+    usual = lookup(decisions, busy, "row_key", how="left_anti").join(distinct, "row_key")
+    busy_rows = distinct.join(busy, "row_key", "left_semi")
+    joined = usual.unionByName(lookup(decisions, busy_rows, "row_key", how="inner"))
     added = [name for name in decisions.columns if name != "row_key"]
     own = [name for name in rows.columns if name.lower() not in added]
     return joined.select(*(F.col("whole_row")[name].alias(name) for name in own), *added)
