@@ -7,11 +7,16 @@ whatever columns they have. A null text counts as empty, and an empty table stay
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from earnmark.llm import exact_dedup, mixing, queries, simhash
 from earnmark.llm.corpus import read_table
-from earnmark.runtime import scratch_folder
+from earnmark.session import build_session
+from earnmark.sources.files import exists, literal_glob
+from earnmark.sources.publishing import publish
+from earnmark.sources.store import Store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,15 +53,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as ``output/<stage>``.
 
-    ``output`` must not hold such results yet. By default it is a new folder under
-    ``spark.checkpoint.dir``.
+    ``output`` defaults to a new folder under ``spark.checkpoint.dir``. A stage's Parquet folder
+    appears only once it is complete, and with ``resume`` the stages that have one are skipped.
     """
-    output = output or scratch_folder(spark)
+    store = Store(spark, output)
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        apply(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        resume = resume and exists(spark, store.path(name))
+        if resume:
+            docs = spark.read.parquet(literal_glob(store.path(name)))
+        else:
+            docs = publish(apply(spark, docs, sf_dir), store, name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages already stored")
+    args = parser.parse_args()
+    encoded = run(build_session(), args.source, args.output, args.resume)
+    encoded.selectExpr("count(*) AS documents", "sum(n_pieces) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
