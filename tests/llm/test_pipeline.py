@@ -6,11 +6,13 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from earnmark.llm import queries
-from tests.helpers import bag
+from earnmark.llm.corpus import read_table, restore_rows, row_key
+from tests.helpers import bag, configured
 from tests.llm.helpers import ODD_ROWS, assert_columns_kept, documents, prose, table
 
 
@@ -47,6 +49,23 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert bag(row[:1] for row in encoded) == bag(row[:1] for row in mixed.elements())
     assert all(row.decodes_exactly for row in encoded)
 
+    with pytest.MonkeyPatch.context() as patch:
+        finished = [(name, None) for name, _ in corpus_pipeline.STAGES]
+        patch.setattr(corpus_pipeline, "STAGES", finished)
+        assert corpus_pipeline.run(spark, source, f"{tmp_path}/out", True).count() == len(encoded)
+
+
+def test_whole_rows_are_shuffled_only_once(spark, supplied):
+    docs = read_table(spark, supplied, "documents")
+    # The row with the id 0 is named often enough to be shared among tasks.
+    copies = F.array_repeat(row_key(docs), F.expr("if(doc_id = 0, 5000, 1)"))
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxPlanStringLength": "10m"}
+    with configured(spark, options):
+        restored = restore_rows(docs, docs.select(F.explode(copies).alias("row_key")))
+        assert len(restored.collect()) == docs.count() + 4999
+        plan = restored._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+
 
 def test_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
