@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-CHUNK_BYTES = 4 * 1024**2
+CHUNK_BYTES = 2 * 1024**2
 
 
 def chunks(sizes: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:

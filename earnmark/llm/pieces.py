@@ -1,8 +1,8 @@
 """SentencePiece encoding by shared-prefix Viterbi, and decoding.
 
 Texts are cut into marked words, each with the spaces before it. A task sorts the distinct words it
-has not met yet, which lists them in the depth-first order of their trie, and keeps one column of
-forward scores per trie node on the current path. A word so costs only the characters after the
+has not met yet, which lists them in the depth-first order of their trie, and keeps the best
+forward score of each trie node on the current path. A word so costs only the characters after the
 prefix that it shares with the one before. Nothing is shuffled.
 
 Scores of a unigram model are log probabilities, and the best path is its encoding. Scores of a BPE
@@ -17,10 +17,12 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain, pairwise
+from operator import eq, indexOf
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +37,13 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 # A character outside the vocabulary scores this much less than the worst piece.
 FALLBACK_PENALTY = 10
-# A task forgets words and pairs beyond these numbers, which costs time and never changes an id.
+# A task forgets words and steps beyond these numbers, which costs time and never changes an id.
 REMEMBERED_WORDS = 500_000
-REMEMBERED_PAIRS = 200_000
+REMEMBERED_STEPS = 200_000
+
+# A trie node: its best forward score, the last piece on the way there, and the longest ending of
+# its prefix that may still grow into a piece.
+Node = tuple[float, str, str]
 
 
 @dataclass(frozen=True)
@@ -98,33 +104,58 @@ def decode(ids: Column, model: PieceModel) -> Column:
 
     Null, special and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
     """
-    numbers = pa.array([*model.ids.values(), *model.byte_ids], pa.int32())
-    spellings = pa.array([*map(str.encode, model.ids), *(bytes([byte]) for byte in range(256))])
 
     @F.arrow_udf("string")
     def spelled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spell = _speller(model)
         for batch in batches:
-            lengths = pc.list_value_length(batch).fill_null(0)
-            for chunk in chunks(lengths):
-                parts = spellings.take(pc.index_in(batch[chunk].flatten(), numbers)).fill_null(b"")
-                joined = pc.binary_join(list_array(parts, lengths[chunk].to_numpy()), b"")
-                texts = (text.decode(errors="replace") for text in joined.to_pylist())
-                yield pa.array([text.removeprefix(" ") for text in texts])
+            yield from (spell(batch[chunk]) for chunk in chunks(pc.list_value_length(batch)))
 
     return spelled(ids.cast("array<int>"))
 
 
+def encode_and_verify(text: Column, model: PieceModel) -> Column:
+    """The ``piece_ids`` of `encode`, and whether `decode` gives the text back (null as empty)."""
+
+    @F.arrow_udf("struct<piece_ids: array<int>, decodes_exactly: boolean>")
+    def verified_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        segmenter, spell = Segmenter(model), _speller(model)
+        for texts in text_chunks(batches):
+            ids = segmenter.encode(texts)
+            is_same = pc.equal(spell(ids), texts.fill_null(""))
+            yield pa.StructArray.from_arrays([ids, is_same], ["piece_ids", "decodes_exactly"])
+
+    return verified_ids(text.cast("string"))
+
+
+def _speller(model: PieceModel) -> Callable[[pa.ListArray], pa.Array]:
+    numbers = pa.array([*model.ids.values(), *model.byte_ids], pa.int32())
+    spellings = pa.array([*map(str.encode, model.ids), *(bytes([byte]) for byte in range(256))])
+
+    def spell(ids: pa.ListArray) -> pa.Array:
+        parts = spellings.take(pc.index_in(ids.flatten(), numbers)).fill_null(b"")
+        lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
+        joined = pc.binary_join(list_array(parts, lengths), b"").to_pylist()
+        return pa.array([text.decode(errors="replace").removeprefix(" ") for text in joined])
+
+    return spell
+
+
 class Segmenter:
     """One task's encoder, which remembers the words it has segmented."""
 
     def __init__(self, model: PieceModel):
         self._model = model
         self._known: dict[str, bytes] = {}
-        self._endings = {piece[start:] for piece in model.ids for start in range(len(piece))}
+        self._packed = {piece: array("i", [n]).tobytes() for piece, n in model.ids.items()}
         self._fallback_score = min(model.scores.values()) - FALLBACK_PENALTY
-        self._may_follow = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
-        spans_lines = any("\n" in piece for piece in model.ids)
-        self._marked_words = re.compile(" *[^ ]+| +" if spans_lines else " *[^ \n]+| +|\n").findall
+        # Cached methods would form a cycle, and keep a finished task's memory in its worker.
+        remembered = lru_cache(REMEMBERED_STEPS)
+        beginnings = {piece[:end] for piece in model.ids for end in range(len(piece) + 1)}
+        self._arcs = remembered(partial(_pieces_ending, model.scores, beginnings))
+        self._may_follow = remembered(partial(_stay_apart, model.scores))
+        letters = re.escape(_letters(model.ids))
+        self._marked_words = re.compile(f" *+(?:[{letters}]+|[^ {letters}]+)| +").findall
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words = [
@@ -140,52 +171,77 @@ class Segmenter:
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each word with its packed ids, walking the trie of the words depth first."""
-        previous, scores, last_pieces = "", [0.0], [""]
+        previous, path = "", [(0.0, "", "")]
         for word in sorted(words):
-            shared = 0
-            for old, new in zip(previous, word):
-                if old != new:
-                    break
-                shared += 1
-            del scores[shared + 1 :], last_pieces[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                self._extend(word, end, scores, last_pieces)
-            yield word, self._trace_back(word, last_pieces)
+            shared = len(previous)
+            if not word.startswith(previous):
+                shared = indexOf(map(eq, previous, word), False)
+            del path[shared + 1 :]
+            for character in word[shared:]:
+                self._extend(path, character)
+            yield word, self._trace_back(path)
             previous = word
 
-    def _extend(self, word: str, end: int, scores: list[float], last_pieces: list[str]) -> None:
-        """Append the best score of ``word[:end]`` and its last piece, or "" for byte fallback."""
-        piece_scores, is_bpe = self._model.scores, self._model.is_bpe
-        best_score, best_piece = -math.inf, ""
-        if word[end - 1] not in piece_scores:
-            best_score = scores[end - 1] + self._fallback_score
-        for start in range(end - 1, -1, -1):
-            piece = word[start:end]
-            if piece not in self._endings:
+    def _extend(self, path: list[Node], character: str) -> None:
+        tail, arcs = self._arcs(path[-1][2] + character)
+        best = (-math.inf, "", tail)
+        for piece in arcs:
+            score, piece_before, _ = path[-len(piece)]
+            node = (score + self._model.scores.get(piece, self._fallback_score), piece, tail)
+            if not self._model.is_bpe:
+                best = max(best, node)
+            elif self._may_follow(piece_before, piece):
+                # A text has one BPE encoding, so no other transition into this node is admitted.
+                best = node
                 break
-            score = scores[start] + piece_scores.get(piece, -math.inf)
-            if score > best_score and (not is_bpe or self._may_follow(last_pieces[start], piece)):
-                best_score, best_piece = score, piece
-        scores.append(best_score)
-        last_pieces.append(best_piece)
-
-    def _trace_back(self, word: str, last_pieces: list[str]) -> bytes:
-        ids, end = array("i"), len(word)
+        path.append(best)
+
+    def _trace_back(self, path: list[Node]) -> bytes:
+        parts, end = [], len(path) - 1
         while end:
-            if piece := last_pieces[end]:
-                ids.append(self._model.ids[piece])
-            else:
-                ids.extend(self._model.byte_ids[byte] for byte in word[end - 1].encode()[::-1])
-            end -= len(piece) or 1
-        return ids[::-1].tobytes()
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces by rank ends in just these pieces."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            ranks = [self._model.scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
-            if max(ranks) == -math.inf:
-                break
-            at = ranks.index(max(ranks))
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+            piece = path[end][1]
+            parts.append(self._packed.get(piece) or self._byte_fallback(piece))
+            end -= len(piece)
+        return b"".join(parts[::-1])
+
+    def _byte_fallback(self, character: str) -> bytes:
+        return array("i", [self._model.byte_ids[byte] for byte in character.encode()]).tobytes()
+
+
+def _pieces_ending(
+    scores: dict[str, float], beginnings: set[str], text: str
+) -> tuple[str, tuple[str, ...]]:
+    """The longest ending of a text that begins a piece, and the pieces that end it, longest first.
+
+    The last character always counts as a piece, as it can fall back to its bytes.
+    """
+    endings = [text[start:] for start in range(len(text) + 1)]
+    pieces = tuple(intern(ending) for ending in endings if ending in scores or len(ending) == 1)
+    return intern(next(ending for ending in endings if ending in beginnings)), pieces
+
+
+def _stay_apart(scores: dict[str, float], left: str, right: str) -> bool:
+    """Whether merging the characters of two pieces by rank ends in just these pieces."""
+    rank_of, parts = scores.get, list(left + right)
+    ranks = [rank_of(a + b, -math.inf) for a, b in pairwise(parts)]
+    while ranks and (best := max(ranks)) > -math.inf:
+        at = ranks.index(best)
+        parts[at] += parts.pop(at + 1)
+        del ranks[at]
+        if at > 0:
+            ranks[at - 1] = rank_of(parts[at - 1] + parts[at], -math.inf)
+        if at < len(ranks):
+            ranks[at] = rank_of(parts[at] + parts[at + 1], -math.inf)
+    return parts == ([left, right] if left else [right])
+
+
+def _letters(pieces: Iterable[str]) -> str:
+    """The characters that pieces tie to "a", however indirectly.
+
+    No piece joins one of them to any other, so a word and its punctuation are segmented apart.
+    """
+    letters, others = {"a"}, [piece.lstrip(" ") for piece in pieces]
+    while tied := [piece for piece in others if not letters.isdisjoint(piece)]:
+        others = [piece for piece in others if letters.isdisjoint(piece)]
+        letters.update(*tied)
+    return "".join(sorted(letters))

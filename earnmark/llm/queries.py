@@ -120,13 +120,12 @@ def mixture_plan(docs: DataFrame) -> DataFrame:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """``(doc_id, piece_ids, n_pieces, decodes_exactly)`` for every row. Null counts as empty."""
-    model = pieces.PieceModel.load()
-    encoded = docs.select("doc_id", "text", pieces.encode(F.col("text"), model).alias("piece_ids"))
-    return encoded.select(
+    encoded = pieces.encode_and_verify(F.col("text"), pieces.PieceModel.load())
+    return docs.select("doc_id", encoded.alias("encoded")).selectExpr(
         "doc_id",
-        "piece_ids",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        (pieces.decode(F.col("piece_ids"), model) == text_or_empty()).alias("decodes_exactly"),
+        "encoded.piece_ids",
+        "bigint(size(encoded.piece_ids)) AS n_pieces",
+        "encoded.decodes_exactly",
     )
 
 
