@@ -83,6 +83,9 @@ class StoredTable:
         """The number of the latest finished write, or 0."""
         return self._commits[-1].number if self._commits else 0
 
+    def last_label(self) -> str:
+        return self._commits[-1].label if self._commits else ""
+
     def holds(self, label: str) -> bool:
         return any(commit.label == label for commit in self._commits)
 
