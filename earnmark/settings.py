@@ -120,12 +120,14 @@ class TableSource:
 
     ``secrets`` maps an option, such as ``password``, to the environment variable that holds it.
     ``columns`` gives, as Spark SQL, each declared column that the source has in another form.
+    ``name`` tells a table's sources apart when they are loaded as feeds.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
     secrets: Mapping[str, str] = field(default_factory=dict)
     columns: Mapping[str, str] = field(default_factory=dict)
+    name: str = ""
 
 
 @dataclass(frozen=True)

@@ -108,6 +108,13 @@ class Tables:
         view._narrowers = self._narrowers | narrowers
         return view
 
+    def by_feed(self, name: str) -> DataFrame:
+        """A table from its sources, with the name of each row's source as ``feed``."""
+        return union_all(
+            self._read_from(source, name).withColumn("feed", F.lit(source.name))
+            for source in self._sources_of(name)
+        )
+
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that arrive in its folder."""
         if self._snapshot.manifest.exists():
@@ -126,8 +133,10 @@ class Tables:
     def _open(self, name: str) -> DataFrame:
         if self._snapshot.manifest.exists():
             return self._snapshot.read(name)
-        sources = self._sources_of(name)
-        return union_all(conform(_mapped(self._load(source), source), name) for source in sources)
+        return union_all(self._read_from(source, name) for source in self._sources_of(name))
+
+    def _read_from(self, source: TableSource, name: str) -> DataFrame:
+        return conform(_mapped(self._load(source), source), name)
 
     def _sources_of(self, name: str) -> Sequence[TableSource]:
         given = self._sources.get(name) or TableSource("parquet", {"path": self._pattern(name)})

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameReader
 from earnmark import Settings, TableSource, sqlspec
 from earnmark.catalog import JOBS
 from earnmark.operators.revenue import live_payments
+from earnmark.plans.feeds import feed_load, reading_loaded
 from earnmark.plans.snapshot import source_snapshot
 from earnmark.plans.steps import order_revenue
 from earnmark.sources.delimited import read_csv, write_csv
@@ -76,7 +77,7 @@ def test_parquet_table_that_lacks_a_column_is_refused(spark, tmp_path, job):
         JOBS[job](spark, source)
 
 
-def test_table_is_stacked_from_sources_in_shapes_of_their_own(spark, tmp_path):
+def test_table_is_stacked_from_sources_in_shapes_of_their_own(spark, tmp_path, settings):
     (tmp_path / "fees.csv").write_text("id,order,total\n1,7,12.50\n")
     columns = {
         "row_seq": "id + 1000",
@@ -87,13 +88,19 @@ def test_table_is_stacked_from_sources_in_shapes_of_their_own(spark, tmp_path):
     folder = write_tables(tmp_path, order_attributes=[(1, 7, "consultationFee", "30")])
     sources = [
         TableSource("parquet", {"path": f"{folder}/order_attributes.parquet"}),
-        TableSource("csv", {"path": f"{folder}/fees.csv", "header": "true"}, columns=columns),
-    ]
-    tables = Tables(spark, folder, Settings(sources={"order_attributes": sources}))
-    assert plain(tables.order_attributes) == [
-        (1, 7, "consultationFee", "30"),
-        (1001, 7, "conciergeFee", "12.50"),
+        TableSource("csv", {"path": f"{folder}/fees.csv", "header": "true"}, {}, columns, "fees"),
     ]
+    settings = settings.changed(sources={"order_attributes": sources})
+    expected = [(1, 7, "consultationFee", "30"), (1001, 7, "conciergeFee", "12.50")]
+    assert plain(Tables(spark, folder, settings).order_attributes) == expected
+    for _ in range(2):
+        loaded = feed_load(spark, folder, settings)
+        assert plain(loaded, "row_id", "feed") == [(1, ""), (1001, "fees")]
+
+    (tmp_path / "fees.csv").write_text("id,order,total\n1,seven,12.50\n")
+    with pytest.raises(Exception, match="does not fit"):
+        feed_load(spark, folder, settings)
+    assert plain(Tables(spark, folder, reading_loaded(settings)).order_attributes) == expected
 
 
 def test_database_table_is_read_in_parallel_over_its_key_range(spark, tmp_path, monkeypatch):
