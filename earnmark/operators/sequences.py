@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from earnmark.functions.money import or_zero
 from earnmark.runtime import stage
@@ -24,6 +25,13 @@ def _rows_before(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _added(one: str, other: str, sum_type: DataType) -> Column:
+    """Adding two decimals of the full 38 digits would round their last place away."""
+    if isinstance(sum_type, DecimalType):
+        sum_type = DecimalType(min(sum_type.precision, 37), sum_type.scale)
+    return or_zero(one).cast(sum_type) + or_zero(other).cast(sum_type)
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows that form one sequence per non-null ``key``, in an ``order`` that has no ties."""
@@ -58,11 +66,12 @@ class Sequences:
             **{name: F.last(v, ignorenulls=True).over(before) for name, v in latest.items()},
             **{name: F.sum(value).over(before) for name, value in sums.items()},
         }
+        carried = F.broadcast(self._carried(latest, sums))
+        types = carried.schema["carried"].dataType
         across_slices = {
             **{name: F.coalesce(name, f"carried.{name}") for name in latest},
-            **{name: or_zero(name) + or_zero(f"carried.{name}") for name in sums},
+            **{name: _added(name, f"carried.{name}", types[name].dataType) for name in sums},
         }
-        carried = F.broadcast(self._carried(latest, sums))
 
         def extended(rows: DataFrame) -> DataFrame:
             joined = rows.withColumns(within_slice).join(carried, piece, "left")

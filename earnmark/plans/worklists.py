@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.text import first_label
-from earnmark.operators.checks import first_offenders
-from earnmark.operators.orders import stack_channels
+from earnmark.operators.checks import first_offenders, standard_fault, tally_checks
+from earnmark.operators.orders import PARTNER, stack_channels
 from earnmark.operators.owners import owner_problems
 from earnmark.plans.payout import Payout
 from earnmark.plans.profit_cache import ProfitCache
@@ -21,6 +21,46 @@ def violation_examples(
     return first_offenders(Payout(spark, source, settings).violations())
 
 
+def blocking_order_worklist(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List every order that blocks a strict run with all its faults, to be mended in one pass.
+
+    ``stops_run`` marks the orders that fail the check at which a strict run would stop now.
+    """
+    payout = Payout(spark, source, settings)
+    standard, partner = payout.gather("standard_claims", "partner_claims")
+    stopping = tally_checks(payout.violations()).filter("stops_run")
+    check = F.concat_ws(" ", "channel", "problem")
+    stops_run = check.eqNullSafe((stopping.select(check).first() or [None])[0])
+    user = F.col("sales_user_id")
+    faults = {
+        "missing_sample": ~F.col("sample_is_known"),
+        "unowned": user.isNull() & (F.col("channel") == PARTNER),
+        "placeholder_owner": user < 0,
+        "unresolved_role": (user >= 0) & F.isnull("role_id"),
+        "bad_fee": F.col("bad_fee"),
+        "null_customer": F.isnull("customer_id"),
+    }
+    found = [F.when(F.bool_or(applies), name) for name, applies in faults.items()]
+    owners = F.sort_array(F.collect_set(user)).cast("array<string>")
+    blocking = (
+        stack_channels(standard.withColumn("problem", standard_fault()), partner)
+        .groupBy("channel", "order_id")
+        .agg(
+            F.concat_ws(",", owners).alias("owner_ids"),
+            F.concat_ws(",", *found).alias("faults"),
+            F.bool_or(stops_run).alias("stops_run"),
+            F.count("problem").alias("violations"),
+        )
+        .filter("violations > 0")
+    )
+    return blocking.join(payout.tables.order_header, "order_id").select(
+        *("channel", "order_id", "sample_id", "barcode", "customer_id", "created_date"),
+        *("owner_ids", "faults", "stops_run"),
+    )
+
+
 def missing_samples(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List for the lab every sample of the month's paid standard orders that it does not know."""
     return (

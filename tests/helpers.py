@@ -69,10 +69,9 @@ def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table of a source folder."""
     connection = duckdb.connect()
-    for name in COLUMNS:
-        path = Path(folder, f"{name}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
