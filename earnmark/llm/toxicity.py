@@ -137,11 +137,7 @@ def fit_toxicity(
     )
     forest = boosting.fit(described.filter(is_training))
     votes = _vote(forest, described.filter(~is_training), "features", "vote")
-    prior = docs.sparkSession.range(PRIOR_POINTS, numPartitions=1).selectExpr(
-        f"id / {PRIOR_POINTS - 1} AS vote", "vote AS label"
-    )
-    calibration = IsotonicRegression(featuresCol="vote").fit(prior.union(votes[prior.columns]))
-    return ToxicityModel(lexicons, forest, calibration, toxic_share)
+    return ToxicityModel(lexicons, forest, _calibrate(votes), toxic_share)
 
 
 def dense_features(text: Column, lexicons: Lexicons) -> Column:
@@ -254,6 +250,16 @@ def _learn_lexicons(
     return [Lexicons(insults, listed["term"].to_numpy(), column.copy()) for column in grades.T]
 
 
+def _calibrate(votes: DataFrame) -> IsotonicRegressionModel:
+    prior = votes.sparkSession.range(0, PRIOR_POINTS, 1, 1).selectExpr(
+        f"id / {PRIOR_POINTS - 1} AS vote", "vote AS label"
+    )
+    # Most clean examples get the very same vote, so ties are merged before they are sorted.
+    merged = prior.union(votes[prior.columns]).groupBy("vote")
+    points = stage(merged.agg(F.avg("label").alias("label"), F.count("*").alias("weight")))
+    return IsotonicRegression(featuresCol="vote", weightCol="weight").fit(points)
+
+
 def _vote(trees: GBTClassificationModel, rows: DataFrame, features: str, vote: str) -> DataFrame:
     """Add the trees' own, uncalibrated probability."""
     voter = trees.copy().setFeaturesCol(features).setProbabilityCol(vote)
