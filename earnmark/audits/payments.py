@@ -27,7 +27,8 @@ def _charges_with_close_repeats(payments: DataFrame, minutes: int) -> DataFrame:
     Each payment sets one of 64 bits for its slot of time and one for the next slot. Close
     payments share a slot, so equal amounts that set two new bits each cannot be close.
     """
-    slot = f"timestampdiff(MINUTE, TIMESTAMP_NTZ '1900-01-01', created_at) div {max(minutes, 1)}"
+    # Unlike timestampdiff, a subtraction is not shifted by the session's daylight saving time.
+    slot = f"bigint(created_at - TIMESTAMP_NTZ '1900-01-01') div {60 * max(minutes, 1)}"
     bits = " | ".join(f"shiftleft(1L, hash({slot} + {step}) & 63)" for step in (0, 1))
     equal_amounts = payments.groupBy("charge_id", "amount").agg(
         F.expr(f"bit_count(bit_or({bits})) < 2 * count(*) AS may_be_close")
