@@ -34,6 +34,9 @@ LONGEST_SHAPE_NGRAM = 4
 SHAPE_RULES = {r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+": "a", r"[\p{Lu}\p{Lt}]+": "A", r"\p{N}+": "0"}
 SHAPE_OF_REPEATED_WORD = np.uint64(0xD6E8FEB86659FD93)
 NGRAM_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# At most this many tasks share a sweep. That bounds the steps that are gathered and summed, and
+# more blocks would also need more sweeps.
+MAX_BLOCKS = 8
 # How often a task goes over its examples before the tasks combine their steps.
 LOCAL_PASSES = 3
 # The descent ends when a sweep improves the dual by less than this share.
@@ -183,7 +186,8 @@ def _sweep(training: DataFrame, constants: Broadcast, current: Broadcast) -> lis
         steps = [new - old for new, old in zip((duals, weights), current.value)]
         yield pa.record_batch([list_array(step, [len(step)]) for step in steps], ["dual", "weight"])
 
-    steps = training.mapInArrow(descend, "dual array<double>, weight array<double>").toArrow()
+    blocks = training.coalesce(MAX_BLOCKS)
+    steps = blocks.mapInArrow(descend, "dual array<double>, weight array<double>").toArrow()
     return [sum(step.values.to_numpy() for step in column) for column in steps.columns]
 
 
