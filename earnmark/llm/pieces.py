@@ -15,12 +15,11 @@ from __future__ import annotations
 
 import math
 import os
-import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain, pairwise
+from itertools import filterfalse, pairwise
 from operator import eq, indexOf
 from sys import intern
 
@@ -70,8 +69,8 @@ class PieceModel:
         probe = " Aﬁ\t  "
         if model.normalize(probe).replace(SPACE_MARK, " ") != " " + probe:
             raise ValueError(f"{path} rewrites texts, which could then not be decoded exactly")
-        if not all(map(model.is_byte, byte_ids)) or any(" " in piece.lstrip(" ") for piece in ids):
-            raise ValueError(f"{path} needs byte fallback, and pieces that stay within a word")
+        if not all(map(model.is_byte, byte_ids)):
+            raise ValueError(f"{path} has no byte fallback, so could not encode every text")
         scores = {piece: model.get_score(number) for piece, number in ids.items()}
         return cls(ids, scores, byte_ids, is_bpe=all(map(float.is_integer, scores.values())))
 
@@ -154,20 +153,35 @@ class Segmenter:
         beginnings = {piece[:end] for piece in model.ids for end in range(len(piece) + 1)}
         self._arcs = remembered(partial(_pieces_ending, model.scores, beginnings))
         self._may_follow = remembered(partial(_stay_apart, model.scores))
-        letters = re.escape(_letters(model.ids))
-        self._marked_words = re.compile(f" *+(?:[{letters}]+|[^ {letters}]+)| +").findall
+        self._joins = _joined_bytes(model.ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        words = [
-            self._marked_words(" " + text.replace(SPACE_MARK, " ")) if text else []
-            for text in texts.to_pylist()
-        ]
+        words, first_words = self._marked_words(texts)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        self._known.update(self.segment(set(chain.from_iterable(words)).difference(self._known)))
-        packed = [b"".join(map(self._known.__getitem__, text)) for text in words]
+        self._known.update(self.segment(filterfalse(self._known.__contains__, distinct)))
+        packed = list(map(self._known.__getitem__, distinct))
         ids = np.frombuffer(b"".join(packed), np.int32)
-        return list_array(ids, np.fromiter(map(len, packed), np.int64) // ids.itemsize)
+        by_word = list_array(ids, np.fromiter(map(len, packed), np.int64) // ids.itemsize)
+        in_order = by_word.take(words.indices)
+        return pa.ListArray.from_arrays(in_order.offsets.take(first_words), in_order.values)
+
+    def _marked_words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts in order, and the place of each text's first word and of the end.
+
+        A word ends wherever no piece could reach across, which also sets its punctuation apart.
+        """
+        spaced = pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.binary())
+        marked = [b" " + text if text else b"" for text in spaced.to_pylist()]
+        text_starts = np.cumsum([0, *map(len, marked)])
+        data = np.frombuffer(b"".join(marked), np.uint8)
+        is_start = np.ones(len(data) + 1, bool)
+        is_start[1:-1] = ~self._joins[data[:-1], data[1:]]
+        is_start[text_starts] = True
+        starts = np.flatnonzero(is_start).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, data)))
+        return words.dictionary_encode(), np.searchsorted(starts, text_starts)
 
     def segment(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """Each word with its packed ids, walking the trie of the words depth first."""
@@ -235,13 +249,10 @@ def _stay_apart(scores: dict[str, float], left: str, right: str) -> bool:
     return parts == ([left, right] if left else [right])
 
 
-def _letters(pieces: Iterable[str]) -> str:
-    """The characters that pieces tie to "a", however indirectly.
-
-    No piece joins one of them to any other, so a word and its punctuation are segmented apart.
-    """
-    letters, others = {"a"}, [piece.lstrip(" ") for piece in pieces]
-    while tied := [piece for piece in others if not letters.isdisjoint(piece)]:
-        others = [piece for piece in others if letters.isdisjoint(piece)]
-        letters.update(*tied)
-    return "".join(sorted(letters))
+def _joined_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """For every two bytes, whether they can be neighbours within a piece or a character."""
+    joins = np.zeros((256, 256), bool)
+    joins[:, 0x80:0xC0] = True
+    for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        joins[pair] = True
+    return joins
