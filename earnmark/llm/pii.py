@@ -7,6 +7,7 @@ megabytes of digits or letters.
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -181,20 +182,23 @@ def redact(text: Column, spans: Column) -> Column:
 
     def rewrite(spans: Column, letters: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(letters, start + 1, end - start), "")
+            # In UTF-32 a code point is found without counting those before it. The byte order mark
+            # keeps a U+FEFF at the start of the stretch from being taken for one.
+            stretch = F.substring(letters, start * 4 + 1, (end - start) * 4)
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), stretch), "UTF-32")
 
         def with_gap(span: Column, at: Column) -> Column:
             tag = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
             is_apart = span["start"] >= covered[at]
             return F.when(is_apart, F.concat(between(covered[at], span["start"]), tag))
 
-        rest = between(F.element_at(covered, -1), F.size(letters))
+        rest = between(F.element_at(covered, -1), (F.length(letters) / 4).cast("int"))
         return F.concat(F.array_join(F.transform(spans, with_gap), ""), rest)
 
     def redacted(spans: Column) -> Column:
         ends = _running(F.array_prepend(spans["end"], 0), F.greatest)
         rewritten = _let(
-            F.split(text, ""),
+            F.encode(text, "UTF-32"),
             lambda letters: _let(ends, lambda covered: rewrite(spans, letters, covered)),
         )
         return F.when(F.size(spans) > 0, rewritten).otherwise(text)

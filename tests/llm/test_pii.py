@@ -86,6 +86,8 @@ def test_redaction_replaces_spans_and_merges_overlaps(spark):
     cases = {
         "😀 a@ex.org, 10.0.0.1": "😀 <EMAIL>, <IP>",
         "x10.0.0.1_10.0.0.2@ex.org!": "<EMAIL>!",
+        "\ufeffa@ex.org\ufeff": "\ufeff<EMAIL>\ufeff",
+        "é1.1.1.1" * 60_000: "é<IP>" * 60_000,
         "nothing here": "nothing here",
         "": "",
         None: None,
