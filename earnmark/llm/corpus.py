@@ -23,6 +23,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def well_formed(text: Column) -> Column:
+    """The text with U+FFFD for bytes that are not UTF-8, which Spark allows and Arrow refuses."""
+    return F.make_valid_utf8(text.cast("string"))
+
+
 def word_count() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
 

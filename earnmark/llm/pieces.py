@@ -31,6 +31,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from earnmark.llm.batches import chunks, list_array, text_chunks
+from earnmark.llm.corpus import well_formed
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -78,14 +79,15 @@ class PieceModel:
 def encode(text: Column, model: PieceModel) -> Column:
     """The piece ids of a whole text, without start or end tokens. Null and empty texts have none.
 
-    As in SentencePiece, the space mark U+2581 in a text is read as a space.
+    As in SentencePiece, the space mark U+2581 in a text is read as a space. Bytes that are not
+    UTF-8 are read as U+FFFD.
     """
 
     @F.arrow_udf("array<int>")
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(Segmenter(model).encode, text_chunks(batches))
 
-    return piece_ids(text.cast("string"))
+    return piece_ids(well_formed(text))
 
 
 def encoded_length(text: Column, model: PieceModel) -> Column:
@@ -95,7 +97,7 @@ def encoded_length(text: Column, model: PieceModel) -> Column:
     def piece_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(pc.list_value_length, map(Segmenter(model).encode, text_chunks(batches)))
 
-    return piece_count(text.cast("string"))
+    return piece_count(well_formed(text))
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -124,7 +126,7 @@ def encode_and_verify(text: Column, model: PieceModel) -> Column:
             is_same = pc.equal(spell(ids), texts.fill_null(""))
             yield pa.StructArray.from_arrays([ids, is_same], ["piece_ids", "decodes_exactly"])
 
-    return verified_ids(text.cast("string"))
+    return verified_ids(well_formed(text))
 
 
 def _speller(model: PieceModel) -> Callable[[pa.ListArray], pa.Array]:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnmark.llm.batches import Words, hash_strings, list_array, text_chunks
-from earnmark.llm.corpus import text_or_empty
+from earnmark.llm.corpus import text_or_empty, well_formed
 from earnmark.llm.examples import CALIBRATION_FOLD, MAX_EXAMPLES, labelled_examples
 from earnmark.runtime import stage
 
@@ -56,6 +56,7 @@ class QualityModel:
         """Add ``score``, the probability that a row's whole ``text`` is good.
 
         It depends on the text alone. Null and empty texts have no n-grams and score by the bias.
+        Bytes that are not UTF-8 are read as U+FFFD.
         """
         slope, intercept = self.sigmoid
         logit = self.margin(text_or_empty()) * slope + intercept
@@ -72,7 +73,7 @@ class QualityModel:
                 norms = np.sqrt(np.bincount(owner, squares[found], len(ngrams)))
                 yield pa.array(dots / np.where(norms > 0, norms, 1) + bias, pa.float64())
 
-        return quality_margin(text)
+        return quality_margin(well_formed(text))
 
 
 def fit_quality(
@@ -108,7 +109,7 @@ def ngram_indicators(text: Column) -> Column:
     def ngrams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(_ngram_indicators, text_chunks(batches))
 
-    return ngrams(text)
+    return ngrams(well_formed(text))
 
 
 def _ngram_indicators(texts: pa.Array) -> pa.ListArray:

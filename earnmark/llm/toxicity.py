@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnmark.llm.batches import Words, bucket, hash_strings, list_array, text_chunks
-from earnmark.llm.corpus import text_or_empty
+from earnmark.llm.corpus import text_or_empty, well_formed
 from earnmark.llm.examples import (
     CALIBRATION_FOLD,
     FOLDS,
@@ -88,7 +88,8 @@ class ToxicityModel:
         """Add the probability that a row's whole ``text`` is toxic.
 
         It depends on the text alone. A null text scores as the empty one, all of whose features
-        are 0. Without trees, every text scores the toxic share of the examples.
+        are 0, and bytes that are not UTF-8 are read as U+FFFD. Without trees, every text scores
+        the toxic share of the examples.
         """
         if self.trees is None:
             return docs.withColumn(column, F.lit(self.toxic_share))
@@ -149,7 +150,7 @@ def dense_features(text: Column, lexicons: Lexicons) -> Column:
             rows = np.column_stack([*describe(texts, lexicons).values()])
             yield list_array(rows.ravel(), np.full(len(rows), rows.shape[1]))
 
-    return array_to_vector(toxicity_features(text))
+    return array_to_vector(toxicity_features(well_formed(text)))
 
 
 def describe(texts: pa.Array, lexicons: Lexicons) -> dict[str, np.ndarray]:
@@ -243,7 +244,8 @@ def _learn_lexicons(
         share = toxic_votes / (F.count(label) + PRIOR_VOTES)
         return sum((share >= needed).cast("tinyint") for needed in TOXIC_SHARES)
 
-    votes = examples.select("fold", "label", F.explode_outer(term_votes("text")).alias("term"))
+    terms = term_votes(well_formed(F.col("text")))
+    votes = examples.select("fold", "label", F.explode_outer(terms).alias("term"))
     graded = votes.groupBy("term").agg(F.array(*map(grade, range(FOLDS + 1))).alias("grades"))
     listed = graded.filter("term IS NOT NULL AND array_max(grades) > 0").toArrow()
     grades = pc.list_flatten(listed["grades"]).to_numpy().reshape(-1, FOLDS + 1)
