@@ -23,6 +23,12 @@ from earnmark.runtime import stage, union_all
 # A source is balanced once its expected tokens are within this share of its target.
 TOLERANCE = 1e-6
 MAX_NEWTON_STEPS = 100
+# Rates are rounded as integers of this resolution, whose sums do not depend on partitioning.
+STEPS_PER_COPY = 2**24
+# Of this many random roundings, each source takes the one nearest to its target.
+DRAWS = 48
+
+_BALANCED = ("stratum", "source_size", "target", "tilt")
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -68,9 +74,9 @@ def plan_mixture(
     )
     histogram = stage(rows.groupBy("stratum", "size").count())
     targets = _share_out(_sources(histogram, weights), scale, max_copies)
-    rated = lookup(rows, _balance(histogram, targets, max_copies), "stratum")
-    rounded = _round_into_copies(rated.withColumn("rate", _rate(max_copies)), seed)
-    return rounded.selectExpr(
+    balanced = _balance(histogram, targets, max_copies)
+    drawn = _with_best_draw(_rated(histogram, balanced, max_copies), seed)
+    return _round_into_copies(_rated(rows, drawn, max_copies), seed).selectExpr(
         *("doc_id", "size", "source_size", "target", "copies * size AS taken"),
         *("stratum.name AS source", "rate", "copies", "row_key"),
     )
@@ -121,7 +127,6 @@ def _balance(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataF
     as a document has one source. The cap puts kinks in the gradient, so a step that leaves the
     known bracket is replaced by bisection.
     """
-    result = ["stratum", "source_size", "target", "tilt"]
     is_extreme = F.expr(f"target = 0 OR target >= source_size * {max_copies}")
     # Such a tilt takes every document to the cap, which is what a full source needs.
     solved = [targets.filter(is_extreme).withColumn("tilt", F.lit(float(max_copies)))]
@@ -138,7 +143,7 @@ def _balance(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataF
     for _ in range(MAX_NEWTON_STEPS):
         measured = stage(
             lookup(histogram, unsolved, "stratum", how="inner")
-            .groupBy(*result, "low", "high")
+            .groupBy(*_BALANCED, "low", "high")
             .agg(
                 (F.sum(tokens) - F.col("target")).alias("surplus"),
                 F.sum(F.when(rate < max_copies, tokens * F.col("size"))).alias("curvature"),
@@ -146,7 +151,7 @@ def _balance(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataF
         )
         solved.append(measured.filter(is_balanced))
         if measured.filter(~is_balanced).isEmpty():
-            return stage(union_all(part.select(result) for part in solved).hint("rebalance"))
+            return stage(union_all(part.select(*_BALANCED) for part in solved).hint("rebalance"))
         bracketed = measured.filter(~is_balanced).withColumns(
             {
                 "low": F.expr("if(surplus < 0, tilt, low)"),
@@ -154,21 +159,49 @@ def _balance(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataF
             }
         )
         step = f"if({newton} > low AND {newton} < high, {newton}, sign(low) * sqrt(low * high))"
-        unsolved = bracketed.withColumn("tilt", F.expr(step)).select(*result, "low", "high")
+        unsolved = bracketed.withColumn("tilt", F.expr(step)).select(*_BALANCED, "low", "high")
     raise ArithmeticError(f"the tilts did not converge in {MAX_NEWTON_STEPS} steps")
 
 
+def _rated(rows: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
+    """Add the source's columns, the ``rate``, and the rate as a whole number of ``steps``."""
+    rated = lookup(rows, sources, "stratum").withColumn("rate", _rate(max_copies))
+    return rated.withColumn("steps", F.round(F.col("rate") * STEPS_PER_COPY).cast("long"))
+
+
 def _round_into_copies(rated: DataFrame, seed: int) -> DataFrame:
     """Round systematically along each source's documents in order of size.
 
-    A document gets an extra copy where the running sum of fractional rates passes a whole number.
-    That happens with exactly its own fraction's probability, while the errors of neighbours, which
-    are of similar size, cancel. The sums are integers, so they do not depend on partitioning.
+    A document gets an extra copy where the running sum of fractional rates, from a random start,
+    passes a whole number. That happens with its own fraction's probability, while the errors of
+    neighbours, which are of similar size, cancel.
     """
-    one = 2**24
-    fixed = rated.withColumn("steps", F.round(F.col("rate") * one).cast("long"))
     order = ["size", "luck", "row_key", "repeat"]
-    summed = sums_before(fixed, ["stratum"], order, carry=F.col("steps") % one)
-    start = f"pmod(xxhash64({seed}, stratum), {one})"
-    copies = F.expr(f"int(((carry + {start}) % {one} + steps) DIV {one})")
-    return summed.withColumn("copies", copies)
+    summed = sums_before(rated, ["stratum"], order, carry=F.col("steps") % STEPS_PER_COPY)
+    return summed.withColumn("copies", _copies("steps", "draw", seed).cast("int"))
+
+
+def _with_best_draw(rated_histogram: DataFrame, seed: int) -> DataFrame:
+    """Each source with the ``draw`` of random starts under which it comes nearest to its target.
+
+    Documents of one size are neighbours in the rounding, so the histogram alone tells how many
+    copies they get together, and all draws are tried in one aggregation without the documents.
+    """
+    steps = "steps * count"
+    carry = F.expr(steps) % STEPS_PER_COPY
+    summed = sums_before(rated_histogram, ["stratum"], ["size"], carry=carry)
+    yields = (F.sum(_copies(steps, str(draw), seed) * F.col("size")) for draw in range(DRAWS))
+    tried = summed.groupBy(*_BALANCED).agg(F.array(*yields).alias("yields"))
+    misses = "transform(yields, (tokens, draw) -> (abs(tokens - target) AS miss, draw AS draw))"
+    return stage(tried.selectExpr(*_BALANCED, f"array_min({misses}).draw AS draw"))
+
+
+def _copies(steps: str, draw: str, seed: int) -> Column:
+    """How many whole copies the running sum passes when these steps are added to ``carry``.
+
+    Draw 0 has one start for a whole source, and so misses by less than its longest document. The
+    others start anew whenever the size doubles, which gives many different totals to choose from.
+    """
+    octave = f"if({draw} = 0, 0, floor(log2(size + 0.5D)))"
+    start = f"pmod(xxhash64({seed}, stratum, {draw}, {octave}), {STEPS_PER_COPY})"
+    return F.expr(f"((carry + {start}) % {STEPS_PER_COPY} + {steps}) DIV {STEPS_PER_COPY}")

@@ -58,6 +58,15 @@ def test_query_meets_every_target(spark, supplied):
     assert_balanced(plan, plain_targets(rows), cap=2)
 
 
+def test_small_sources_with_long_documents_come_close_to_their_targets(spark):
+    luck = random.Random(0)
+    rows = [(n, "w " * int(luck.lognormvariate(5.5, 0.9)), f"s{n % 12}") for n in range(480)]
+    taken = Counter()
+    for row in mixture_plan(documents(spark, rows)).collect():
+        taken[row.source] += row.taken
+    assert taken == pytest.approx(plain_targets(rows), rel=0.01)
+
+
 def test_odd_rows_are_mixed_alike_under_any_partitioning(spark):
     luck = random.Random(0)
     # By code point the last two sources sort the other way round than in UTF-16.
