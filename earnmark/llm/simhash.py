@@ -30,6 +30,8 @@ HASH_SEED = 42
 # At a distance of 2, about one in a hundred million unrelated pairs then has to be compared.
 # More segments lower that share further, and add three join rows per fingerprint each.
 SEGMENTS = 21
+# Counting takes a byte for each bit of a hash, so a long text's hashes are counted in blocks.
+HASHES_PER_BLOCK = 2**15
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:
@@ -46,7 +48,10 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
         starts = range(min(shingle_words, len(words)))
         shingles = map(b" ".join, zip(*(islice(words, start, None) for start in starts)))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        votes = np.zeros(64, np.int64)
+        for start in range(0, len(hashes), HASHES_PER_BLOCK):
+            bits = np.unpackbits(hashes[start : start + HASHES_PER_BLOCK].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
         return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 
     @F.arrow_udf("bigint")
