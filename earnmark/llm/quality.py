@@ -18,12 +18,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.llm.batches import Words, hash_strings, list_array, text_chunks
 from earnmark.llm.corpus import text_or_empty, well_formed
 from earnmark.llm.examples import CALIBRATION_FOLD, MAX_EXAMPLES, labelled_examples
+from earnmark.llm.parameters import read_parameters, write_parameters
 from earnmark.runtime import stage
 
 FEATURE_BITS = 18
@@ -75,6 +76,16 @@ class QualityModel:
 
         return quality_margin(well_formed(text))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, so that later documents can be scored alike."""
+        arrays = {"ratios": self.ratios, "weights": self.weights, "sigmoid": np.array(self.sigmoid)}
+        write_parameters(spark, path, **arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        saved = read_parameters(spark, path)
+        return cls(saved["ratios"], saved["weights"], tuple(saved["sigmoid"].tolist()))
+
 
 def fit_quality(
     docs: DataFrame,

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.llm.batches import Words, bucket, hash_strings, list_array, text_chunks
@@ -32,6 +32,7 @@ from earnmark.llm.examples import (
     in_fixed_order,
     labelled_examples,
 )
+from earnmark.llm.parameters import read_parameters, write_parameters
 from earnmark.runtime import stage, union_all
 
 # Common English insults and profanity.
@@ -105,6 +106,31 @@ class ToxicityModel:
         score = uuid.uuid4().hex
         return self.score(docs, score).filter(F.col(score) < threshold).drop(score)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, so that later documents can be scored alike."""
+        write_parameters(
+            spark,
+            f"{path}/lexicons",
+            insults=np.array(self.lexicons.insults, str),
+            terms=self.lexicons.terms,
+            grades=self.lexicons.grades,
+            toxic_share=np.array([self.toxic_share]),
+        )
+        if self.trees is not None:
+            self.trees.save(f"{path}/trees")
+            self.calibration.save(f"{path}/calibration")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        saved = read_parameters(spark, f"{path}/lexicons")
+        lexicons = Lexicons(saved["insults"].tolist(), saved["terms"], saved["grades"])
+        toxic_share = saved["toxic_share"].item()
+        if toxic_share in (0, 1):
+            return cls(lexicons, None, None, toxic_share)
+        trees = GBTClassificationModel.load(f"{path}/trees")
+        calibration = IsotonicRegressionModel.load(f"{path}/calibration")
+        return cls(lexicons, trees, calibration, toxic_share)
+
 
 def fit_toxicity(
     docs: DataFrame,

@@ -19,6 +19,11 @@ def labels(spark, rows):
     return table(spark, rows, doc_id=pa.int64(), label=pa.int32())
 
 
+def reloaded(spark, model, folder):
+    model.save(spark, f"{folder}/model")
+    return type(model).load(spark, f"{folder}/model")
+
+
 @pytest.mark.parametrize(
     ("query", "label", "threshold"),
     [(quality_scores, "quality", 0.3), (toxicity_scores, "toxic", 0.5)],
@@ -56,7 +61,7 @@ def test_examples_are_bounded_and_leave_out_unusable_labels(spark):
 
 
 @pytest.mark.parametrize("fit", [quality.fit_quality, toxicity.fit_toxicity])
-def test_odd_rows_are_learnt_from_and_scored_on_their_whole_text(spark, fit):
+def test_odd_rows_are_learnt_from_and_scored_on_their_whole_text(spark, tmp_path, fit):
     # The made-up words that begin with "zork" mark the examples labelled 1.
     luck = random.Random(0)
     marked = " zorkan zorkel zorkan zorkus"
@@ -75,6 +80,9 @@ def test_odd_rows_are_learnt_from_and_scored_on_their_whole_text(spark, fit):
     assert by_id[1] < min(0.5, by_id[2] - 0.1)
     assert model.score(docs.limit(0)).isEmpty()
 
+    rescored = reloaded(spark, model, tmp_path).score(docs)
+    assert plain(rescored, "doc_id", "score") == plain(scored, "doc_id", "score")
+
 
 @pytest.mark.parametrize(
     ("fit", "label", "expected"),
@@ -85,10 +93,11 @@ def test_odd_rows_are_learnt_from_and_scored_on_their_whole_text(spark, fit):
         (toxicity.fit_toxicity, 0, 0),
     ],
 )
-def test_without_both_labels_every_text_scores_alike(spark, fit, label, expected):
+def test_without_both_labels_every_text_scores_alike(spark, tmp_path, fit, label, expected):
     docs = documents(spark, [(n, f"text {n}") for n in range(30)])
     model = fit(docs, labels(spark, [(n, label) for n in range(30)]))
-    assert plain(model.score(docs).select("score").distinct()) == [(expected,)]
+    for scorer in (model, reloaded(spark, model, tmp_path)):
+        assert plain(scorer.score(docs).select("score").distinct()) == [(expected,)]
 
 
 def training_rows(spark, rows):
