@@ -65,6 +65,39 @@ class Search:
         return high
 
 
+@dataclass(frozen=True)
+class Index:
+    """All vectors, projected and stored with their regions, for any number of searches."""
+
+    points: DataFrame
+    top: KdTree
+    search: Search
+
+    @classmethod
+    def build(cls, vectors: DataFrame, search: Search = Search()) -> Index:
+        points = stage(_projected(_without_spare_copies(_usable(vectors), search), search))
+        top = _top_of_tree(points, search)
+        return cls(stage(points.withColumn("region", _own_region(top))), top, search)
+
+    def nearest(self, queries: DataFrame) -> DataFrame:
+        """The `nearest_neighbours` of these queries among the indexed vectors."""
+        points, top, search, anywhere = self.points, self.top, self.search, F.lit(math.inf)
+        asked = _projected(_usable(queries), search).withColumnRenamed("vec_id", "query_id")
+        asked = stage(asked.withColumn("region", _own_region(top)))
+
+        at_home = _search_regions(points, asked.withColumn("reach", anywhere), search)
+        at_home = stage(_best(at_home, search))
+        farthest = at_home.filter(F.col("rank") == search.neighbours)
+        visits = (
+            asked.join(farthest.selectExpr("query_id", "score AS reach"), "query_id", "left")
+            .withColumns({"home": F.col("region"), "reach": F.coalesce("reach", anywhere)})
+            .withColumn("region", F.explode_outer(_regions_in_reach(top, search.stretch)))
+            .filter("region != home")
+        )
+        elsewhere = _search_regions(points, visits.drop("home"), search)
+        return _best(at_home.drop("rank").unionByName(elsewhere), search)
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, search: Search = Search()
 ) -> DataFrame:
@@ -76,23 +109,7 @@ def nearest_neighbours(
     stands for its least vector. A shorter vector counts as padded with zeros. A query with too few
     candidates gets them all, and empty tables give no rows.
     """
-    points = stage(_projected(_without_spare_copies(_usable(vectors), search), search))
-    top = _top_of_tree(points, search)
-    points = stage(points.withColumn("region", _own_region(top)))
-    asked = _projected(_usable(queries), search).withColumnRenamed("vec_id", "query_id")
-    asked = stage(asked.withColumn("region", _own_region(top)))
-
-    at_home = _search_regions(points, asked.withColumn("reach", F.lit(math.inf)), search)
-    at_home = stage(_best(at_home, search))
-    farthest = at_home.filter(F.col("rank") == search.neighbours)
-    visits = (
-        asked.join(farthest.selectExpr("query_id", "score AS reach"), "query_id", "left")
-        .withColumns({"home": F.col("region"), "reach": F.coalesce("reach", F.lit(math.inf))})
-        .withColumn("region", F.explode_outer(_regions_in_reach(top, search.stretch)))
-        .filter("region != home")
-    )
-    elsewhere = _search_regions(points, visits.drop("home"), search)
-    return _best(at_home.drop("rank").unionByName(elsewhere), search)
+    return Index.build(vectors, search).nearest(queries)
 
 
 def _usable(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from earnmark.llm import neighbours
 from earnmark.llm.kdtree import KdTree
-from earnmark.llm.neighbours import Search, nearest_neighbours
+from earnmark.llm.neighbours import Index, Search, nearest_neighbours
 from earnmark.llm.queries import embedding_neighbours
 from tests.helpers import plain
 from tests.llm.helpers import table
@@ -75,6 +75,12 @@ def test_odd_vectors_and_ties(spark):
     ]
 
 
+def test_one_index_answers_several_searches_for_vectors_it_does_not_hold(spark):
+    index = Index.build(embeddings(spark, [(n, [n]) for n in range(1, 30)]), Search(neighbours=1))
+    assert plain(index.nearest(embeddings(spark, [(100, [7.25])]))) == [(100, 1, 7, 0.25)]
+    assert plain(index.nearest(embeddings(spark, [(101, [-2.0])]))) == [(101, 1, 1, 3)]
+
+
 def test_empty_tables_give_no_rows(spark):
     some, none = embeddings(spark, [(1, [1.0])]), embeddings(spark, [])
     assert nearest_neighbours(none, some).isEmpty() and nearest_neighbours(some, none).isEmpty()
