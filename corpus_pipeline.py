@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earnmark.llm import exact_dedup, mixing, queries, simhash
+from earnmark.llm import exact_dedup, queries, simhash
 from earnmark.llm.corpus import read_table
 from earnmark.session import build_session
 from earnmark.sources.files import exists, literal_glob
@@ -36,7 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave rows out or repeat them until each source, null included, has its share of words."""
-    return mixing.apply_mixture(docs, queries.mixture_plan(docs))
+    return queries.training_mixture(docs).documents()
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

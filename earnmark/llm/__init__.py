@@ -1,8 +1,8 @@
 """Preparing a text corpus for training: filtering, deduplication, mixing and tokenising.
 
 Operators take DataFrames with the usual column names (``doc_id``, ``text``, ``source``). Other
-columns never affect a decision, except to break a tie between rows that are otherwise equal. An
-operator that returns its input keeps them, and replaces only those named like its own outputs.
+columns serve only to tell rows apart, when a tie is broken or a lot is drawn. An operator that
+returns its input keeps them, and replaces only those named like its own outputs.
 """
 
 import sys

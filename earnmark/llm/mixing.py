@@ -6,29 +6,82 @@ exceeds a cap. They have the form ``min(cap, exp(tilt * size))``, with one tilt
 tilts minimise the convex dual. Long documents therefore gain most where a source is scaled up, and
 lose most where it is scaled down.
 
+Rates are rounded into copies by rejective sampling (Fuller, Biometrika 2009): of many seeded random
+roundings, each source takes the one nearest to its target. A row's copies then follow from the row
+itself and a few numbers about its source, so texts are neither sorted nor shuffled.
+
 Only single totals leave the cluster, so there may be any number of sources.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnmark.llm.corpus import restore_rows, row_key, source_key, sums_before, word_count
-from earnmark.operators.skew import lookup
-from earnmark.runtime import stage, union_all
+from earnmark.llm.corpus import row_key, source_key, sums_before, word_count
+from earnmark.operators.skew import expand_copies, lookup
+from earnmark.runtime import stage, stage_as_table, union_all
 
 # A source is balanced once its expected tokens are within this share of its target.
 TOLERANCE = 1e-6
 MAX_NEWTON_STEPS = 100
 # Rates are rounded as integers of this resolution, whose sums do not depend on partitioning.
 STEPS_PER_COPY = 2**24
-# Of this many random roundings, each source takes the one nearest to its target.
-DRAWS = 48
+# Each half of a source is rounded this many times, which gives the square of it to choose from.
+DRAWS = 32
 
 _BALANCED = ("stratum", "source_size", "target", "tilt")
+_HALF = "int(luck & 1)"
+
+
+@dataclass(frozen=True)
+class Mixture:
+    """How often each row of one table is taken, as `balance_sources` decides it."""
+
+    # Every ``whole_row`` beside its ``doc_id``, ``stratum``, ``size``, ``row_key`` and ``luck``.
+    rows: DataFrame
+    # The same without ``whole_row``, stored, and with identical rows counted as ``repeats``.
+    keys: DataFrame
+    # Each source's ``source_size``, ``target``, ``tilt``, and the ``draws`` of its two halves.
+    sources: DataFrame
+    max_copies: int
+
+    def plan(self) -> DataFrame:
+        """``(doc_id, size, source_size, target, taken, source, rate, copies)`` for every row.
+
+        Identical rows are each reported, and share their copies as evenly as they can.
+        """
+        each, spare = "copies DIV repeats", "copies % repeats"
+        shares = self._rounded(self.keys).selectExpr(
+            *("doc_id", "size", "source_size", "target", "stratum.name AS source", "rate"),
+            f"stack(2, {each}, repeats - {spare}, {each} + 1, {spare}) AS (share, copies)",
+        )
+        return expand_copies(shares.filter("copies > 0")).selectExpr(
+            *("doc_id", "size", "source_size", "target", "share * size AS taken"),
+            *("source", "rate", "int(share) AS copies"),
+        )
+
+    def documents(self) -> DataFrame:
+        """Each row, unchanged, as often as the `plan` says.
+
+        Rows are copied where they are read. Only those that occur twice in the table are shuffled,
+        unless they or the sources are too many to broadcast, which Spark tells from their size.
+        """
+        repeated = stage_as_table(self.keys.filter("repeats > 1").select("row_key", "repeats"))
+        single = lookup(self.rows, repeated, "row_key", how="left_anti")
+        copied = self._rounded(single.withColumn("repeats", F.lit(1))).selectExpr(
+            "whole_row", "explode(array_repeat(0, int(copies)))"
+        )
+        merged = lookup(self.rows, repeated, "row_key", how="inner").dropDuplicates(["row_key"])
+        spread = expand_copies(self._rounded(merged)[["whole_row", "copies"]].filter("copies > 0"))
+        return copied.select("whole_row").union(spread).select("whole_row.*")
+
+    def _rounded(self, rows: DataFrame) -> DataFrame:
+        rated = _rated(rows, self.sources, self.max_copies)
+        return rated.withColumn("copies", F.expr(_copies(f"draws[{_HALF}]")))
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -39,53 +92,43 @@ def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     return ranked.select(F.col("stratum.name").alias("source"), weight.alias("weight"))
 
 
-def plan_mixture(
+def balance_sources(
     docs: DataFrame,
     weights: DataFrame,
     scale: float = 1.0,
     max_copies: int = 2,
     size: Column | None = None,
     seed: int = 0,
-) -> DataFrame:
+) -> Mixture:
     """Decide how often the mixture takes each row.
 
     The sources share ``scale`` times the corpus's size by ``weights(source, weight)``. A target
     stops at ``max_copies`` times its source, and the excess is reshared among the others. ``size``
-    is a document's number of tokens, by default its words. What a source yields misses its target
-    by less than its longest document.
+    is a document's number of tokens, by default its words. A row's copies are its rate rounded up
+    or down. A source of many documents misses its target by about a thousandth of what a single
+    random rounding would.
 
-    Gives ``(doc_id, size, source_size, target, taken, source, rate, copies, row_key)`` for every
-    row, repeated ones and those without an id too. Null is a source like any other. A source
+    Repeated rows and those without an id all count. Null is a source like any other. A source
     without a positive weight is left out, and repeated weights add up. Null and empty texts have
     size 0 and are taken once, unless their source's target is 0. An empty table gives no rows.
     """
     if scale < 0 or max_copies < 1:
         raise ValueError("scale cannot be negative, and max_copies must be at least 1")
     tokens = word_count() if size is None else F.greatest(size.cast("long"), F.lit(0))
-    rows = stage(
-        docs.select(
-            "doc_id",
-            source_key().alias("stratum"),
-            tokens.alias("size"),
-            F.xxhash64(F.lit(seed), "doc_id").alias("luck"),
-            row_key(docs).alias("row_key"),
-            F.monotonically_increasing_id().alias("repeat"),
-        )
-    )
-    histogram = stage(rows.groupBy("stratum", "size").count())
+    rows = docs.select(
+        "doc_id",
+        source_key().alias("stratum"),
+        tokens.alias("size"),
+        row_key(docs).alias("row_key"),
+        F.struct("*").alias("whole_row"),
+    ).withColumn("luck", F.xxhash64(F.lit(seed), "row_key"))
+    described = rows.drop("whole_row")
+    keys = stage(described.groupBy(described.columns).agg(F.count("*").alias("repeats")))
+    histogram = stage(keys.groupBy("stratum", "size").agg(F.sum("repeats").alias("count")))
     targets = _share_out(_sources(histogram, weights), scale, max_copies)
     balanced = _balance(histogram, targets, max_copies)
-    drawn = _with_best_draw(_rated(histogram, balanced, max_copies), seed)
-    return _round_into_copies(_rated(rows, drawn, max_copies), seed).selectExpr(
-        *("doc_id", "size", "source_size", "target", "copies * size AS taken"),
-        *("stratum.name AS source", "rate", "copies", "row_key"),
-    )
-
-
-def apply_mixture(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row, unchanged, as often as the `plan_mixture` of these rows says."""
-    copies = plan.select(F.explode(F.array_repeat("row_key", F.col("copies"))).alias("row_key"))
-    return restore_rows(docs, copies)
+    sources = stage_as_table(_with_best_draws(_rated(keys, balanced, max_copies)))
+    return Mixture(rows, keys, sources, max_copies)
 
 
 def _sources(histogram: DataFrame, weights: DataFrame) -> DataFrame:
@@ -151,7 +194,8 @@ def _balance(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataF
         )
         solved.append(measured.filter(is_balanced))
         if measured.filter(~is_balanced).isEmpty():
-            return stage(union_all(part.select(*_BALANCED) for part in solved).hint("rebalance"))
+            tilts = union_all(part.select(*_BALANCED) for part in solved)
+            return stage_as_table(tilts.hint("rebalance"))
         bracketed = measured.filter(~is_balanced).withColumns(
             {
                 "low": F.expr("if(surplus < 0, tilt, low)"),
@@ -169,39 +213,20 @@ def _rated(rows: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
     return rated.withColumn("steps", F.round(F.col("rate") * STEPS_PER_COPY).cast("long"))
 
 
-def _round_into_copies(rated: DataFrame, seed: int) -> DataFrame:
-    """Round systematically along each source's documents in order of size.
+def _with_best_draws(rated: DataFrame) -> DataFrame:
+    """Each source with the ``draws`` of its halves that together come nearest to its target."""
 
-    A document gets an extra copy where the running sum of fractional rates, from a random start,
-    passes a whole number. That happens with its own fraction's probability, while the errors of
-    neighbours, which are of similar size, cancel.
-    """
-    order = ["size", "luck", "row_key", "repeat"]
-    summed = sums_before(rated, ["stratum"], order, carry=F.col("steps") % STEPS_PER_COPY)
-    return summed.withColumn("copies", _copies("steps", "draw", seed).cast("int"))
+    def yields(half: int) -> Column:
+        sums = (f"sum(if({_HALF} = {half}, {_copies(draw)} * size, 0))" for draw in range(DRAWS))
+        return F.expr(f"array({', '.join(sums)}) AS half_{half}")
 
+    pairing = "(abs(a + b - target) AS miss, array(i, j) AS draws)"
+    misses = f"flatten(transform(half_0, (a, i) -> transform(half_1, (b, j) -> {pairing})))"
+    tried = rated.groupBy(*_BALANCED).agg(yields(0), yields(1))
+    return tried.selectExpr(*_BALANCED, f"array_min({misses}).draws AS draws")
 
-def _with_best_draw(rated_histogram: DataFrame, seed: int) -> DataFrame:
-    """Each source with the ``draw`` of random starts under which it comes nearest to its target.
 
-    Documents of one size are neighbours in the rounding, so the histogram alone tells how many
-    copies they get together, and all draws are tried in one aggregation without the documents.
-    """
-    steps = "steps * count"
-    carry = F.expr(steps) % STEPS_PER_COPY
-    summed = sums_before(rated_histogram, ["stratum"], ["size"], carry=carry)
-    yields = (F.sum(_copies(steps, str(draw), seed) * F.col("size")) for draw in range(DRAWS))
-    tried = summed.groupBy(*_BALANCED).agg(F.array(*yields).alias("yields"))
-    misses = "transform(yields, (tokens, draw) -> (abs(tokens - target) AS miss, draw AS draw))"
-    return stage(tried.selectExpr(*_BALANCED, f"array_min({misses}).draw AS draw"))
-
-
-def _copies(steps: str, draw: str, seed: int) -> Column:
-    """How many whole copies the running sum passes when these steps are added to ``carry``.
-
-    Draw 0 has one start for a whole source, and so misses by less than its longest document. The
-    others start anew whenever the size doubles, which gives many different totals to choose from.
-    """
-    octave = f"if({draw} = 0, 0, floor(log2(size + 0.5D)))"
-    start = f"pmod(xxhash64({seed}, stratum, {draw}, {octave}), {STEPS_PER_COPY})"
-    return F.expr(f"((carry + {start}) % {STEPS_PER_COPY} + {steps}) DIV {STEPS_PER_COPY}")
+def _copies(draw: int | str) -> str:
+    """The copies of a row and its repeats together, rounded up with their fraction's chance."""
+    lot = f"pmod(xxhash64(luck, {draw}), {STEPS_PER_COPY})"
+    return f"((steps * repeats + {lot}) DIV {STEPS_PER_COPY})"

@@ -60,7 +60,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Tell how many words the training mixture takes from every document."""
-    return mixture_plan(read_table(spark, folder, "documents")).drop("row_key")
+    return training_mixture(read_table(spark, folder, "documents")).plan()
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,9 +113,9 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     return fit_toxicity(docs, _training_labels(spark, folder, "toxic"))
 
 
-def mixture_plan(docs: DataFrame) -> DataFrame:
+def training_mixture(docs: DataFrame) -> mixing.Mixture:
     weights = mixing.repeating_weights(docs, SOURCE_WEIGHTS)
-    return mixing.plan_mixture(docs, weights, MIXTURE_SCALE, MAX_COPIES)
+    return mixing.balance_sources(docs, weights, MIXTURE_SCALE, MAX_COPIES)
 
 
 def round_trip(docs: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from earnmark.llm.mixing import apply_mixture, plan_mixture
-from earnmark.llm.queries import mixture_plan, source_mixture
+from earnmark.llm.corpus import read_table
+from earnmark.llm.mixing import balance_sources
+from earnmark.llm.queries import source_mixture, training_mixture
 from tests.helpers import bag, configured
 from tests.llm.helpers import MANY_SLICES, ODD_ROWS, assert_columns_kept, documents, table
 
@@ -62,7 +63,7 @@ def test_small_sources_with_long_documents_come_close_to_their_targets(spark):
     luck = random.Random(0)
     rows = [(n, "w " * int(luck.lognormvariate(5.5, 0.9)), f"s{n % 12}") for n in range(480)]
     taken = Counter()
-    for row in mixture_plan(documents(spark, rows)).collect():
+    for row in training_mixture(documents(spark, rows)).plan().collect():
         taken[row.source] += row.taken
     assert taken == pytest.approx(plain_targets(rows), rel=0.01)
 
@@ -74,13 +75,14 @@ def test_odd_rows_are_mixed_alike_under_any_partitioning(spark):
     rows = [(n, "w " * luck.randrange(2000), luck.choice(sources)) for n in range(300)]
     rows += [*ODD_ROWS, *[(7, "a hot repeated row", "a")] * 100, (8, None, "wordless")]
     docs = documents(spark, rows)
-    plan = mixture_plan(docs)
-    decisions = plan.collect()
+    mixture = training_mixture(docs)
+    decisions = mixture.plan().collect()
     assert_balanced(decisions, plain_targets(rows), cap=2)
     with configured(spark, MANY_SLICES):
-        assert bag(mixture_plan(documents(spark, rows[::-1])).collect()) == bag(decisions)
+        again = training_mixture(documents(spark, rows[::-1])).plan()
+        assert bag(again.collect()) == bag(decisions)
 
-    mixed = apply_mixture(docs, plan)
+    mixed = mixture.documents()
     wanted = bag((r.doc_id, r.size, r.source) for r in decisions for _ in range(r.copies))
     assert bag((row.doc_id, size_of(row.text), row.source) for row in mixed.collect()) == wanted
     assert_columns_kept(mixed, docs)
@@ -91,9 +93,29 @@ def test_own_weights_and_sizes_reach_extreme_targets(spark):
     rows = [(size, None, source) for source in ("most", "least", "unlisted") for size in sizes]
     shares = [("most", 39_998), ("least", 1), ("least", 1), ("absent", 5)]
     weights = table(spark, shares, source=pa.string(), weight=pa.int64())
-    plan = plan_mixture(documents(spark, rows), weights, 4 / 3, 4, size=F.col("doc_id"))
+    plan = balance_sources(documents(spark, rows), weights, 4 / 3, 4, size=F.col("doc_id")).plan()
     assert_balanced(plan.collect(), {"most": 39_998, "least": 2, "unlisted": 0}, cap=4)
 
 
+def test_a_source_that_is_one_repeated_row_still_meets_its_target(spark):
+    row = ("1L AS doc_id", "'the same row' AS text", "'a' AS source")
+    mixture = training_mixture(spark.range(30_000).selectExpr(*row))
+    assert bag(mixture.plan().select("copies").collect()) == {(1,): 15_000, (2,): 15_000}
+    assert mixture.documents().count() == 45_000
+
+
+def test_texts_are_read_once_and_not_shuffled(spark, supplied):
+    mixture = training_mixture(read_table(spark, supplied, "documents"))
+    # The sources fit within this size for a broadcast, and the documents do not.
+    options = {"spark.sql.autoBroadcastJoinThreshold": "64k", "spark.sql.maxPlanStringLength": "1m"}
+    with configured(spark, options):
+        mixed = mixture.documents()
+        taken = Counter(row.doc_id for row in mixed.collect())
+        plan = mixed._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert taken == Counter(dict(mixture.plan().select("doc_id", "copies").collect()))
+    assert plan.count("FileScan parquet [doc_id") == 1 and "ShuffleQueryStage" not in plan, plan
+
+
 def test_empty_table_gives_no_rows(spark):
-    assert mixture_plan(documents(spark, [])).isEmpty()
+    mixture = training_mixture(documents(spark, []))
+    assert mixture.plan().isEmpty() and mixture.documents().isEmpty()
