@@ -31,6 +31,27 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), values)
 
 
+def binary_array(content: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Bytes cut into values of the given lengths."""
+    offsets = pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(content)])
+
+
+def joined(values: pa.Array) -> np.ndarray:
+    """The bytes of some values end to end. None of them may be null."""
+    values = values.cast(pa.binary())
+    _, offsets, content = values.buffers()
+    first, last = np.frombuffer(offsets, np.int32)[[values.offset, values.offset + len(values)]]
+    return np.frombuffer(content or b"", np.uint8)[first:last]
+
+
+def unfold(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For items that come in groups of these sizes: each item's group, and its place in it."""
+    counts = counts.astype(np.int64)
+    group = np.repeat(np.arange(len(counts)), counts)
+    return group, np.arange(len(group)) - (np.cumsum(counts) - counts)[group]
+
+
 def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
     encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(seed)), np.uint64, len(strings))
