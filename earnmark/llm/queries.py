@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.llm import exact_dedup, mixing, pieces, pii, sharding, simhash, token_counts
+from earnmark.llm.alignment import alignment_statistics
 from earnmark.llm.corpus import read_table, text_or_empty
 from earnmark.llm.examples import is_held_out
+from earnmark.llm.manifest import build_manifest
 from earnmark.llm.neighbours import nearest_neighbours
 from earnmark.llm.quality import fit_quality
+from earnmark.llm.substring_dedup import remove_repeats
 from earnmark.llm.toxicity import ToxicityModel, fit_toxicity
+from earnmark.llm.vocabularies import ByteLevelTokenizer, PieceTokenizer, tokenizer_file
 from earnmark.runtime import stage
 
 QUALITY_THRESHOLD = 0.3
@@ -25,6 +29,8 @@ MAX_COPIES = 2
 SHARDS = 24
 RECORD_OVERHEAD_BYTES = 8
 COUNTED_PII = ("email", "ip", "card", "phone")
+REPEAT_BYTES = 50
+BYTE_LEVEL_MODEL = "byte_bpe_50k.json"
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,6 +114,31 @@ def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts.length_histogram(read_table(spark, folder, "documents"), length)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut from every document the passages that an earlier one has, and tell what is left."""
+    return remove_repeats(read_table(spark, folder, "documents"), REPEAT_BYTES).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - octet_length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and weigh their links."""
+    a = ByteLevelTokenizer.load(tokenizer_file(BYTE_LEVEL_MODEL, tokenizer_folder))
+    b = PieceTokenizer.load(tokenizer_file(pieces.DEFAULT_MODEL, tokenizer_folder))
+    return alignment_statistics(read_table(spark, folder, "documents"), a, b)
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Commit to all documents with one root, and give each the proof that it belongs."""
+    return build_manifest(read_table(spark, folder, "documents"))
+
+
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     docs = read_table(spark, folder, "documents")
     return fit_toxicity(docs, _training_labels(spark, folder, "toxic"))
