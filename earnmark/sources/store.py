@@ -89,6 +89,10 @@ class StoredTable:
     def holds(self, label: str) -> bool:
         return any(commit.label == label for commit in self._commits)
 
+    def is_stale(self) -> bool:
+        """Whether another job has begun a write since this table was opened."""
+        return bool(self._list(Commit(self._last_number + 1, "*", "").folder))
+
     def current_folders(self) -> list[str]:
         """The folders that make up the table. Data files anywhere else are history."""
         return list(map(self._folder, self._current()))
@@ -98,7 +102,7 @@ class StoredTable:
         return self._write(rows, _REPLACE, label)
 
     def append(self, rows: DataFrame, label: str = "") -> StoredTable:
-        """Add rows. In a keyed table their keys must never have been stored before."""
+        """Add rows. In a keyed table their keys must not be in the table."""
         return self._write(rows, _APPEND, label)
 
     def upsert(self, rows: DataFrame, label: str = "", delete_if: str = "false") -> StoredTable:
@@ -109,7 +113,7 @@ class StoredTable:
         return self.merge(rows.selectExpr("*", change), label)
 
     def merge(self, changes: DataFrame, label: str = "") -> StoredTable:
-        """Store one ``change`` per key: 'update', 'delete', or 'insert' for a key never stored.
+        """Store one ``change`` per key: 'update', 'delete', or 'insert' for a key that is absent.
 
         Only the changes are written. They are merged on reading, at no cost for the inserts.
         """
@@ -130,6 +134,13 @@ class StoredTable:
         pieces = [(commit, part) for commit in commits for part in self._ranges[commit]]
         return self._scan(pieces).drop("change", "commit")
 
+    def written_after(self, version: int) -> DataFrame:
+        """The rows of all later writes, each with the ``version`` that it made."""
+        commits = [c for c in self._commits if c.number > version and c.kind != _COMPACT]
+        rows = self._scan([(commit, part) for commit in commits for part in self._ranges[commit]])
+        number = F.substring_index("commit", ".", 1).cast("int")
+        return rows.withColumn("version", number).drop("change", "commit")
+
     def _list(self, pattern: str) -> list[Commit]:
         return sorted(Commit.at(path) for path in matching_paths(self.spark, self.path, pattern))
 
@@ -162,9 +173,9 @@ class StoredTable:
         self.schema = self.schema or _ddl(rows)
         if label and self.holds(label):
             return self
-        commit = Commit(self._last_number + 1, kind, label)
-        if self._list(Commit(commit.number, "*", "").folder):
+        if self.is_stale():
             raise ConcurrentWrite(f"another job has written to {self.path} meanwhile")
+        commit = Commit(self._last_number + 1, kind, label)
         self._last_number = commit.number
         ranges = {"id_range": self._range()} if self.range_by else {}
         layout = [*ranges, *self.partition_by]
@@ -190,7 +201,10 @@ class StoredTable:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
         ranked = revisions.withColumn("age", F.row_number().over(newest_first))
         updated = ranked.filter("age = 1 AND change = 'update'").drop("age")
-        return updated.unionByName(originals.join(revisions, list(self.key), "left_anti"))
+        same_key = (f"original.`{name}` = revision.`{name}`" for name in self.key)
+        is_revised = F.expr(" AND ".join([*same_key, "original.commit < revision.commit"]))
+        untouched = originals.alias("original").join(revisions.alias("revision"), is_revised, "anti")
+        return updated.unionByName(untouched)
 
     def _scan(self, pieces: list[Piece], ids: DataFrame | None = None) -> DataFrame:
         self.schema = self.schema or self._stored_schema()

@@ -103,3 +103,10 @@ def test_earlier_generation_comes_back_if_the_new_one_cannot_move_in(
     with pytest.raises(OSError):
         publish(rows("(2, 20)"), output, "prices")
     assert plain(published) == [(1, 10)]
+
+
+def test_removed_key_can_be_inserted_again(open_table, rows):
+    prices = open_table(key=["id"]).append(rows("(1, 10), (2, 20)"))
+    prices.upsert(rows("(1, 11)")).upsert(rows("(1, 0)"), delete_if="true").append(rows("(1, 12)"))
+    assert plain(prices.read()) == [(1, 12), (2, 20)]
+    assert plain(prices.written_after(2)) == [(1, 0, 3), (1, 12, 4)]
