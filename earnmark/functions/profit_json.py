@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from earnmark.functions import ColumnOrName, as_column
 from earnmark.functions.money import REVENUE
 
-_SPACE = r"[ \t\r\n]*+"
+JSON_SPACE = r"[ \t\r\n]*+"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 # From the end of the last match, over whole strings, up to the next member that is a number.
-_NEXT_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!{_SPACE}-?[0-9]))*+:{_SPACE})({_NUMBER})'
+_NEXT_NUMBER = (
+    rf'\G((?:{JSON_STRING}|[^":]++|:(?!{JSON_SPACE}-?[0-9]))*+:{JSON_SPACE})({_NUMBER})'
+)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -41,7 +43,8 @@ def member_value(members: ColumnOrName, key: Column) -> Column:
 
 def bare_number(body: ColumnOrName) -> Column:
     """The text of a body that is nothing but a JSON number, else null."""
-    return F.nullif(F.regexp_extract(body, rf"\A{_SPACE}({_NUMBER}){_SPACE}\z", 1), F.lit(""))
+    number = F.regexp_extract(body, rf"\A{JSON_SPACE}({_NUMBER}){JSON_SPACE}\z", 1)
+    return F.nullif(number, F.lit(""))
 
 
 def json_amount(text: ColumnOrName) -> Column:

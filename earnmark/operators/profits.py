@@ -17,19 +17,10 @@ PROFIT_KEYS = ("data", "profit", "labProfit", "result")
 FAILED_MARK = "NA"
 
 
-def parse_cache_files(files: DataFrame) -> DataFrame:
-    """Add the ``members`` of each file's ``body``, null where the file is malformed."""
-    return files.withColumn("members", json_members("body"))
-
-
-def latest_cache_entries(parsed_files: DataFrame) -> DataFrame:
+def latest_cache_entries(members: DataFrame) -> DataFrame:
     """One entry per barcode: its last occurrence in the file with the highest ``file_id``."""
-    # An inner explode would make Spark parse each file twice more, just to skip the empty ones.
-    latest = (
-        parsed_files.selectExpr("file_id", "posexplode_outer(members) AS (place, member)")
-        .filter("place IS NOT NULL")
-        .groupBy(F.col("member.key").alias("barcode"))
-        .agg(F.max_by("member.value", F.struct("file_id", "place")).alias("value"))
+    latest = members.groupBy(F.col("member.key").alias("barcode")).agg(
+        F.max_by("member.value", F.struct("file_id", "place")).alias("value")
     )
     return latest.select(
         "barcode",

@@ -126,7 +126,7 @@ class Payout:
 
     @computed_once
     def profit_cache(self) -> ProfitCache:
-        return ProfitCache(self.tables, self.store, self.settings).saved()
+        return ProfitCache(self.tables, self.store, self.settings)
 
     @computed_once
     def profits(self) -> DataFrame:

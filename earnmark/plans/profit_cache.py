@@ -1,4 +1,4 @@
-"""The saved table of partner profits, and the jobs that fill and repair it."""
+"""The saved table of partner profits, and the jobs that fill, repair and account for it."""
 
 from __future__ import annotations
 
@@ -7,17 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earnmark.functions.money import REVENUE
+from earnmark.functions.text import first_label
 from earnmark.operators.keys import restrict_to
 from earnmark.operators.orders import is_partner, partner_sales
-from earnmark.operators.profits import (
-    barcode_usage,
-    latest_cache_entries,
-    parse_cache_files,
-    parse_replies,
-)
-from earnmark.runtime import computed_once, run_together, stage
+from earnmark.operators.profits import barcode_usage, latest_cache_entries, parse_replies
+from earnmark.runtime import run_together, stage
 from earnmark.settings import DEFAULTS, Settings
-from earnmark.sources.files import read_cache_files
+from earnmark.sources.cache_files import FolderFiles, PayloadFiles
+from earnmark.sources.files import exists, touch
 from earnmark.sources.profit_service import (
     CALL_SCHEMA,
     LiveService,
@@ -29,25 +27,28 @@ from earnmark.sources.store import Store
 from earnmark.sources.tables import Tables
 
 _ENTRY = ("barcode", "profit", "failed")
-# ``fetched``: the entry came from the service and not from a file. ``retried``: it had failed
-# and was asked about again. ``calls``: what its latest lookup took.
+_OUTCOME = f"profit: {REVENUE}, failed: boolean"
+# ``fetched``: no file holds the barcode. ``retried``: it had failed and was asked about again.
+# ``calls``: what that lookup took. ``shelved``: an answer of the service that a file outranks.
+# ``before``: the entry as it stood before this row was written.
 _SCHEMA = (
-    "barcode string, profit decimal(22,8), failed boolean,"
-    " fetched boolean, retried boolean, calls int"
+    f"barcode string, profit {REVENUE}, failed boolean, fetched boolean, retried boolean, calls int,"
+    f" shelved struct<{_OUTCOME}, retried: boolean, calls: int>,"
+    f" before struct<{_OUTCOME}, fetched: boolean>"
 )
 
 
-def cache_files(tables: Tables, settings: Settings) -> DataFrame:
+def cache_files(tables: Tables, settings: Settings) -> FolderFiles | PayloadFiles:
     """The JSON files saved by earlier runs, from their folder or from the payloads."""
     if settings.cache_files:
-        return read_cache_files(tables.spark, settings.cache_files)
+        return FolderFiles(tables.spark, settings.cache_files)
     saved = tables.profit_payloads.filter("origin = 'cache'")
-    return saved.selectExpr("payload_id AS file_id", "body")
+    return PayloadFiles(saved.selectExpr("payload_id AS file_id", "body"))
 
 
 def filed_profits(tables: Tables, settings: Settings) -> DataFrame:
     """What the cache files say about each barcode."""
-    return latest_cache_entries(parse_cache_files(cache_files(tables, settings)))
+    return latest_cache_entries(cache_files(tables, settings).members())
 
 
 def recorded_replies(tables: Tables) -> DataFrame:
@@ -62,19 +63,70 @@ def profit_service(tables: Tables, store: Store, settings: Settings, errand: str
     return LiveService(settings.fetch, settings.lookup, journal)
 
 
+def _origins(entries: DataFrame) -> DataFrame:
+    """What lies behind stored entries: the files' word (``filed``) and the service's ``answer``."""
+    return entries.selectExpr(
+        "barcode",
+        "if(fetched, NULL, struct(if(retried, NULL, profit) AS profit, retried OR failed AS failed))"
+        " AS filed",
+        "if(fetched OR retried, struct(profit, failed, retried, calls), shelved) AS answer",
+        "struct(profit, failed, fetched) AS before",
+    )
+
+
+def _in_force(origins: DataFrame) -> DataFrame:
+    """The entries that follow from their origins, each with the ``change`` that stores it."""
+    answer_applies = F.expr("filed IS NULL OR (filed.failed AND answer.retried) IS TRUE")
+    from_file = F.expr("struct(filed.profit, filed.failed, false AS retried, 0 AS calls)")
+    entry = F.when(answer_applies, F.col("answer")).otherwise(from_file)
+    return origins.select(
+        "barcode",
+        *(entry[name].alias(name) for name in ("profit", "failed", "retried", "calls")),
+        F.when(entry.isNotNull(), F.isnull("filed")).alias("fetched"),
+        F.when(~answer_applies, F.col("answer")).alias("shelved"),
+        "before",
+        first_label({"delete": entry.isNull(), "insert": F.isnull("before")}, "update").alias(
+            "change"
+        ),
+    )
+
+
 class ProfitCache:
-    """Barcode to profit or failure. It starts from the cache files, and nothing in it expires."""
+    """Barcode to profit or failure, as the cache files and the saved lookups have it now.
+
+    A file outranks the service, whose saved answer applies again once no file holds the barcode.
+    Only a retry outranks a failure in a file. Nothing expires by age.
+
+    Each save is one write of the changed entries with their earlier values, so the table is its own
+    change log and a stop leaves it either old or new. An empty marker then records that this version
+    agrees with files of this content. Without that marker, files and table are compared again.
+    """
 
     def __init__(self, tables: Tables, store: Store, settings: Settings):
         self._tables, self._store, self._settings = tables, store, settings
-        self._table = store.table("profit_cache", schema=_SCHEMA, key=["barcode"])
+        self._open_files()
+        self._open_table()
+
+    @property
+    def version(self) -> int:
+        return self._table.version()
+
+    def caught_up(self) -> ProfitCache:
+        """This cache, after a look at the listings for what others have changed meanwhile."""
+        files_changed = self.files.stamps() != self._stamps
+        if files_changed:
+            self._open_files()
+        if files_changed or self._table.is_stale():
+            self._open_table()
+        return self
 
     def entries(self) -> DataFrame:
-        """The saved entries, with those of cache files that have not been imported yet."""
-        if self._table.holds(self._files_label):
-            return self._table.read()
-        news = self._news_from_files()
-        return self._table.read().join(news, "barcode", "left_anti").unionByName(news)
+        """The entries in force, with what the files have changed even if that is not saved yet."""
+        entries = self._table.read()
+        if self._unsaved is not None:
+            changed = _in_force(self._unsaved).filter("change != 'delete'").drop("change")
+            entries = entries.join(self._unsaved, "barcode", "left_anti").unionByName(changed)
+        return entries.drop("shelved", "before")
 
     def entries_for(self, orders: DataFrame) -> DataFrame:
         return restrict_to(self.entries(), barcode_usage(orders), "barcode")
@@ -83,50 +135,79 @@ class ProfitCache:
         """The orders' barcodes that have no entry. A cached failure counts as an entry."""
         return barcode_usage(orders).join(self.entries_for(orders), "barcode", "left_anti")
 
+    def changes(self, after_version: int = 0) -> DataFrame:
+        """The log of the later saves: each barcode whose entry came, went or changed."""
+        after = F.when(F.isnotnull("fetched"), F.struct("profit", "failed", "fetched"))
+        kind = first_label({"insert": F.isnull("before"), "delete": after.isNull()}, "update")
+        fields = ("profit", "failed", "fetched")
+        return (
+            self._table.written_after(after_version)
+            .filter(~after.eqNullSafe(F.col("before")))
+            .select(
+                *("version", "barcode", kind.alias("change_kind")),
+                *(F.col("before")[name].alias(f"old_{name}") for name in fields),
+                *(F.col(name).alias(f"new_{name}") for name in fields),
+            )
+        )
+
     def saved(self) -> ProfitCache:
-        """This cache, after the files have been imported if any of them is new or changed."""
-        if not self._table.holds(self._files_label):
-            self._table.upsert(self._news_from_files(), self._files_label)
-        return self
+        """This cache, after what the files have added, changed or withdrawn is stored."""
+        return self._save(self._unsaved)
 
     def refreshed(self, orders: DataFrame) -> ProfitCache:
-        """This cache, after the orders' barcodes that had no entry are looked up and saved."""
-        lacking = stage(self.saved().lacking(orders))
-        if not lacking.isEmpty():
-            fetched = (*_ENTRY, "true AS fetched", "false AS retried", "calls")
-            self._table.append(self._look_up(lacking).selectExpr(*fetched))
-        return self
+        """This cache, saved together with lookups of the orders' barcodes that had no entry."""
+        lacking = stage(self.lacking(orders))
+        if lacking.isEmpty():
+            return self.saved()
+        unsaved = _origins(self._table.read()).limit(0) if self._unsaved is None else self._unsaved
+        is_gone = F.expr("filed IS NULL AND answer IS NULL")
+        answers = self._look_up(lacking, is_retry=False)
+        answered = unsaved.filter(is_gone).drop("answer").join(answers, "barcode", "full")
+        return self._save(unsaved.filter(~is_gone).unionByName(answered))
 
     def retry_failures(self) -> DataFrame:
         """Ask again about every failed entry and save the answers. Returns all entries."""
-        failures = self.saved().entries().filter("failed").select("barcode", "fetched")
-        outcomes = self._look_up(failures).join(failures, "barcode")
-        self._table.upsert(outcomes.selectExpr(*_ENTRY, "fetched", "true AS retried", "calls"))
-        return self._table.read()
-
-    @computed_once
-    def _files_label(self) -> str:
-        """Names the files by their content, which takes a scan but no parsing."""
-        checksum = "sum(CAST(xxhash64(file_id, body) AS decimal(28,0)))"
-        return f"files_{cache_files(self._tables, self._settings).selectExpr(checksum).first()[0]}"
-
-    def _news_from_files(self) -> DataFrame:
-        """The files' entries that are not saved as such, unless the service has answered since."""
-        filed, saved = filed_profits(self._tables, self._settings), self._table.read()
-        is_known = F.expr(
-            "filed.barcode = saved.barcode AND (saved.fetched OR saved.retried"
-            " OR filed.profit <=> saved.profit AND filed.failed = saved.failed)"
-        )
-        news = filed.alias("filed").join(saved.alias("saved"), is_known, "left_anti")
-        return news.selectExpr(*_ENTRY, "false AS fetched", "false AS retried", "0 AS calls")
+        failures = _origins(self.saved()._table.read().filter("failed")).drop("answer")
+        return self._save(failures.join(self._look_up(failures, is_retry=True), "barcode")).entries()
+
+    def _open_files(self) -> None:
+        self.files = cache_files(self._tables, self._settings)
+        self._stamps, self._fingerprint = self.files.stamps(), self.files.fingerprint()
+
+    def _open_table(self) -> None:
+        self._table = self._store.table("profit_cache", schema=_SCHEMA, key=["barcode"])
+        # The origins of the entries on which files and table disagree, if there are any.
+        self._unsaved: DataFrame | None = None
+        if not exists(self._store.spark, self._marker()):
+            filed = latest_cache_entries(self.files.members())
+            differences = stage(
+                _origins(self._table.read())
+                .join(filed.selectExpr("barcode", "struct(profit, failed) AS now"), "barcode", "full")
+                .filter("filed IS DISTINCT FROM now")
+                .selectExpr("barcode", "now AS filed", "answer", "before")
+            )
+            self._unsaved = None if differences.isEmpty() else differences
+
+    def _marker(self) -> str:
+        return self._store.path("profit_cache_states", f"{self.version:09d}_{self._fingerprint}")
+
+    def _save(self, origins: DataFrame | None) -> ProfitCache:
+        if origins is not None:
+            self._table.merge(_in_force(origins))
+        self._unsaved = None
+        # Files that changed while they were read may not be those of the fingerprint.
+        if self.files.stamps() == self._stamps:
+            touch(self._store.spark, self._marker())
+        return self
 
-    def _look_up(self, barcodes: DataFrame) -> DataFrame:
+    def _look_up(self, barcodes: DataFrame, is_retry: bool) -> DataFrame:
         # A run that stops before it saves finds the cache at the same version, and so resumes.
-        errand = f"after-cache-{self._table.version()}"
+        errand = f"after-cache-{self.version}"
         of_barcodes = partial(restrict_to, rows=barcodes, key="barcode")
         tables = self._tables.narrowed(profit_payloads=of_barcodes)
         service = profit_service(tables, self._store, self._settings, errand)
-        return service.look_up(barcodes.select("barcode"))
+        answer = F.struct("profit", "failed", F.lit(is_retry).alias("retried"), "calls")
+        return service.look_up(barcodes.select("barcode")).select("barcode", answer.alias("answer"))
 
 
 def profit_cache_import(
@@ -136,15 +217,11 @@ def profit_cache_import(
 
     Returns the files' own entries, whatever lookups have since put in the table.
     """
-    tables, store = Tables(spark, source, settings), Store(spark, settings.output)
-    files = parse_cache_files(cache_files(tables, settings))
-    malformed = files.filter("members IS NULL").drop("members")
-    run_together(
-        spark,
-        ProfitCache(tables, store, settings).saved,
-        partial(publish, malformed, store, "quarantine", "cache_files"),
-    )
-    return latest_cache_entries(files)
+    store = Store(spark, settings.output)
+    cache = ProfitCache(Tables(spark, source, settings), store, settings)
+    set_aside = partial(publish, cache.files.malformed(), store, "quarantine", "cache_files")
+    run_together(spark, cache.saved, set_aside)
+    return latest_cache_entries(cache.files.members())
 
 
 def profit_reply_parse(
@@ -168,10 +245,31 @@ def profit_cache_refresh(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Bring the cache up to date for the month's partner orders, and return all of it."""
+    cache, sales = _cache_and_sales(spark, source, settings)
+    return cache.refreshed(sales).entries().select(*_ENTRY, "fetched", "calls")
+
+
+def profit_cache_sync(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Bring the cache in step with its files and the month's orders, and return what changed."""
+    cache, sales = _cache_and_sales(spark, source, settings)
+    version = cache.version
+    return cache.refreshed(sales).changes(version)
+
+
+def profit_cache_log(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, after_version: int = 0
+) -> DataFrame:
+    """List every change that any job has saved to the cache, to trace a profit that was paid on."""
+    tables, store = Tables(spark, source, settings), Store(spark, settings.output)
+    return ProfitCache(tables, store, settings).changes(after_version)
+
+
+def _cache_and_sales(
+    spark: SparkSession, source: str, settings: Settings
+) -> tuple[ProfitCache, DataFrame]:
     tables, store = Tables(spark, source, settings), Store(spark, settings.output)
     sales = partner_sales(tables.order_header, tables.exclusion_lists, settings, [settings.month])
-    cache = ProfitCache(tables, store, settings).refreshed(sales)
-    return cache.entries().select(*_ENTRY, "fetched", "calls")
+    return ProfitCache(tables, store, settings), sales
 
 
 def profit_cache_profile(

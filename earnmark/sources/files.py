@@ -6,9 +6,6 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from earnmark.runtime import empty_frame
 
 
 def _locate(spark: SparkSession, path: str):
@@ -54,13 +51,17 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a pattern. A missing folder has none."""
-    file_system, location = _locate(spark, f"{literal_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return [status.getPath().toString() for status in _matching(spark, folder, pattern)]
+
 
+def file_stamps(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, int, int]]:
+    """The name, size and time of the last change of each matching file."""
+    return sorted(
+        (status.getPath().getName(), status.getLen(), status.getModificationTime())
+        for status in _matching(spark, folder, pattern)
+    )
 
-def read_cache_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``*.json`` file, ranked by name. A missing folder has no files."""
-    if not matching_paths(spark, folder, "."):
-        return empty_frame(spark, "file_id string, body string")
-    files = spark.read.text(literal_glob(folder), wholetext=True, pathGlobFilter="*.json")
-    return files.select(F.col("_metadata.file_name").alias("file_id"), F.col("value").alias("body"))
+
+def _matching(spark: SparkSession, folder: str, pattern: str):
+    file_system, location = _locate(spark, f"{literal_glob(folder)}/{pattern}")
+    return file_system.globStatus(location) or ()

@@ -28,10 +28,11 @@ def stream_partner_profit(
         schema="order_id bigint, barcode string, profit decimal(22,8), failed boolean,"
         " profit_source string",
     )
+    cache = ProfitCache(stream.tables, stream.output, settings)
 
     def handle(batch: DataFrame, label: str) -> None:
         orders = stage(batch)
-        cache = ProfitCache(stream.tables, stream.output, settings).refreshed(orders)
+        cache.caught_up().refreshed(orders)
         origin = first_label({"none": F.isnull("barcode"), "service": F.col("fetched")}, "cache")
         priced = lookup(orders, cache.entries_for(orders), "barcode").fillna({"failed": False})
         enriched.append(

@@ -101,7 +101,7 @@ def test_cached_failure_is_asked_about_only_by_the_retry_job(spark, tmp_path, li
     for _ in range(2):
         assert plain(profit_cache_refresh(spark, source, live)) == cache
         assert call_log.read_text().split() == ["at-once"]
-        assert len(list(Path(live.output, "profit_cache").iterdir())) == 2
+        assert len(list(Path(live.output, "profit_cache").iterdir())) == 1
 
     repaired = [("at-once", 5, False, "untouched", 0), ("stale", 3, False, "recovered", 1)]
     for _ in range(2):
