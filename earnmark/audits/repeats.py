@@ -1,11 +1,12 @@
-"""Money counted or deducted more than once, which a single month's run cannot see."""
+"""Money counted, deducted or taken back too often, which a single month's run cannot see."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from earnmark.functions.money import COMMISSION, REVENUE, total
+from earnmark.functions.money import COMMISSION, REVENUE, net_revenue, total
+from earnmark.functions.text import first_label
 from earnmark.operators.keys import restrict_to
 from earnmark.operators.periods import EVERY_MONTH
 from earnmark.plans.payout import Payout
@@ -66,3 +67,35 @@ def samples_paid_twice(
         .withColumn("excess_commission", F.expr("total_commission - first_earned").cast(COMMISSION))
         .drop("first_earned")
     )
+
+
+def excess_clawbacks(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Find orders whose refunds took back more commission than they ever earned, and why.
+
+    Deductions and the rule of one order per sample lower what a payment earns, but not what its
+    refund costs in a later month. Amounts are before splits.
+    """
+    payout = Payout(spark, source, settings, EVERY_MONTH)
+    ledger = payout.standard_ledger.selectExpr(
+        *("period_start", "order_id", "sales_user_id", "commission_from_revenue AS commission"),
+        "non_earning AND kit_amount = 0 AS earns_nothing",
+    )
+    net, commission = net_revenue(), F.col("commission")
+    causes = {
+        "over_refunded": F.sum(net) < 0,
+        "repeat_sample": F.bool_or((net > 0) & commission.isNull()),
+        "non_earning": F.bool_or("earns_nothing"),
+    }
+    return (
+        payout.revenue.join(ledger, ["period_start", "order_id"], "left")
+        .groupBy("order_id")
+        .agg(
+            F.min("sales_user_id").alias("sales_user_id"),
+            total(F.when(net >= 0, commission), COMMISSION).alias("earned"),
+            total(F.when(net < 0, -commission), COMMISSION).alias("clawed_back"),
+            first_label(causes, "deductions").alias("cause"),
+        )
+        .withColumn("excess", F.expr("clawed_back - greatest(earned, 0)").cast(COMMISSION))
+        .filter("excess > 0")
+        .select("order_id", "sales_user_id", "earned", "clawed_back", "excess", "cause")
+    )
