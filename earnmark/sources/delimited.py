@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from earnmark.operators.profits import FAILED_MARK
 from earnmark.sources.files import literal_glob
-from earnmark.sources.publishing import replacing
+from earnmark.sources.publishing import recover, replacing
 from earnmark.sources.store import Store
 
 # The columns that tell where in an export a row stands.
@@ -41,6 +41,7 @@ def write_csv(report: DataFrame, store: Store, *names: object) -> None:
 
 def read_csv(schema: StructType, store: Store, *names: object) -> DataFrame:
     """Read an export back, adding the `FILE_ORDER` columns."""
+    recover(store.spark, store.path(*names))
     amounts = _amounts(schema)
     as_written = [StructField(f.name, StringType()) if f.name in amounts else f for f in schema]
     # With a null marker that occurs nowhere, only nothing is null and two quotes stay empty text.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
 
@@ -18,6 +19,12 @@ def literal_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, as listings give it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.isFile(location)
@@ -28,6 +35,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def missing_folders(spark: SparkSession, path: str) -> list[str]:
+    """Those of a path and the folders above it that do not exist, the highest first."""
+    (file_system, location), missing = _locate(spark, path), []
+    while location is not None and not file_system.exists(location):
+        missing.insert(0, location.toString())
+        location = location.getParent()
+    return missing
+
+
 def touch(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
@@ -41,6 +57,26 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not move {path} to {new_path}")
 
 
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    file_system, draft = _locate(spark, f"{path}.draft")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()
+    move(spark, f"{path}.draft", path)
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder, each partition in as few files as its size calls for."""
     if partition_by:

@@ -1,8 +1,9 @@
 """Results for people and other tools: plain folders that always hold exactly one generation.
 
-A new generation is written in full under ``<output>/history`` and then changes places with the old
-one by two renames. The old one stays in the history, as nothing is ever deleted. This needs a file
-system on which renaming a folder is atomic, and one writer per folder at a time.
+A new generation is written in full under ``<output>/history`` and then renamed to wait beside its
+folder. The old one moves to the history, as nothing is ever deleted, and the new one moves in. If
+the process is killed just before that last rename, whoever opens the folder next makes it. This
+needs a file system on which renaming a folder is atomic, and one writer per folder at a time.
 """
 
 from __future__ import annotations
@@ -11,27 +12,44 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from earnmark.sources.files import exists, literal_glob, move, write_parquet
+from earnmark.sources.files import exists, literal_glob, missing_folders, move, write_parquet
 from earnmark.sources.store import Store
 
 
 @contextmanager
 def replacing(store: Store, *names: object) -> Iterator[str]:
     """Give a path to write to, which replaces the named folder if the block ends without error."""
-    folder = store.path(*names)
+    spark, folder = store.spark, store.path(*names)
     history = store.path("history", *names, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
-    draft, retired = f"{history}-draft", f"{history}-replaced"
-    yield draft
-    if had_earlier := exists(store.spark, folder):
-        move(store.spark, folder, retired)
-    try:
-        move(store.spark, draft, folder)
-    except BaseException:
-        if had_earlier:
-            move(store.spark, retired, folder)
-        raise
+    yield f"{history}-draft"
+    recover(spark, folder)
+    if exists(spark, _waiting(folder)):
+        move(spark, _waiting(folder), f"{history}-overtaken")
+    had_earlier = exists(spark, folder)
+    move(spark, f"{history}-draft", _waiting(folder))
+    if had_earlier:
+        move(spark, folder, f"{history}-replaced")
+    recover(spark, folder)
+
+
+def recover(spark: SparkSession, path: str) -> None:
+    """If a path is missing because a publication of it or above it was cut short, finish that."""
+    for folder in missing_folders(spark, path):
+        if exists(spark, _waiting(folder)):
+            try:
+                move(spark, _waiting(folder), folder)
+            except OSError:
+                # The writer and a reader may both get here, and either one's rename will do.
+                if not exists(spark, folder):
+                    raise
+
+
+def _waiting(folder: str) -> str:
+    """Where a complete generation waits. Parquet readers pass over names like this."""
+    parent, slash, name = folder.rpartition("/")
+    return f"{parent}{slash}_{name}.next"
 
 
 def publish(rows: DataFrame, store: Store, *names: object) -> DataFrame:
@@ -43,6 +61,7 @@ def publish(rows: DataFrame, store: Store, *names: object) -> DataFrame:
 
 def read_published(like: DataFrame, store: Store, *names: object) -> DataFrame:
     """A published folder under the schema of ``like``, even if it has no rows."""
+    recover(store.spark, store.path(*names))
     rows = store.spark.read.schema(like.schema).parquet(literal_glob(store.path(*names)))
     # Partition columns are read last.
     return rows if rows.columns == like.columns else rows.select(like.columns)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from earnmark.sources import publishing, store
-from earnmark.sources.publishing import publish
+from earnmark.sources.publishing import publish, read_published
 from earnmark.sources.store import Store
 from earnmark.streaming.runner import add_to_totals
 from tests.helpers import plain
@@ -110,3 +110,33 @@ def test_removed_key_can_be_inserted_again(open_table, rows):
     prices.upsert(rows("(1, 11)")).upsert(rows("(1, 0)"), delete_if="true").append(rows("(1, 12)"))
     assert plain(prices.read()) == [(1, 12), (2, 20)]
     assert plain(prices.written_after(2)) == [(1, 0, 3), (1, 12, 4)]
+
+
+@pytest.mark.parametrize("renames_made", [0, 1, 2])
+def test_kill_between_renames_leaves_one_whole_generation(
+    spark, tmp_path, rows, monkeypatch, renames_made
+):
+    output, move, made = Store(spark, tmp_path), publishing.move, []
+
+    def publish_both(price):
+        with publishing.replacing(output, "reports", "may") as draft:
+            for name in ("first", "second"):
+                rows(f"(1, {price})").write.parquet(f"{draft}/{name}")
+
+    def prices():
+        place = (rows("(1, 0)"), output, "reports", "may")
+        return [read_published(*place, name).first().price for name in ("second", "first")]
+
+    def dying_move(*arguments):
+        if len(made) == renames_made:
+            raise KeyboardInterrupt
+        made.append(move(*arguments))
+
+    publish_both(10)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(publishing, "move", dying_move)
+        publish_both(20)
+    assert prices() == ([20, 20] if renames_made == 2 else [10, 10])
+    publish_both(30)
+    assert prices() == [30, 30]
+    assert [path.name for path in (tmp_path / "reports").iterdir()] == ["may"]
