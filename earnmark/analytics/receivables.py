@@ -31,7 +31,7 @@ def currency_revenue_rollup(
     A null month or currency marks a subtotal. Currencies without a rate are 'unknown'.
     """
     tables = Tables(spark, source, settings)
-    charges = charge_revenue(live_payments(tables.payments), tables.charges, settings.exchange)
+    charges = charge_revenue(live_payments(tables.payments), tables.charges, tables.exchange)
     cells = charges.selectExpr(
         "period_start",
         "if(rate IS NULL, 'unknown', currency) AS currency",
@@ -126,7 +126,7 @@ def customer_cohort_revenue(
     members = flag_sandbox(customers, tables.exclusion_lists).filter("NOT is_sandbox")
     sizes = members.groupBy("cohort_start").agg(F.count("*").alias("cohort_size"))
     spending = (
-        revenue_by_order(live_payments(tables.payments), tables.charges, settings.exchange)
+        revenue_by_order(live_payments(tables.payments), tables.charges, tables.exchange)
         .join(tables.order_header.select("order_id", "customer_id"), "order_id")
         .groupBy("customer_id", "period_start")
         .agg(F.sum(net_revenue()).alias("net"))
@@ -161,7 +161,7 @@ def close_delay_exposure(
     )
     timing = ["period_start", "arrival_day", "deletion_day"]
     totals = (
-        charge_revenue(booked, tables.charges, settings.exchange, timing)
+        charge_revenue(booked, tables.charges, tables.exchange, timing)
         .groupBy(timing)
         .agg(F.sum("payment_count").alias("payments"), total(net_revenue(), REVENUE).alias("usd"))
     )

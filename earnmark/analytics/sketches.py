@@ -51,7 +51,7 @@ def approx_order_revenue_quantiles(
     fractions = [percentile / 100 for percentile in PERCENTILES]
     nets = F.percentile_approx(net_revenue().cast(REVENUE), fractions, RANK_ACCURACY)
     return (
-        revenue_by_order(live_payments(tables.payments), tables.charges, settings.exchange)
+        revenue_by_order(live_payments(tables.payments), tables.charges, tables.exchange)
         .groupBy("period_start")
         .agg(F.count("*").alias("order_count"), nets.alias("nets"))
         .select("*", F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "nets")))

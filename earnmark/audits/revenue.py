@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import REVENUE, commission_on, net_revenue, total
 from earnmark.functions.text import first_label
+from earnmark.operators.keys import rows_of
 from earnmark.operators.ledgers import first_order_per_sample, is_payable
 from earnmark.operators.orders import PARTNER, STANDARD, is_partner, is_redraw, stack_channels
 from earnmark.operators.periods import in_months
 from earnmark.operators.revenue import billed, convert_currency
 from earnmark.operators.skew import lookup, salted_lookup
 from earnmark.plans.payout import Payout
-from earnmark.runtime import run_together
+from earnmark.runtime import run_together, stage_as_table
 from earnmark.settings import DEFAULTS, Settings
 
 
@@ -88,10 +89,10 @@ def detail_summary_gap(
     )
 
 
-def _order_standings(payout: Payout) -> DataFrame:
-    """How far each order got. The columns of a step that it did not reach are null."""
+def _order_standings(payout: Payout, charges: DataFrame) -> DataFrame:
+    """How far each charged order got. The columns of a step that it did not reach are null."""
     claims = payout.standard_claims
-    known = payout.tables.order_header.select(
+    known = rows_of(payout.tables, "order_header", charges).select(
         "order_id", F.lit(True).alias("has_order"), is_partner(payout.settings).alias("is_partner")
     )
     claimed = claims.groupBy("order_id").agg(
@@ -108,8 +109,9 @@ def payment_disposition(
     """Trace every payment of the month to the standard ledger, or say why it earned nothing."""
     payout = Payout(spark, source, settings)
     booked = in_months(payout.tables.payments, "created_at", payout.months)
+    charges = stage_as_table(billed(rows_of(payout.tables, "charges", booked)))
     # Orders are joined to charges first, so that the many payments are shuffled only once.
-    standings = lookup(billed(payout.tables.charges), _order_standings(payout), "order_id")
+    standings = lookup(charges, _order_standings(payout, charges), "order_id")
     traced = salted_lookup(booked, standings, "charge_id", "payment_id")
     outcome = first_label(
         {
@@ -126,7 +128,7 @@ def payment_disposition(
         },
         "counted",
     )
-    valued = convert_currency(traced, settings.exchange)
+    valued = convert_currency(traced, payout.tables.exchange)
     return valued.select("payment_id", "order_id", "revenue_usd", outcome.alias("outcome"))
 
 
@@ -151,4 +153,4 @@ def repeat_sample_orders(
         )
     )
     noted = is_redraw(settings).alias("noted_redraw")
-    return discarded.join(payout.tables.order_header.select("order_id", noted), "order_id")
+    return discarded.join(payout.paid_tables.order_header.select("order_id", noted), "order_id")

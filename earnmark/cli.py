@@ -5,19 +5,22 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import NoReturn, get_type_hints
 
 from pyspark.sql import SparkSession
 
 from earnmark.catalog import JOBS, Job, purpose
 from earnmark.config import load_settings
+from earnmark.maintenance.journal import month_close_journal
 from earnmark.operators.checks import PayoutBlocked
+from earnmark.plans.feeds import reading_loaded
 from earnmark.plans.monthly import payout_release_gate
 from earnmark.session import build_session
 from earnmark.settings import Month
+from earnmark.sources.constraints import RepeatedKeys
 from earnmark.sources.files import exists, literal_glob
-from earnmark.sources.publishing import publish
+from earnmark.sources.publishing import publish, recover
 from earnmark.sources.store import Store
 
 EXIT_BLOCKED = 1
@@ -31,6 +34,7 @@ _READERS = {
     str | None: str,
     date: date.fromisoformat,
     date | None: date.fromisoformat,
+    datetime | None: datetime.fromisoformat,
     Collection[Month]: lambda months: [Month.parse(month) for month in months.split(",")],
 }
 
@@ -62,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--config", help="TOML file of settings")
     run.add_argument("--month", metavar="YYYY-MM")
     run.add_argument("--strict", action="store_true", help="stop if any check fails")
+    run.add_argument("--loaded", action="store_true", help="read <output>/loaded, not the feeds")
     run.add_argument("--save", action="store_true", help="store the result in <output>/results")
     repeatable = {"type": _assignment, "action": "append", "default": []}
     run.add_argument("--rate", metavar="CODE=DOLLARS", help="give once per currency", **repeatable)
@@ -93,8 +98,12 @@ def _run(args: argparse.Namespace, refuse: Refuse, spark: SparkSession | None) -
         refuse(str(mistake))
     if not settings.output:
         refuse("a run needs an output folder, from --output or the settings file")
+    if job is month_close_journal and "until" not in parameters:
+        refuse("a close cannot be undone, so say how far to go with --param until=YYYY-MM-DD")
 
     spark = spark or build_session()
+    if args.loaded:
+        settings = reading_loaded(settings, spark, args.source)
     result = job(spark, args.source, settings, **parameters)
     if args.save:
         store = Store(spark, settings.output)
@@ -104,6 +113,7 @@ def _run(args: argparse.Namespace, refuse: Refuse, spark: SparkSession | None) -
 
 def _inspect(args: argparse.Namespace, refuse: Refuse, spark: SparkSession | None) -> None:
     spark = spark or build_session()
+    recover(spark, args.table)
     table = Store(spark, args.table).table(key=getattr(args, "key", ()))
     is_published = exists(spark, f"{table.path}/_SUCCESS")
     if not is_published and not table.exists():
@@ -125,7 +135,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             _run(args, parser.error, spark)
         else:
             _inspect(args, parser.error, spark)
-    except PayoutBlocked as blocked:
+    except (PayoutBlocked, RepeatedKeys) as blocked:
         print(f"earnmark: no report was written: {blocked}", file=sys.stderr)
         return EXIT_BLOCKED
     return 0

@@ -6,7 +6,6 @@ therefore casts its operands to widths at which the result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -45,13 +44,6 @@ def net_revenue() -> Column:
     return F.expr("revenue_payment + revenue_refund")
 
 
-def exchange_rate(currency: ColumnOrName, rates: Mapping[str, Decimal]) -> Column:
-    """Dollars per unit of a lower-case currency code, or null if it has no rate."""
-    listing = ",".join(f"{code.lower()}:{rate}" for code, rate in rates.items())
-    table = F.str_to_map(F.lit(listing)).cast("map<string, decimal(10,6)>")
-    return F.try_element_at(table, currency)
-
-
 def in_dollars(amount: ColumnOrName, rate: ColumnOrName) -> Column:
     return (as_column(amount) * as_column(rate)).cast(REVENUE)
 

@@ -18,7 +18,8 @@ from earnmark.operators.revenue import revenue_by_order
 from earnmark.operators.skew import lookup
 from earnmark.operators.splits import fold_split_rules
 from earnmark.runtime import stage, stage_as_table
-from earnmark.settings import DEFAULTS, Exchange, Month, Settings
+from earnmark.settings import DEFAULTS, Exchange, Month, Rates, Settings
+from earnmark.sources.rates import CLOSED_RATES, RateBook
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Tables
 
@@ -35,33 +36,49 @@ def month_close_journal(
 ) -> DataFrame:
     """Close each month in turn, posting its standard payout and corrections to earlier months.
 
-    Only months that have ended by ``until`` are closed, and none twice. With ``monthly_rates``, a
-    month that has no rates is refused. Without, the months before ``settings.month`` take its
-    provisional rates and the others its own. Returns the whole journal.
+    Only months that have ended by ``until`` are closed, and none twice. Without ``until``, that is
+    every month in the data, even one that only a mistyped date names. A close stores its month's
+    rates, which from then on outrank the settings in every job with this output folder. A month
+    without rates is refused. Returns the whole journal.
     """
-    tables = Tables(spark, source, settings)
-    journal = Store(spark, settings.output).table("journal", schema=_SCHEMA)
-    times = ("created_at", "received_at", "deleted_at")
-    starts = tables.payments.select(F.explode(F.array(*map(month_start, times)))).dropna()
-    months = sorted(Month.of(row[0]) for row in starts.distinct().collect())
-    months = [month for month in months if until is None or month < Month.of(until)]
-    due = [month for month in months if str(month) > journal.last_label()]
-    if due:
-        exchange = _exchange(settings, months)
-        entries = stage(_entries(tables, settings, exchange, due, journal.read()))
-        for month in due:
-            journal.append(entries.filter(F.col("close_month") == day(month.start)), str(month))
+    tables, store = Tables(spark, source, settings), Store(spark, settings.output)
+    journal = store.table("journal", schema=_SCHEMA)
+    closed = sorted(map(Month.parse, journal.labels()))
+    has_news = _months_of(tables.payments)
+    ended = [m for m in sorted(has_news.keys() - closed) if until is None or m < Month.of(until)]
+    due = [month for month in ended if not closed or month > closed[-1]]
+    if not due:
+        # A later close would post these months as corrections, but none is due.
+        if passed_over := ", ".join(str(month) for month in ended if has_news[month]):
+            raise ValueError(f"cannot close {passed_over}: {closed[-1]} is closed already")
+        return journal.read()
+
+    book = RateBook(spark, store.root, CLOSED_RATES)
+    rates = _given_rates(settings, [*closed, *ended]) | book.fixed()
+    if lacking := [str(month) for month in sorted([*closed, *ended]) if not rates[month]]:
+        raise ValueError(f"give the exchange rates of {', '.join(lacking)}")
+    entries = stage(_entries(tables, settings, Exchange({}, rates), due, journal.read()))
+    book.fix(rates)
+    for month in ended:
+        journal.append(entries.filter(F.col("close_month") == day(month.start)), str(month))
     return journal.read()
 
 
-def _exchange(settings: Settings, months: Sequence[Month]) -> Exchange:
-    given = {**settings.monthly_rates, settings.month: settings.rates}
-    if not settings.monthly_rates:
+def _months_of(payments: DataFrame) -> dict[Month, bool]:
+    """The months that payments name, and whether any arrived or was deleted in each."""
+    times = "stack(3, created_at, false, received_at, true, deleted_at, true) AS (time, is_news)"
+    months = payments.selectExpr(times).dropna().groupBy(month_start("time"))
+    return {Month.of(start): news for start, news in months.agg(F.bool_or("is_news")).collect()}
+
+
+def _given_rates(settings: Settings, months: Sequence[Month]) -> dict[Month, Rates | None]:
+    """Only the built-in rates are a schedule: provisional ones up to January, then February's."""
+    schedule = ("month", "rates", "provisional_rates", "monthly_rates")
+    if all(getattr(settings, name) == getattr(DEFAULTS, name) for name in schedule):
         earlier, later = settings.provisional_rates, settings.rates
-        given = {month: earlier if month < settings.month else later for month in months}
-    if lacking := [str(month) for month in months if not given.get(month)]:
-        raise ValueError(f"give the exchange rates of {', '.join(lacking)}")
-    return Exchange(settings.rates, {m: given[m] for m in months if given[m] != settings.rates})
+        return {month: earlier if month < settings.month else later for month in months}
+    given = {**settings.monthly_rates, settings.month: settings.rates}
+    return {month: given.get(month) for month in months}
 
 
 def _entries(

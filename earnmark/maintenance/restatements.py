@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from earnmark.functions.money import CENTS, COMMISSION, or_zero, total
 from earnmark.functions.text import exact_order_id, first_label
 from earnmark.operators import reports
-from earnmark.operators.keys import about_orders
+from earnmark.operators.keys import about_orders, rows_for
 from earnmark.operators.ledgers import (
     STANDARD_LEDGER_COLUMNS,
     build_standard_ledger,
@@ -36,7 +36,8 @@ def _scenario_claims(tables: Tables, settings: Settings, scenarios: Scenarios) -
     def revenue_in(name: str) -> DataFrame:
         payments, rates = scenarios[name]
         booked = live_payments(payments, [settings.month])
-        return revenue_by_order(booked, tables.charges, rates).withColumn("scenario", F.lit(name))
+        revenue = revenue_by_order(booked, rows_for(tables, "charges", booked), rates)
+        return revenue.withColumn("scenario", F.lit(name))
 
     revenue = stage_as_table(union_all(map(revenue_in, scenarios)))
     return priced_standard_claims(revenue, about_orders(tables, revenue, exact_order_id), settings)
@@ -44,7 +45,7 @@ def _scenario_claims(tables: Tables, settings: Settings, scenarios: Scenarios) -
 
 def _closed_and_current(tables: Tables, settings: Settings, close: date | None) -> Scenarios:
     closed = payments_as_of(tables.payments, close or settings.month.end)
-    return {"closed": (closed, settings.exchange), "current": (tables.payments, settings.exchange)}
+    return {"closed": (closed, tables.exchange), "current": (tables.payments, tables.exchange)}
 
 
 def _restate(tables: Tables, settings: Settings, scenarios: Scenarios) -> DataFrame:

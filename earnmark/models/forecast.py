@@ -28,7 +28,7 @@ def _order_weeks(tables: Tables, settings: Settings, first_week: date) -> DataFr
     """Revenue per owned standard order and ``week``, counted from 0 at ``first_week``."""
     week = F.floor(F.datediff("created_at", day(first_week)) / 7).cast("int")
     payments = live_payments(tables.payments).withColumn("week", week)
-    revenue = revenue_by_order(payments, tables.charges, settings.exchange, per=["week"])
+    revenue = revenue_by_order(payments, tables.charges, tables.exchange, per=["week"])
     orders = standard_channel(tables.order_header, settings).select("order_id")
     return attach_sole_owner(revenue.join(orders, "order_id"), tables.order_owner).select(
         "sales_user_id", "week", "payment_count", net_revenue().alias("revenue")

@@ -37,7 +37,7 @@ def _clues() -> Column:
 
 def _customer_profiles(tables: Tables, settings: Settings) -> DataFrame:
     payments = live_payments(tables.payments)
-    revenue = revenue_by_order(payments, tables.charges, settings.exchange, per=())
+    revenue = revenue_by_order(payments, tables.charges, tables.exchange, per=())
     activity = (
         tables.order_header.filter("customer_id IS NOT NULL")
         .join(revenue, "order_id", "left")

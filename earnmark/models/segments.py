@@ -27,7 +27,7 @@ def customer_activity(tables: Tables, settings: Settings, as_of: date) -> DataFr
     """Each customer's `MEASURES` over the orders and payments before a date."""
     cutoff = instant(as_of)
     payments = live_payments(tables.payments).filter(F.col("created_at") < cutoff)
-    revenue = revenue_by_order(payments, tables.charges, settings.exchange, per=())
+    revenue = revenue_by_order(payments, tables.charges, tables.exchange, per=())
     return (
         tables.order_header.filter(F.isnotnull("customer_id") & (F.col("created_date") < cutoff))
         .join(revenue, "order_id", "left")

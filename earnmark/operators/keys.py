@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnmark.operators.skew import lookup
+from earnmark.runtime import stage_as_table
+from earnmark.sources.schemas import COLUMNS
+from earnmark.sources.snapshots import CLUSTERED_BY
 from earnmark.sources.tables import Tables
 
 
@@ -43,20 +46,49 @@ def restrict_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return lookup(table, rows.select(key), key, how="left_semi").select(table.columns)
 
 
-def charges_of(payments: DataFrame, tables: Tables) -> DataFrame:
-    """The charges of a batch's payments, so that a left join need not shuffle all the others."""
-    return restrict_to(tables.charges, payments.select("charge_id").distinct(), "charge_id")
+def rows_of(tables: Tables, name: str, rows: DataFrame) -> DataFrame:
+    """The rows of a table that ``rows`` refer to by id, however often. See `CLUSTERED_BY`."""
+    ids = rows.select(CLUSTERED_BY[name]).distinct()
+    return _among(tables, name, stage_as_table(ids) if tables.snapshot.is_clustered(name) else ids)
 
 
-def about_orders(tables: Tables, rows: DataFrame, order_id_of: Callable[[str], Column]) -> Tables:
-    """The tables, with those that get totalled by order restricted to the orders among ``rows``."""
-    of_orders = partial(restrict_to, rows=rows, key="order_id")
+def rows_for(tables: Tables, name: str, rows: DataFrame) -> DataFrame:
+    """A table to join ``rows`` with: just their part, if that needs no shuffle of the rest."""
+    if tables.snapshot.is_clustered(name):
+        return rows_of(tables, name, rows)
+    return getattr(tables, name)
 
-    def of_assignments(owners: DataFrame) -> DataFrame:
-        # No filter is pushed through an explode, so each text is parsed only once here.
-        order_id = F.explode(F.array(order_id_of("order_ref")))
-        return of_orders(owners.withColumn("order_id", order_id)).drop("order_id")
 
-    return tables.narrowed(
-        order_items=of_orders, order_attributes=of_orders, order_owner=of_assignments
-    )
+def assignments_of(
+    tables: Tables, orders: DataFrame, order_id_of: Callable[[str], Column]
+) -> DataFrame:
+    """The rows of ``order_owner`` whose text gives the id of one of these stored orders."""
+    if tables.snapshot.is_clustered("order_owner"):
+        return _among(tables, "order_owner", orders).filter(order_id_of("order_ref").isNotNull())
+    # No filter is pushed through an explode, so each text is parsed only once here.
+    parsed = tables.order_owner.withColumn("order_id", F.explode(F.array(order_id_of("order_ref"))))
+    return restrict_to(parsed, orders, "order_id").drop("order_id")
+
+
+def about_orders(tables: Tables, orders: DataFrame, order_id_of: Callable[[str], Column]) -> Tables:
+    """The tables, restricted to some stored orders as far as that saves work.
+
+    Those that get totalled by order always are. From a snapshot, so are the headers and the samples
+    and customers that they name, and no row of any other order then enters a shuffle.
+    """
+    parts = {
+        "order_owner": partial(assignments_of, tables, orders, order_id_of),
+        "order_items": partial(_among, tables, "order_items", orders),
+        "order_attributes": partial(_among, tables, "order_attributes", orders),
+    }
+    if tables.snapshot.is_clustered("order_header"):
+        parts["order_header"] = headers = cache(partial(_among, tables, "order_header", orders))
+        parts["samples"] = lambda: rows_of(tables, "samples", headers())
+        parts["customers"] = lambda: rows_of(tables, "customers", headers())
+    return tables.narrowed(**parts)
+
+
+def _among(tables: Tables, name: str, ids: DataFrame) -> DataFrame:
+    if tables.snapshot.is_clustered(name):
+        return tables.snapshot.table(name).among(ids).select(*COLUMNS[name])
+    return restrict_to(getattr(tables, name), ids, CLUSTERED_BY[name])

@@ -8,19 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earnmark.functions.money import (
-    CENTS,
-    REVENUE,
-    exchange_rate,
-    in_dollars,
-    payment_part,
-    refund_part,
-    total,
-)
+from earnmark.functions.money import CENTS, REVENUE, in_dollars, payment_part, refund_part, total
 from earnmark.functions.periods import day, instant, month_start
 from earnmark.operators.periods import EVERY_MONTH, PER_MONTH, in_months
 from earnmark.operators.skew import salted_lookup
 from earnmark.settings import Exchange, Month
+from earnmark.sources.rates import rate_rows
 
 
 def live_payments(payments: DataFrame, months: Sequence[Month] = EVERY_MONTH) -> DataFrame:
@@ -54,18 +47,19 @@ def _rate_month(exchange: Exchange) -> Column:
     return F.when(booked.isin([day(month.start) for month in exchange.by_month]), booked)
 
 
-def _rate(exchange: Exchange, rate_month: Column) -> Column:
-    rate = exchange_rate("currency", exchange.usual)
-    for month, rates in exchange.by_month.items():
-        own = exchange_rate("currency", rates)
-        rate = F.when(rate_month == day(month.start), own).otherwise(rate)
-    return rate
+def _attach_rate(rows: DataFrame, exchange: Exchange) -> DataFrame:
+    """Add the ``rate`` of each row's currency and ``rate_month``. Null means the usual rates."""
+    listed = rate_rows(rows.sparkSession, {None: exchange.usual, **exchange.by_month})
+    # The table has a row per month and currency, however many payments there are.
+    rates = F.broadcast(listed.toDF("listed_month", "listed_currency", "rate"))
+    applies = F.expr("currency = listed_currency AND rate_month <=> listed_month")
+    return rows.join(rates, applies, "left").drop("listed_month", "listed_currency")
 
 
 def convert_currency(payments: DataFrame, exchange: Exchange) -> DataFrame:
     """Add ``rate`` and ``revenue_usd``, which are null for a currency without a rate."""
-    rated = payments.withColumn("rate", _rate(exchange, _rate_month(exchange)))
-    return rated.withColumn("revenue_usd", in_dollars("amount", "rate"))
+    rated = _attach_rate(payments.withColumn("rate_month", _rate_month(exchange)), exchange)
+    return rated.withColumn("revenue_usd", in_dollars("amount", "rate")).drop("rate_month")
 
 
 def charge_revenue(
@@ -86,7 +80,7 @@ def charge_revenue(
         total(refund_part("amount"), CENTS).alias("refunded"),
     )
     charged = totals.join(billed(charges), "charge_id", "left")
-    return charged.withColumn("rate", _rate(exchange, F.col("rate_month"))).withColumns(
+    return _attach_rate(charged, exchange).withColumns(
         {
             "revenue_payment": in_dollars("paid", "rate"),
             "revenue_refund": in_dollars("refunded", "rate"),

@@ -1,4 +1,4 @@
-"""Loading sources that come in shapes of their own into the tables that a payout reads."""
+"""Loading deliveries of feeds, in shapes of their own, into the tables that a payout reads."""
 
 from __future__ import annotations
 
@@ -7,13 +7,27 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earnmark.runtime import empty_frame, run_together
+from earnmark.functions.money import CENTS, total
+from earnmark.operators.orders import CHANNELS
+from earnmark.plans.monthly import monthly_payout_run
+from earnmark.runtime import empty_frame, run_together, stage, union_all
 from earnmark.settings import DEFAULTS, Settings, TableSource
-from earnmark.sources.files import literal_glob, write_parquet
-from earnmark.sources.publishing import read_published, replacing
+from earnmark.sources.constraints import (
+    REPEATS_SCHEMA,
+    RepeatedKeys,
+    raise_on_repeats,
+    repeated_keys,
+)
+from earnmark.sources.files import exists, literal_glob, matching_paths, write_parquet
+from earnmark.sources.publishing import publish, read_published, recover, replacing
+from earnmark.sources.schemas import KEYS
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Tables
 
+_OUTCOME = (
+    "table_name string, row_count bigint, repeated_keys bigint, conflicting_keys bigint,"
+    f" accepted boolean, published_final {CENTS}"
+)
 _LISTING = (
     "table_name string, feed string, row_id bigint, parent_id bigint, label string,"
     " value_text string, amount decimal(18,2), created_at timestamp_ntz, deleted_at timestamp_ntz,"
@@ -28,22 +42,91 @@ _SHOWN_AS = {
 }
 
 
+class Delivery:
+    """The feeds that the settings' sources name now. They are accepted together or not at all."""
+
+    def __init__(self, spark: SparkSession, source: str, settings: Settings):
+        self._source, self.store = source, Store(spark, settings.output)
+        self._settings = settings.changed(output=self.store.root)
+        tables = Tables(spark, source, settings)
+        self.tables = {name: tables.by_feed(name) for name in settings.sources}
+        self.refusal: RepeatedKeys | None = None
+
+    def load(self) -> Delivery:
+        """Replace ``<output>/loaded``, unless a table repeats a key within or across its feeds.
+
+        Keys are checked on the copy that would be loaded, so feeds that change meanwhile cannot
+        slip through. ``<output>/quarantine/repeated_keys`` then lists them all with their feeds.
+        """
+        spark = self.store.spark
+        try:
+            with replacing(self.store, "loaded") as draft:
+                copies = [partial(self._copy, name, draft) for name in self.tables]
+                counts, repeats = map(union_all, zip(*run_together(spark, *copies)))
+                repeats = publish(repeats, self.store, "quarantine", "repeated_keys")
+                tally = repeats.groupBy("table_name").agg(
+                    F.count("*").alias("repeated_keys"),
+                    F.count_if("conflicting").alias("conflicting_keys"),
+                )
+                self._findings = stage(counts.join(tally, "table_name", "left").fillna(0))
+                raise_on_repeats(repeats)
+        except RepeatedKeys as refusal:
+            self.refusal = refusal
+        return self
+
+    def or_raise(self) -> Delivery:
+        if self.refusal:
+            raise self.refusal
+        return self
+
+    def pay(self) -> DataFrame:
+        """Pay the month from the load if it was accepted, and report on each delivered table."""
+        spark, reports = self.store.spark, ("reports", self._settings.month)
+        if not self.refusal:
+            loaded = reading_loaded(self._settings, spark, self._source)
+            monthly_payout_run(spark, self._source, loaded)
+        finals = empty_frame(spark, f"commission_final {CENTS}")
+        recover(spark, self.store.path(*reports))
+        for summary in (f"{channel}_summary" for channel in CHANNELS):
+            if exists(spark, self.store.path(*reports, summary)):
+                finals = finals.union(read_published(finals, self.store, *reports, summary))
+        published = finals.select(total("commission_final", CENTS)).first()[0]
+        return self._findings.withColumns(
+            {"accepted": F.lit(not self.refusal), "published_final": F.lit(published).cast(CENTS)}
+        )
+
+    def _copy(self, name: str, folder: str) -> tuple[DataFrame, DataFrame]:
+        """Write a table, and return its number of rows and its repeated keys."""
+        spark, path = self.store.spark, f"{folder}/{name}.parquet"
+        write_parquet(self.tables[name], path)
+        rows = spark.read.schema(self.tables[name].schema).parquet(literal_glob(path))
+        repeats = repeated_keys(rows, name) if name in KEYS else empty_frame(spark, REPEATS_SCHEMA)
+        return rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count"), repeats
+
+
+def feed_delivery_run(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Load the feeds in the settings' sources and pay the month from them, unless a key repeats.
+
+    Tables without feeds come from ``source``. A refused delivery raises `RepeatedKeys`, and leaves
+    the earlier load and reports as they were.
+    """
+    if not settings.sources:
+        return empty_frame(spark, _OUTCOME)
+    return Delivery(spark, source, settings).load().or_raise().pay()
+
+
 def feed_load(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the tables named in the settings' sources in their declared form, and list their rows.
 
-    The tables replace those in ``<output>/loaded`` together, so a missing column or a value that
-    does not fit leaves the earlier load as it was. Each row notes the ``feed`` that it came from.
+    The tables replace those in ``<output>/loaded`` together, so a missing column, a value that does
+    not fit or a repeated key leaves the earlier load as it was. Each row notes its ``feed``.
     """
     listing = empty_frame(spark, _LISTING)
     if not settings.sources:
         return listing
-    tables, store = Tables(spark, source, settings), Store(spark, settings.output)
-    fed = {name: tables.by_feed(name) for name in settings.sources}
-    with replacing(store, "loaded") as draft:
-        writes = [partial(write_parquet, fed[name], f"{draft}/{name}.parquet") for name in fed]
-        run_together(spark, *writes)
-    for name, rows in fed.items():
-        stored = read_published(rows, store, "loaded", f"{name}.parquet")
+    delivery = Delivery(spark, source, settings).load().or_raise()
+    for name, rows in delivery.tables.items():
+        stored = read_published(rows, delivery.store, "loaded", f"{name}.parquet")
         for shown, columns in _SHOWN_AS.items():
             if own := [column for column in columns if column in rows.columns]:
                 stored = stored.withColumnRenamed(own[0], shown)
@@ -52,8 +135,17 @@ def feed_load(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -
     return listing
 
 
-def reading_loaded(settings: Settings) -> Settings:
-    """The same settings, for jobs that should read what `feed_load` stored instead of the feeds."""
-    folder = literal_glob(f"{settings.output}/loaded")
-    paths = {name: {"path": f"{folder}/{name}.parquet"} for name in settings.sources}
-    return settings.changed(sources={name: TableSource("parquet", paths[name]) for name in paths})
+def reading_loaded(settings: Settings, spark: SparkSession, source: str) -> Settings:
+    """The same settings, for jobs that should read the last accepted load instead of its feeds."""
+    if Tables(spark, source, settings).is_self_contained:
+        raise ValueError(f"{source} is a snapshot or an archive, and would outrank the load")
+    folder = Store(spark, settings.output).path("loaded")
+    recover(spark, folder)
+    if not (paths := matching_paths(spark, folder, "*.parquet")):
+        raise FileNotFoundError(f"nothing has been loaded into {folder}")
+    loaded = {
+        path.rpartition("/")[2].removesuffix(".parquet"): {"path": literal_glob(path)}
+        for path in paths
+    }
+    sources = {name: TableSource("parquet", options) for name, options in loaded.items()}
+    return settings.changed(sources={**settings.sources, **sources})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earnmark.functions.text import exact_order_id, leading_order_id
 from earnmark.operators import checks, ledgers, reports
 from earnmark.operators.deductions import deduct
-from earnmark.operators.keys import about_orders
+from earnmark.operators.keys import about_orders, rows_for
 from earnmark.operators.orders import (
     CHANNELS,
     PARTNER,
@@ -82,8 +82,8 @@ class Payout:
     @computed_once
     def revenue(self) -> DataFrame:
         payments = live_payments(self.tables.payments, self.months)
-        revenue = revenue_by_order(payments, self.tables.charges, self.settings.exchange)
-        return stage_as_table(revenue)
+        charges = rows_for(self.tables, "charges", payments)
+        return stage_as_table(revenue_by_order(payments, charges, self.tables.exchange))
 
     @computed_once
     def paid_tables(self) -> Tables:
@@ -119,10 +119,14 @@ class Payout:
         sales = partner_sales(orders, lists, self.settings, self.months)
         return stage_as_table(sales.drop("charge_method", "note"))
 
+    @computed_once
+    def sold_tables(self) -> Tables:
+        """The tables, narrowed to the partner orders."""
+        return about_orders(self.tables, self.partner_sales, leading_order_id)
+
     @computed_once
     def partner_claims(self) -> DataFrame:
-        tables = about_orders(self.tables, self.partner_sales, leading_order_id)
-        return stage(ledgers.partner_claims(self.partner_sales, tables, self.settings))
+        return stage(ledgers.partner_claims(self.partner_sales, self.sold_tables, self.settings))
 
     @computed_once
     def profit_cache(self) -> ProfitCache:
@@ -146,8 +150,9 @@ class Payout:
         return stack_channels(*self.gather("standard_ledger", "partner_ledger"))
 
     def named_ledger(self, channel: str) -> DataFrame:
-        ledger = self.standard_ledger if channel == STANDARD else self.partner_ledger
-        return attach_customer_name(ledger, self.tables.customers, channel)
+        if channel == STANDARD:
+            return attach_customer_name(self.standard_ledger, self.paid_tables.customers, channel)
+        return attach_customer_name(self.partner_ledger, self.sold_tables.customers, channel)
 
     @computed_once
     def roster(self) -> DataFrame:

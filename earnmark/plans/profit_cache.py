@@ -32,15 +32,15 @@ _OUTCOME = f"profit: {REVENUE}, failed: boolean"
 # ``calls``: what that lookup took. ``shelved``: an answer of the service that a file outranks.
 # ``before``: the entry as it stood before this row was written.
 _SCHEMA = (
-    f"barcode string, profit {REVENUE}, failed boolean, fetched boolean, retried boolean, calls int,"
-    f" shelved struct<{_OUTCOME}, retried: boolean, calls: int>,"
+    f"barcode string, profit {REVENUE}, failed boolean, fetched boolean, retried boolean,"
+    f" calls int, shelved struct<{_OUTCOME}, retried: boolean, calls: int>,"
     f" before struct<{_OUTCOME}, fetched: boolean>"
 )
 
 
 def cache_files(tables: Tables, settings: Settings) -> FolderFiles | PayloadFiles:
     """The JSON files saved by earlier runs, from their folder or from the payloads."""
-    if settings.cache_files:
+    if settings.cache_files and not tables.is_archive:
         return FolderFiles(tables.spark, settings.cache_files)
     saved = tables.profit_payloads.filter("origin = 'cache'")
     return PayloadFiles(saved.selectExpr("payload_id AS file_id", "body"))
@@ -65,10 +65,10 @@ def profit_service(tables: Tables, store: Store, settings: Settings, errand: str
 
 def _origins(entries: DataFrame) -> DataFrame:
     """What lies behind stored entries: the files' word (``filed``) and the service's ``answer``."""
+    filed = "struct(if(retried, NULL, profit) AS profit, retried OR failed AS failed)"
     return entries.selectExpr(
         "barcode",
-        "if(fetched, NULL, struct(if(retried, NULL, profit) AS profit, retried OR failed AS failed))"
-        " AS filed",
+        f"if(fetched, NULL, {filed}) AS filed",
         "if(fetched OR retried, struct(profit, failed, retried, calls), shelved) AS answer",
         "struct(profit, failed, fetched) AS before",
     )
@@ -98,8 +98,8 @@ class ProfitCache:
     Only a retry outranks a failure in a file. Nothing expires by age.
 
     Each save is one write of the changed entries with their earlier values, so the table is its own
-    change log and a stop leaves it either old or new. An empty marker then records that this version
-    agrees with files of this content. Without that marker, files and table are compared again.
+    change log and a stop leaves it either old or new. An empty marker then records that this
+    version agrees with files of this content. Without one, files and table are compared again.
     """
 
     def __init__(self, tables: Tables, store: Store, settings: Settings):
@@ -168,7 +168,8 @@ class ProfitCache:
     def retry_failures(self) -> DataFrame:
         """Ask again about every failed entry and save the answers. Returns all entries."""
         failures = _origins(self.saved()._table.read().filter("failed")).drop("answer")
-        return self._save(failures.join(self._look_up(failures, is_retry=True), "barcode")).entries()
+        answers = self._look_up(failures, is_retry=True)
+        return self._save(failures.join(answers, "barcode")).entries()
 
     def _open_files(self) -> None:
         self.files = cache_files(self._tables, self._settings)
@@ -180,9 +181,10 @@ class ProfitCache:
         self._unsaved: DataFrame | None = None
         if not exists(self._store.spark, self._marker()):
             filed = latest_cache_entries(self.files.members())
+            now = filed.selectExpr("barcode", "struct(profit, failed) AS now")
             differences = stage(
                 _origins(self._table.read())
-                .join(filed.selectExpr("barcode", "struct(profit, failed) AS now"), "barcode", "full")
+                .join(now, "barcode", "full")
                 .filter("filed IS DISTINCT FROM now")
                 .selectExpr("barcode", "now AS filed", "answer", "before")
             )
@@ -203,8 +205,9 @@ class ProfitCache:
     def _look_up(self, barcodes: DataFrame, is_retry: bool) -> DataFrame:
         # A run that stops before it saves finds the cache at the same version, and so resumes.
         errand = f"after-cache-{self.version}"
-        of_barcodes = partial(restrict_to, rows=barcodes, key="barcode")
-        tables = self._tables.narrowed(profit_payloads=of_barcodes)
+        tables = self._tables.narrowed(
+            profit_payloads=lambda: restrict_to(self._tables.profit_payloads, barcodes, "barcode")
+        )
         service = profit_service(tables, self._store, self._settings, errand)
         answer = F.struct("profit", "failed", F.lit(is_retry).alias("retried"), "calls")
         return service.look_up(barcodes.select("barcode")).select("barcode", answer.alias("answer"))

@@ -1,16 +1,28 @@
-"""A checked Parquet copy of all source tables, so that payout runs leave the databases alone."""
+"""A checked Parquet copy of all source tables, so that payout runs leave the databases alone.
+
+Payments are by far the largest table, and change only by arriving and by being soft-deleted. So
+they are copied in full once, and from then on pulled from a high-water mark.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from earnmark.runtime import run_together, union_all
+from earnmark.functions.periods import day, instant
+from earnmark.operators.revenue import payments_as_of
+from earnmark.runtime import run_together, stage_as_table, union_all
 from earnmark.settings import DEFAULTS, Settings
+from earnmark.sources.constraints import raise_on_repeats, repeated_keys
 from earnmark.sources.schemas import COLUMNS
-from earnmark.sources.store import Store
-from earnmark.sources.tables import Snapshot, Tables
+from earnmark.sources.snapshots import Snapshot, as_stored
+from earnmark.sources.store import Store, StoredTable
+from earnmark.sources.tables import Tables
+
+_MARK_FORMAT = "%Y%m%dT%H%M%S%f"
 
 
 def control_counts(name: str, rows: DataFrame) -> DataFrame:
@@ -24,23 +36,112 @@ def control_counts(name: str, rows: DataFrame) -> DataFrame:
 
 
 def source_snapshot(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS, name: str | None = None
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULTS,
+    name: str | None = None,
+    base: str | None = None,
 ) -> DataFrame:
     """Copy the twelve tables to ``<output>/snapshots/<name>`` and return their control counts.
 
-    The name defaults to the month. A snapshot never changes: running again copies only the
-    tables that are still missing. Once complete, its folder serves as any job's ``source``.
+    The name defaults to the month. Running again copies only the tables that are still missing.
+    Once complete, the folder serves as any job's ``source``. With ``base``, the name of an earlier
+    snapshot, payments start from that one's and the source is asked only for what is new since.
     """
-    tables = Tables(spark, source, settings)
-    folder = Store(spark, settings.output).path("snapshots", name or settings.month)
-    snapshot = Snapshot(spark, folder)
+    tables, store = Tables(spark, source, settings), Store(spark, settings.output)
+    snapshot = Snapshot(spark, store.path("snapshots", name or settings.month))
+    payments = snapshot.table("payments")
+    if base and not payments.exists():
+        earlier = Snapshot(spark, store.path("snapshots", base)).table("payments")
+        if not earlier.exists():
+            raise FileNotFoundError(f"there is no snapshot {base} to build on")
+        payments.replace(earlier.read(), _label(payments, high_water_mark(earlier)))
 
     def copy(table: str) -> DataFrame:
-        if not snapshot.holds(table):
-            snapshot.write(table, getattr(tables, table))
-        return control_counts(table, snapshot.read(table))
+        stored = snapshot.table(table)
+        if stored is payments and (base or not stored.exists()):
+            pull_payments(tables, payments)
+        elif not stored.exists():
+            snapshot.write(table, getattr(tables, table), settings.rows_per_file)
+        return control_counts(table, stored.read())
 
-    if not snapshot.manifest.exists():
+    manifest = snapshot.manifest
+    if not manifest.exists():
         counts = run_together(spark, *(partial(copy, table) for table in COLUMNS))
-        snapshot.manifest.replace(union_all(counts).hint("rebalance"))
-    return snapshot.manifest.read()
+    else:
+        others = manifest.read().filter("table_name != 'payments'")
+        counts = [others, control_counts("payments", payments.read())]
+    # The label makes this a no-op unless payments have been pulled since they were counted.
+    return manifest.replace(union_all(counts).hint("rebalance"), f"of-{payments.version()}").read()
+
+
+def payment_pull(
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULTS,
+    name: str | None = None,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Bring a snapshot's payments up to date with those that arrived or were deleted since.
+
+    Returns the rows taken. The snapshot's other tables stay as they are.
+    """
+    folder = Store(spark, settings.output).path("snapshots", name or settings.month)
+    staged = Snapshot(spark, folder).table("payments")
+    return pull_payments(Tables(spark, source, settings), staged, as_of)
+
+
+def pull_payments(tables: Tables, staged: StoredTable, as_of: datetime | None = None) -> DataFrame:
+    """Make ``staged`` equal the source, and return the rows taken with their ``pull_kind``.
+
+    The source is asked only for rows received or deleted from the mark on, so it must stamp both
+    when they become visible. If it can lag, give an ``as_of`` that lies safely in the past. What is
+    later is then left for the next pull, and ``as_of`` becomes the mark. Otherwise the mark is the
+    latest arrival. Rows and mark are stored in one write, so any pull may be stopped or repeated.
+    """
+    mark, is_stacked = high_water_mark(staged), tables.is_stacked("payments")
+    # Of stacked feeds only the rows pulled are checked for repeats, as the rest stays unread.
+    source = tables.by_feed("payments") if is_stacked else tables.payments
+    pulled = stage_as_table(_news(source, staged.read(), mark, as_of))
+    if is_stacked:
+        raise_on_repeats(repeated_keys(pulled, "payments"))
+    pulled = pulled.select(*COLUMNS["payments"], "pull_kind")
+
+    # An arrival time mistyped into the future must not carry the mark with it.
+    latest = F.expr("max(if(received_at <= localtimestamp(), received_at, NULL))")
+    new_mark = max(filter(None, [mark, as_of or pulled.select(latest).first()[0]]), default=None)
+    rows = as_stored("payments", pulled)
+    if not staged.exists():
+        staged.replace(rows.drop("pull_kind"), _label(staged, new_mark))
+    elif new_mark != mark or not pulled.isEmpty():
+        changes = rows.withColumn("change", F.expr("if(pull_kind = 'new', 'insert', 'update')"))
+        staged.merge(changes.drop("pull_kind"), _label(staged, new_mark))
+    return pulled
+
+
+def _news(
+    source: DataFrame, staged: DataFrame, mark: datetime | None, as_of: datetime | None
+) -> DataFrame:
+    is_recent = _since(mark, "received_at") | _since(mark, "deleted_at")
+    asked = source.filter(is_recent)
+    shown = payments_as_of(asked, as_of).filter(is_recent) if as_of else asked
+    # What was staged beyond the mark comes again. Files without such rows are skipped unread.
+    near_mark = F.isnull("changed_on") | (F.col("changed_on") >= day((mark or datetime.min).date()))
+    known = staged.filter(near_mark & is_recent).selectExpr("payment_id", "struct(deleted_at) had")
+    kind = F.when(F.isnull("had") & _since(mark, "received_at"), "new").otherwise("deleted")
+    compared = shown.join(known, "payment_id", "left")
+    return compared.filter("had IS DISTINCT FROM struct(deleted_at)").withColumn("pull_kind", kind)
+
+
+def high_water_mark(staged: StoredTable) -> datetime | None:
+    """The time before which every arrival and deletion is staged, if any is known."""
+    marks = [label.partition("-until-")[2] for label in staged.labels()]
+    return max((datetime.strptime(mark, _MARK_FORMAT) for mark in marks if mark), default=None)
+
+
+def _label(staged: StoredTable, mark: datetime | None) -> str:
+    return f"pull-{staged.version() + 1}-until-{mark.strftime(_MARK_FORMAT) if mark else ''}"
+
+
+def _since(mark: datetime | None, time_column: str) -> Column:
+    return F.col(time_column) >= instant(mark) if mark else F.lit(True)

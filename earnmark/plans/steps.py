@@ -9,6 +9,7 @@ from earnmark.functions.periods import month_start
 from earnmark.functions.text import first_label
 from earnmark.operators import ledgers
 from earnmark.operators.deductions import attach_deductions, deduction_comment
+from earnmark.operators.keys import rows_for
 from earnmark.operators.orders import (
     PARTNER,
     STANDARD,
@@ -33,7 +34,7 @@ def period_payments_extract(
     """Store the month's live payments and refunds with the order and currency of their charges."""
     tables = Tables(spark, source, settings)
     payments = live_payments(tables.payments, [settings.month])
-    extract = attach_charges(payments, tables.charges).select(
+    extract = attach_charges(payments, rows_for(tables, "charges", payments)).select(
         "payment_id", "charge_id", "amount", "currency", "order_id", "created_at"
     )
     return publish(extract, Store(spark, settings.output), "payment_extracts", settings.month)
@@ -43,7 +44,7 @@ def order_revenue(spark: SparkSession, source: str, settings: Settings = DEFAULT
     """Total each order's payments and refunds of the month separately, in dollars."""
     tables = Tables(spark, source, settings)
     payments = live_payments(tables.payments, [settings.month])
-    revenue = revenue_by_order(payments, tables.charges, settings.exchange)
+    revenue = revenue_by_order(payments, rows_for(tables, "charges", payments), tables.exchange)
     return revenue.select("order_id", "revenue_payment", "revenue_refund")
 
 

@@ -84,6 +84,12 @@ class Exchange:
     usual: Rates
     by_month: Mapping[Month, Rates] = field(default_factory=dict)
 
+    def rates_of(self, month: Month) -> Rates:
+        return self.by_month.get(month, self.usual)
+
+    def overruled(self, by_month: Mapping[Month, Rates]) -> Exchange:
+        return Exchange(self.usual, {**self.by_month, **by_month})
+
 
 @dataclass(frozen=True)
 class Kit:
@@ -166,6 +172,8 @@ class Settings:
     output: str | None = None
     # Tables that are not Parquet files in the source folder. Several sources are stacked.
     sources: Mapping[str, TableSource | Sequence[TableSource]] = field(default_factory=dict)
+    # The size of a snapshot's files, and so of the parts of history that a month can skip.
+    rows_per_file: int = 4_000_000
 
     # Folder of saved JSON cache files, used in place of those in ``profit_payloads``.
     cache_files: str | None = None
@@ -195,6 +203,7 @@ class Settings:
 
     @property
     def exchange(self) -> Exchange:
+        """The rates as given. Jobs convert at `Tables.exchange`, in which stored rates win."""
         others = {m: rates for m, rates in self.monthly_rates.items() if m != self.month}
         return Exchange(self.rates, others)
 

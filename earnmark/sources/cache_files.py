@@ -104,7 +104,8 @@ class FolderFiles:
     def _parsed(self) -> DataFrame:
         """Each member's text, with whether it ``opens`` or ``closes`` its file, parsed alone."""
         pieces, text = stage(self._pieces()), F.col("text")
-        tangled = stage_as_table(pieces.filter(~text.rlike(_SELF_CONTAINED))[["file_id"]].distinct())
+        cut_inside = pieces.filter(~text.rlike(_SELF_CONTAINED))
+        tangled = stage_as_table(cut_inside.select("file_id").distinct())
         texts = pieces.withColumn("closes", text.rlike(_CLOSES))
         if not tangled.isEmpty():
             rejoined = _rejoined(lookup(pieces, tangled, "file_id", how="left_semi"))

@@ -48,6 +48,19 @@ COLUMNS = {
     },
 }
 
+# The column in which no value may occur twice. The other tables may repeat rows.
+KEYS = {
+    "payments": "payment_id",
+    "charges": "charge_id",
+    "order_header": "order_id",
+    "order_attributes": "row_seq",
+    "customers": "customer_id",
+    "samples": "sample_id",
+    "staff": "user_id",
+    "split_rules": "rule_seq",
+    "profit_payloads": "payload_id",
+}
+
 # The column by which a snapshot partitions payments and orders.
 STORED_MONTH = "stored_month"
 

@@ -83,11 +83,11 @@ class StoredTable:
         """The number of the latest finished write, or 0."""
         return self._commits[-1].number if self._commits else 0
 
-    def last_label(self) -> str:
-        return self._commits[-1].label if self._commits else ""
+    def labels(self) -> list[str]:
+        return [commit.label for commit in self._commits if commit.label]
 
     def holds(self, label: str) -> bool:
-        return any(commit.label == label for commit in self._commits)
+        return label in self.labels()
 
     def is_stale(self) -> bool:
         """Whether another job has begun a write since this table was opened."""
@@ -203,8 +203,8 @@ class StoredTable:
         updated = ranked.filter("age = 1 AND change = 'update'").drop("age")
         same_key = (f"original.`{name}` = revision.`{name}`" for name in self.key)
         is_revised = F.expr(" AND ".join([*same_key, "original.commit < revision.commit"]))
-        untouched = originals.alias("original").join(revisions.alias("revision"), is_revised, "anti")
-        return updated.unionByName(untouched)
+        originals, revisions = originals.alias("original"), revisions.alias("revision")
+        return updated.unionByName(originals.join(revisions, is_revised, "left_anti"))
 
     def _scan(self, pieces: list[Piece], ids: DataFrame | None = None) -> DataFrame:
         self.schema = self.schema or self._stored_schema()

@@ -5,66 +5,34 @@ from __future__ import annotations
 import copy
 import os
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from earnmark.functions.periods import month_start
-from earnmark.runtime import run_together, union_all
-from earnmark.settings import Settings, TableSource
+from earnmark.runtime import computed_once, run_together, union_all
+from earnmark.settings import Exchange, Settings, TableSource
+from earnmark.sources.constraints import raise_on_repeats, repeated_keys
 from earnmark.sources.files import is_file, literal_glob, matching_paths
-from earnmark.sources.schemas import COLUMNS, STORED_MONTH, schema_of
-from earnmark.sources.store import Store, StoredTable
+from earnmark.sources.publishing import recover
+from earnmark.sources.rates import ARCHIVED_RATES, CLOSED_RATES, RateBook
+from earnmark.sources.schemas import COLUMNS, KEYS, schema_of
+from earnmark.sources.snapshots import Snapshot
 
 _WIDEST_NUMBER = "decimal(38,18)"
-_DATED_BY = {"payments": "created_at", "order_header": "created_date"}
 
 
 class SchemaMismatch(ValueError):
     """A source lacks a column that its table declares."""
 
 
-class Snapshot:
-    """A folder of stored input tables. Its manifest is written last and marks it complete.
-
-    Payments and orders are stored by month, in a partition column ``stored_month``.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._store = Store(spark, folder)
-        self.manifest = self._store.table("manifest")
-
-    def holds(self, name: str) -> bool:
-        return self._table(name).exists()
-
-    def write(self, name: str, rows: DataFrame) -> None:
-        if name in _DATED_BY:
-            rows = rows.withColumn(STORED_MONTH, month_start(_DATED_BY[name]))
-        self._table(name).replace(rows)
-
-    def read(self, name: str) -> DataFrame:
-        return self._table(name).read()
-
-    def stream(self, name: str, reader: DataStreamReader) -> DataFrame:
-        table = self._table(name)
-        # A table without rows has no data files, so the stream finds none in its whole folder.
-        (folder,) = table.current_folders() or [table.path]
-        return reader.schema(table.schema).parquet(literal_glob(folder)).select(*COLUMNS[name])
-
-    def _table(self, name: str) -> StoredTable:
-        if name not in _DATED_BY:
-            return self._store.table(name, schema=schema_of(name))
-        schema = f"{schema_of(name)}, {STORED_MONTH} date"
-        return self._store.table(name, schema=schema, partition_by=[STORED_MONTH])
-
-
 class Tables:
-    """The twelve input tables, from a complete snapshot or a folder of ``<name>.parquet``.
+    """The twelve input tables, from a snapshot, an archive or a folder of ``<name>.parquet``.
 
-    Without a snapshot, a table named in ``settings.sources`` comes from there instead. A table
+    With a plain folder, a table named in ``settings.sources`` comes from there instead. A table
     that lacks a declared column is refused, since reading that as nulls could change what is paid.
+    So is one that is stacked from several sources and repeats a key.
     """
 
     payments: DataFrame
@@ -83,29 +51,45 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str, settings: Settings):
         self.spark = spark
         self._folder = str(folder).rstrip("/")
-        self._snapshot = Snapshot(spark, self._folder)
-        self._sources = settings.sources
-        self._files_per_batch = settings.stream_files_per_batch
+        recover(spark, self._folder)
+        self.snapshot = Snapshot(spark, self._folder)
+        self._archived_rates = RateBook(spark, self._folder, ARCHIVED_RATES)
+        self.is_archive = self._archived_rates.exists()
+        self.is_self_contained = self.is_archive or self.snapshot.manifest.exists()
+        self._settings, self._sources = settings, {} if self.is_archive else settings.sources
         self._opened: dict[str, DataFrame] = {}
-        self._narrowers: dict[str, Callable[[DataFrame], DataFrame]] = {}
+        self._parts: dict[str, Callable[[], DataFrame]] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         """Open a table when it is first used, so that a job needs only the tables it reads."""
         if name not in COLUMNS:
             raise AttributeError(name)
+        if name in self._parts:
+            return self._parts[name]()
         if name not in self._opened:
             self._opened[name] = self._open(name)
-        narrow = self._narrowers.get(name)
-        return narrow(self._opened[name]) if narrow else self._opened[name]
+        return self._opened[name]
+
+    @computed_once
+    def exchange(self) -> Exchange:
+        """The settings' rates, except that a closed or archived month keeps its own."""
+        settings, archived = self._settings, self._archived_rates.fixed()
+        if archived and settings.month not in archived:
+            raise ValueError(f"{self._folder} is not the archive of {settings.month}")
+        closed = settings.output and RateBook(self.spark, settings.output, CLOSED_RATES).fixed()
+        return settings.exchange.overruled(closed or {}).overruled(archived)
+
+    def is_stacked(self, name: str) -> bool:
+        return len(self._sources_of(name)) > 1 and not self.is_self_contained
 
     def verify(self, *names: str) -> None:
         """Open some tables now and side by side, so that any faulty one stops a job early."""
         run_together(self.spark, *(partial(getattr, self, name) for name in names))
 
-    def narrowed(self, **narrowers: Callable[[DataFrame], DataFrame]) -> Tables:
-        """A view of the same tables in which each named one goes through its function."""
+    def narrowed(self, **parts: Callable[[], DataFrame]) -> Tables:
+        """A view in which each named table is the part that its function gives when first used."""
         view = copy.copy(self)
-        view._narrowers = self._narrowers | narrowers
+        view._parts = self._parts | {name: cache(part) for name, part in parts.items()}
         return view
 
     def by_feed(self, name: str) -> DataFrame:
@@ -117,8 +101,8 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of the files that arrive in its folder."""
-        if self._snapshot.manifest.exists():
-            return self._snapshot.stream(name, self._stream_reader())
+        if self.snapshot.manifest.exists():
+            return self.snapshot.stream(name, self._stream_reader())
         if name in self._sources:
             return union_all(self._stream_from(source, name) for source in self._sources_of(name))
         reader, pattern = self._stream_reader(), self._pattern(name)
@@ -131,8 +115,12 @@ class Tables:
         return conform(reader.schema(found).parquet(pattern), name)
 
     def _open(self, name: str) -> DataFrame:
-        if self._snapshot.manifest.exists():
-            return self._snapshot.read(name)
+        if self.snapshot.manifest.exists():
+            return self.snapshot.read(name)
+        if name in KEYS and self.is_stacked(name):
+            stacked = self.by_feed(name)
+            raise_on_repeats(repeated_keys(stacked, name))
+            return stacked.drop("feed")
         return union_all(self._read_from(source, name) for source in self._sources_of(name))
 
     def _read_from(self, source: TableSource, name: str) -> DataFrame:
@@ -149,7 +137,8 @@ class Tables:
         return self.spark.read.format(source.format).options(**options).load()
 
     def _stream_reader(self) -> DataStreamReader:
-        return self.spark.readStream.option("maxFilesPerTrigger", self._files_per_batch)
+        files_per_batch = self._settings.stream_files_per_batch
+        return self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
     def _stream_from(self, source: TableSource, name: str) -> DataFrame:
         reader = self._stream_reader().format(source.format).options(**reader_options(source))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.money import COMMISSION, REVENUE, commission_on, net_revenue, total
 from earnmark.functions.text import exact_order_id
-from earnmark.operators.keys import about_orders, restrict_to
+from earnmark.operators.keys import about_orders, rows_for, rows_of
 from earnmark.operators.ledgers import (
     build_standard_ledger,
     paid_standard_orders,
@@ -37,8 +37,8 @@ def stream_rep_accrual(
 
     def handle(batch: DataFrame, label: str) -> None:
         payments = live_payments(batch)
-        charges = stream.tables.charges
-        revenue = stage_as_table(revenue_by_order(payments, charges, settings.exchange))
+        charges = rows_for(stream.tables, "charges", payments)
+        revenue = stage_as_table(revenue_by_order(payments, charges, stream.tables.exchange))
         tables = about_orders(stream.tables, revenue, exact_order_id)
         paid = paid_standard_orders(revenue, tables, settings)
         owned = attach_sole_owner(paid, tables.order_owner)
@@ -81,14 +81,14 @@ def stream_standard_ledger(
 
     def handle(batch: DataFrame, label: str) -> None:
         payments = live_payments(batch, [settings.month])
-        increments = revenue_by_order(payments, stream.tables.charges, settings.exchange)
-        add_to_totals(totals, increments, label)
+        charges = rows_for(stream.tables, "charges", payments)
+        add_to_totals(totals, revenue_by_order(payments, charges, stream.tables.exchange), label)
         revenue = totals.written_as(label)
 
         tables = about_orders(stream.tables, revenue, exact_order_id)
         samples = paid_standard_orders(revenue, tables, settings).select("sample_id").distinct()
         samples = stage_as_table(samples)
-        tables = tables.narrowed(samples=lambda known: restrict_to(known, samples, "sample_id"))
+        tables = tables.narrowed(samples=lambda: rows_of(stream.tables, "samples", samples))
         claims = priced_standard_claims(revenue, tables, settings)
         reworked = build_standard_ledger(claims, fold_split_rules(tables.split_rules), settings)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.periods import within_days
 from earnmark.functions.text import first_label, leading_order_id
-from earnmark.operators.keys import charges_of
+from earnmark.operators.keys import rows_of
 from earnmark.operators.orders import partner_channel, standard_channel
 from earnmark.operators.owners import attach_role, owner_problems
 from earnmark.operators.revenue import attach_charges, live_payments
@@ -82,7 +82,7 @@ def stream_order_first_payment(
     def handle(batch: DataFrame, label: str) -> None:
         new_orders = batch.filter("payment_id IS NULL").select("order_id", "created_date")
         paid = batch.filter("payment_id IS NOT NULL").drop("order_id")
-        new_payments = attach_charges(paid, charges_of(paid, stream.tables)).select(
+        new_payments = attach_charges(paid, rows_of(stream.tables, "charges", paid)).select(
             "order_id", "payment_id", "created_at"
         )
         run_together(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from earnmark.functions.money import CENTS, payment_part, refund_part, total
 from earnmark.functions.periods import month_start
 from earnmark.functions.text import first_label
-from earnmark.operators.keys import charges_of
+from earnmark.operators.keys import rows_for, rows_of
 from earnmark.operators.revenue import (
     attach_charges,
     charge_revenue,
@@ -17,13 +17,13 @@ from earnmark.operators.revenue import (
     revenue_by_order,
 )
 from earnmark.runtime import run_together, stage
-from earnmark.settings import DEFAULTS, Settings
+from earnmark.settings import DEFAULTS, Exchange, Settings
 from earnmark.streaming.runner import Stream, add_to_totals
 
 BOOKED_ROUTES = ("accepted", "late")
 
 
-def route_payments(payments: DataFrame, charges: DataFrame, settings: Settings) -> DataFrame:
+def route_payments(payments: DataFrame, charges: DataFrame, exchange: Exchange) -> DataFrame:
     """Give each payment its ``route``, and a dollar value if that is one of `BOOKED_ROUTES`."""
     route = first_label(
         {
@@ -35,7 +35,7 @@ def route_payments(payments: DataFrame, charges: DataFrame, settings: Settings)
         },
         "accepted",
     )
-    valued = convert_currency(attach_charges(payments, charges), settings.exchange)
+    valued = convert_currency(attach_charges(payments, charges), exchange)
     return valued.withColumn("route", route).select(
         "payment_id",
         "order_id",
@@ -58,7 +58,8 @@ def stream_payment_intake(
     quarantine = stream.store.table("quarantine", schema=schema)
 
     def handle(payments: DataFrame, label: str) -> None:
-        routed = stage(route_payments(payments, charges_of(payments, stream.tables), settings))
+        charges = rows_of(stream.tables, "charges", payments)
+        routed = stage(route_payments(payments, charges, stream.tables.exchange))
         booked = F.col("route").isin(*BOOKED_ROUTES)
         run_together(
             spark,
@@ -89,8 +90,8 @@ def stream_order_revenue(
 
     def handle(batch: DataFrame, label: str) -> None:
         payments = live_payments(batch)
-        revenue = revenue_by_order(payments, stream.tables.charges, settings.exchange)
-        add_to_totals(totals, revenue, label)
+        charges = rows_for(stream.tables, "charges", payments)
+        add_to_totals(totals, revenue_by_order(payments, charges, stream.tables.exchange), label)
 
     stream.run(stream.tables.stream("payments"), handle)
     return totals.read()
@@ -116,9 +117,10 @@ def stream_rolling_refund_rate(
     def handle(batch: DataFrame, label: str) -> None:
         payments = live_payments(batch).filter("amount IS NOT NULL")
         dated = payments.withColumn("booked_on", F.to_date("created_at"))
+        charges = rows_for(stream.tables, "charges", payments)
         # Days are totalled first, so that it is days and not payments that fan out into spans.
         days = (
-            charge_revenue(dated, stream.tables.charges, settings.exchange, per=["booked_on"])
+            charge_revenue(dated, charges, stream.tables.exchange, per=["booked_on"])
             .filter("currency IS NOT NULL")
             .groupBy("booked_on", "currency")
             .agg(*sums)
@@ -158,7 +160,7 @@ def stream_overrefunded_charges(
     )
 
     def handle(changed: DataFrame, label: str) -> None:
-        orders = charges_of(changed, stream.tables).select("charge_id", "order_id")
+        orders = rows_of(stream.tables, "charges", changed).select("charge_id", "order_id")
         alerts.upsert(changed.join(orders, "charge_id", "left"), label, delete_if="balance >= 0")
 
     stream.run_aggregate(balances, handle)

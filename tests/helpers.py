@@ -8,6 +8,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -15,7 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from earnmark import sqlspec
+from earnmark import TableSource, sqlspec
 from earnmark.sources.schemas import COLUMNS
 
 TEST_SESSION = {
@@ -67,6 +69,14 @@ def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def feeds(folder: Path, table: str, **parts: pa.Table) -> dict[str, list[TableSource]]:
+    """Write each part as a feed of that name, and return the setting that stacks them."""
+    paths = {name: str(folder / f"{table}-{name}.parquet") for name in parts}
+    for name, rows in parts.items():
+        pq.write_table(rows, paths[name])
+    return {table: [TableSource("parquet", {"path": paths[name]}, name=name) for name in parts]}
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view for each table of a source folder."""
     connection = duckdb.connect()
@@ -161,6 +171,26 @@ def configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Count the rows that the jobs inside read from files and write to shuffles."""
+    context, work, tag = spark.sparkContext, SimpleNamespace(), uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
+    # Spark soon forgets the stages that it skipped.
+    known = filter(context.statusTracker().getStageInfo, stage_ids)
+    stages = list(map(engine.statusStore().lastStageAttempt, known))
+    work.rows_read = sum(stage.inputRecords() for stage in stages)
+    work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def stopped_at(path_part: str, after_writing: bool = False) -> Iterator[None]:
     """Expect the job inside to die when it writes to a path that has this part."""

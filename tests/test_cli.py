@@ -58,6 +58,12 @@ def test_mistakes_are_refused_before_anything_runs(arguments, complaint, capsys)
     assert complaint in capsys.readouterr().err
 
 
+def test_closing_months_needs_a_last_day(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "month_close_journal", "--source", "nowhere", "--output", "nowhere"])
+    assert "--param until=" in capsys.readouterr().err
+
+
 def test_example_settings_load():
     settings = load_settings(Path(__file__).parents[1] / "examples" / "settings.toml", strict=True)
     assert settings.strict and settings.rates == Settings().rates

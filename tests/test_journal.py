@@ -7,8 +7,9 @@ import pytest
 
 from earnmark import Month
 from earnmark.maintenance.journal import month_close_journal
+from earnmark.plans.monthly import standard_summary
 from tests.helpers import bag, plain, sql_rows, stopped_at
-from tests.worked_month import DAY, WorkedMonth
+from tests.worked_month import DAY, STANDARD_SUMMARY, WorkedMonth
 
 FEB, MAR, APR = date(2026, 2, 1), date(2026, 3, 1), date(2026, 4, 1)
 
@@ -38,6 +39,52 @@ def test_closes_post_corrections_at_the_earned_months_rates_once(spark, tmp_path
         ]
 
 
+def test_closed_month_keeps_its_rates_whatever_later_settings_say(spark, tmp_path, settings):
+    month = WorkedMonth()
+    month.other_payments = [(2, 100, start, None, start) for start in (MAR, APR)]
+    source = month.write(tmp_path / "tables")
+    february = plain(month_close_journal(spark, source, settings, until=MAR))
+
+    dear = {"usd": Decimal(1), "eur": Decimal(4)}
+    april = settings.changed(month=Month(2026, 4), rates=dear)
+    with pytest.raises(ValueError, match="give the exchange rates of 2026-03$"):
+        month_close_journal(spark, source, april)
+    april = april.changed(monthly_rates={Month(2026, 2): dear, Month(2026, 3): {"eur": Decimal(3)}})
+    journal = month_close_journal(spark, source, april)
+    assert plain(journal.filter("earned_month = '2026-02-01'")) == february
+    later = journal.filter("earned_month > '2026-02-01'")
+    assert plain(later, "close_month", "revenue_change") == [(MAR, 300 - 1051), (APR, 400 - 1051)]
+    assert plain(standard_summary(spark, source, settings.changed(rates=dear))) == STANDARD_SUMMARY
+
+
+def test_mistyped_year_never_makes_a_month_go_unposted(spark, tmp_path, settings):
+    month = WorkedMonth()
+    month.other_payments = [(3, 10, "2062-02-10", None, DAY)]
+    first = month.write(tmp_path / "first")
+    month.other_payments.append((3, 1000, MAR, None, MAR))
+    later = month.write(tmp_path / "later")
+
+    month_close_journal(spark, first, settings, until=MAR)
+    march = month_close_journal(spark, later, settings, until=APR).filter(f"close_month >= '{MAR}'")
+    assert plain(march) == [(MAR, MAR, 103, "original", 1000, 28)]
+
+    unbounded = settings.changed(output=str(tmp_path / "unbounded"))
+    month_close_journal(spark, first, unbounded)
+    with pytest.raises(ValueError, match="cannot close 2026-03: 2062-02 is closed already"):
+        month_close_journal(spark, later, unbounded)
+
+
+def test_payment_booked_back_before_the_first_close_is_a_correction(spark, tmp_path, settings):
+    month = WorkedMonth()
+    month_close_journal(spark, month.write(tmp_path / "first"), settings, until=MAR)
+    month.other_payments = [(3, 1000, "2025-06-01", None, MAR)]
+    later = month.write(tmp_path / "later")
+    for until in (MAR, APR):
+        journal = month_close_journal(spark, later, settings, until=until)
+    corrections = journal.filter("entry_kind = 'correction'")
+    assert plain(corrections) == [(MAR, date(2025, 6, 1), 103, "correction", 1000, 28)]
+
+
 @pytest.mark.parametrize("tables", ["rough", "tangled"])
 def test_february_is_posted_as_closed_and_adds_up_to_its_summary(spark, request, tables):
     source = request.getfixturevalue(tables)

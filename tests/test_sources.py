@@ -100,7 +100,8 @@ def test_table_is_stacked_from_sources_in_shapes_of_their_own(spark, tmp_path, s
     (tmp_path / "fees.csv").write_text("id,order,total\n1,seven,12.50\n")
     with pytest.raises(Exception, match="does not fit"):
         feed_load(spark, folder, settings)
-    assert plain(Tables(spark, folder, reading_loaded(settings)).order_attributes) == expected
+    stored = Tables(spark, folder, reading_loaded(settings, spark, folder))
+    assert plain(stored.order_attributes) == expected
 
 
 def test_database_table_is_read_in_parallel_over_its_key_range(spark, tmp_path, monkeypatch):
