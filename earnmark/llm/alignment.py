@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from earnmark.llm.batches import binary_array, chunks, joined, list_array, unfold
+from earnmark.llm.batches import chunks, joined, list_array, unfold
 from earnmark.llm.corpus import well_formed
 from earnmark.llm.vocabularies import PairEncoder, Tokenizer
 from earnmark.operators.skew import broadcast_if_small, lookup
@@ -50,30 +50,18 @@ def align(text: Column, a: Tokenizer, b: Tokenizer) -> Column:
     @F.arrow_udf(", ".join(f"{name} array<int>" for name in _FIELDS))
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PairEncoder(a, b)
-        spellings = [pa.array(side.spellings, pa.binary()) for side in (a, b)]
         for texts in batches:
             for rows in chunks(pc.binary_length(texts), CHUNK_BYTES):
-                yield _align(texts[rows].cast(pa.binary()), encoder, spellings)
+                yield _align(texts[rows].cast(pa.binary()), encoder)
 
     return aligned(F.concat(F.lit(" "), F.coalesce(well_formed(text), F.lit(""))))
 
 
-def _align(texts: pa.Array, encoder: PairEncoder, spellings: list[pa.Array]) -> pa.StructArray:
-    encoded = encoder.encode(texts)
-    is_sound = pc.binary_length(texts).to_numpy() > 1
-    for ids, vocabulary in zip(encoded, spellings):
-        spelled = vocabulary.take(ids.values)
-        reached = np.r_[0, np.cumsum(pc.binary_length(spelled).to_numpy())][ids.offsets.to_numpy()]
-        is_same = pc.equal(binary_array(joined(spelled), np.diff(reached)), texts)
-        is_sound &= is_same.to_numpy(zero_copy_only=False)
-
-    tokens, counts, ends = [], [], []
-    for ids, vocabulary in zip(encoded, spellings):
-        lengths = ids.value_lengths().to_numpy()
-        kept = ids.values.to_numpy()[is_sound.repeat(lengths)]
-        counts.append(np.where(is_sound, lengths, 0))
-        tokens.append(list_array(kept, counts[-1]))
-        ends.append(np.cumsum(pc.binary_length(vocabulary).to_numpy()[kept]))
+def _align(texts: pa.Array, encoder: PairEncoder) -> pa.StructArray:
+    tokens = encoder.encode(texts)
+    sides = zip(tokens, encoder.token_sizes)
+    ends = (np.cumsum(sizes[ids.values.to_numpy()]) for ids, sizes in sides)
+    counts = (np.int64(ids.value_lengths().to_numpy()) for ids in tokens)
     return pa.StructArray.from_arrays([*tokens, *intersect(*ends, *counts)], _FIELDS)
 
 

@@ -9,9 +9,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain, count, repeat
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +27,8 @@ SPACE_MARK = "▁"
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 MEMO_BYTES = 96 * 1024**2
 _MEMO_ENTRY_OVERHEAD = 120
-_WORDS_PER_CALL = 256
+# New words are encoded in phrases of this many, as a call costs more than a short word does.
+_PHRASE_WORDS = 24
 
 Encode = Callable[[list[str]], list[list[int]]]
 
@@ -110,47 +111,85 @@ class PairEncoder:
 
     def __init__(self, a: Tokenizer, b: Tokenizer):
         self._encoders, self._by_word = (a.encoder(), b.encoder()), a.by_word and b.by_word
-        # Word -> its number of A ids, its A ids and its B ids, as 32-bit integers.
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._spellings = [pa.array(side.spellings, pa.binary()) for side in (a, b)]
+        self.token_sizes = [pc.binary_length(side).to_numpy() for side in self._spellings]
+        self._forget()
 
     def encode(self, texts: pa.BinaryArray) -> list[pa.ListArray]:
-        """The ids of each text under A and under B. Every text begins with a space."""
-        text, ends = joined(texts), np.cumsum(pc.binary_length(texts).to_numpy())
-        is_border = _word_borders(text) if self._by_word else np.zeros(len(text) + 1, bool)
+        """The ids under A and under B of texts that begin with a space.
+
+        A text has none if it is only that space, or if either side's tokens do not spell it.
+        """
+        text, sizes = joined(texts), pc.binary_length(texts).to_numpy()
+        ends, is_border = np.cumsum(sizes), self._borders(text)
         # A final space stays with its word, since SentencePiece makes nothing of one alone.
         is_border[ends - 1] = False
         is_border[0] = is_border[ends] = True
         borders = np.flatnonzero(is_border)
         words = binary_array(text, np.diff(borders)).dictionary_encode()
-        codes, first_words = words.indices.to_numpy(), np.searchsorted(borders, np.r_[0, ends[:-1]])
-
-        entries = self._entries(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        numbers = np.frombuffer(b"".join(entries), np.int32)
-        entry_ends = np.cumsum(np.fromiter(map(len, entries), np.int64)) // 4
-        a_starts = np.r_[0, entry_ends[:-1]] + 1
-        b_starts = a_starts + numbers[a_starts - 1]
-
-        def ids(starts: np.ndarray, stops: np.ndarray) -> pa.ListArray:
-            counts = (stops - starts)[codes]
+        numbers, codes = self._numbers(words.dictionary), words.indices.to_numpy()
+        first_words = np.searchsorted(borders, ends - sizes)
+
+        has_ids = np.diff(self._offsets[0])[numbers] > 0
+        is_sound = np.logical_and.reduceat(has_ids[codes], first_words) & (sizes > 1)
+        is_wanted = is_sound.repeat(np.diff(first_words, append=len(codes)))
+        encoded = []
+        for ids, offsets in zip(self._ids, self._offsets):
+            counts = (offsets[numbers + 1] - offsets[numbers])[codes] * is_wanted
             word, place = unfold(counts)
-            found = numbers[starts[codes][word] + place]
-            return list_array(found, np.add.reduceat(counts, first_words))
+            found = ids[offsets[numbers][codes][word] + place]
+            encoded.append(list_array(found, np.add.reduceat(counts, first_words)))
+        return encoded
+
+    def _borders(self, text: np.ndarray) -> np.ndarray:
+        return _word_borders(text) if self._by_word else np.zeros(len(text) + 1, bool)
 
-        return [ids(a_starts, b_starts), ids(b_starts, entry_ends)]
+    def _forget(self) -> None:
+        # A word's number leads, through each side's offsets, to its part of that side's ids.
+        self._known: dict[bytes, int] = {}
+        self._ids, self._offsets = [np.empty(0, np.int32)] * 2, [np.zeros(1, np.int64)] * 2
+        self._memo_bytes = 0
 
-    def _entries(self, words: list[bytes]) -> list[bytes]:
+    def _numbers(self, words: pa.BinaryArray) -> np.ndarray:
         if self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        unseen = [word for word in words if word not in self._memo]
-        for first in range(0, len(unseen), _WORDS_PER_CALL):
-            some = unseen[first : first + _WORDS_PER_CALL]
-            texts = [word.decode() for word in some]
-            encoded = zip(*(encode(texts) for encode in self._encoders))
-            entries = [array("i", [len(a), *a, *b]).tobytes() for a, b in encoded]
-            self._memo.update(zip(some, entries))
-            self._memo_bytes += sum(map(len, some + entries)) + _MEMO_ENTRY_OVERHEAD * len(some)
-        return list(map(self._memo.__getitem__, words))
+            self._forget()
+        spelled = words.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._known.get, spelled, repeat(-1)), np.int64, len(words))
+        # Where a phrase's tokens do not spell it, its words are tried again one by one.
+        for phrase_words in (_PHRASE_WORDS, 1):
+            if len(new := np.flatnonzero(numbers < 0)):
+                settled = new[self._learn(words.take(new), phrase_words)]
+                numbers[settled] = len(self._known) + np.arange(len(settled))
+                self._known.update(zip(spelled[settled], count(len(self._known))))
+        return numbers
+
+    def _learn(self, words: pa.BinaryArray, phrase_words: int) -> np.ndarray:
+        """Append the ids of the words that this settles, and mark them. Misspelt ones get none."""
+        text, ends = joined(words), np.cumsum(pc.binary_length(words).to_numpy())
+        ends_phrase = ~self._borders(text)[ends]
+        ends_phrase[phrase_words - 1 :: phrase_words] = True
+        phrases = binary_array(text, np.diff(ends[ends_phrase], prepend=0))
+        texts, is_exact, sides = phrases.cast(pa.string()).to_pylist(), True, []
+        for encode, spellings, sizes in zip(self._encoders, self._spellings, self.token_sizes):
+            lists = encode(texts)
+            counts = np.fromiter(map(len, lists), np.int64)
+            ids = np.fromiter(chain.from_iterable(lists), np.int32, counts.sum())
+            reached = np.r_[0, np.cumsum(sizes[ids])][np.r_[0, np.cumsum(counts)]]
+            spelled = binary_array(joined(spellings.take(ids)), np.diff(reached))
+            is_exact &= pc.equal(spelled, phrases).to_numpy(zero_copy_only=False)
+            sides.append((ids, counts))
+
+        word_is_exact = is_exact[np.cumsum(ends_phrase) - ends_phrase]
+        is_settled = word_is_exact | (phrase_words == 1)
+        exact_ends = np.cumsum(np.diff(ends, prepend=0) * word_is_exact)[is_settled]
+        for side, (ids, counts) in enumerate(sides):
+            ids = ids[is_exact.repeat(counts)]
+            stops = np.searchsorted(np.cumsum(self.token_sizes[side][ids]), exact_ends, "right")
+            self._offsets[side] = np.r_[self._offsets[side], len(self._ids[side]) + stops]
+            self._ids[side] = np.r_[self._ids[side], ids]
+            self._memo_bytes += ids.nbytes
+        self._memo_bytes += len(text) + _MEMO_ENTRY_OVERHEAD * len(words)
+        return is_settled
 
 
 def _word_borders(text: np.ndarray) -> np.ndarray:

@@ -87,7 +87,7 @@ def awkward_rows(count):
     luck = random.Random(1)
     parts = [*AWKWARD, *" " * 12]
     rows = [(n, "".join(luck.choices(parts, k=luck.randrange(14)))) for n in range(count)]
-    return [*rows, (-1, "a ▁ b"), (-2, "▁"), (-3, "x" * 5000), (-4, prose(luck, 400))]
+    return [(-1, "a ▁ b"), *rows, (-2, "▁"), (-3, "x" * 5000), (-4, prose(luck, 400))]
 
 
 def test_galloping_finds_what_a_plain_search_finds():
