@@ -57,7 +57,8 @@ class QualityModel:
         """Add ``score``, the probability that a row's whole ``text`` is good.
 
         It depends on the text alone. Null and empty texts have no n-grams and score by the bias.
-        Bytes that are not UTF-8 are read as U+FFFD.
+        Bytes that are not UTF-8 are read as U+FFFD, and a text is held whole in memory. Repeated
+        rows stay, an empty table stays empty, and of the other columns only ``score`` is replaced.
         """
         slope, intercept = self.sigmoid
         logit = self.margin(text_or_empty()) * slope + intercept
@@ -92,12 +93,13 @@ def fit_quality(
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     cost: float = 1.0,
-    max_sweeps: int = 20,
+    max_sweeps: int = 200,
 ) -> QualityModel:
     """Learn from at most ``max_examples`` of ``labels(doc_id, label)``, where 1 is good.
 
     See `labelled_examples` for null and repeated rows. Without examples of both kinds, every text
-    scores the smoothed share of good ones, which is 0.5 if there are none at all.
+    scores the smoothed share of good ones, which is 0.5 if there are none at all. A descent that
+    has not converged after ``max_sweeps`` raises `ArithmeticError`.
     """
     examples = stage(labelled_examples(docs, labels, max_examples))
     is_training = F.col("fold") != CALIBRATION_FOLD
@@ -175,6 +177,8 @@ def fit_hinge(training: DataFrame, ratios: np.ndarray, cost: float, max_sweeps:
         gain = length * slope - length**2 * curvature / 2
         if gain < TOLERANCE * (duals.sum() - weights @ weights / 2):
             break
+    else:
+        raise ArithmeticError(f"the descent did not converge in {max_sweeps} sweeps")
     constants.destroy()
     return weights
 
