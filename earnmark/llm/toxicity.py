@@ -54,6 +54,8 @@ PUNCTUATION = "!\"#%&'()*,-./:;<>?[]_{|}~¡¿«»“”„‘’…"
 OBFUSCATION = r"\pL[0-9@$!*#%]+\pL|(?:^|\PL)(?:\pL[._-]){3}\pL"
 
 NEARBY_WORDS = 4
+# A lexicon's density is also taken over every passage of this many words.
+PASSAGE_WORDS = 192
 STEM_LENGTHS = (4, 6)
 # An example vouches for a stem once for each different word that has it, up to this many times.
 VOTES_PER_EXAMPLE = 4
@@ -90,7 +92,8 @@ class ToxicityModel:
 
         It depends on the text alone. A null text scores as the empty one, all of whose features
         are 0, and bytes that are not UTF-8 are read as U+FFFD. Without trees, every text scores
-        the toxic share of the examples.
+        the toxic share of the examples. A text is held whole in memory. Repeated rows stay, an
+        empty table stays empty, and of the other columns only ``column`` is replaced.
         """
         if self.trees is None:
             return docs.withColumn(column, F.lit(self.toxic_share))
@@ -182,8 +185,10 @@ def dense_features(text: Column, lexicons: Lexicons) -> Column:
 def describe(texts: pa.Array, lexicons: Lexicons) -> dict[str, np.ndarray]:
     """The features of some texts, by name.
 
-    All are rates, so that chance hits do not add up in a long text. A repeat density leaves out
-    the first hit, which in a short text may be chance too.
+    All are rates, so that chance hits do not add up in a long text. So that length cannot hide
+    abuse either, a lexicon's density is at least that of its worst passage, less what chance would
+    put there at the rate of the remaining text. A repeat density leaves out the first hit, which in
+    a short text may be chance too.
     """
     words = Words.of(texts)
     forms = _plain_forms(words.distinct)
@@ -202,8 +207,12 @@ def describe(texts: pa.Array, lexicons: Lexicons) -> dict[str, np.ndarray]:
     features = {}
     for name, is_member in members.items():
         hits = count(is_member)
-        features[f"{name}_density"] = hits / length
-        features[f"{name}_repeat_density"] = np.maximum(hits - 1, 0) / length
+        most = _most_in_a_passage(words, is_member)
+        usual = (hits - most) * PASSAGE_WORDS / length
+        peak = most - usual - np.sqrt(2 * usual * np.log(length))
+        for kind, spared in (("density", 0), ("repeat_density", 1)):
+            densest = np.maximum((hits - spared) / length, (peak - spared) / PASSAGE_WORDS)
+            features[f"{name}_{kind}"] = np.maximum(densest, 0)
     is_you = _is_in(forms, SECOND_PERSON)
     is_listed = np.logical_or.reduce([*members.values()])
     aimed = words.total(is_listed[words.code] & _is_near(words, is_you[words.code]))
@@ -246,6 +255,17 @@ def _is_in(forms: pa.Array, listed: Sequence[str]) -> np.ndarray:
     return np.asarray(pc.is_in(forms, _plain_forms(pa.array(listed, pa.string()))))
 
 
+def _most_in_a_passage(words: Words, is_member: np.ndarray) -> np.ndarray:
+    """By text, the most member words among any PASSAGE_WORDS consecutive ones."""
+    hits = np.flatnonzero(is_member[words.code])
+    # Texts are moved a passage apart, so that none reaches into the next.
+    places = hits + words.owner[hits] * PASSAGE_WORDS
+    most = np.zeros(words.text_count, np.int64)
+    held = np.searchsorted(places, places + PASSAGE_WORDS) - np.arange(len(hits))
+    np.maximum.at(most, words.owner[hits], held)
+    return most
+
+
 def _is_near(words: Words, is_marked: np.ndarray) -> np.ndarray:
     """Which occurrences have a marked one at most NEARBY_WORDS away in the same text."""
     marked = np.flatnonzero(is_marked)[:, None]

@@ -1,16 +1,19 @@
 """The quality and toxicity classifiers: their parts, and their accuracy on held-out rows."""
 
 import random
+import unicodedata
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
+import xxhash
 
 from earnmark.llm import quality, toxicity
 from earnmark.llm.examples import labelled_examples
-from earnmark.llm.queries import quality_scores, toxicity_scores
+from earnmark.llm.queries import quality_scores, toxicity_model, toxicity_scores
 from tests.helpers import bag, plain
 from tests.llm.helpers import ODD_ROWS, assert_columns_kept, documents, prose, table
 
@@ -127,6 +130,115 @@ def test_distributed_descent_comes_close_to_the_hinge_optimum(spark):
     assert weights @ weights / 2 + np.maximum(1 - signed @ weights, 0).sum() < 1.05 * lower_bound
 
 
+def test_descent_that_does_not_converge_says_so(spark):
+    training = training_rows(spark, [(1, 1, [0, 1]), (2, 1, [0]), (3, -1, [1])])
+    with pytest.raises(ArithmeticError, match="did not converge in 1 sweeps"):
+        quality.fit_hinge(training, np.ones(2), cost=1.0, max_sweeps=1)
+
+
+def unruly_texts():
+    # The insults are made up for the test.
+    words = "you Tu idiot ID10T m0r0n! a.b.c.d zorkan Zorkel, «é» 42 the the ka lo mi ren".split()
+    luck = random.Random(0)
+    return [luck.choice(" \n").join(luck.choices(words, k=n)) for n in (0, 1, 2, 9, 40, 700, 0, 5)]
+
+
+def test_quality_scores_equal_those_worked_out_word_by_word(spark):
+    def ngrams(tokens, longest):
+        for start in range(len(tokens)):
+            hashed = 0
+            for token in tokens[start : start + longest]:
+                hashed = (hashed * int(quality.NGRAM_MULTIPLIER) + token) % 2**64
+                yield hashed >> 64 - quality.FEATURE_BITS
+
+    def shape(before, word):
+        if before.lower() == word.lower():
+            return int(quality.SHAPE_OF_REPEATED_WORD)
+        for pattern, symbol in quality.SHAPE_RULES.items():
+            word = regex.sub(pattern, symbol, word)
+        return xxhash.xxh64_intdigest(word.encode(), 1)
+
+    def score(words):
+        spelled = [xxhash.xxh64_intdigest(word.lower().encode()) for word in words]
+        found = list({*ngrams(spelled, 2), *ngrams(list(map(shape, ["", *words], words)), 4)})
+        margin = ratios[found] @ weights[found] / (np.linalg.norm(ratios[found]) or 1) + weights[-1]
+        return 1 / (1 + np.exp(-(2 * margin - 0.5)))
+
+    luck, texts = np.random.default_rng(0), unruly_texts()
+    ratios, weights = luck.normal(size=quality.FEATURES), luck.normal(size=quality.FEATURES + 1)
+    model = quality.QualityModel(ratios, weights, (2.0, -0.5))
+    found = dict(model.score(documents(spark, enumerate(texts)))[["doc_id", "score"]].collect())
+    assert found == pytest.approx({n: score(text.split()) for n, text in enumerate(texts)})
+
+
+def test_every_toxicity_feature_equals_that_worked_out_word_by_word():
+    def term(text, seed):
+        return xxhash.xxh64_intdigest(text.encode(), seed) >> 64 - toxicity.TERM_BITS
+
+    grades = {term("zorkan", 0): 3, term("ka", 0): 1, term("zork", 4): 2, term("zorkel", 6): 1}
+
+    def by_hand(words):
+        letters = str.maketrans(toxicity.LOOKALIKES)
+        forms = [word.lower().strip(toxicity.PUNCTUATION).translate(letters) for word in words]
+        hits = {"insults": [form in ("idiot", "moron") for form in forms]}
+        for kind, cut in (("words", 0), ("stems_4", 4), ("stems_6", 6)):
+            graded = [grades.get(term(form[: cut or None], cut), 0) for form in forms]
+            for level, share in enumerate(toxicity.TOXIC_SHARES):
+                hits[f"{kind}_{share}"] = [grade > level for grade in graded]
+        count, characters, places = len(words) or 1, "".join(words) or " ", range(len(words))
+        for name, is_hit in hits.items():
+            window, total = toxicity.PASSAGE_WORDS, sum(is_hit)
+            most = max((sum(is_hit[n : n + window]) for n in places), default=0)
+            usual = (total - most) * window / count
+            peak = most - usual - (2 * usual * np.log(count)) ** 0.5
+            yield f"{name}_density", max(total / count, peak / window)
+            yield f"{name}_repeat_density", max((total - 1) / count, (peak - 1) / window, 0)
+        yous = [n for n in places if forms[n] in toxicity.SECOND_PERSON]
+        listed = [n for n in places if any(is_hit[n] for is_hit in hits.values())]
+        aimed = sum(any(abs(n - you) <= toxicity.NEARBY_WORDS for you in yous) for n in listed)
+        kinds = list(map(unicodedata.category, characters))
+        yield "second_person_density", len(yous) / count
+        yield "density_near_second_person", aimed / count
+        yield "share_near_second_person", aimed / (len(listed) or 1)
+        yield "capital_rate", kinds.count("Lu") / len(kinds)
+        yield "shouting_rate", sum(map(str.isupper, words)) / count
+        yield "punctuation_rate", sum(kind[0] == "P" for kind in kinds) / len(kinds)
+        yield "exclamation_rate", characters.count("!") / len(kinds)
+        yield "obfuscation_rate", sum(w in ("ID10T", "m0r0n!", "a.b.c.d") for w in words) / count
+
+    texts = unruly_texts()
+    lexicons = toxicity.Lexicons(["idiot", "moron"], *map(np.array, zip(*grades.items())))
+    features = toxicity.describe(pa.array(texts), lexicons)
+    for place, text in enumerate(texts):
+        found = {name: values[place] for name, values in features.items()}
+        assert found == pytest.approx(dict(by_hand(text.split())))
+
+
+def test_toxic_passage_is_still_caught_in_ten_times_as_much_clean_text(spark, data_dir):
+    docs, known = (
+        pq.read_table(data_dir / "sf0.1" / f"{name}.parquet").to_pandas()
+        for name in ("documents", "labels")
+    )
+    unseen = docs.merge(known[[zlib.crc32(b"%d" % n) % 5 == 0 for n in known.doc_id]])
+    luck, clean = random.Random(0), unseen.text[unseen.toxic == 0].tolist()
+
+    def diluted(text):
+        size = len(text)
+        while len(text) < 11 * size:
+            text += "\n" + luck.choice(clean)
+        return text
+
+    model = toxicity_model(spark, data_dir / "sf0.1")
+
+    def caught(texts):
+        scored = model.score(table(spark, zip(texts), text=pa.string()))
+        return [row.text for row in scored.filter("score >= 0.5").collect()]
+
+    toxic = caught(unseen.text[unseen.toxic == 1])
+    assert len(caught(map(diluted, toxic))) >= 0.9 * len(toxic) >= 0.8 * unseen.toxic.sum()
+    assert len(caught(map(diluted, clean[:200]))) <= 0.05 * 200
+
+
 def test_toxicity_features_of_worked_texts():
     # The insults are made up for the test.
     texts = ["YOU utter 1d!0t!!", "an idiot is one thing and you another", "idiot", ""]
