@@ -4,7 +4,7 @@ Both functions group by the hash and then the text itself. Spark merges a task's
 shuffle, so even a text that fills a third of the corpus crosses the network once per task.
 
 A null text equals the empty text. A null id stays only if its group has no other id. An empty
-table gives an empty result.
+table gives an empty result. Other columns may have any names, and texts are held whole in memory.
 """
 
 from __future__ import annotations

@@ -111,6 +111,7 @@ def balance_sources(
     Repeated rows and those without an id all count. Null is a source like any other. A source
     without a positive weight is left out, and repeated weights add up. Null and empty texts have
     size 0 and are taken once, unless their source's target is 0. An empty table gives no rows.
+    Other columns are kept whatever their names, and each text is held whole in memory.
     """
     if scale < 0 or max_copies < 1:
         raise ValueError("scale cannot be negative, and max_copies must be at least 1")

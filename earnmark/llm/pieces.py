@@ -14,7 +14,6 @@ such models the search admits only these transitions, and again gives the model'
 from __future__ import annotations
 
 import math
-import os
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -32,6 +31,7 @@ from pyspark.sql import functions as F
 
 from earnmark.llm.batches import chunks, list_array, text_chunks
 from earnmark.llm.corpus import well_formed
+from earnmark.llm.vocabularies import tokenizer_file
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -58,7 +58,7 @@ class PieceModel:
     @classmethod
     def load(cls, path: str | None = None) -> PieceModel:
         """Read a model file, by default the one in the folder that ``TOKENIZER_DIR`` names."""
-        path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+        path = path or tokenizer_file(DEFAULT_MODEL)
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         ids = {
@@ -80,7 +80,9 @@ def encode(text: Column, model: PieceModel) -> Column:
     """The piece ids of a whole text, without start or end tokens. Null and empty texts have none.
 
     As in SentencePiece, the space mark U+2581 in a text is read as a space. Bytes that are not
-    UTF-8 are read as U+FFFD.
+    UTF-8 are read as U+FFFD. Of paths with equal scores, the one whose last piece sorts last wins.
+    A text is held whole in memory. Each row is encoded alone, so repeated rows get the same ids, an
+    empty table stays empty, and no other column matters.
     """
 
     @F.arrow_udf("array<int>")

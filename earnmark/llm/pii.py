@@ -166,6 +166,8 @@ def find_pii(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS) -> C
 
     Offsets count code points from 0, and the end is exclusive. Spans of different kinds may
     overlap. A match that its validator refuses is dropped whole. Null and empty texts have none.
+    A text is held whole in memory. Each row is searched alone, so repeated rows get the same spans,
+    an empty table stays empty, and no other column matters.
     """
     found = F.concat(*(_spans(text, kind, rank) for rank, kind in enumerate(recognizers)))
     fields = ("kind", "start", "end", "score")

@@ -20,7 +20,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     Shards differ by one row at most; with fewer rows than shards, some are empty. Null is a source
     like any other. Every row gets a slot of its own, also repeated rows and those without an id.
-    The result depends on the rows and the seed, not on their order or partitioning.
+    The result depends on the rows and the seed, not on their order or partitioning. An empty table
+    stays empty. Columns named ``shard`` or ``slot`` are replaced and all others kept. Rows are
+    moved whole, however long their texts.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

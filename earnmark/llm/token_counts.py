@@ -24,7 +24,8 @@ def length_histogram(docs: DataFrame, encoded_length: Column) -> DataFrame:
     - ``share_at_most``: the share of documents that fit within this length.
     - ``total_documents``, ``total_tokens``: the same in every row.
 
-    Every row counts, repeated or not. A null length counts as 0. An empty table gives no rows.
+    Every row counts, repeated or not. A null length counts as 0. An empty table gives no rows, and
+    only the columns that ``encoded_length`` names are read.
     """
     lengths = docs.select(F.coalesce(encoded_length.cast("long"), F.lit(0)).alias("length"))
     bins = stage(lengths.groupBy("length").agg(F.count("*").alias("documents")))

@@ -18,7 +18,7 @@ def collected_with_task_count(rows, name):
     context = rows.sparkSession.sparkContext
     context.setLocalProperty("spark.jobGroup.id", name)
     try:
-        collected = bag(rows.collect())
+        collected = sorted(map(repr, rows.collect()))
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
@@ -37,12 +37,15 @@ def collected_with_task_count(rows, name):
         queries.source_mixture,
         queries.shard_assignment,
         queries.token_length_histogram,
+        queries.repeated_passages,
+        queries.tokenizer_alignment,
+        queries.document_manifest,
     ],
 )
 def test_result_is_rebuilt_unchanged(spark, data_dir, query):
     with configured(spark, MANY_SLICES | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = query(spark, data_dir / "sf0.001")
-        before = bag(result.collect())
+        before = sorted(map(repr, result.collect()))
         _, usual_tasks = collected_with_task_count(result, f"{query.__name__} intact")
         lose_shuffle_files(spark)
         after, tasks = collected_with_task_count(result, f"{query.__name__} lost")

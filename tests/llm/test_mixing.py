@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from earnmark.llm.corpus import read_table
-from earnmark.llm.mixing import balance_sources
+from earnmark.llm.mixing import DRAWS, STEPS_PER_COPY, balance_sources
 from earnmark.llm.queries import source_mixture, training_mixture
 from tests.helpers import bag, configured
 from tests.llm.helpers import MANY_SLICES, ODD_ROWS, assert_columns_kept, documents, table
@@ -119,3 +120,21 @@ def test_texts_are_read_once_and_not_shuffled(spark, supplied):
 def test_empty_table_gives_no_rows(spark):
     mixture = training_mixture(documents(spark, []))
     assert mixture.plan().isEmpty() and mixture.documents().isEmpty()
+
+
+def test_no_other_pair_of_roundings_comes_nearer_to_a_target(spark):
+    rows = [(n, "word " * (n * n % 37 + 1), "abc"[n % 3]) for n in range(60)]
+    mixture = training_mixture(documents(spark, rows))
+    lucks, plan = dict(mixture.keys.select("doc_id", "luck").collect()), mixture.plan().collect()
+
+    def words(row, draw):
+        seeded = xxhash.xxh64_intdigest(lucks[row.doc_id].to_bytes(8, "little", signed=True), 42)
+        lot = xxhash.xxh64_intdigest(draw.to_bytes(4, "little"), seeded) % STEPS_PER_COPY
+        return row.size * int(row.rate + lot / STEPS_PER_COPY)
+
+    for source in "abc":
+        own = [row for row in plan if row.source == source]
+        halves = [[row for row in own if lucks[row.doc_id] % 2 == half] for half in (0, 1)]
+        yields = [[sum(words(row, draw) for row in h) for draw in range(DRAWS)] for h in halves]
+        least_miss = min(abs(a + b - own[0].target) for a in yields[0] for b in yields[1])
+        assert abs(sum(row.taken for row in own) - own[0].target) == least_miss

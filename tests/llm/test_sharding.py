@@ -2,8 +2,10 @@
 
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import pyarrow.parquet as pq
+import xxhash
 
 from earnmark.llm.queries import shard_assignment
 from earnmark.llm.sharding import assign_shards, write_shards
@@ -38,6 +40,26 @@ def test_odd_rows_are_placed_alike_under_any_partitioning(spark):
     assert again == plain(placed, *columns) != plain(assign_shards(docs, 7, seed=1), *columns)
 
 
+def test_shards_and_slots_equal_those_of_a_plain_interleaving(spark):
+    def luck(doc_id):
+        seeded = xxhash.xxh64_intdigest((5).to_bytes(4, "little"), 42)
+        hashed = xxhash.xxh64_digest(doc_id.to_bytes(8, "little"), seeded)
+        return int.from_bytes(hashed, "big", signed=True)
+
+    rows, spaced = ROWS[:500], []
+    for source in {row[2] for row in rows}:
+        ids = sorted((row[0] for row in rows if row[2] == source), key=luck)
+        fractions = (Fraction(2 * rank + 1, 2 * len(ids)) for rank in range(len(ids)))
+        spaced += [(at, source is None, source, doc_id) for at, doc_id in zip(fractions, ids)]
+    expected, filled = [], Counter()
+    for position, (*_, doc_id) in enumerate(sorted(spaced)):
+        shard = position * 7 // len(rows)
+        expected.append((doc_id, shard, filled[shard]))
+        filled[shard] += 1
+    placed = assign_shards(documents(spark, rows).selectExpr("*", "'mine' AS shard"), 7, seed=5)
+    assert plain(placed, "doc_id", "shard", "slot") == sorted(expected)
+
+
 def test_fewer_rows_than_shards(spark):
     assert_even(assign_shards(documents(spark, ROWS[:3]), 24).collect(), 24)
     assert assign_shards(documents(spark, []), 24).isEmpty()
