@@ -8,16 +8,20 @@ whatever columns they have. A null text counts as empty, and an empty table stay
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from earnmark.llm import exact_dedup, queries, simhash
 from earnmark.llm.corpus import read_table
+from earnmark.llm.pieces import PieceModel
 from earnmark.session import build_session
-from earnmark.sources.files import exists, literal_glob
-from earnmark.sources.publishing import publish
+from earnmark.sources.files import exists, literal_glob, read_json, write_json, write_parquet
+from earnmark.sources.publishing import recover, replacing
 from earnmark.sources.store import Store
 
+LINEAGE_FILE = "_lineage.json"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a model of the folder's labelled documents rejects, by text alone."""
@@ -59,19 +63,34 @@ def run(
     """Apply the stages to the folder's documents, storing each result as ``output/<stage>``.
 
     ``output`` defaults to a new folder under ``spark.checkpoint.dir``. A stage's Parquet folder
-    appears only once it is complete, and with ``resume`` the stages that have one are skipped.
+    appears only once it is complete, and notes what it was made from. With ``resume``, a stage is
+    skipped if that is still its input: the same source files, or the same run of the stage before.
     """
+    # Only the last stage needs the model, but its absence should not cost all the others.
+    PieceModel.load()
     store = Store(spark, output)
-    docs = read_table(spark, sf_dir, "documents")
+    docs, made_from = read_table(spark, sf_dir, "documents"), _source_stamp(spark, sf_dir)
     for name, apply in STAGES:
-        resume = resume and exists(spark, store.path(name))
-        if resume:
-            docs = spark.read.parquet(literal_glob(store.path(name)))
-        else:
-            docs = publish(apply(spark, docs, sf_dir), store, name)
+        note = store.path(name, LINEAGE_FILE)
+        recover(spark, store.path(name))
+        if not (resume and exists(spark, note) and read_json(spark, note)["input"] == made_from):
+            with replacing(store, name) as draft:
+                write_parquet(apply(spark, docs, sf_dir), draft)
+                lineage = {"input": made_from, "run": uuid.uuid4().hex}
+                write_json(spark, f"{draft}/{LINEAGE_FILE}", lineage)
+        docs = spark.read.parquet(literal_glob(store.path(name)))
+        made_from = read_json(spark, note)["run"]
     return docs
 
 
+def _source_stamp(spark: SparkSession, sf_dir: str) -> str:
+    """A checksum of the paths, sizes and times of the input files, none of which is opened."""
+    tables = f"{literal_glob(str(sf_dir))}/{{documents,labels}}.parquet"
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    checksum = "sum(CAST(xxhash64(path, length, modificationTime) AS decimal(28,0)))"
+    return str(files.selectExpr(checksum).first()[0])
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("source", help="folder of documents.parquet and labels.parquet")
