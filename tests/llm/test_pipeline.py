@@ -12,7 +12,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 import corpus_pipeline
 from earnmark.llm import queries
 from earnmark.llm.corpus import read_table, restore_rows, row_key
-from tests.helpers import bag, configured
+from tests.helpers import bag, configured, plain, stopped_at
 from tests.llm.helpers import ODD_ROWS, assert_columns_kept, documents, prose, table
 
 
@@ -55,6 +55,32 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
         assert corpus_pipeline.run(spark, source, f"{tmp_path}/out", True).count() == len(encoded)
 
 
+def test_resumed_run_never_takes_up_another_corpus(spark, tmp_path, monkeypatch):
+    applied = []
+
+    def passing(name):
+        return name, lambda spark, docs, folder: applied.append(name) or docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(passing, ["one", "two", "three"])))
+    first, second = (write_corpus(spark, tmp_path / str(n), [(n, "text")], []) for n in (1, 2))
+    output = f"{tmp_path}/out"
+    corpus_pipeline.run(spark, first, output)
+    with stopped_at("history/two"):
+        corpus_pipeline.run(spark, second, output)
+
+    applied.clear()
+    assert plain(corpus_pipeline.run(spark, second, output, resume=True), "doc_id") == [(2,)]
+    assert applied == ["two", "three"]
+    documents(spark, [(3, "more")]).write.parquet(f"{second}/documents.parquet", "append")
+    assert plain(corpus_pipeline.run(spark, second, output, resume=True), "doc_id") == [(2,), (3,)]
+
+
+def test_missing_tokenizer_is_reported_before_the_first_stage(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, "nowhere")
+
+
 def test_whole_rows_are_shuffled_only_once(spark, supplied):
     docs = read_table(spark, supplied, "documents")
     # The row with the id 0 is named often enough to be shared among tasks.
