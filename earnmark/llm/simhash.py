@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earnmark.llm.batches import text_chunks
-from earnmark.llm.corpus import restore_rows, row_key, text_or_empty
+from earnmark.llm.corpus import row_key, text_or_empty
 from earnmark.operators.graphs import connected_components
 from earnmark.operators.skew import lookup
-from earnmark.runtime import stage
+from earnmark.runtime import stage, stage_as_table
 
 HASH_SEED = 42
 # At a distance of 2, about one in a hundred million unrelated pairs then has to be compared.
@@ -70,7 +70,8 @@ def find_near_duplicates(
     Fingerprints link at ``max_distance`` differing bits or fewer, and ``component_id`` is the
     smallest id that links reach. Texts without words all have fingerprint 0, and so are linked.
     Repeated rows are each reported. A null id is linked like any other but names no component, so
-    ``component_id`` is null only if no member has an id. An empty table gives no rows.
+    ``component_id`` is null only if no member has an id. An empty table gives no rows, other
+    columns are ignored, and each text is held whole in memory.
     """
     prints = docs.select("doc_id", fingerprint(text_or_empty(), shingle_words).alias("fingerprint"))
     prints = stage(prints)
@@ -83,15 +84,30 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int = SEGMENTS
 ) -> DataFrame:
-    """Exactly one whole row of each component: that with the smallest id, null ids last."""
+    """Exactly one whole row of each component: that with the smallest id, null ids last.
+
+    Rows are filtered where they are read, unless those that go are too many to broadcast, which
+    Spark tells from their size. All columns stay, whatever their names.
+    """
     preference = F.struct(F.isnull("doc_id"), "doc_id", row_key(docs).alias("row_key"))
-    prints = docs.select(
-        preference.alias("preference"),
-        fingerprint(text_or_empty(), shingle_words).alias("fingerprint"),
+    prints = stage(
+        docs.select(
+            preference.alias("preference"),
+            fingerprint(text_or_empty(), shingle_words).alias("fingerprint"),
+        )
     )
     points = _with_components(prints, F.col("preference"), max_distance, segments)
-    keepers = points.groupBy("component").agg(F.min("first").alias("keeper"))
-    return restore_rows(docs, keepers.select("keeper.row_key"))
+    keepers = points.groupBy("component").agg(F.min("first")["row_key"].alias("row_key"))
+    counted = prints.groupBy(F.col("preference.row_key").alias("row_key")).count()
+    judged = counted.join(keepers, "row_key", "left").withColumn("stays", F.isnotnull("component"))
+    unusual = stage_as_table(judged.filter("NOT stays OR count > 1").select("row_key", "stays"))
+
+    packed = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("whole_row"))
+    kept = lookup(packed, unusual, "row_key", how="left_anti")
+    if not (repeated := unusual.filter("stays")).isEmpty():
+        copies = lookup(packed, repeated, "row_key", how="left_semi")
+        kept = kept.unionByName(copies.dropDuplicates(["row_key"]))
+    return kept.select("whole_row.*")
 
 
 def close_pairs(points: DataFrame, max_distance: int, segments: int = SEGMENTS) -> DataFrame:
@@ -107,6 +123,9 @@ def close_pairs(points: DataFrame, max_distance: int, segments: int = SEGMENTS)
     counts = segment_counts(F.col("fingerprint"), segments)
     home = sum(count.cast("long") * stride for count, stride in zip(counts, strides))
 
+    # Each point becomes dozens of rows, which the size of its partition does not show.
+    points = points.repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
     def cells(name: str, steps: Sequence[int], radius: int) -> DataFrame:
         walks = sorted({sum(walk) for walk in combinations_with_replacement([0, *steps], radius)})
         walk = F.explode(F.expr(f"array({', '.join(f'{offset}L' for offset in walks)})"))

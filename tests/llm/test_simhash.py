@@ -11,7 +11,7 @@ import xxhash
 
 from earnmark.llm.queries import near_duplicate_components
 from earnmark.llm.simhash import close_pairs, drop_near_duplicates, find_near_duplicates
-from tests.helpers import bag
+from tests.helpers import bag, measured
 from tests.llm.helpers import ODD_ROWS, assert_columns_kept, documents, prose, table
 
 
@@ -83,6 +83,14 @@ def test_grid_join_finds_every_close_pair_and_no_other(spark, distance, segments
     )
 
 
+def test_no_text_is_shuffled_when_few_rows_go(spark):
+    rows = [(n, f"text number {n % 97}") for n in range(100)]
+    kept = drop_near_duplicates(documents(spark, rows))
+    with measured(spark) as work:
+        assert len(kept.collect()) == 97
+    assert work.rows_shuffled == 0
+
+
 def test_empty_table_gives_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 
