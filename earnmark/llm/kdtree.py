@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from heapq import heappop, heappush
 
 import numpy as np
 
@@ -47,37 +46,27 @@ class KdTree:
         return np.flatnonzero(self._gaps(slice(len(self.axes), None), point) <= squared_radius)
 
     def nearest_first(
-        self, point: np.ndarray, points: np.ndarray, leaves: list[np.ndarray]
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Runs of ``(rows, squared distances)`` in ascending order, opening leaves only on demand.
+        self, points: np.ndarray, squared_radii: Callable[[], np.ndarray]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """``(leaf, visitors)`` in an order in which every point opens its nearest cells first.
 
-        This is the best-first search of Hjaltason and Samet (TODS 1999). A row is released once no
-        unopened cell is nearer, and each run opens twice as many leaves as the one before.
+        This is the best-first search of Hjaltason and Samet (TODS 1999), in rounds that each open
+        twice as many cells per point. A point stops at its radius, which may shrink at any step.
         """
-        frontier, quota = [(0.0, 0)], 1
-        rows, distances = np.zeros(0, int), np.zeros(0)
-        while frontier:
-            opened = []
-            while frontier and len(opened) < quota:
-                _, node = heappop(frontier)
-                if node >= len(self.axes):
-                    opened.append(leaves[node - len(self.axes)])
-                    continue
-                gaps = self._gaps(slice(2 * node + 1, 2 * node + 3), point).tolist()
-                for child, gap in enumerate(gaps, 2 * node + 1):
-                    heappush(frontier, (gap, child))
-            new = np.concatenate(opened)
-            rows = np.concatenate([rows, new])
-            distances = np.concatenate([distances, squared_norms(points[new] - point)])
-            is_ready = distances <= (frontier[0][0] if frontier else np.inf)
-            order = np.argsort(distances[is_ready])
-            yield rows[is_ready][order], distances[is_ready][order]
-            rows, distances, quota = rows[~is_ready], distances[~is_ready], 2 * quota
+        first, leaves = len(self.axes), len(self.axes) + 1
+        gaps = np.stack([self._gaps(first + leaf, points) for leaf in range(leaves)])
+        rounds = np.log2(1 + gaps.argsort(axis=0, kind="stable").argsort(axis=0)).astype(int)
+        for number in range(leaves.bit_length()):
+            is_due = (rounds == number) & (gaps <= squared_radii())
+            if not is_due.any():
+                return
+            for leaf in np.flatnonzero(is_due.any(axis=1)):
+                yield leaf, np.flatnonzero(is_due[leaf] & (gaps[leaf] <= squared_radii()))
 
-    def _gaps(self, nodes: slice, point: np.ndarray) -> np.ndarray:
-        """The squared distances from a point to the cells of some nodes."""
-        closest = np.minimum(np.maximum(point, self.low[nodes]), self.high[nodes])
-        return squared_norms(closest - point)
+    def _gaps(self, nodes: slice | int, points: np.ndarray) -> np.ndarray:
+        """The squared distances from a point to several cells, or from several points to one."""
+        closest = np.minimum(np.maximum(points, self.low[nodes]), self.high[nodes])
+        return squared_norms(closest - points)
 
 
 def squared_norms(rows: np.ndarray) -> np.ndarray:

@@ -8,7 +8,8 @@ therefore found with at least that probability, whatever the data are.
 
 The kd-tree has two levels. Its top is built on a sample and cuts the projected space into regions.
 Below it, each task builds the tree of the rows it holds. A query searches its own region first,
-and is then sent only to those regions which the stopping test does not rule out.
+and is then sent only to those regions which the stopping test does not rule out. Either time the
+rows are shuffled once and their trees built once, and the queries stream past them in blocks.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ from earnmark.runtime import stage
 
 LEAF_ROWS = 256
 SAMPLE_ROWS_PER_REGION = 16
+# Distances from matrix products are trusted to this share of the squared lengths.
+PRODUCT_ERROR = 1e-10
 FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -40,7 +45,7 @@ class Search:
     seed: int = 0
     # The top of the tree is built on at most this many rows. Every row is indexed all the same.
     sample_rows: int = 65_536
-    # A task searches about this many rows for about this many queries. Larger regions are split.
+    # A task holds about this many rows and this many queries at a time. Larger regions are split.
     task_rows: int = 16_384
     task_queries: int = 1_024
 
@@ -107,7 +112,7 @@ def nearest_neighbours(
     original vectors in double precision, and ties go to the smaller id. Rows take no part if the id
     is null, or the vector is null, empty, zero or has a null or non-finite component. A repeated id
     stands for its least vector. A shorter vector counts as padded with zeros. A query with too few
-    candidates gets them all, and empty tables give no rows.
+    candidates gets them all, and empty tables give no rows. Other columns are ignored.
     """
     return Index.build(vectors, search).nearest(queries)
 
@@ -164,27 +169,19 @@ def _regions_in_reach(top: KdTree, stretch: float) -> Column:
 
 
 def _search_regions(points: DataFrame, visits: DataFrame, search: Search) -> DataFrame:
-    """Bring each part of a region's rows together with each block of its visiting queries."""
-    rows = F.count("*")
-    parts = points.groupBy("region").agg(F.ceil(rows / search.task_rows).alias("parts"))
-    blocks = visits.groupBy("region").agg(F.ceil(rows / search.task_queries).alias("blocks"))
+    """Bring each part of a region's rows to a task, followed by the region's visiting queries."""
+    parts = points.groupBy("region").agg(F.ceil(F.count("*") / search.task_rows).alias("parts"))
     # One row per region, and the sample bounds their number.
-    layout = F.broadcast(stage(parts.join(blocks, "region")))
-    held = points.join(layout, "region").selectExpr(
-        "region AS area",
-        "pmod(xxhash64(vec_id), parts) AS part",
-        "explode(sequence(0L, blocks - 1)) AS block",
-        *("vec_id", "embedding", "point"),
+    layout = F.broadcast(stage(parts.join(visits.select("region").distinct(), "region")))
+    held = points.join(layout, "region").withColumn("part", F.expr("pmod(xxhash64(vec_id), parts)"))
+    every_part = F.expr("explode(sequence(0L, parts - 1))")
+    visiting = visits.join(layout, "region").withColumn("part", every_part)
+    return (
+        held.unionByName(visiting, allowMissingColumns=True)
+        .repartition("region", "part")
+        .sortWithinPartitions("region", "part", "query_id", "vec_id")
+        .mapInArrow(lambda batches: _search_parts(batches, search), FOUND)
     )
-    visiting = visits.join(layout, "region").selectExpr(
-        "region AS area",
-        "explode(sequence(0L, parts - 1)) AS part",
-        "pmod(xxhash64(query_id), blocks) AS block",
-        *("query_id", "embedding", "point", "reach"),
-    )
-    task = ["area", "part", "block"]
-    paired = held.groupBy(task).cogroup(visiting.groupBy(task))
-    return paired.applyInArrow(lambda rows, asked: _search_part(rows, asked, search), FOUND)
 
 
 def _best(found: DataFrame, search: Search) -> DataFrame:
@@ -193,50 +190,89 @@ def _best(found: DataFrame, search: Search) -> DataFrame:
     return ranked.filter(F.col("rank") <= search.neighbours)
 
 
-def _search_part(rows: pa.Table, asked: pa.Table, search: Search) -> pa.Table:
-    """Each query's nearest rows of this part that are within the ``reach`` it has so far."""
-    rows = rows.sort_by("vec_id")
-    width = max(_width(rows["embedding"]), _width(asked["embedding"]))
-    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["embedding"], width)
-    points, stretch = _matrix(rows["point"], search.projections), search.stretch
-    tree, leaves = KdTree.build(points, len(points) // LEAF_ROWS)
-
-    def verify(query_id: int, vector: np.ndarray, point: np.ndarray, reach: float) -> pa.Table:
-        best, scores = ids[:0], np.zeros(0)
-        for run, projected in _in_growing_steps(tree.nearest_first(point, points, leaves)):
-            is_plausible = projected <= stretch * reach**2
-            run = run[is_plausible & (ids[run] != query_id)]
-            distances = np.sqrt(squared_norms(vectors[run] - vector))
-            best = np.concatenate([best, ids[run][distances <= reach]])
-            scores = np.concatenate([scores, distances[distances <= reach]])
-            order = np.lexsort([best, scores])[: search.neighbours]
-            best, scores = best[order], scores[order]
-            if len(best) == search.neighbours:
-                reach = scores[-1]
-            if not is_plausible[-1]:
-                break
-        return pa.table({"query_id": np.full(len(best), query_id), "vec_id": best, "score": scores})
-
-    found = map(
-        verify,
-        asked["query_id"].to_pylist(),
-        _matrix(asked["embedding"], width),
-        _matrix(asked["point"], search.projections),
-        asked["reach"].to_pylist(),
-    )
-    nothing = pa.table({"query_id": ids[:0], "vec_id": ids[:0], "score": np.zeros(0)})
-    return pa.concat_tables([nothing, *found]).combine_chunks()
-
-
-def _in_growing_steps(
-    runs: Iterator[tuple[np.ndarray, np.ndarray]],
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cut runs up, so that the stopping test comes often at first and costs little later."""
-    step = 16
-    for rows, distances in runs:
-        while len(rows):
-            yield rows[:step], distances[:step]
-            rows, distances, step = rows[step:], distances[step:], min(2 * step, 1024)
+def _search_parts(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+        keys = np.c_[batch["region"], batch["part"], batch["query_id"].is_valid()]
+        changes = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+        return ((tuple(keys[a]), batch[a:b]) for a, b in pairwise([0, *changes, len(batch)]))
+
+    held, part = None, None
+    in_order = (run for batch in batches for run in runs(batch))
+    for (*place, is_visit), group in groupby(in_order, itemgetter(0)):
+        if not is_visit:
+            held, part = place, _Part(pa.Table.from_batches([run for _, run in group]), search)
+        elif place == held:
+            for _, run in group:
+                for first in range(0, len(run), search.task_queries):
+                    yield part.nearest(run[first : first + search.task_queries])
+
+
+class _Part:
+    """Some rows, in order of their ids, with the kd-tree of their projections."""
+
+    def __init__(self, rows: pa.Table, search: Search):
+        self._ids, self._search, self._stretch = rows["vec_id"].to_numpy(), search, search.stretch
+        self._vectors = _matrix(rows["embedding"], _width(rows["embedding"]))
+        self._points = _matrix(rows["point"], search.projections)
+        self._tree, self._leaves = KdTree.build(self._points, len(rows) // LEAF_ROWS)
+
+    def nearest(self, asked: pa.RecordBatch) -> pa.RecordBatch:
+        """Each query's nearest rows here that are within the ``reach`` it has so far."""
+        if (missing := _width(asked["embedding"]) - self._vectors.shape[1]) > 0:
+            self._vectors = np.pad(self._vectors, [(0, 0), (0, missing)])
+        vectors = _matrix(asked["embedding"], self._vectors.shape[1])
+        points, k = _matrix(asked["point"], self._search.projections), self._search.neighbours
+        ids, best = asked["query_id"].to_numpy(), _Best(asked["reach"].to_numpy(), k)
+
+        def radii() -> np.ndarray:
+            """The stopping test: beyond these squared projected distances nothing is verified."""
+            return self._stretch * best.reach**2
+
+        for leaf, visitors in self._tree.nearest_first(points, radii):
+            rows = self._leaves[leaf]
+            projected, _ = _squared_bounds(points[visitors], self._points[rows])
+            is_out = projected > radii()[visitors, None]
+            is_out |= ids[visitors, None] == self._ids[rows]
+            least, most = _squared_bounds(vectors[visitors], self._vectors[rows])
+            is_out |= least > best.reach[visitors, None] ** 2
+            # Only rows that might be among a leaf's own nearest are measured exactly.
+            if len(crowded := np.flatnonzero((~is_out).sum(axis=1) > k)):
+                ranked = np.partition(np.where(is_out[crowded], np.inf, most[crowded]), k - 1)
+                is_out[crowded] |= least[crowded] > ranked[:, [k - 1]]
+            visitor, row = np.nonzero(~is_out)
+            query, row = visitors[visitor], rows[row]
+            best.offer(query, row, np.sqrt(squared_norms(self._vectors[row] - vectors[query])))
+        query, place = np.nonzero(best.rows != _Best.NO_ROW)
+        found = [ids[query], self._ids[best.rows[query, place]], best.scores[query, place]]
+        return pa.record_batch(found, ["query_id", "vec_id", "score"])
+
+
+class _Best:
+    """The k nearest rows that each query has verified, and the reach that they leave it."""
+
+    NO_ROW = np.iinfo(np.int64).max
+
+    def __init__(self, reach: np.ndarray, k: int):
+        self.reach, self._k, shape = reach.copy(), k, (len(reach), k)
+        self.rows, self.scores = np.full(shape, self.NO_ROW), np.full(shape, np.inf)
+
+    def offer(self, queries: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+        is_near = scores <= self.reach[queries]
+        touched = np.unique(queries[is_near])
+        queries = np.concatenate([touched.repeat(self._k), queries[is_near]])
+        rows = np.concatenate([self.rows[touched].ravel(), rows[is_near]])
+        scores = np.concatenate([self.scores[touched].ravel(), scores[is_near]])
+        order = np.lexsort([rows, scores, queries])
+        kept = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(self._k)]
+        self.rows[touched], self.scores[touched] = rows[kept], scores[kept]
+        self.reach[touched] = np.minimum(self.reach[touched], self.scores[touched, -1])
+
+
+def _squared_bounds(some: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the most that each squared distance can be, from one matrix product."""
+    lengths = np.add.outer(squared_norms(some), squared_norms(others))
+    distances, error = lengths - 2 * some @ others.T, PRODUCT_ERROR * lengths
+    return distances - error, distances + error
 
 
 def _width(lists: pa.Array) -> int:

@@ -11,7 +11,7 @@ from earnmark.llm import neighbours
 from earnmark.llm.kdtree import KdTree
 from earnmark.llm.neighbours import Index, Search, nearest_neighbours
 from earnmark.llm.queries import embedding_neighbours
-from tests.helpers import plain
+from tests.helpers import measured, plain
 from tests.llm.helpers import table
 
 
@@ -87,13 +87,26 @@ def test_empty_tables_give_no_rows(spark):
 
 
 @pytest.mark.parametrize("leaves", [0, 2, 40, 1000])
-def test_tree_lists_every_point_once_in_order_of_distance(leaves):
+def test_tree_lists_every_point_once_and_the_nearest_cells_first(leaves):
     points = np.random.default_rng(0).integers(5, size=(300, 3)).astype(float)
     tree, members = KdTree.build(points, leaves)
-    query = np.array([1.5, -2, 3])
-    rows, distances = map(np.concatenate, zip(*tree.nearest_first(query, points, members)))
-    assert sorted(rows) == list(range(300))
-    assert distances.tolist() == sorted(distances) == ((points[rows] - query) ** 2).sum(1).tolist()
+    queries = np.array([[1.5, -2, 3.5], [0.5, 0.5, 0.5]])
+    visits = list(tree.nearest_first(queries, lambda: np.array([np.inf, 1.0])))
+    everywhere, nearby = ([leaf for leaf, visitors in visits if n in visitors] for n in (0, 1))
+    assert sorted(row for leaf in everywhere for row in members[leaf]) == list(range(300))
+    assert sorted(nearby) == tree.leaves_within(queries[1], 1.0).tolist()
+    assert everywhere[0] == tree.leaf_of(queries)[0]
+    gaps = tree._gaps(slice(len(tree.axes), None), queries[0])[everywhere]
+    for opened in (1, 3, 7, 15, 31):
+        assert gaps[:opened].max() <= gaps[opened:].min(initial=np.inf)
+
+
+def test_more_queries_shuffle_no_more_indexed_rows(spark):
+    rows = embeddings(spark, enumerate(np.float32(np.random.default_rng(0).normal(size=(3000, 8)))))
+    index = Index.build(rows, Search(neighbours=1, task_queries=2))
+    with measured(spark) as work:
+        assert len(index.nearest(rows.filter("vec_id < 200")).collect()) == 200
+    assert work.rows_shuffled < 3000 + 10 * 200
 
 
 def test_stopping_test_uses_the_chi_square_quantile():
