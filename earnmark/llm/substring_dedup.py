@@ -35,6 +35,8 @@ from earnmark.runtime import stage
 
 BLOCK_BYTES = 4 * 1024**2
 BUSY_ANCHOR_FRAGMENTS = 2**16
+# An anchor is much smaller than its fragment, so only one in this many shards counts anchors.
+SHARDS_PER_COUNTER = 8
 
 _LONE, _SHARED, _BUSY = 0, 1, 2
 _BLOCK = "doc_ids array<bigint>, sizes array<int>, total bigint, texts binary"
@@ -70,10 +72,16 @@ def remove_repeats(
     def at_blocks(letters: DataFrame):
         return blocks.groupBy("block").cogroup(letters.groupBy("block"))
 
+    def at_shards(letters: DataFrame):
+        # Shards are few and of equal size, so dealing them out in turn beats hashing them.
+        tasks = min(job.shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        dealt = letters.withColumn("task", (F.col("shard") % tasks).cast("int"))
+        return dealt.repartitionById(tasks, "task").groupBy("task", "shard")
+
     announced = blocks.mapInArrow(lambda batches: job.announce(batches), _LETTER)
-    counted = stage(announced.groupBy("shard").applyInArrow(lambda got: job.count(got), _LETTER))
+    counted = stage(at_shards(announced).applyInArrow(lambda got: job.count(got), _LETTER))
     sent = at_blocks(counted).applyInArrow(lambda block, got: job.send(block, got), _LETTER)
-    answered = sent.groupBy("shard").applyInArrow(lambda got: job.search(got), _LETTER)
+    answered = at_shards(sent).applyInArrow(lambda got: job.search(got), _LETTER)
     replies = counted.withColumn("is_answer", F.lit(False)).unionByName(
         answered.withColumn("is_answer", F.lit(True))
     )
@@ -161,9 +169,10 @@ class _Block:
         self.ends = np.cumsum(self.sizes)
         self.text = np.frombuffer(zstandard.decompress(packed["texts"][0].as_py()), np.uint8)
         self.runs = Runs.of(self.text, self.ends, job.windows)
-        # The shard above, and below it a tag that tells the anchors of one shard apart.
-        shards = (self.runs.anchors >> np.uint64(32)).view(np.int64) % job.shards
-        self.anchor_keys = shards << 32 | self.runs.anchors.astype(np.uint32)
+        self.shards = (self.runs.anchors >> np.uint64(32)).view(np.int64) % job.shards
+        # The counting shard above, and below it a tag that tells its anchors apart.
+        tags = self.runs.anchors.astype(np.uint32)
+        self.anchor_keys = self.shards // SHARDS_PER_COUNTER << 32 | tags
 
     def without(self, starts: np.ndarray, length: int) -> pa.Table:
         """The result rows, given the ascending starts of the windows to remove."""
@@ -213,7 +222,7 @@ class _Outbox:
         )
         self.sent = Merged(parts)
         parent = self._parent[self.sent.example]
-        self.shards = block.anchor_keys[run_of[parent]] >> 32
+        self.shards = block.shards[run_of[parent]]
         single = np.flatnonzero(is_busy[parent])
         self.shards[single] = hash_strings(self.sent.bodies.take(single)) % np.uint64(job.shards)
         self.order = np.argsort(self.shards, kind="stable")
