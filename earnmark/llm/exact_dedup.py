@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from earnmark.llm.corpus import row_key, text_or_empty
 from earnmark.operators.skew import lookup
-from earnmark.runtime import stage
+from earnmark.runtime import stage, stage_as_table
 
 Keep = Literal["smallest", "largest"]
 Digest = Callable[[Column], Column]
@@ -34,19 +34,27 @@ def find_exact_duplicates(
 
     Rows that repeat both id and text each count in ``group_size`` and share one verdict.
     """
+
+    def groups(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("content_hash", "content").agg(
+            {"smallest": F.min, "largest": F.max}[keep]("doc_id").alias("keep_id"),
+            F.count("*").alias("group_size"),
+            F.sha2("content", 256).alias("text_sha256"),
+        )
+
     rows = docs.select("doc_id", *_content(digest))
-    groups = rows.groupBy("content_hash", "content").agg(
-        {"smallest": F.min, "largest": F.max}[keep]("doc_id").alias("keep_id"),
-        F.count("*").alias("group_size"),
-        F.sha2("content", 256).alias("text_sha256"),
-    )
-    verdicts = stage(groups.drop("content"))
+    verdicts = stage(groups(rows).drop("content"))
     collisions = verdicts.groupBy("content_hash").count().filter("count > 1")
+    # Where the bytes have shown that a hash stands for one text, that text need not move again.
     if collisions.isEmpty():
-        # The bytes have shown that each hash stands for one text, so the texts need not move again.
         judged = lookup(rows.drop("content"), verdicts, "content_hash")
     else:
-        judged = lookup(rows, groups, "content_hash", "content")
+        collisions = stage_as_table(collisions)
+        suspects = lookup(rows, collisions, "content_hash", how="left_semi")
+        certain = verdicts.join(collisions, "content_hash", "left_anti")
+        judged = lookup(rows.drop("content"), certain, "content_hash", how="inner").unionByName(
+            lookup(suspects, groups(suspects), "content_hash", "content").drop("content")
+        )
     return judged.selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
     )
