@@ -6,6 +6,7 @@ import argparse
 import sys
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
+from functools import partial
 from typing import NoReturn, get_type_hints
 
 from pyspark.sql import SparkSession
@@ -17,10 +18,11 @@ from earnmark.operators.checks import PayoutBlocked
 from earnmark.plans.feeds import reading_loaded
 from earnmark.plans.monthly import payout_release_gate
 from earnmark.session import build_session
-from earnmark.settings import Month
+from earnmark.settings import MissingRates, Month, Settings
 from earnmark.sources.constraints import RepeatedKeys
 from earnmark.sources.files import exists, literal_glob
 from earnmark.sources.publishing import publish, recover
+from earnmark.sources.rates import ARCHIVED_RATES, CLOSED_RATES, RateBook
 from earnmark.sources.store import Store
 
 EXIT_BLOCKED = 1
@@ -82,18 +84,30 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _settings(args: argparse.Namespace, spark: SparkSession | None) -> Settings:
+    """A month that was closed or archived needs no rates, as it keeps its own anyway."""
+    load = partial(
+        load_settings,
+        args.config,
+        month=args.month,
+        output=args.output,
+        # A scheduler must see a closed gate as a failure, so the gate is always strict here.
+        strict=args.strict or JOBS[args.job] is payout_release_gate or None,
+    )
+    try:
+        return load(rates=dict(args.rate) or None)
+    except MissingRates as missing:
+        if output := load(rates={}).output:
+            for book in ((args.source, ARCHIVED_RATES), (output, CLOSED_RATES)):
+                if rates := RateBook(spark or build_session(), *book).fixed().get(missing.month):
+                    return load(rates=rates)
+        raise
+
+
 def _run(args: argparse.Namespace, refuse: Refuse, spark: SparkSession | None) -> None:
     job = JOBS[args.job]
     try:
-        parameters = _job_parameters(job, args.param)
-        settings = load_settings(
-            args.config,
-            month=args.month,
-            rates=dict(args.rate) or None,
-            output=args.output,
-            # A scheduler must see a closed gate as a failure, so the gate is always strict here.
-            strict=args.strict or job is payout_release_gate or None,
-        )
+        parameters, settings = _job_parameters(job, args.param), _settings(args, spark)
     except (ValueError, TypeError, ArithmeticError, OSError) as mistake:
         refuse(str(mistake))
     if not settings.output:

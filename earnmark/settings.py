@@ -77,6 +77,14 @@ class Month:
 DEFAULT_MONTH = Month(2026, 2)
 
 
+class MissingRates(ValueError):
+    """Settings name a month, but not the rates at which its payments convert."""
+
+    def __init__(self, month: Month):
+        super().__init__(f"give the exchange rates of {month}")
+        self.month = month
+
+
 @dataclass(frozen=True)
 class Exchange:
     """The rates that payments convert at: those of their month if it has any, else the usual."""
@@ -192,7 +200,7 @@ class Settings:
             known.setdefault(DEFAULT_MONTH.shifted(-1), JANUARY_2026_RATES.copy())
         if self.rates is None:
             if self.month not in known:
-                raise ValueError(f"give the exchange rates of {self.month}")
+                raise MissingRates(self.month)
             object.__setattr__(self, "rates", known[self.month])
         if self.provisional_rates is None:
             object.__setattr__(self, "provisional_rates", known.get(self.month.shifted(-1)))

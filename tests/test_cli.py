@@ -58,6 +58,13 @@ def test_mistakes_are_refused_before_anything_runs(arguments, complaint, capsys)
     assert complaint in capsys.readouterr().err
 
 
+def test_archived_month_is_run_without_giving_its_rates(spark, worked, tmp_path, capsys):
+    march = ["--month", "2026-03", "--output", str(tmp_path)]
+    main(["run", "month_input_archive", "--source", worked, *march, "--rate", "usd=0.5"], spark)
+    main(["run", "order_revenue", "--source", f"{tmp_path}/archives/2026-03", *march], spark)
+    assert "|12      |50.00000000 " in capsys.readouterr().out
+
+
 def test_closing_months_needs_a_last_day(capsys):
     with pytest.raises(SystemExit):
         main(["run", "month_close_journal", "--source", "nowhere", "--output", "nowhere"])
