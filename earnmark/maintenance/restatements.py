@@ -124,8 +124,8 @@ def ledger_correction_merge(
         scenarios = {"current": scenarios["current"]}
     claims = _scenario_claims(tables, settings, scenarios)
     terms = fold_split_rules(tables.split_rules)
-    unnamed = build_standard_ledger(claims, terms, settings, PER_SCENARIO)
-    named = attach_customer_name(unnamed, tables.customers, STANDARD)
+    unnamed = stage(build_standard_ledger(claims, terms, settings, PER_SCENARIO))
+    named = attach_customer_name(unnamed, rows_for(tables, "customers", unnamed), STANDARD)
     ledgers = stage(named.select("scenario", *STANDARD_LEDGER_COLUMNS))
     if not stored.exists():
         stored.replace(ledgers.filter("scenario = 'closed'").drop("scenario"))

@@ -41,9 +41,19 @@ def flag_members(rows: DataFrame, members: DataFrame, column: str, flag: str) ->
     return located.withColumn(flag, _is_set(column).eqNullSafe(True)).drop("word", "bits")
 
 
+def selective(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, under a test that they all pass.
+
+    Before a large join shuffles, Spark can thin one side by a Bloom filter of the other's keys. It
+    does so only if that other side is a filtered scan, which rows no longer are once staged.
+    """
+    return rows.filter(F.hash(key) >= -(2**31))
+
+
 def restrict_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``rows``, by a semi join that splits hot keys."""
-    return lookup(table, rows.select(key), key, how="left_semi").select(table.columns)
+    keys = selective(rows.select(key), key)
+    return lookup(table, keys, key, how="left_semi").select(table.columns)
 
 
 def rows_of(tables: Tables, name: str, rows: DataFrame) -> DataFrame:

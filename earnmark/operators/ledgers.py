@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from earnmark.functions.money import payment_part, refund_part
 from earnmark.functions.text import exact_order_id, first_label, leading_order_id
 from earnmark.operators.deductions import deduct, deduction_comment
-from earnmark.operators.keys import flag_members
+from earnmark.operators.keys import flag_members, selective
 from earnmark.operators.orders import STANDARD, exclude_samples, flag_sandbox, standard_channel
 from earnmark.operators.owners import attach_owners, attach_role, owner_problems
 from earnmark.operators.periods import PER_MONTH
@@ -38,7 +38,7 @@ PARTNER_LEDGER_COLUMNS = (*_ORDER, "barcode", *_OWNER, "failed", *_EARNINGS)
 def paid_standard_orders(revenue: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """The standard orders, of any date, that have a row in ``revenue``, with that row."""
     orders = standard_channel(tables.order_header, settings).select(*_HEADER)
-    return revenue.join(orders, "order_id")
+    return selective(revenue, "order_id").join(orders, "order_id")
 
 
 def standard_claims(paid_orders: DataFrame, tables: Tables, settings: Settings) -> DataFrame:

@@ -101,7 +101,7 @@ def _payloads(payout: Payout) -> DataFrame:
     if tables.is_archive or not (settings.cache_files or settings.fetch):
         files = tables.profit_payloads.filter("origin = 'cache'")
         return files.unionByName(of_month(recorded_replies(tables)))
-    files = payout.profit_cache.entries_for(sales).selectExpr(
+    files = payout.profit_cache.entries_for(sales).filter("failed IS NOT NULL").selectExpr(
         "-1 - monotonically_increasing_id() AS payload_id",
         *("'cache' AS origin", "string(NULL) AS barcode", "int(NULL) AS http_status"),
         f"to_json(map(barcode, if(failed, '{FAILED_MARK}', string(profit)))) AS body",

@@ -12,7 +12,7 @@ from earnmark.functions.text import first_label
 from earnmark.operators.keys import restrict_to
 from earnmark.operators.orders import is_partner, partner_sales
 from earnmark.operators.profits import barcode_usage, latest_cache_entries, parse_replies
-from earnmark.runtime import run_together, stage
+from earnmark.runtime import run_together, stage, stage_as_table
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.cache_files import FolderFiles, PayloadFiles
 from earnmark.sources.files import exists, touch
@@ -23,7 +23,7 @@ from earnmark.sources.profit_service import (
     RecordedService,
 )
 from earnmark.sources.publishing import publish
-from earnmark.sources.store import Store
+from earnmark.sources.store import Store, StoredTable
 from earnmark.sources.tables import Tables
 
 _ENTRY = ("barcode", "profit", "failed")
@@ -79,15 +79,34 @@ def _in_force(origins: DataFrame) -> DataFrame:
     answer_applies = F.expr("filed IS NULL OR (filed.failed AND answer.retried) IS TRUE")
     from_file = F.expr("struct(filed.profit, filed.failed, false AS retried, 0 AS calls)")
     entry = F.when(answer_applies, F.col("answer")).otherwise(from_file)
+    change = first_label({"delete": entry.isNull(), "insert": F.isnull("before")}, "update")
     return origins.select(
         "barcode",
         *(entry[name].alias(name) for name in ("profit", "failed", "retried", "calls")),
         F.when(entry.isNotNull(), F.isnull("filed")).alias("fetched"),
         F.when(~answer_applies, F.col("answer")).alias("shelved"),
         "before",
-        first_label({"delete": entry.isNull(), "insert": F.isnull("before")}, "update").alias(
-            "change"
-        ),
+        change.alias("change"),
+    )
+
+
+def _stored_entries(store: Store) -> StoredTable:
+    return store.table("profit_cache", schema=_SCHEMA, key=["barcode"])
+
+
+def _change_log(table: StoredTable, after_version: int) -> DataFrame:
+    """For each later save, the barcodes whose entry came, went or changed."""
+    fields = ("profit", "failed", "fetched")
+    after = F.when(F.isnotnull("fetched"), F.struct(*fields))
+    kind = first_label({"insert": F.isnull("before"), "delete": after.isNull()}, "update")
+    return (
+        table.written_after(after_version)
+        .filter(~after.eqNullSafe(F.col("before")))
+        .select(
+            *("version", "barcode", kind.alias("change_kind")),
+            *(F.col("before")[name].alias(f"old_{name}") for name in fields),
+            *(F.col(name).alias(f"new_{name}") for name in fields),
+        )
     )
 
 
@@ -129,41 +148,38 @@ class ProfitCache:
         return entries.drop("shelved", "before")
 
     def entries_for(self, orders: DataFrame) -> DataFrame:
-        return restrict_to(self.entries(), barcode_usage(orders), "barcode")
+        """Each of the orders' barcodes with its ``order_count``, and its entry or else nulls."""
+        usage = stage_as_table(barcode_usage(orders))
+        return usage.join(restrict_to(self.entries(), usage, "barcode"), "barcode", "left")
 
     def lacking(self, orders: DataFrame) -> DataFrame:
         """The orders' barcodes that have no entry. A cached failure counts as an entry."""
-        return barcode_usage(orders).join(self.entries_for(orders), "barcode", "left_anti")
-
-    def changes(self, after_version: int = 0) -> DataFrame:
-        """The log of the later saves: each barcode whose entry came, went or changed."""
-        after = F.when(F.isnotnull("fetched"), F.struct("profit", "failed", "fetched"))
-        kind = first_label({"insert": F.isnull("before"), "delete": after.isNull()}, "update")
-        fields = ("profit", "failed", "fetched")
-        return (
-            self._table.written_after(after_version)
-            .filter(~after.eqNullSafe(F.col("before")))
-            .select(
-                *("version", "barcode", kind.alias("change_kind")),
-                *(F.col("before")[name].alias(f"old_{name}") for name in fields),
-                *(F.col(name).alias(f"new_{name}") for name in fields),
-            )
-        )
+        return self.entries_for(orders).filter("failed IS NULL").select("barcode", "order_count")
+
+    def changes(self, after_version: int) -> DataFrame:
+        return _change_log(self._table, after_version)
 
     def saved(self) -> ProfitCache:
         """This cache, after what the files have added, changed or withdrawn is stored."""
         return self._save(self._unsaved)
 
-    def refreshed(self, orders: DataFrame) -> ProfitCache:
-        """This cache, saved together with lookups of the orders' barcodes that had no entry."""
-        lacking = stage(self.lacking(orders))
+    def refresh(self, orders: DataFrame) -> DataFrame:
+        """Look up the orders' barcodes that have no entry, and save that with the files' changes.
+
+        Returns the entries of all their barcodes, for which the cache is scanned only once.
+        """
+        wanted, version = stage(self.entries_for(orders).drop("order_count")), self.version
+        lacking = wanted.filter("failed IS NULL").select("barcode")
         if lacking.isEmpty():
-            return self.saved()
+            self.saved()
+            return wanted
         unsaved = _origins(self._table.read()).limit(0) if self._unsaved is None else self._unsaved
         is_gone = F.expr("filed IS NULL AND answer IS NULL")
         answers = self._look_up(lacking, is_retry=False)
         answered = unsaved.filter(is_gone).drop("answer").join(answers, "barcode", "full")
-        return self._save(unsaved.filter(~is_gone).unionByName(answered))
+        self._save(unsaved.filter(~is_gone).unionByName(answered))
+        fetched = self._table.written_after(version).filter("fetched").select(wanted.columns)
+        return wanted.filter("failed IS NOT NULL").union(fetched.join(lacking, "barcode", "semi"))
 
     def retry_failures(self) -> DataFrame:
         """Ask again about every failed entry and save the answers. Returns all entries."""
@@ -176,7 +192,7 @@ class ProfitCache:
         self._stamps, self._fingerprint = self.files.stamps(), self.files.fingerprint()
 
     def _open_table(self) -> None:
-        self._table = self._store.table("profit_cache", schema=_SCHEMA, key=["barcode"])
+        self._table = _stored_entries(self._store)
         # The origins of the entries on which files and table disagree, if there are any.
         self._unsaved: DataFrame | None = None
         if not exists(self._store.spark, self._marker()):
@@ -249,22 +265,23 @@ def profit_cache_refresh(
 ) -> DataFrame:
     """Bring the cache up to date for the month's partner orders, and return all of it."""
     cache, sales = _cache_and_sales(spark, source, settings)
-    return cache.refreshed(sales).entries().select(*_ENTRY, "fetched", "calls")
+    cache.refresh(sales)
+    return cache.entries().select(*_ENTRY, "fetched", "calls")
 
 
 def profit_cache_sync(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring the cache in step with its files and the month's orders, and return what changed."""
     cache, sales = _cache_and_sales(spark, source, settings)
     version = cache.version
-    return cache.refreshed(sales).changes(version)
+    cache.refresh(sales)
+    return cache.changes(version)
 
 
 def profit_cache_log(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, after_version: int = 0
 ) -> DataFrame:
     """List every change that any job has saved to the cache, to trace a profit that was paid on."""
-    tables, store = Tables(spark, source, settings), Store(spark, settings.output)
-    return ProfitCache(tables, store, settings).changes(after_version)
+    return _change_log(_stored_entries(Store(spark, settings.output)), after_version)
 
 
 def _cache_and_sales(

@@ -56,14 +56,15 @@ def exclusion_ids(spark: SparkSession, source: str, settings: Settings = DEFAULT
 def standard_orders(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the standard orders paid in the month, with customer, rep, role and first problem."""
     payout = Payout(spark, source, settings)
-    named = attach_customer_name(payout.unpriced_standard_claims, payout.tables.customers, STANDARD)
+    customers = payout.paid_tables.customers
+    named = attach_customer_name(payout.unpriced_standard_claims, customers, STANDARD)
     return expand_copies(named).select(*ledgers.STANDARD_CLAIM_COLUMNS)
 
 
 def partner_orders(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the partner orders created in the month, with customer, rep, role and first problem."""
     payout = Payout(spark, source, settings)
-    named = attach_customer_name(payout.partner_claims, payout.tables.customers, PARTNER)
+    named = attach_customer_name(payout.partner_claims, payout.sold_tables.customers, PARTNER)
     return expand_copies(named).select(*ledgers.PARTNER_CLAIM_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from earnmark.functions.text import first_label
 from earnmark.operators.checks import first_offenders, standard_fault, tally_checks
+from earnmark.operators.keys import rows_for
 from earnmark.operators.orders import PARTNER, stack_channels
 from earnmark.operators.owners import owner_problems
 from earnmark.plans.payout import Payout
@@ -55,7 +56,7 @@ def blocking_order_worklist(
         )
         .filter("violations > 0")
     )
-    return blocking.join(payout.tables.order_header, "order_id").select(
+    return blocking.join(rows_for(payout.tables, "order_header", blocking), "order_id").select(
         *("channel", "order_id", "sample_id", "barcode", "customer_id", "created_date"),
         *("owner_ids", "faults", "stops_run"),
     )

@@ -21,12 +21,11 @@ RECOMMENDED = {
     # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Outside a snapshot, only a Bloom filter of a month's ids keeps history out of the shuffles.
-    # This lets Spark build one of 32 MB, for some thirty million ids instead of a million.
-    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "512m",
-    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(2**25),
-    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": str(2**25),
-    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**28),
-    "spark.sql.optimizer.runtime.bloomFilter.maxNumBits": str(2**28),
+    # This lets Spark build one of 8 MB, for some eight million ids instead of one million.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": str(2**23),
+    "spark.sql.optimizer.runtime.bloomFilter.maxNumItems": str(2**23),
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**26),
     **STATE_STORE,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression costs more than planning a payout.

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.operators.skew import BUSY_KEY_ROWS
-from earnmark.runtime import computed_once, stage_as_table
+from earnmark.runtime import computed_once, sql_text, stage_as_table
 from earnmark.sources.files import (
     literal_glob,
     matching_paths,
@@ -140,14 +140,13 @@ class ClusteredTable:
 
     @computed_once
     def _buckets(self) -> DataFrame:
-        name = _catalog_name(self.folder)
-        location = f"{self.folder}/buckets".replace("\\", "\\\\").replace("'", "\\'")
+        name, location = _catalog_name(self.folder), sql_text(f"{self.folder}/buckets")
         with _catalog_lock:
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({self.schema}, id_range int) USING parquet"
                 f" PARTITIONED BY ({', '.join([*self.partition_by, 'id_range'])})"
                 f" CLUSTERED BY ({self.key}) SORTED BY ({self.key})"
-                f" INTO {self._layout.buckets:d} BUCKETS LOCATION '{location}'"
+                f" INTO {self._layout.buckets:d} BUCKETS LOCATION {location}"
             )
             if self.spark.sql(f"SHOW PARTITIONS {name}").isEmpty():
                 self.spark.catalog.recoverPartitions(name)

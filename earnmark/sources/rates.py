@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from earnmark.runtime import empty_frame, sql_text
 from earnmark.settings import Month, Rates
 from earnmark.sources.store import Store
 
@@ -19,13 +18,17 @@ _SCHEMA = "rate_month date, currency string, rate decimal(10,6)"
 
 def rate_rows(spark: SparkSession, by_month: Mapping[Month | None, Rates]) -> DataFrame:
     """``(rate_month, currency, rate)``, with currency codes in lower case."""
-    rows = [
-        {"rate_month": month and month.start.isoformat(), "currency": code, "rate": str(rate)}
+    rows = ", ".join(
+        f"({sql_text(str(month.start)) if month else 'NULL'}, {sql_text(code)}, '{rate}')"
         for month, rates in by_month.items()
         for code, rate in {code.lower(): rate for code, rate in rates.items()}.items()
-    ]
-    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{_SCHEMA}>>")
-    return spark.sql("SELECT 1").select(F.inline(parsed))
+    )
+    if not rows:
+        return empty_frame(spark, _SCHEMA)
+    return spark.sql(
+        "SELECT date(month) AS rate_month, currency, CAST(rate AS decimal(10,6)) AS rate"
+        f" FROM VALUES {rows} AS listed(month, currency, rate)"
+    )
 
 
 class RateBook:

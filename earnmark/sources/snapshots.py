@@ -74,12 +74,15 @@ class Snapshot:
 
     def stream(self, name: str, reader: DataStreamReader) -> DataFrame:
         table = self.table(name)
-        folders = [table.folder] if isinstance(table, ClusteredTable) else table.current_folders()
-        if len(folders) > 1:
+        if isinstance(table, ClusteredTable):
+            folder = table.folder
+        elif len(table.labels()) > 1:
             raise ValueError(f"{table.path} holds updates, which a stream cannot follow")
-        # A table without rows has no data files, so the stream finds none in its whole folder.
-        pattern = literal_glob(folders[0] if folders else table.path)
-        return reader.schema(schema_of(name)).parquet(pattern, recursiveFileLookup=True)
+        else:
+            # A table without rows has no data files, so the stream finds none in its whole folder.
+            (folder,) = table.current_folders() or [table.path]
+        reader = reader.schema(schema_of(name)).option("recursiveFileLookup", True)
+        return reader.parquet(literal_glob(folder))
 
     def _open(self, name: str) -> ClusteredTable | StoredTable:
         months = [STORED_MONTH] if name in DATED_BY else []

@@ -32,9 +32,9 @@ def stream_partner_profit(
 
     def handle(batch: DataFrame, label: str) -> None:
         orders = stage(batch)
-        cache.caught_up().refreshed(orders)
+        profits = cache.caught_up().refresh(orders)
         origin = first_label({"none": F.isnull("barcode"), "service": F.col("fetched")}, "cache")
-        priced = lookup(orders, cache.entries_for(orders), "barcode").fillna({"failed": False})
+        priced = lookup(orders, profits, "barcode").fillna({"failed": False})
         enriched.append(
             priced.select("order_id", "barcode", "profit", "failed", origin.alias("profit_source")),
             label,

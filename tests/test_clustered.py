@@ -7,19 +7,14 @@ from pyspark.sql import functions as F
 
 from earnmark import Settings, sqlspec
 from earnmark.catalog import JOBS
+from earnmark.plans.payout import Payout
 from earnmark.plans.snapshot import source_snapshot
 from earnmark.runtime import stage_as_table
 from earnmark.sources.clustered import ClusteredTable
 from earnmark.sources.schemas import COLUMNS
-from tests.helpers import (
-    assert_equals_sql,
-    bag,
-    configured,
-    connect,
-    measured,
-    side_by_side,
-)
+from tests.helpers import assert_equals_sql, bag, configured, connect, measured, side_by_side
 
+BLOOM_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # How each table's ids and times move for the nth earlier year of made-up history.
 EARLIER = {
@@ -144,3 +139,14 @@ def test_ten_times_the_history_adds_nothing_to_a_months_shuffles(spark, data_dir
                 assert_equals_sql(JOBS[name](spark, snapshot), sqlspec.statement(name), source)
             shuffled[name, years] = work.rows_shuffled
             assert shuffled[name, years] < 1.05 * shuffled[name, 0], shuffled
+
+
+def test_bloom_filters_keep_old_lines_out_of_a_plain_folders_shuffles(spark, data_dir, tmp_path):
+    options = {**NO_BROADCASTS, f"{BLOOM_FILTER}.applicationSideScanSizeThreshold": "0"}
+    source = write_with_history(str(data_dir / "sf0.001"), tmp_path / "tables", years=10)
+    payout = Payout(spark, source, Settings())
+    for name in ("order_items", "order_attributes"):
+        narrowed = getattr(payout.paid_tables, name)
+        with configured(spark, options), measured(spark) as work:
+            narrowed.collect()
+        assert work.rows_shuffled < 0.2 * getattr(payout.tables, name).count(), name

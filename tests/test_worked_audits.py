@@ -1,7 +1,8 @@
 """The jobs that explain a payout, against figures worked out by hand."""
 
-from earnmark.audits import commission, revenue
+from earnmark.audits import commission, repeats, revenue
 from tests.helpers import plain
+from tests.worked_month import WorkedMonth
 
 
 def test_reconciliation_finds_the_house_share_and_the_lost_credit(spark, worked):
@@ -28,3 +29,16 @@ def test_each_payment_that_earns_nothing_has_its_reason(spark, worked):
         (10, 100, "unowned"),
         (12, 100, "deleted"),
     ]
+
+
+def test_each_excess_clawback_has_its_cause(spark, tmp_path):
+    month, later = WorkedMonth(), ("2026-03-05", None, "2026-03-05")
+    # Order 3 gives back just what it earned, and order 8 belongs to a sandbox customer.
+    refunds = {2: -1000, 3: -500, 5: -250, 7: -999, 8: -400}
+    month.other_payments = [(order, amount, *later) for order, amount in refunds.items()]
+    assert plain(repeats.excess_clawbacks(spark, month.write(tmp_path))) == [
+        (2, 102, 5.16, 47.2, 42.04, "deductions"),
+        (5, 101, 0, 10, 10, "non_earning"),
+        (6, 101, 0, 8, 8, "over_refunded"),
+        (7, 102, 0, 39.96, 39.96, "repeat_sample"),
+    ]
