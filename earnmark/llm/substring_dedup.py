@@ -34,11 +34,12 @@ from earnmark.llm.suffix_array import SuffixSorter
 from earnmark.runtime import stage
 
 BLOCK_BYTES = 4 * 1024**2
-BUSY_ANCHOR_FRAGMENTS = 2**16
+BUSY_ANCHOR_FRAGMENTS = 2**16 - 1
 # An anchor is much smaller than its fragment, so only one in this many shards counts anchors.
 SHARDS_PER_COUNTER = 8
 
 _LONE, _SHARED, _BUSY = 0, 1, 2
+_ANCHOR = np.dtype([("tag", "<u4"), ("fragments", "<u2")])
 _BLOCK = "doc_ids array<bigint>, sizes array<int>, total bigint, texts binary"
 # Whichever way a letter goes, its records are in the order in which the block first sent them.
 _LETTER = "block bigint, shard bigint, records binary"
@@ -129,13 +130,14 @@ class _Exchange:
             for place in range(len(batch)):
                 block = _Block(batch[place : place + 1], self)
                 keys, counts = np.unique(block.anchor_keys, return_counts=True)
-                # An anchor is listed once per fragment, but no more often than makes it busy.
-                keys = keys.repeat(np.minimum(counts, max(self.busy_fragments, 2)))
-                yield from _post(block.number, keys >> 32, keys.astype("<u4")).to_batches()
+                anchors = np.empty(len(keys), _ANCHOR)
+                anchors["tag"], anchors["fragments"] = keys, np.minimum(counts, 2**16 - 1)
+                yield from _post(block.number, keys >> 32, anchors).to_batches()
 
     def count(self, letters: pa.Table) -> pa.Table:
-        tags, sizes = _open(letters, "<u4")
-        _, codes, counts = np.unique(tags, return_inverse=True, return_counts=True)
+        anchors, sizes = _open(letters, _ANCHOR)
+        _, codes = np.unique(anchors["tag"], return_inverse=True)
+        counts = np.bincount(codes, anchors["fragments"])
         kinds = np.select([counts == 1, counts < self.busy_fragments], [_LONE, _SHARED], _BUSY)
         return _reply(letters, kinds.astype(np.uint8)[codes], sizes)
 
@@ -202,9 +204,8 @@ class _Outbox:
 
     def __init__(self, block: _Block, counted: pa.Table, job: _Exchange):
         windows, runs = job.windows, block.runs
-        _, codes, counts = np.unique(block.anchor_keys, return_inverse=True, return_counts=True)
-        last_listed = np.cumsum(np.minimum(counts, max(job.busy_fragments, 2))) - 1
-        kinds = _open(counted.sort_by("shard"), np.uint8)[0][last_listed][codes]
+        _, codes = np.unique(block.anchor_keys, return_inverse=True)
+        kinds = _open(counted.sort_by("shard"), np.uint8)[0][codes]
         shared = np.flatnonzero(kinds != _LONE)
         self._starts, owners = runs.starts[shared], block.owners[runs.text_nos[shared]]
         fragments = windows.cut(block.text, self._starts, runs.counts[shared], owners)
