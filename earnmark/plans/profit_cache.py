@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,25 +189,28 @@ class ProfitCache:
 
     def _open_files(self) -> None:
         self.files = cache_files(self._tables, self._settings)
-        self._stamps, self._fingerprint = self.files.stamps(), self.files.fingerprint()
+        self._stamps, self._fingerprint = self.files.stamps(), lru_cache(self.files.fingerprint)
 
     def _open_table(self) -> None:
-        self._table = _stored_entries(self._store)
-        # The origins of the entries on which files and table disagree, if there are any.
-        self._unsaved: DataFrame | None = None
-        if not exists(self._store.spark, self._marker()):
-            filed = latest_cache_entries(self.files.members())
-            now = filed.selectExpr("barcode", "struct(profit, failed) AS now")
-            differences = stage(
-                _origins(self._table.read())
-                .join(now, "barcode", "full")
-                .filter("filed IS DISTINCT FROM now")
-                .selectExpr("barcode", "now AS filed", "answer", "before")
-            )
-            self._unsaved = None if differences.isEmpty() else differences
+        spark, self._table = self._store.spark, _stored_entries(self._store)
+        if self._table.exists():
+            self._unsaved = None if exists(spark, self._marker()) else self._differences()
+        else:
+            _, self._unsaved = run_together(spark, self._fingerprint, self._differences)
+
+    def _differences(self) -> DataFrame | None:
+        """The origins of the entries on which files and table disagree, if there are any."""
+        filed = latest_cache_entries(self.files.members())
+        differences = stage(
+            _origins(self._table.read())
+            .join(filed.selectExpr("barcode", "struct(profit, failed) AS now"), "barcode", "full")
+            .filter("filed IS DISTINCT FROM now")
+            .selectExpr("barcode", "now AS filed", "answer", "before")
+        )
+        return None if differences.isEmpty() else differences
 
     def _marker(self) -> str:
-        return self._store.path("profit_cache_states", f"{self.version:09d}_{self._fingerprint}")
+        return self._store.path("profit_cache_states", f"{self.version:09d}_{self._fingerprint()}")
 
     def _save(self, origins: DataFrame | None) -> ProfitCache:
         if origins is not None:
