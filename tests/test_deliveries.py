@@ -6,8 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from earnmark.cli import EXIT_BLOCKED, main
+from earnmark.plans.archive import month_input_archive
 from earnmark.plans.feeds import Delivery, feed_delivery_run, feed_load
 from earnmark.plans.monthly import standard_summary
+from earnmark.sources import publishing
 from earnmark.sources.constraints import KEYS_SHOWN, RepeatedKeys
 from tests.helpers import arrow_table, feeds, plain
 from tests.test_monthly_run import EXPECTED, stored_reports
@@ -75,3 +77,30 @@ def test_command_line_pays_from_the_last_accepted_load(spark, worked, tmp_path,
 
     assert main(["run", "monthly_payout_run", "--loaded", *where], spark) == 0
     assert stored_reports(spark, settings) == EXPECTED
+
+
+def test_reports_appear_without_a_rerun_after_a_kill_while_publishing(
+    spark, worked, tmp_path, settings, monkeypatch
+):
+    charges, move = pq.read_table(f"{worked}/charges.parquet"), publishing.move
+    settings = settings.changed(sources=feeds(tmp_path, "charges", billing=charges))
+
+    def dying_move(spark, path, new_path):
+        if new_path == f"{settings.output}/reports/2026-02":
+            raise KeyboardInterrupt
+        move(spark, path, new_path)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(publishing, "move", dying_move)
+        feed_delivery_run(spark, worked, settings)
+    assert not stored_reports(spark, settings)
+    assert main(["locate", f"{settings.output}/reports/2026-02/partner_summary"], spark) == 0
+    assert stored_reports(spark, settings) == EXPECTED
+
+
+def test_load_is_not_paid_through_an_archive_that_would_hide_it(spark, worked, tmp_path, settings):
+    month_input_archive(spark, worked, settings)
+    sources = feeds(tmp_path, "charges", billing=arrow_table("charges", []))
+    archive = f"{settings.output}/archives/2026-02"
+    with pytest.raises(ValueError, match="would outrank the load"):
+        feed_delivery_run(spark, archive, settings.changed(sources=sources))

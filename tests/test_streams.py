@@ -9,6 +9,8 @@ import pytest
 
 from earnmark import Settings, sqlspec
 from earnmark.catalog import JOBS
+from earnmark.plans import profit_cache
+from earnmark.sources.cache_files import PayloadFiles
 from earnmark.sources.schemas import COLUMNS
 from earnmark.streaming.commission import stream_standard_ledger
 from tests.helpers import assert_equals_sql, side_by_side, stopped_at
@@ -66,3 +68,22 @@ def test_ledger_catches_up_when_stopped_between_its_two_tables(spark, worked, se
         stream_standard_ledger(spark, worked, settings)
     ledger = stream_standard_ledger(spark, worked, settings)
     assert_equals_sql(ledger, sqlspec.statement("stream_standard_ledger"), worked)
+
+
+def test_profit_stream_opens_the_cache_and_hashes_its_files_once(
+    spark, worked, tmp_path, settings, monkeypatch
+):
+    calls = []
+
+    def count_calls(owner, name):
+        original = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *args: calls.append(name) or original(*args))
+
+    count_calls(PayloadFiles, "fingerprint")
+    count_calls(profit_cache, "_stored_entries")
+    shutil.copy(f"{worked}/profit_payloads.parquet", tmp_path)
+    for part in range(3):
+        deliver(worked, tmp_path, "order_header", part)
+    one_by_one = settings.changed(stream_files_per_batch=1)
+    assert JOBS["stream_partner_profit"](spark, tmp_path, one_by_one).count() == 6
+    assert sorted(calls) == ["_stored_entries", "fingerprint"]
