@@ -108,6 +108,7 @@ class ClusteredTable:
             .write.partitionBy(*self.partition_by, "id_range")
             .bucketBy(layout.buckets, self.key)
             .sortBy(self.key)
+            # Spark would otherwise read the new table's path back as a pattern.
             .option("__globPaths__", "false")
             .saveAsTable(_catalog_name(folder), "parquet", path=f"{folder}/buckets")
         )
