@@ -33,6 +33,7 @@ _CONVERTERS = {
     "kits": lambda kits: tuple(Kit(**{**kit, "amount": Decimal(kit["amount"])}) for kit in kits),
     "non_earning_types": tuple,
     "top_roles": tuple,
+    "ordered_by_id": tuple,
     "sources": lambda sources: {name: _table_sources(given) for name, given in sources.items()},
     "fetch": HttpFetch,
     "lookup": _lookup_policy,

@@ -12,6 +12,7 @@ from earnmark.operators.skew import lookup
 from earnmark.runtime import stage_as_table
 from earnmark.sources.schemas import COLUMNS
 from earnmark.sources.snapshots import CLUSTERED_BY
+from earnmark.sources.spans import within_spans
 from earnmark.sources.tables import Tables
 
 
@@ -59,12 +60,12 @@ def restrict_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 def rows_of(tables: Tables, name: str, rows: DataFrame) -> DataFrame:
     """The rows of a table that ``rows`` refer to by id, however often. See `CLUSTERED_BY`."""
     ids = rows.select(CLUSTERED_BY[name]).distinct()
-    return _among(tables, name, stage_as_table(ids) if tables.snapshot.is_clustered(name) else ids)
+    return _among(tables, name, stage_as_table(ids) if tables.seeks_ids(name) else ids)
 
 
 def rows_for(tables: Tables, name: str, rows: DataFrame) -> DataFrame:
     """A table to join ``rows`` with: just their part, if that needs no shuffle of the rest."""
-    if tables.snapshot.is_clustered(name):
+    if tables.seeks_ids(name):
         return rows_of(tables, name, rows)
     return getattr(tables, name)
 
@@ -77,21 +78,24 @@ def assignments_of(
         return _among(tables, "order_owner", orders).filter(order_id_of("order_ref").isNotNull())
     # No filter is pushed through an explode, so each text is parsed only once here.
     parsed = tables.order_owner.withColumn("order_id", F.explode(F.array(order_id_of("order_ref"))))
+    if tables.seeks_ids("order_owner"):
+        # No source can seek an id inside a text, but the old rows need not be shuffled.
+        parsed = parsed.filter(within_spans(orders, "order_id"))
     return restrict_to(parsed, orders, "order_id").drop("order_id")
 
 
 def about_orders(tables: Tables, orders: DataFrame, order_id_of: Callable[[str], Column]) -> Tables:
     """The tables, restricted to some stored orders as far as that saves work.
 
-    Those that get totalled by order always are. From a snapshot, so are the headers and the samples
-    and customers that they name, and no row of any other order then enters a shuffle.
+    Those that get totalled by order always are. If the source can seek ids, so are the headers and
+    the samples and customers that they name. From a snapshot, no other row then enters a shuffle.
     """
     parts = {
         "order_owner": partial(assignments_of, tables, orders, order_id_of),
         "order_items": partial(_among, tables, "order_items", orders),
         "order_attributes": partial(_among, tables, "order_attributes", orders),
     }
-    if tables.snapshot.is_clustered("order_header"):
+    if tables.seeks_ids("order_header"):
         parts["order_header"] = headers = cache(partial(_among, tables, "order_header", orders))
         parts["samples"] = lambda: rows_of(tables, "samples", headers())
         parts["customers"] = lambda: rows_of(tables, "customers", headers())
@@ -101,4 +105,6 @@ def about_orders(tables: Tables, orders: DataFrame, order_id_of: Callable[[str],
 def _among(tables: Tables, name: str, ids: DataFrame) -> DataFrame:
     if tables.snapshot.is_clustered(name):
         return tables.snapshot.table(name).among(ids).select(*COLUMNS[name])
-    return restrict_to(getattr(tables, name), ids, CLUSTERED_BY[name])
+    table, key = getattr(tables, name), CLUSTERED_BY[name]
+    near = table.filter(within_spans(ids, key)) if tables.seeks_ids(name) else table
+    return restrict_to(near, ids, key)

@@ -180,6 +180,8 @@ class Settings:
     output: str | None = None
     # Tables that are not Parquet files in the source folder. Several sources are stacked.
     sources: Mapping[str, TableSource | Sequence[TableSource]] = field(default_factory=dict)
+    # Tables whose files follow their ids. Like a database, they are asked only for the ids in play.
+    ordered_by_id: tuple[str, ...] = ()
     # The size of a snapshot's files, and so of the parts of history that a month can skip.
     rows_per_file: int = 4_000_000
 

@@ -18,9 +18,10 @@ from earnmark.sources.files import is_file, literal_glob, matching_paths
 from earnmark.sources.publishing import recover
 from earnmark.sources.rates import ARCHIVED_RATES, CLOSED_RATES, RateBook
 from earnmark.sources.schemas import COLUMNS, KEYS, schema_of
-from earnmark.sources.snapshots import Snapshot
+from earnmark.sources.snapshots import CLUSTERED_BY, Snapshot
 
 _WIDEST_NUMBER = "decimal(38,18)"
+_NARROW_INTEGERS = ("tinyint", "smallint", "int")
 
 
 class SchemaMismatch(ValueError):
@@ -49,6 +50,8 @@ class Tables:
     profit_payloads: DataFrame
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings):
+        if unknown := sorted(set(settings.ordered_by_id) - CLUSTERED_BY.keys()):
+            raise ValueError(f"ordered_by_id takes {', '.join(CLUSTERED_BY)}, not {unknown}")
         self.spark = spark
         self._folder = str(folder).rstrip("/")
         recover(spark, self._folder)
@@ -82,6 +85,13 @@ class Tables:
     def is_stacked(self, name: str) -> bool:
         return len(self._sources_of(name)) > 1 and not self.is_self_contained
 
+    def seeks_ids(self, name: str) -> bool:
+        """Whether the rows of some ids can be had without reading the whole table."""
+        if self.is_self_contained:
+            return self.snapshot.is_clustered(name)
+        in_database = all(source.format == "jdbc" for source in self._sources_of(name))
+        return in_database or name in self._settings.ordered_by_id
+
     def verify(self, *names: str) -> None:
         """Open some tables now and side by side, so that any faulty one stops a job early."""
         run_together(self.spark, *(partial(getattr, self, name) for name in names))
@@ -195,6 +205,9 @@ def _cast_without_loss(table: str, name: str, found: str, declared: str) -> Colu
     value = F.col(name)
     if found == declared:
         return value
+    if found in _NARROW_INTEGERS and declared == "bigint":
+        # Spark can hand a filter to the source through a bare cast, but not through a check.
+        return value.cast(declared)
     converted = value.try_cast(declared)
     if declared == "string":
         fits = F.is_valid_utf8(converted)
