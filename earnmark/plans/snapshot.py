@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.periods import day, instant
+from earnmark.operators.keys import restrict_to
 from earnmark.operators.revenue import payments_as_of
+from earnmark.operators.skew import lookup
 from earnmark.runtime import run_together, stage_as_table, union_all
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.constraints import raise_on_repeats, repeated_keys
 from earnmark.sources.schemas import COLUMNS
 from earnmark.sources.snapshots import Snapshot, as_stored
+from earnmark.sources.spans import within_spans
 from earnmark.sources.store import Store, StoredTable
 from earnmark.sources.tables import Tables
 
@@ -84,7 +87,8 @@ def payment_pull(
 ) -> DataFrame:
     """Bring a snapshot's payments up to date with those that arrived or were deleted since.
 
-    Returns the rows taken. The snapshot's other tables stay as they are.
+    Returns the rows taken. The snapshot's other tables stay as they are, so a payment on a newer
+    charge earns nothing from it. To pay a later month, build a snapshot on this one instead.
     """
     folder = Store(spark, settings.output).path("snapshots", name or settings.month)
     staged = Snapshot(spark, folder).table("payments")
@@ -98,6 +102,8 @@ def pull_payments(tables: Tables, staged: StoredTable, as_of: datetime | None =
     when they become visible. If it can lag, give an ``as_of`` that lies safely in the past. What is
     later is then left for the next pull, and ``as_of`` becomes the mark. Otherwise the mark is the
     latest arrival. Rows and mark are stored in one write, so any pull may be stopped or repeated.
+
+    A row is 'new', 'deleted', or 'resent' if it replaces a staged payment under a later arrival.
     """
     mark, is_stacked = high_water_mark(staged), tables.is_stacked("payments")
     # Of stacked feeds only the rows pulled are checked for repeats, as the rest stays unread.
@@ -105,6 +111,12 @@ def pull_payments(tables: Tables, staged: StoredTable, as_of: datetime | None =
     pulled = stage_as_table(_news(source, staged.read(), mark, as_of))
     if is_stacked:
         raise_on_repeats(repeated_keys(pulled, "payments"))
+    if staged.exists() and not (again := _arrived_again(pulled, staged.read())).isEmpty():
+        shown = payments_as_of(source, as_of) if as_of else source
+        copies = stage_as_table(_with_ids_of(shown, again))
+        if is_stacked:
+            raise_on_repeats(repeated_keys(copies, "payments"))
+        pulled = stage_as_table(_mark_resent(pulled, copies))
     pulled = pulled.select(*COLUMNS["payments"], "pull_kind")
 
     # An arrival time mistyped into the future must not carry the mark with it.
@@ -133,6 +145,23 @@ def _news(
     return compared.filter("had IS DISTINCT FROM struct(deleted_at)").withColumn("pull_kind", kind)
 
 
+def _with_ids_of(payments: DataFrame, rows: DataFrame) -> DataFrame:
+    return restrict_to(payments.filter(within_spans(rows, "payment_id")), rows, "payment_id")
+
+
+def _arrived_again(pulled: DataFrame, staged: DataFrame) -> DataFrame:
+    """The ids that seem new by their arrival, but are staged. Files of older ids stay unread."""
+    arrivals = pulled.filter("pull_kind = 'new'")
+    return stage_as_table(_with_ids_of(staged.select("payment_id"), arrivals))
+
+
+def _mark_resent(pulled: DataFrame, copies: DataFrame) -> DataFrame:
+    """An id that the source holds once has replaced its row. Otherwise a full copy has both too."""
+    replaced = copies.groupBy("payment_id").agg((F.count("*") == 1).alias("is_resent"))
+    kind = F.when(F.col("is_resent"), "resent").otherwise(F.col("pull_kind"))
+    return lookup(pulled, replaced, "payment_id").withColumn("pull_kind", kind)
+
+
 def high_water_mark(staged: StoredTable) -> datetime | None:
     """The time before which every arrival and deletion is staged, if any is known."""
     marks = [label.partition("-until-")[2] for label in staged.labels()]

@@ -138,3 +138,30 @@ def test_pull_from_overlapping_feeds_is_refused(spark, tmp_path, settings):
     with pytest.raises(RepeatedKeys, match="payment_id: 4 in"):
         payment_pull(spark, tmp_path, settings)
     assert high_water_mark(staged(spark, settings)) == FEB
+
+
+def test_payment_sent_again_replaces_its_staged_row(spark, tmp_path, settings):
+    payment_pull(spark, write_tables(tmp_path / "first", payments=PAYMENTS), settings)
+    rows = [(1, 7, 11, FEB, None, APR), *PAYMENTS[1:], (7, 7, 70, APR, None, APR)]
+    later = write_tables(tmp_path / "later", payments=rows)
+    pulled = payment_pull(spark, later, settings)
+    assert plain(pulled, "payment_id", "pull_kind") == [(1, "resent"), (7, "new")]
+    assert payment_pull(spark, later, settings).isEmpty()
+    assert_same_payments(spark, settings, later)
+
+
+def test_later_feed_that_repeats_a_staged_payment_is_refused(spark, tmp_path, settings):
+    old = arrow_table("payments", PAYMENTS)
+    new = arrow_table("payments", [(1, 7, 10, JAN, None, APR)])
+    settings = settings.changed(sources=feeds(tmp_path, "payments", old=old, new=new))
+    payment_pull(spark, tmp_path, settings, as_of=MAR)
+    with pytest.raises(RepeatedKeys, match=r"payment_id: 1 in \['new', 'old'\]"):
+        payment_pull(spark, tmp_path, settings)
+    assert high_water_mark(staged(spark, settings)) == MAR
+
+
+def test_single_source_that_repeats_an_id_is_pulled_like_a_full_copy(spark, tmp_path, settings):
+    source = write_tables(tmp_path / "tables", payments=[*PAYMENTS, (1, 7, 11, JAN, None, APR)])
+    for as_of in (MAR, None):
+        payment_pull(spark, source, settings, as_of=as_of)
+    assert_same_payments(spark, settings, source)
