@@ -23,7 +23,7 @@ from earnmark.sources.profit_service import (
     RecordedService,
 )
 from earnmark.sources.publishing import publish
-from earnmark.sources.store import Store, StoredTable
+from earnmark.sources.store import NotInRanges, Store, StoredTable
 from earnmark.sources.tables import Tables
 
 _ENTRY = ("barcode", "profit", "failed")
@@ -36,6 +36,9 @@ _SCHEMA = (
     f" calls int, shelved struct<{_OUTCOME}, retried: boolean, calls: int>,"
     f" before struct<{_OUTCOME}, fetched: boolean>"
 )
+# Labels are printed in sequence, so a month's barcodes share few ranges of the number in them. A
+# hash would spread every batch over all ranges.
+_SERIAL_NUMBER = "try_cast(right(regexp_replace(barcode, '[^0-9]+', ''), 18) AS bigint)"
 
 
 def cache_files(tables: Tables, settings: Settings) -> FolderFiles | PayloadFiles:
@@ -91,7 +94,12 @@ def _in_force(origins: DataFrame) -> DataFrame:
 
 
 def _stored_entries(store: Store) -> StoredTable:
-    return store.table("profit_cache", schema=_SCHEMA, key=["barcode"])
+    table = partial(store.table, "profit_cache", schema=_SCHEMA, key=["barcode"])
+    try:
+        return table(range_by="barcode", range_number=_SERIAL_NUMBER)
+    except NotInRanges:
+        # Caches of earlier versions have no ranges, and stay usable.
+        return table()
 
 
 def _change_log(table: StoredTable, after_version: int) -> DataFrame:
@@ -119,6 +127,9 @@ class ProfitCache:
     Each save is one write of the changed entries with their earlier values, so the table is its own
     change log and a stop leaves it either old or new. An empty marker then records that this
     version agrees with files of this content. Without one, files and table are compared again.
+
+    Entries are stored by ranges of their barcodes. A month or a stream batch reads and compacts
+    only the ranges that its orders touch.
     """
 
     def __init__(self, tables: Tables, store: Store, settings: Settings):
@@ -141,16 +152,13 @@ class ProfitCache:
 
     def entries(self) -> DataFrame:
         """The entries in force, with what the files have changed even if that is not saved yet."""
-        entries = self._table.read()
-        if self._unsaved is not None:
-            changed = _in_force(self._unsaved).filter("change != 'delete'").drop("change")
-            entries = entries.join(self._unsaved, "barcode", "left_anti").unionByName(changed)
-        return entries.drop("shelved", "before")
+        return self._with_unsaved(self._table.read())
 
     def entries_for(self, orders: DataFrame) -> DataFrame:
         """Each of the orders' barcodes with its ``order_count``, and its entry or else nulls."""
         usage = stage_as_table(barcode_usage(orders))
-        return usage.join(restrict_to(self.entries(), usage, "barcode"), "barcode", "left")
+        near = self._with_unsaved(self._table.read_near(usage))
+        return usage.join(restrict_to(near, usage, "barcode"), "barcode", "left")
 
     def lacking(self, orders: DataFrame) -> DataFrame:
         """The orders' barcodes that have no entry. A cached failure counts as an entry."""
@@ -166,7 +174,7 @@ class ProfitCache:
     def refresh(self, orders: DataFrame) -> DataFrame:
         """Look up the orders' barcodes that have no entry, and save that with the files' changes.
 
-        Returns the entries of all their barcodes, for which the cache is scanned only once.
+        Returns the entries of all their barcodes, whose ranges are scanned only once.
         """
         wanted, version = stage(self.entries_for(orders).drop("order_count")), self.version
         lacking = wanted.filter("failed IS NULL").select("barcode")
@@ -187,6 +195,12 @@ class ProfitCache:
         answers = self._look_up(failures, is_retry=True)
         return self._save(failures.join(answers, "barcode")).entries()
 
+    def _with_unsaved(self, entries: DataFrame) -> DataFrame:
+        if self._unsaved is not None:
+            changed = _in_force(self._unsaved).filter("change != 'delete'").drop("change")
+            entries = entries.join(self._unsaved, "barcode", "left_anti").unionByName(changed)
+        return entries.drop("shelved", "before")
+
     def _open_files(self) -> None:
         self.files = cache_files(self._tables, self._settings)
         self._stamps, self._fingerprint = self.files.stamps(), lru_cache(self.files.fingerprint)

@@ -32,6 +32,10 @@ class ConcurrentWrite(RuntimeError):
     """A table changed after it was opened, so a write based on it might repeat or lose rows."""
 
 
+class NotInRanges(ValueError):
+    """A table that was stored whole is opened as one that is stored by ranges."""
+
+
 class Commit(NamedTuple):
     """One write. Its label, such as a stream's batch id, lets a replay be recognised."""
 
@@ -58,7 +62,8 @@ class StoredTable:
     """A folder of commits that reads as one table. A write with a known ``label`` is skipped.
 
     With ``range_by``, an id column, rows are partitioned by ranges of it. A batch then reads and
-    compacts only the ranges that it touches.
+    compacts only the ranges that it touches. For an id that is text, ``range_number`` is the SQL
+    that makes a number of it.
     """
 
     spark: SparkSession
@@ -67,6 +72,7 @@ class StoredTable:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     range_by: str | None = None
+    range_number: str | None = None
 
     def __post_init__(self) -> None:
         begun = self._list("commit=*")
@@ -124,9 +130,11 @@ class StoredTable:
 
     def read_among(self, rows: DataFrame) -> DataFrame:
         """The current rows whose ``range_by`` id occurs in ``rows``."""
-        ids = rows.select(self.range_by).distinct()
-        touched = rows.select(self._range()).distinct().collect()
-        return self._merged(self._current(f"id_range={row[0]}" for row in touched), ids)
+        return self._merged(self._touched_by(rows), rows.select(self.range_by).distinct())
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the ranges that ``rows`` touch, or all if there are no ranges."""
+        return self._merged(self._touched_by(rows))
 
     def written_as(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
@@ -149,10 +157,17 @@ class StoredTable:
             name = path.rpartition("/")[2]
             self._ranges[Commit.at(path)].add(name if name.startswith("id_range=") else "")
         if self.range_by and any("" in parts for parts in self._ranges.values()):
-            raise ValueError(f"{self.path} was not stored by ranges of {self.range_by}")
+            raise NotInRanges(f"{self.path} was not stored by ranges of {self.range_by}")
 
     def _range(self) -> Column:
-        return F.expr(f"pmod(coalesce({self.range_by}, 0) DIV {RANGE_IDS}, {RANGES})")
+        number = self.range_number or self.range_by
+        return F.expr(f"pmod(coalesce({number}, 0) DIV {RANGE_IDS}, {RANGES})")
+
+    def _touched_by(self, rows: DataFrame) -> list[Piece]:
+        if not (self.range_by and self.exists()):
+            return self._current()
+        touched = rows.select(self._range()).distinct().collect()
+        return self._current(f"id_range={row[0]}" for row in touched)
 
     def _folder(self, piece: Piece) -> str:
         return f"{self.path}/{piece[0].folder}/{piece[1]}".rstrip("/")
