@@ -57,16 +57,8 @@ def build_manifest(
     place and a proof of their own. Null and empty values hash differently. An empty table gives no
     entries, and other columns are ignored. Texts are hashed whole, in memory, and never shuffled.
     """
-    if arity < 2:
-        raise ValueError("a parent needs at least two children")
-    height = max([1, *(h for h in range(1, 32) if arity**h <= block_nodes)])
-    trees = _Trees(arity, height)
-    tree = F.coalesce(F.concat(F.lit("+"), F.col(group_by).cast("string")), F.lit(""))
-    leaves = docs.select(tree.alias("tree"), "doc_id", leaf(columns).alias("node"))
-    tiers = trees.grow(leaves.withColumnRenamed("doc_id", "name"))
-    subroots = tiers[-1].selectExpr("'' AS tree", "tree AS name", "element_at(levels, -1) AS node")
-    top_tiers = trees.grow(subroots)
-
+    trees = _Trees.of(arity, block_nodes)
+    tiers, top_tiers = trees.grow_over(docs, columns, group_by)
     root = top_tiers[-1].selectExpr(
         "tree", "block", "element_at(levels, -1) AS root", f"{_NO_STEPS} AS proof"
     )
@@ -78,8 +70,23 @@ def build_manifest(
     )
 
 
+def dataset_root(
+    docs: DataFrame, columns: Sequence[str] = LEAF_COLUMNS, group_by: str = "lang", arity: int = 2
+) -> str | None:
+    """The root that `build_manifest` gives these rows, or None if there are none.
+
+    A proof shows that a row belongs, but not that all rows are there. A copy is complete only if
+    this equals the published root, which also notices a repeated row more or less.
+    """
+    _, top_tiers = _Trees.of(arity, BLOCK_NODES).grow_over(docs, columns, group_by)
+    return top_tiers[-1].selectExpr("max(element_at(levels, -1))").first()[0]
+
+
 def verify(
-    docs: DataFrame, manifest: DataFrame, columns: Sequence[str] = LEAF_COLUMNS
+    docs: DataFrame,
+    manifest: DataFrame,
+    columns: Sequence[str] = LEAF_COLUMNS,
+    trusted_root: str | None = None,
 ) -> DataFrame:
     """Hold rows against a stored manifest: every entry, with ``folded_root`` and ``verified``.
 
@@ -87,7 +94,11 @@ def verify(
     whether that gives the root. Of several rows with the id, one that still has the entry's leaf is
     taken, or else the least leaf that is not listed. With none, ``folded_root`` is null. Null ids
     match each other, and one copy of a repeated row answers for all. See also `unlisted`.
+
+    Whoever can alter the rows may have rewritten their entries too. With ``trusted_root``, which
+    should come by another way than the manifest, proofs must lead there instead of to ``root``.
     """
+    root = F.col("root") if trusted_root is None else F.lit(trusted_root.lower())
     found = stage_as_table(_distinct_leaves(docs, columns))
     listed = manifest.select("doc_id", "leaf").distinct()
     of_id = F.struct("doc_id").alias("id")
@@ -98,7 +109,7 @@ def verify(
     return (
         lookup(manifest, stage_as_table(changes), "leaf")
         .select(*manifest.columns, fold(current, F.col("proof")).alias("folded_root"))
-        .withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
+        .withColumn("verified", F.col("folded_root").eqNullSafe(root))
     )
 
 
@@ -110,6 +121,23 @@ def unlisted(
     return found.join(listed, "leaf", "left_anti").select("doc_id", "leaf")
 
 
+def miscounted(
+    docs: DataFrame, manifest: DataFrame, columns: Sequence[str] = LEAF_COLUMNS
+) -> DataFrame:
+    """``(doc_id, leaf, listed, found)`` of each row that occurs more or less often than listed.
+
+    This names what is behind a `dataset_root` that differs: rows that were lost, added or repeated.
+    A changed row shows twice, as its old leaf and as its new one.
+    """
+    found = docs.select("doc_id", leaf(columns).alias("leaf"), F.lit(False).alias("is_entry"))
+    return (
+        found.unionByName(manifest.selectExpr("doc_id", "leaf", "true AS is_entry"))
+        .groupBy("doc_id", "leaf")
+        .agg(F.expr("count_if(is_entry) AS listed"), F.expr("count_if(NOT is_entry) AS found"))
+        .filter("listed != found")
+    )
+
+
 def _distinct_leaves(docs: DataFrame, columns: Sequence[str]) -> DataFrame:
     return docs.select("doc_id", leaf(columns).alias("leaf")).distinct()
 
@@ -121,6 +149,22 @@ class _Trees:
     arity: int
     height: int
 
+    @classmethod
+    def of(cls, arity: int, block_nodes: int) -> _Trees:
+        if arity < 2:
+            raise ValueError("a parent needs at least two children")
+        return cls(arity, max([1, *(h for h in range(1, 32) if arity**h <= block_nodes)]))
+
+    def grow_over(
+        self, docs: DataFrame, columns: Sequence[str], group_by: str
+    ) -> tuple[list[DataFrame], list[DataFrame]]:
+        """The tiers of the groups' trees, and those of the tree over their subroots."""
+        tree = F.coalesce(F.concat(F.lit("+"), F.col(group_by).cast("string")), F.lit(""))
+        leaves = docs.select(tree.alias("tree"), "doc_id", leaf(columns).alias("node"))
+        tiers = self.grow(leaves.withColumnRenamed("doc_id", "name"))
+        subroots = ("'' AS tree", "tree AS name", "element_at(levels, -1) AS node")
+        return tiers, self.grow(tiers[-1].selectExpr(*subroots))
+
     def grow(self, leaves: DataFrame) -> list[DataFrame]:
         """The tiers of blocks over ``(tree, name, node)``, up to one that has a block per tree."""
         # The last column lets a great many identical leaves be spread over several tasks.

@@ -9,7 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from earnmark.llm import queries
-from earnmark.llm.manifest import LEAF_COLUMNS, build_manifest, unlisted, verify
+from earnmark.llm.manifest import (
+    LEAF_COLUMNS,
+    build_manifest,
+    dataset_root,
+    miscounted,
+    unlisted,
+    verify,
+)
 from earnmark.runtime import stage_as_table
 from tests.helpers import bag, configured, plain
 from tests.llm.helpers import MANY_SLICES, ODD_ROWS, table
@@ -102,6 +109,28 @@ def test_changed_lost_and_added_rows_are_told_apart(spark):
     assert plain(unlisted(later, manifest), "doc_id") == [(None,), (2,), (5,)]
 
 
+def test_rewritten_manifest_fails_against_the_trusted_root(spark):
+    rows = corpus({"en": 3, "de": 2})
+    # The first text is deliberately altered for this test.
+    altered = [(*rows[0][:4], "another text"), *rows[1:]]
+    copy = frame(spark, altered)
+    rewritten = stage_as_table(build_manifest(copy))
+    for published, holds in ((rows, False), (altered, True)):
+        checked = verify(copy, rewritten, trusted_root=next(brute_force(published))[3].upper())
+        assert plain(checked, "verified") == [(holds,)] * 5
+
+
+def test_root_and_counts_notice_a_copy_more_or_less(spark):
+    one, two, three = ((n, "web", "en", 4, "same") for n in (None, 2, 3))
+    rows, later = [one, one, two, three], [one, two, two, three]
+    manifest, copy = stage_as_table(build_manifest(frame(spark, rows))), frame(spark, later)
+    assert dataset_root(copy) == next(brute_force(later))[3] != manifest.first().root
+    expected = [(None, leaf_of(one), 2, 1), (2, leaf_of(two), 1, 2)]
+    assert plain(miscounted(copy, manifest)) == expected
+    assert miscounted(frame(spark, rows), manifest).isEmpty()
+    assert dataset_root(frame(spark, [])) is None
+
+
 def test_query_equals_brute_force_on_the_whole_table(spark, supplied):
     stored = pq.read_table(f"{supplied}/documents.parquet", columns=list(LEAF_COLUMNS))
     expected = brute_force(list(zip(*stored.to_pydict().values())))
