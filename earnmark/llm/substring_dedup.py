@@ -38,6 +38,7 @@ BUSY_ANCHOR_FRAGMENTS = 2**16 - 1
 # An anchor is much smaller than its fragment, so only one in this many shards counts anchors.
 SHARDS_PER_COUNTER = 8
 
+_LONGEST_CHARACTER = 4
 _LONE, _SHARED, _BUSY = 0, 1, 2
 _ANCHOR = np.dtype([("tag", "<u4"), ("fragments", "<u2")])
 _BLOCK = "doc_ids array<bigint>, sizes array<int>, total bigint, texts binary"
@@ -51,24 +52,27 @@ def remove_repeats(
     min_bytes: int = 50,
     block_bytes: int = BLOCK_BYTES,
     busy_fragments: int = BUSY_ANCHOR_FRAGMENTS,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """One row ``(doc_id, n_bytes, spans, kept)`` for every row of ``docs``.
 
     A byte goes if it lies in ``min_bytes`` bytes that also occur in the input text of a smaller
     ``doc_id``. ``spans`` are the maximal runs removed, as byte offsets with the end excluded.
-    ``kept`` is the bytes that remain, which may hold part of a character at a cut.
+    ``kept`` is the bytes that remain, which may hold part of a character at a cut. With
+    ``whole_characters``, a character stays unless all of it goes, so valid UTF-8 stays valid.
 
     A null text is empty. Repeats within one text stay, and so do those between rows that have the
     same id, repeated rows included. A null id counts as the largest there is. An empty table gives
     no rows, and other columns are ignored whatever their names. A text is never split, so a task
-    needs some twenty times the memory of its longest. The last two parameters change no result.
+    needs some twenty times the memory of its longest. ``block_bytes`` and ``busy_fragments`` change
+    no result.
     """
     windows = Windows(min_bytes)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
     packed = texts.mapInArrow(lambda batches: _pack(batches, block_bytes), _BLOCK)
     blocks = stage(packed.withColumn("block", F.monotonically_increasing_id()))
     total = blocks.select(F.sum("total")).first()[0] or 0
-    job = _Exchange(windows, total // block_bytes + 1, busy_fragments)
+    job = _Exchange(windows, total // block_bytes + 1, busy_fragments, whole_characters)
 
     def at_blocks(letters: DataFrame):
         return blocks.groupBy("block").cogroup(letters.groupBy("block"))
@@ -124,6 +128,7 @@ class _Exchange:
     windows: Windows
     shards: int
     busy_fragments: int
+    whole_characters: bool = False
 
     def announce(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +163,7 @@ class _Exchange:
         answers = replies.filter(replies["is_answer"]).sort_by("shard")
         bits = _open(answers, np.uint8)[0].reshape(-1, -(-offsets // 8))
         seen = np.unpackbits(bits, axis=1, count=offsets).view(bool)
-        return block.without(outbox.positions(seen), self.windows.length)
+        return block.without(outbox.positions(seen), self.windows.length, self.whole_characters)
 
 
 class _Block:
@@ -176,11 +181,16 @@ class _Block:
         tags = self.runs.anchors.astype(np.uint32)
         self.anchor_keys = self.shards // SHARDS_PER_COUNTER << 32 | tags
 
-    def without(self, starts: np.ndarray, length: int) -> pa.Table:
+    def without(self, starts: np.ndarray, length: int, whole_characters: bool) -> pa.Table:
         """The result rows, given the ascending starts of the windows to remove."""
         text_nos = np.searchsorted(self.ends, starts, "right")
         opens = (np.diff(text_nos, prepend=-1) > 0) | (np.diff(starts, prepend=0) > length)
         begins, ends, text_nos = starts[opens], starts[np.roll(opens, -1)] + length, text_nos[opens]
+        if whole_characters:
+            limits = self.ends[text_nos]
+            for _ in range(_LONGEST_CHARACTER - 1):
+                begins = begins + self._continues_character(begins)
+                ends = ends - (self._continues_character(ends) & (ends < limits))
         stretches = np.diff(np.r_[0, np.c_[begins, ends].ravel(), len(self.text)])
         stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         removed = np.bincount(text_nos, ends - begins, len(self.sizes)).astype(np.int64)
@@ -195,6 +205,9 @@ class _Block:
             }
         )
 
+    def _continues_character(self, positions: np.ndarray) -> np.ndarray:
+        return self.text.take(positions, mode="clip") >> 6 == 0b10
+
 
 class _Outbox:
     """The fragments that a block sends, and the way back from answers to its own positions.

@@ -17,7 +17,7 @@ from tests.helpers import bag, configured
 from tests.llm.helpers import MANY_SLICES, ODD_ROWS, documents, prose
 
 
-def brute_force(rows, length):
+def brute_force(rows, length, whole_characters=False):
     texts = [(row[0], (row[1] or "").encode()) for row in rows]
     ranked = [(float("inf") if doc_id is None else doc_id, text) for doc_id, text in texts]
     earliest = {}
@@ -29,6 +29,10 @@ def brute_force(rows, length):
         for start in range(len(text) - length + 1):
             if earliest[text[start : start + length]] < rank:
                 gone[start : start + length] = b"x" * length
+        if whole_characters:
+            for wide in re.finditer(rb"[\xC0-\xFF][\x80-\xBF]+", text):
+                if not all(gone[wide.start() : wide.end()]):
+                    gone[wide.start() : wide.end()] = bytes(len(wide[0]))
         spans = tuple(run.span() for run in re.finditer(b"x+", gone))
         yield doc_id, len(text), spans, bytes(b for b, mark in zip(text, gone) if not mark)
 
@@ -109,6 +113,16 @@ def test_borders_of_a_match(spark):
     assert spans == {**dict.fromkeys(range(6), ()), 6: ((1, 101), (102, 152)), 7: ((0, 50),)}
 
 
+def test_cuts_at_whole_characters_leave_valid_texts(spark):
+    # Characters of one width differ only in their first or their last byte.
+    characters, passage = "é©è€ガ₭😀😁\U0005f600", prose(random.Random(6), 20)
+    rows = [(n, f"{edge}{passage}{edge}") for n, edge in enumerate(characters, 500)]
+    rows += [*patchwork(6, 60), (600, None), (601, f"{passage}é")]
+    result = found(remove_repeats(documents(spark, rows).coalesce(1), whole_characters=True))
+    assert result == bag(brute_force(rows, 50, whole_characters=True)) != bag(brute_force(rows, 50))
+    assert all(kept.decode(errors="ignore").encode() == kept for *_, kept in result)
+
+
 def test_odd_rows_and_an_empty_table(spark):
     passage = prose(random.Random(4), 30)
     rows = [*ODD_ROWS, (9007, ODD_ROWS[-1][1][5000:]), (9008, "a" * 300_000), (9009, "a" * 50)]
