@@ -12,7 +12,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_SPANS = 64
+# Every row that is read is tested against each span.
+MAX_SPANS = 16
 # Cells widen with their distance from the median id, so all ids fall into at most 3,500 of them.
 CELLS_PER_DOUBLING = 32
 NEAR_IDS = 1024
@@ -31,7 +32,7 @@ def id_spans(rows: DataFrame, key: str, max_spans: int = MAX_SPANS) -> list[tupl
     placed = ids.withColumn("offset", offset).groupBy(cell.alias("cell"))
     cells = sorted(placed.agg(F.min(key).alias("first"), F.max(key).alias("last")).collect())
     by_gap = sorted(range(1, len(cells)), key=lambda n: cells[n - 1].cell - cells[n].cell)
-    cuts = [n for n in by_gap if cells[n].first > cells[n - 1].last + 1][: max_spans - 1]
+    cuts = [n for n in by_gap if cells[n].cell > cells[n - 1].cell + 1][: max_spans - 1]
     borders = sorted({0, *cuts, len(cells)})
     return [(cells[start].first, cells[stop - 1].last) for start, stop in pairwise(borders)]
 
