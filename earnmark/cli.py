@@ -23,6 +23,7 @@ from earnmark.sources.constraints import RepeatedKeys
 from earnmark.sources.files import exists, literal_glob
 from earnmark.sources.publishing import publish, recover
 from earnmark.sources.rates import ARCHIVED_RATES, CLOSED_RATES, RateBook
+from earnmark.sources.snapshots import UnfinishedTopUp
 from earnmark.sources.store import Store
 
 EXIT_BLOCKED = 1
@@ -149,7 +150,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             _run(args, parser.error, spark)
         else:
             _inspect(args, parser.error, spark)
-    except (PayoutBlocked, RepeatedKeys) as blocked:
+    except (PayoutBlocked, RepeatedKeys, UnfinishedTopUp) as blocked:
         print(f"earnmark: no report was written: {blocked}", file=sys.stderr)
         return EXIT_BLOCKED
     return 0

@@ -46,6 +46,11 @@ def leading_order_id(order_ref: ColumnOrName) -> Column:
     return _captured(order_ref, r"\A *\+?([0-9]+)").try_cast("bigint")
 
 
+def any_order_id(order_ref: ColumnOrName) -> Column:
+    """The id that either channel reads out of the text. Where both can, it is the same."""
+    return F.coalesce(leading_order_id(order_ref), exact_order_id(order_ref))
+
+
 def fee_amount(value: ColumnOrName) -> Column:
     """Dollars and cents from text or UTF-8 bytes. Anything else, like ``'$45'``, gives null."""
     text = as_column(value).cast("string")

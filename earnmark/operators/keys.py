@@ -104,7 +104,7 @@ def about_orders(tables: Tables, orders: DataFrame, order_id_of: Callable[[str],
 
 def _among(tables: Tables, name: str, ids: DataFrame) -> DataFrame:
     if tables.snapshot.is_clustered(name):
-        return tables.snapshot.table(name).among(ids).select(*COLUMNS[name])
+        return tables.snapshot.among(name, ids).select(*COLUMNS[name])
     table, key = getattr(tables, name), CLUSTERED_BY[name]
     near = table.filter(within_spans(ids, key)) if tables.seeks_ids(name) else table
     return restrict_to(near, ids, key)

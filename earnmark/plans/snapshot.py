@@ -68,14 +68,17 @@ def source_snapshot(
             snapshot.write(table, getattr(tables, table), settings.rows_per_file)
         return control_counts(table, stored.read())
 
-    manifest = snapshot.manifest
+    manifest, top_ups = snapshot.manifest, snapshot.top_up_count()
     if not manifest.exists():
         counts = run_together(spark, *(partial(copy, table) for table in COLUMNS))
+    elif top_ups:
+        counts = [control_counts(table, snapshot.read(table)) for table in COLUMNS]
     else:
         others = manifest.read().filter("table_name != 'payments'")
         counts = [others, control_counts("payments", payments.read())]
-    # The label makes this a no-op unless payments have been pulled since they were counted.
-    return manifest.replace(union_all(counts).hint("rebalance"), f"of-{payments.version()}").read()
+    # The label makes this a no-op unless there was a pull or a top-up since the last count.
+    label = f"top-ups-{top_ups}-payments-{payments.version()}"
+    return manifest.replace(union_all(counts).hint("rebalance"), label).read()
 
 
 def payment_pull(
@@ -88,7 +91,7 @@ def payment_pull(
     """Bring a snapshot's payments up to date with those that arrived or were deleted since.
 
     Returns the rows taken. The snapshot's other tables stay as they are, so a payment on a newer
-    charge earns nothing from it. To pay a later month, build a snapshot on this one instead.
+    charge earns nothing from it until `snapshot_top_up` has brought that charge and its order.
     """
     folder = Store(spark, settings.output).path("snapshots", name or settings.month)
     staged = Snapshot(spark, folder).table("payments")

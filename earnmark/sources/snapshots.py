@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from earnmark.functions.periods import month_start
-from earnmark.functions.text import exact_order_id, leading_order_id
+from earnmark.functions.text import any_order_id
+from earnmark.operators.skew import lookup
+from earnmark.sources.amendments import Amendments
 from earnmark.sources.clustered import ClusteredTable
-from earnmark.sources.files import literal_glob
+from earnmark.sources.files import literal_glob, matching_paths, touch
 from earnmark.sources.schemas import COLUMNS, STORED_MONTH, schema_of
 from earnmark.sources.store import Store, StoredTable
 
@@ -25,6 +29,7 @@ CLUSTERED_BY = {
     "customers": "customer_id",
     "samples": "sample_id",
 }
+AMENDED_BY = CLUSTERED_BY | {"profit_payloads": "payload_id"}
 _LAYOUT_COLUMNS = {
     "payments": [f"{STORED_MONTH} date", "changed_on date"],
     "order_header": [f"{STORED_MONTH} date"],
@@ -32,6 +37,10 @@ _LAYOUT_COLUMNS = {
 }
 
 
+class UnfinishedTopUp(RuntimeError):
+    """Some tables of a snapshot are newer than others, so it could pay what was never owed."""
+
+
 def as_stored(name: str, rows: DataFrame) -> DataFrame:
     """A table's rows with the columns by which they are laid out."""
     if name in DATED_BY:
@@ -40,9 +49,7 @@ def as_stored(name: str, rows: DataFrame) -> DataFrame:
         # Spark skips Parquet files by dates, but not by times without a zone.
         return rows.withColumn("changed_on", F.to_date(F.greatest("received_at", "deleted_at")))
     if name == "order_owner":
-        # Where both channels can read an id out of a reference, it is the same.
-        order_id = F.coalesce(leading_order_id("order_ref"), exact_order_id("order_ref"))
-        return rows.withColumn("order_id", order_id)
+        return rows.withColumn("order_id", any_order_id("order_ref"))
     return rows
 
 
@@ -50,12 +57,13 @@ class Snapshot:
     """A folder of stored input tables. Its manifest is written last and marks it complete.
 
     Payments and orders are partitioned by month, and what they refer to is clustered by its id.
+    A top-up leaves those copies as they are, and stores `Amendments` beside them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._store = Store(spark, folder)
         self.manifest = self._store.table("manifest")
-        self.table = cache(self._open)
+        self.table, self.amendments = cache(self._open), cache(self._open_amendments)
 
     def write(self, name: str, rows: DataFrame, rows_per_file: int) -> None:
         table = self.table(name)
@@ -67,29 +75,86 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """A table's declared columns, and the month by which it is partitioned if it is."""
         months = [STORED_MONTH] if name in DATED_BY else []
-        return self.table(name).read().select(*COLUMNS[name], *months)
+        rows = self.table(name).read()
+        if name in AMENDED_BY:
+            rows = self.amendments(name).applied_to(rows)
+        return rows.select(*COLUMNS[name], *months)
+
+    def among(self, name: str, ids: DataFrame) -> DataFrame:
+        """The rows of some stored ids, with the columns of their layout. See `AMENDED_BY`."""
+        table, key = self.table(name), AMENDED_BY[name]
+        if isinstance(table, ClusteredTable):
+            copied = table.among(ids)
+        else:
+            copied = lookup(table.read(), ids.select(key), key, how="left_semi")
+        return self.amendments(name).applied_to(copied, ids)
+
+    @contextmanager
+    def topping_up(self) -> Iterator[None]:
+        """Bracket writes to several tables with markers, so that a stop between them is noticed."""
+        if not all(map(self.is_clustered, CLUSTERED_BY)):
+            raise ValueError(f"{self._store.root} is not stored by id, so build a snapshot on it")
+        spark, number = self._store.spark, self.top_up_count() + 1
+        touch(spark, self._store.path("top_ups", f"begun-{number}-{self._version()}"))
+        yield
+        followed = self.table("payments").version()
+        touch(spark, self._store.path("top_ups", f"done-{number}-{followed}"))
+
+    def top_up_count(self) -> int:
+        return len(self._marked_versions("done-*"))
+
+    def raise_if_unfinished(self) -> None:
+        """Raise `UnfinishedTopUp` if one has written something and not come to its end."""
+        begun = self._marked_versions(f"begun-{self.top_up_count() + 1}-*")
+        if begun and min(begun) < self._version():
+            raise UnfinishedTopUp(f"run snapshot_top_up to its end on {self._store.root}")
+
+    def payments_since_top_up(self) -> DataFrame:
+        """The payments pulled since the other tables were copied or last topped up."""
+        copied = min(map(_closing_number, self.manifest.labels()), default=0)
+        return self.table("payments").written_after(max([copied, *self._marked_versions("done-*")]))
 
     def is_clustered(self, name: str) -> bool:
         return self.manifest.exists() and isinstance(self.table(name), ClusteredTable)
 
     def stream(self, name: str, reader: DataStreamReader) -> DataFrame:
         table = self.table(name)
+        is_amended = name in AMENDED_BY and self.amendments(name).version() > 0
+        if is_amended or (isinstance(table, StoredTable) and len(table.labels()) > 1):
+            raise ValueError(f"{table.path} holds updates, which a stream cannot follow")
         if isinstance(table, ClusteredTable):
             folder = table.folder
-        elif len(table.labels()) > 1:
-            raise ValueError(f"{table.path} holds updates, which a stream cannot follow")
         else:
             # A table without rows has no data files, so the stream finds none in its whole folder.
             (folder,) = table.current_folders() or [table.path]
         reader = reader.schema(schema_of(name)).option("recursiveFileLookup", True)
         return reader.parquet(literal_glob(folder))
 
+    def _version(self) -> int:
+        """A number that every write to a complete snapshot raises."""
+        tables = (self.amendments(n) if n in AMENDED_BY else self.table(n) for n in COLUMNS)
+        return sum(table.version() for table in tables)
+
+    def _marked_versions(self, pattern: str) -> list[int]:
+        markers = matching_paths(self._store.spark, self._store.path("top_ups"), pattern)
+        return list(map(_closing_number, markers))
+
+    def _open_amendments(self, name: str) -> Amendments:
+        return Amendments(self._store, name, _stored_schema(name), AMENDED_BY[name])
+
     def _open(self, name: str) -> ClusteredTable | StoredTable:
         months = [STORED_MONTH] if name in DATED_BY else []
-        schema = ", ".join([schema_of(name), *_LAYOUT_COLUMNS.get(name, [])])
-        first_column = next(iter(COLUMNS[name]))
+        schema, first_column = _stored_schema(name), next(iter(COLUMNS[name]))
         stored = self._store.table(name, schema=schema, key=[first_column], partition_by=months)
         # Snapshots of earlier versions have no clustered tables, and stay readable.
         if name not in CLUSTERED_BY or stored.exists():
             return stored
         return ClusteredTable(self._store.spark, stored.path, schema, CLUSTERED_BY[name], months)
+
+
+def _stored_schema(name: str) -> str:
+    return ", ".join([schema_of(name), *_LAYOUT_COLUMNS.get(name, [])])
+
+
+def _closing_number(label: str) -> int:
+    return int(label.rpartition("-")[2])

@@ -56,6 +56,8 @@ class Tables:
         self._folder = str(folder).rstrip("/")
         recover(spark, self._folder)
         self.snapshot = Snapshot(spark, self._folder)
+        if self.snapshot.manifest.exists():
+            self.snapshot.raise_if_unfinished()
         self._archived_rates = RateBook(spark, self._folder, ARCHIVED_RATES)
         self.is_archive = self._archived_rates.exists()
         self.is_self_contained = self.is_archive or self.snapshot.manifest.exists()
