@@ -16,9 +16,8 @@ passage that every document has comes to a shard only once per block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +36,16 @@ BLOCK_BYTES = 4 * 1024**2
 BUSY_ANCHOR_FRAGMENTS = 2**16 - 1
 # An anchor is much smaller than its fragment, so only one in this many shards counts anchors.
 SHARDS_PER_COUNTER = 8
+# The more shards, the shorter the letters. Those below this size are left to the shuffle's own
+# compression, which bounds a block's calls of the compressor however large the corpus is.
+PACKED_LETTER_BYTES = 1024
 
 _LONGEST_CHARACTER = 4
 _LONE, _SHARED, _BUSY = 0, 1, 2
 _ANCHOR = np.dtype([("tag", "<u4"), ("fragments", "<u2")])
 _BLOCK = "doc_ids array<bigint>, sizes array<int>, total bigint, texts binary"
 # Whichever way a letter goes, its records are in the order in which the block first sent them.
-_LETTER = "block bigint, shard bigint, records binary"
+_LETTER = "block bigint, shard bigint, is_packed boolean, records binary"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
 
 
@@ -259,14 +261,27 @@ def _post(block: int, shards: np.ndarray, records: np.ndarray) -> pa.Table:
 
 
 def _reply(letters: pa.Table, records: np.ndarray, sizes: np.ndarray) -> pa.Table:
-    compress = zstandard.ZstdCompressor().compress
-    borders = pairwise([0, *np.cumsum(sizes).tolist()])
-    sealed = pa.array([compress(records[a:b].tobytes()) for a, b in borders], pa.binary())
-    return pa.table({"block": letters["block"], "shard": letters["shard"], "records": sealed})
+    lengths = sizes * records[:1].nbytes
+    contents = binary_array(np.ascontiguousarray(records).ravel().view(np.uint8), lengths)
+    is_packed = pa.array(lengths >= PACKED_LETTER_BYTES)
+    return pa.table(
+        {
+            "block": letters["block"],
+            "shard": letters["shard"],
+            "is_packed": is_packed,
+            "records": _recoded(contents, is_packed, zstandard.ZstdCompressor().compress),
+        }
+    )
 
 
 def _open(letters: pa.Table, record_type: np.typing.DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """All records of some letters, and the number in each."""
-    contents = list(map(zstandard.ZstdDecompressor().decompress, letters["records"].to_pylist()))
-    records = np.frombuffer(b"".join(contents), record_type)
-    return records, np.fromiter(map(len, contents), np.int64) // records.itemsize
+    sealed, is_packed = (letters[name].combine_chunks() for name in ("records", "is_packed"))
+    contents = _recoded(sealed, is_packed, zstandard.ZstdDecompressor().decompress)
+    records = np.frombuffer(joined(contents), record_type)
+    return records, pc.binary_length(contents).to_numpy().astype(np.int64) // records.itemsize
+
+
+def _recoded(contents: pa.Array, chosen: pa.Array, recode: Callable[[bytes], bytes]) -> pa.Array:
+    recoded = pa.array(map(recode, contents.filter(chosen).to_pylist()), contents.type)
+    return pc.replace_with_mask(contents, chosen, recoded)

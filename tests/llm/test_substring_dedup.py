@@ -162,6 +162,17 @@ def test_phrase_in_every_text_is_spread_over_the_shards():
     assert largest_share(busy_fragments=100) < 0.04
 
 
+@pytest.mark.parametrize("sizes", [[], [1], [1] * 5000, [500, 1, 2, 13, 12, 700, 1]])
+def test_letters_of_any_length_read_back_and_only_long_ones_are_packed(sizes):
+    kind = Windows(50).fragment_type
+    records = np.frombuffer(random.Random(7).randbytes(sum(sizes) * kind.itemsize), kind)
+    letters = substring_dedup._post(0, np.arange(len(sizes)).repeat(sizes), records)
+    assert letters["is_packed"].to_pylist() == [size >= 13 for size in sizes]
+    in_two_batches = pa.concat_tables([letters[:2], letters[2:]])
+    opened, found_sizes = substring_dedup._open(in_two_batches, kind)
+    assert opened.tobytes() == records.tobytes() and found_sizes.tolist() == sizes
+
+
 def test_query_equals_brute_force_on_the_whole_table(spark, supplied):
     table = pq.read_table(f"{supplied}/documents.parquet", columns=["doc_id", "text"])
     expected = [
