@@ -46,7 +46,8 @@ def snapshot_top_up(
     or removed there. Rows that none of them refers to stay as they were copied.
 
     Returns ``(table_name, row_key, change_kind, old_rows, new_rows)`` for each id whose rows this
-    run changed. After a stop, jobs refuse the snapshot until this one has been run again.
+    run changed. After a stop, jobs refuse the snapshot until the next run, for whichever month,
+    has finished the stopped one's work too.
     """
     store, name = Store(spark, settings.output), name or DEFAULT_NAME
     tables, folder = Tables(spark, source, settings), store.path("snapshots", name)
@@ -56,20 +57,20 @@ def snapshot_top_up(
         source_snapshot(spark, source, settings.changed(output=store.root), name)
 
     snapshot = Snapshot(spark, folder)
-    with snapshot.topping_up():
+    with snapshot.topping_up(settings.month) as months:
         pulled = pull_payments(tables, snapshot.table("payments"), as_of)
         by_payment = pulled.groupBy("payment_id").agg(
             F.expr("count_if(pull_kind != 'new') AS old_rows"), F.expr("count(*) AS new_rows")
         )
         changes = run_together(
             spark,
-            partial(_amend_rows_in_play, tables, snapshot, settings.month),
+            partial(_amend_rows_in_play, tables, snapshot, months),
             *(partial(_replace_if_changed, tables, snapshot, table) for table in HAND_KEPT),
         )
     return union_all([_described("payments", by_payment), *changes])
 
 
-def _amend_rows_in_play(tables: Tables, snapshot: Snapshot, month: Month) -> DataFrame:
+def _amend_rows_in_play(tables: Tables, snapshot: Snapshot, months: list[Month]) -> DataFrame:
     changes = []
 
     def amend(name: str, *referring: DataFrame) -> DataFrame:
@@ -83,11 +84,11 @@ def _amend_rows_in_play(tables: Tables, snapshot: Snapshot, month: Month) -> Dat
         changes.append(_described(name, changed))
         return fresh
 
-    paid = live_payments(snapshot.read("payments"), [month])
+    paid = live_payments(snapshot.read("payments"), months)
     charges = amend("charges", paid, snapshot.payments_since_top_up())
     # Both sides are asked, as an order may have been moved out of the month.
     headers = (tables.order_header, snapshot.read("order_header"))
-    referring = [charges, *(in_months(rows, "created_date", [month]) for rows in headers)]
+    referring = [charges, *(in_months(rows, "created_date", months) for rows in headers)]
     order_ids = stage_as_table(union_all(rows.select("order_id") for rows in referring).distinct())
     orders = amend("order_header", order_ids)
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from earnmark.functions.periods import month_start
 from earnmark.functions.text import any_order_id
 from earnmark.operators.skew import lookup
+from earnmark.settings import Month
 from earnmark.sources.amendments import Amendments
 from earnmark.sources.clustered import ClusteredTable
 from earnmark.sources.files import literal_glob, matching_paths, touch
@@ -90,29 +91,34 @@ class Snapshot:
         return self.amendments(name).applied_to(copied, ids)
 
     @contextmanager
-    def topping_up(self) -> Iterator[None]:
-        """Bracket writes to several tables with markers, so that a stop between them is noticed."""
+    def topping_up(self, month: Month) -> Iterator[list[Month]]:
+        """Bracket writes to several tables with markers, so that a stop between them is noticed.
+
+        Gives the months to be topped up: this one, and any that stopped runs have begun.
+        """
         if not all(map(self.is_clustered, CLUSTERED_BY)):
             raise ValueError(f"{self._store.root} is not stored by id, so build a snapshot on it")
         spark, number = self._store.spark, self.top_up_count() + 1
-        touch(spark, self._store.path("top_ups", f"begun-{number}-{self._version()}"))
-        yield
+        touch(spark, self._store.path("top_ups", f"begun-{number}-{month}-{self._version()}"))
+        begun = {"-".join(name.split("-")[2:4]) for name in self._markers(f"begun-{number}-*")}
+        yield sorted(map(Month.parse, begun))
         followed = self.table("payments").version()
         touch(spark, self._store.path("top_ups", f"done-{number}-{followed}"))
 
     def top_up_count(self) -> int:
-        return len(self._marked_versions("done-*"))
+        return len(self._markers("done-*"))
 
     def raise_if_unfinished(self) -> None:
         """Raise `UnfinishedTopUp` if one has written something and not come to its end."""
-        begun = self._marked_versions(f"begun-{self.top_up_count() + 1}-*")
-        if begun and min(begun) < self._version():
+        begun = self._markers(f"begun-{self.top_up_count() + 1}-*")
+        if begun and min(map(_closing_number, begun)) < self._version():
             raise UnfinishedTopUp(f"run snapshot_top_up to its end on {self._store.root}")
 
     def payments_since_top_up(self) -> DataFrame:
         """The payments pulled since the other tables were copied or last topped up."""
         copied = min(map(_closing_number, self.manifest.labels()), default=0)
-        return self.table("payments").written_after(max([copied, *self._marked_versions("done-*")]))
+        followed = max(map(_closing_number, self._markers("done-*")), default=copied)
+        return self.table("payments").written_after(followed)
 
     def is_clustered(self, name: str) -> bool:
         return self.manifest.exists() and isinstance(self.table(name), ClusteredTable)
@@ -135,9 +141,9 @@ class Snapshot:
         tables = (self.amendments(n) if n in AMENDED_BY else self.table(n) for n in COLUMNS)
         return sum(table.version() for table in tables)
 
-    def _marked_versions(self, pattern: str) -> list[int]:
-        markers = matching_paths(self._store.spark, self._store.path("top_ups"), pattern)
-        return list(map(_closing_number, markers))
+    def _markers(self, pattern: str) -> list[str]:
+        paths = matching_paths(self._store.spark, self._store.path("top_ups"), pattern)
+        return [path.rpartition("/")[2] for path in paths]
 
     def _open_amendments(self, name: str) -> Amendments:
         return Amendments(self._store, name, _stored_schema(name), AMENDED_BY[name])

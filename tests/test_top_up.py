@@ -128,3 +128,13 @@ def test_snapshot_is_refused_after_a_stop_but_not_after_a_refused_pull(spark, tm
             JOBS["standard_summary"](spark, folder_of(settings))
     snapshot_top_up(spark, later, march)
     assert_gives_what_its_source_does(spark, settings, later, "standard_summary")
+
+
+def test_next_months_run_finishes_the_month_that_was_stopped(spark, tmp_path, settings):
+    month = WorkedMonth()
+    source_snapshot(spark, month.write(tmp_path / "first"), settings, "current")
+    month.orders[28] = Order(28, 2, [105], method="partner", barcode="B21")
+    later, march = month.write(tmp_path / "later"), settings.changed(month=Month.of(MAR), rates={})
+    with stopped_at("amendments/order_header", after_writing=True):
+        snapshot_top_up(spark, later, settings)
+    assert plain(snapshot_top_up(spark, later, march)) == [("order_owner", "28", "insert", 0, 1)]
