@@ -8,6 +8,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from earnmark.operators.id_sets import packed_semi_join
 from earnmark.operators.skew import lookup
 from earnmark.runtime import stage_as_table
 from earnmark.sources.schemas import COLUMNS
@@ -57,10 +58,17 @@ def restrict_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return lookup(table, keys, key, how="left_semi").select(table.columns)
 
 
+def restrict_to_ids(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """`restrict_to` for the ids of stored rows, which are packed if that saves the shuffle."""
+    return packed_semi_join(table, rows, key, otherwise=restrict_to)
+
+
 def rows_of(tables: Tables, name: str, rows: DataFrame) -> DataFrame:
     """The rows of a table that ``rows`` refer to by id, however often. See `CLUSTERED_BY`."""
-    ids = rows.select(CLUSTERED_BY[name]).distinct()
-    return _among(tables, name, stage_as_table(ids) if tables.seeks_ids(name) else ids)
+    key = CLUSTERED_BY[name]
+    if tables.seeks_ids(name):
+        return _among(tables, name, stage_as_table(rows.select(key).distinct()))
+    return packed_semi_join(getattr(tables, name), rows, key, otherwise=_restrict_to_distinct)
 
 
 def rows_for(tables: Tables, name: str, rows: DataFrame) -> DataFrame:
@@ -81,7 +89,7 @@ def assignments_of(
     if tables.seeks_ids("order_owner"):
         # No source can seek an id inside a text, but the old rows need not be shuffled.
         parsed = parsed.filter(within_spans(orders, "order_id"))
-    return restrict_to(parsed, orders, "order_id").drop("order_id")
+    return restrict_to_ids(parsed, orders, "order_id").drop("order_id")
 
 
 def about_orders(tables: Tables, orders: DataFrame, order_id_of: Callable[[str], Column]) -> Tables:
@@ -107,4 +115,8 @@ def _among(tables: Tables, name: str, ids: DataFrame) -> DataFrame:
         return tables.snapshot.among(name, ids).select(*COLUMNS[name])
     table, key = getattr(tables, name), CLUSTERED_BY[name]
     near = table.filter(within_spans(ids, key)) if tables.seeks_ids(name) else table
-    return restrict_to(near, ids, key)
+    return restrict_to_ids(near, ids, key)
+
+
+def _restrict_to_distinct(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    return restrict_to(table, ids.distinct(), key)

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.periods import day, instant
-from earnmark.operators.keys import restrict_to
+from earnmark.operators.keys import restrict_to_ids
 from earnmark.operators.revenue import payments_as_of
-from earnmark.operators.skew import lookup
+from earnmark.operators.skew import broadcast_if_small, lookup
 from earnmark.runtime import run_together, stage_as_table, union_all
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.constraints import raise_on_repeats, repeated_keys
@@ -65,7 +65,8 @@ def source_snapshot(
         if stored is payments and (base or not stored.exists()):
             pull_payments(tables, payments)
         elif not stored.exists():
-            snapshot.write(table, getattr(tables, table), settings.rows_per_file)
+            in_files = tables.is_plain_parquet(table)
+            snapshot.write(table, getattr(tables, table), settings.rows_per_file, in_files)
         return control_counts(table, stored.read())
 
     manifest, top_ups = snapshot.manifest, snapshot.top_up_count()
@@ -111,7 +112,13 @@ def pull_payments(tables: Tables, staged: StoredTable, as_of: datetime | None =
     mark, is_stacked = high_water_mark(staged), tables.is_stacked("payments")
     # Of stacked feeds only the rows pulled are checked for repeats, as the rest stays unread.
     source = tables.by_feed("payments") if is_stacked else tables.payments
-    pulled = stage_as_table(_news(source, staged.read(), mark, as_of))
+    news = _news(source, staged.read(), mark, as_of)
+    if as_of and not (staged.exists() or is_stacked):
+        # The mark is known and there is nothing to check, so the history is written only once.
+        history = as_stored("payments", news.select(*COLUMNS["payments"]))
+        stored = staged.replace(history, _label(staged, as_of)).read()
+        return stored.select(*COLUMNS["payments"], F.lit("new").alias("pull_kind"))
+    pulled = stage_as_table(news)
     if is_stacked:
         raise_on_repeats(repeated_keys(pulled, "payments"))
     if staged.exists() and not (again := _arrived_again(pulled, staged.read())).isEmpty():
@@ -144,12 +151,12 @@ def _news(
     near_mark = F.isnull("changed_on") | (F.col("changed_on") >= day((mark or datetime.min).date()))
     known = staged.filter(near_mark & is_recent).selectExpr("payment_id", "struct(deleted_at) had")
     kind = F.when(F.isnull("had") & _since(mark, "received_at"), "new").otherwise("deleted")
-    compared = shown.join(known, "payment_id", "left")
+    compared = shown.join(broadcast_if_small(known), "payment_id", "left")
     return compared.filter("had IS DISTINCT FROM struct(deleted_at)").withColumn("pull_kind", kind)
 
 
 def _with_ids_of(payments: DataFrame, rows: DataFrame) -> DataFrame:
-    return restrict_to(payments.filter(within_spans(rows, "payment_id")), rows, "payment_id")
+    return restrict_to_ids(payments.filter(within_spans(rows, "payment_id")), rows, "payment_id")
 
 
 def _arrived_again(pulled: DataFrame, staged: DataFrame) -> DataFrame:

@@ -73,41 +73,46 @@ def snapshot_top_up(
 def _amend_rows_in_play(tables: Tables, snapshot: Snapshot, months: list[Month]) -> DataFrame:
     changes = []
 
-    def amend(name: str, *referring: DataFrame) -> DataFrame:
-        """Take over the source's rows of the ids that are referred to, and return those rows."""
-        key = AMENDED_BY[name]
-        ids = stage_as_table(union_all(rows.select(key) for rows in referring).dropna().distinct())
+    def amend(name: str, ids: DataFrame) -> DataFrame:
+        """Take over the source's rows of some staged ids, and return those rows."""
         fresh = stage_as_table(as_stored(name, _from_source(tables, name, ids)))
-        changed = stage_as_table(differences(snapshot.among(name, ids), fresh, key))
+        changed = stage_as_table(differences(snapshot.among(name, ids), fresh, AMENDED_BY[name]))
         if not changed.isEmpty():
             snapshot.amendments(name).add(changed, fresh)
         changes.append(_described(name, changed))
         return fresh
 
+    def follow(name: str, *referring: DataFrame) -> DataFrame:
+        return amend(name, _staged_ids(AMENDED_BY[name], *referring))
+
     paid = live_payments(snapshot.read("payments"), months)
-    charges = amend("charges", paid, snapshot.payments_since_top_up())
+    charges = follow("charges", paid, snapshot.payments_since_top_up())
     # Both sides are asked, as an order may have been moved out of the month.
     headers = (tables.order_header, snapshot.read("order_header"))
     referring = [charges, *(in_months(rows, "created_date", months) for rows in headers)]
-    order_ids = stage_as_table(union_all(rows.select("order_id") for rows in referring).distinct())
+    order_ids = _staged_ids("order_id", *referring)
     orders = amend("order_header", order_ids)
 
     barcodes = orders.select("barcode").distinct()
-    payloads = (tables.profit_payloads, snapshot.read("profit_payloads"))
-    files = [rows.filter("origin = 'cache'") for rows in payloads]
-    replies = [restrict_to(rows, barcodes, "barcode") for rows in payloads]
+    payloads = tables.profit_payloads.unionByName(snapshot.read("profit_payloads"))
+    files = payloads.filter("origin = 'cache'")
+    replies = restrict_to(payloads, barcodes, "barcode")
     run_together(
         tables.spark,
         partial(amend, "order_owner", order_ids),
         partial(amend, "order_items", order_ids),
         partial(amend, "order_attributes", order_ids),
-        partial(amend, "customers", orders),
-        partial(amend, "samples", orders),
-        partial(amend, "profit_payloads", *files, *replies),
+        partial(follow, "customers", orders),
+        partial(follow, "samples", orders),
+        partial(follow, "profit_payloads", files, replies),
     )
     return union_all(changes)
 
 
+def _staged_ids(key: str, *referring: DataFrame) -> DataFrame:
+    return stage_as_table(union_all(rows.select(key) for rows in referring).dropna().distinct())
+
+
 def _from_source(tables: Tables, name: str, ids: DataFrame) -> DataFrame:
     if name == "order_owner":
         return assignments_of(tables, ids, any_order_id)

@@ -173,7 +173,7 @@ def configured(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Count the rows that the jobs inside read from files and write to shuffles."""
+    """Count the rows that the jobs inside read from files, write to files and write to shuffles."""
     context, work, tag = spark.sparkContext, SimpleNamespace(), uuid4().hex
     context.addJobTag(tag)
     try:
@@ -188,6 +188,7 @@ def measured(spark: SparkSession) -> Iterator[SimpleNamespace]:
     known = filter(context.statusTracker().getStageInfo, stage_ids)
     stages = list(map(engine.statusStore().lastStageAttempt, known))
     work.rows_read = sum(stage.inputRecords() for stage in stages)
+    work.rows_written = sum(stage.outputRecords() for stage in stages)
     work.rows_shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
 
 
