@@ -19,8 +19,9 @@ from earnmark.sources.constraints import (
     repeated_keys,
 )
 from earnmark.sources.files import exists, literal_glob, matching_paths, write_parquet
+from earnmark.sources.footers import from_footers
 from earnmark.sources.publishing import publish, read_published, recover, replacing
-from earnmark.sources.schemas import KEYS
+from earnmark.sources.schemas import KEYS, schema_of
 from earnmark.sources.store import Store
 from earnmark.sources.tables import Tables
 
@@ -69,7 +70,8 @@ class Delivery:
                     F.count_if("conflicting").alias("conflicting_keys"),
                 )
                 self._findings = stage(counts.join(tally, "table_name", "left").fillna(0))
-                raise_on_repeats(repeats)
+                faulty = self._findings.filter("repeated_keys > 0").collect()
+                raise_on_repeats(repeats, {row.table_name: row.repeated_keys for row in faulty})
         except RepeatedKeys as refusal:
             self.refusal = refusal
         return self
@@ -101,7 +103,11 @@ class Delivery:
         write_parquet(self.tables[name], path)
         rows = spark.read.schema(self.tables[name].schema).parquet(literal_glob(path))
         repeats = repeated_keys(rows, name) if name in KEYS else empty_frame(spark, REPEATS_SCHEMA)
-        return rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count"), repeats
+        return from_footers(spark, partial(_row_count, name), schema_of(name), path), repeats
+
+
+def _row_count(name: str, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
 
 
 def feed_delivery_run(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,7 +11,7 @@ from earnmark.plans.feeds import Delivery, feed_delivery_run, feed_load
 from earnmark.plans.monthly import standard_summary
 from earnmark.sources import publishing
 from earnmark.sources.constraints import KEYS_SHOWN, RepeatedKeys
-from tests.helpers import arrow_table, feeds, plain
+from tests.helpers import arrow_table, feeds, measured, plain
 from tests.test_monthly_run import EXPECTED, stored_reports
 from tests.worked_month import DAY
 
@@ -60,6 +60,37 @@ def test_every_repeat_within_one_feed_is_stored_and_the_lowest_named(spark, tmp_
     assert not Path(settings.output, "loaded").exists()
 
 
+def test_load_reads_the_feeds_once_and_their_copy_once(spark, tmp_path, settings):
+    charges = arrow_table("charges", [(n, n, "usd") for n in range(3000)])
+    sources = feeds(tmp_path, "charges", early=charges[:1000], late=charges[1000:])
+    with measured(spark) as work:
+        Delivery(spark, tmp_path, settings.changed(sources=sources)).load().or_raise()
+    assert spark.read.parquet(f"{settings.output}/loaded/charges.parquet").count() == 3000
+    assert work.rows_read < 2 * 3000 + 20
+
+
+def test_null_keys_busy_keys_and_empty_or_keyless_tables_are_counted(spark, tmp_path, settings):
+    delivered = {
+        "charges": [(None, 1), (None, 2), (1, 1), (2, None), (2, 5), *[(3, None)] * 40],
+        "samples": [(None,), (1,)],
+        "customers": [],
+        "order_owner": [("1", 101)] * 2,
+        "order_items": [],
+    }
+    sources = {}
+    for name, rows in delivered.items():
+        sources |= feeds(tmp_path, name, only=arrow_table(name, rows))
+    delivery = Delivery(spark, tmp_path, settings.changed(sources=sources)).load()
+    assert delivery.refusal.keys == {"charges": [2, 3]}
+    assert plain(delivery.pay()) == [
+        ("charges", 45, 2, 1, False, 0),
+        ("customers", 0, 0, 0, False, 0),
+        ("order_items", 0, 0, 0, False, 0),
+        ("order_owner", 2, 0, 0, False, 0),
+        ("samples", 2, 0, 0, False, 0),
+    ]
+
+
 def test_command_line_pays_from_the_last_accepted_load(spark, worked, tmp_path, settings, capsys):
     charges = pq.read_table(f"{worked}/charges.parquet")
     (feed,) = feeds(tmp_path, "charges", billing=charges)["charges"]
