Stop payment_change_merge repeating scans to find stored rows

Symptom: payment_change_merge scanned the stored copy three times per batch and for the result, and each batch once more just to list its id ranges.
Evidence: For 2,181,466 payments it read 24,573,858 rows in 37 file scans and 73 stages.
Fix: Stored rows and their updates are told apart by one window over one scan, and a batch's ranges come from the pass that already names the batches.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 624 -> 615 s, shuffle 5.46 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 3.06 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2459 -> 2376 s, shuffle 32.93 -> 33.13 GB, spill 0.00 -> 0.00 GB, read 27.65 -> 18.44 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 679 -> 647 s, shuffle 5.42 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 3.04 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.periods import day, month_start
@@ -34,7 +36,13 @@ class PaymentCopy:
             "payment_copy", schema=_STORED_SCHEMA, key=["payment_id"], range_by="payment_id"
         )
 
-    def apply(self, changes: DataFrame, batch_name: str) -> None:
+    def touched_ranges(self) -> Column:
+        """An aggregate over a batch, which as ``ranges`` saves `apply` a scan of that batch."""
+        return self._table.touched_ranges()
+
+    def apply(
+        self, changes: DataFrame, batch_name: str, ranges: Sequence[int] | None = None
+    ) -> None:
         """Upsert one batch of changes, unless a batch of this name has been applied."""
         if self._table.holds(batch_name):
             return
@@ -45,7 +53,7 @@ class PaymentCopy:
             "if(change_kind = 'delete', changed_at, NULL) AS deleted_at",
             "true AS in_batch",
         )
-        stored = self._table.read_among(changes)
+        stored = self._table.read_among(changes, ranges)
         merged = (
             facts.unionByName(stored.withColumn("in_batch", F.lit(False)))
             .groupBy("payment_id")
@@ -59,7 +67,7 @@ class PaymentCopy:
     def payments(self) -> DataFrame:
         """The copy, with the number of monthly batches that have touched each row."""
         apart = month_start("inserted_at") != month_start("deleted_at")
-        return self._table.read().select(
+        return self._table.read(in_one_scan=True).select(
             "payment_id",
             *_VALUES,
             F.isnotnull("deleted_at").alias("is_deleted"),
@@ -82,8 +90,10 @@ def merge_payment_changes(changes: DataFrame, output: str | None = None) -> Data
     )
     batches = landing.replace(changes.withColumn("batch", month_start("changed_at"))).read()
     checksum = F.expr("sum(CAST(xxhash64(payment_id, change_kind, changed_at) AS decimal(28,0)))")
-    for start, content in sorted(batches.groupBy("batch").agg(checksum).collect()):
-        copy.apply(batches.filter(F.col("batch") == day(start)), f"{Month.of(start)}_{content}")
+    described = batches.groupBy("batch").agg(checksum, copy.touched_ranges())
+    for start, content, ranges in sorted(described.collect()):
+        batch = batches.filter(F.col("batch") == day(start))
+        copy.apply(batch, f"{Month.of(start)}_{content}", ranges)
     return copy.payments()
 
 

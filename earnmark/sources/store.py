@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from earnmark.operators.skew import lookup
@@ -125,12 +125,26 @@ class StoredTable:
         """
         return self._write(changes, _MERGE, label)
 
-    def read(self) -> DataFrame:
-        return self._merged(self._current())
+    def read(self, in_one_scan: bool = False) -> DataFrame:
+        """The current rows.
 
-    def read_among(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose ``range_by`` id occurs in ``rows``."""
-        return self._merged(self._touched_by(rows), rows.select(self.range_by).distinct())
+        ``in_one_scan`` shuffles all rows by key instead of scanning the merges again for their
+        updates. That pays if the table is wanted whole and consists of merges.
+        """
+        pieces = self._current()
+        return self._merged_in_one_scan(pieces) if in_one_scan else self._merged(pieces)
+
+    def read_among(self, rows: DataFrame, ranges: Sequence[int] | None = None) -> DataFrame:
+        """The current rows whose ``range_by`` id occurs in ``rows``.
+
+        A caller that knows their `touched_ranges` passes them, which saves a scan of ``rows``.
+        """
+        ids = rows.select(self.range_by).distinct()
+        return self._merged_in_one_scan(self._touched_by(rows, ranges), ids)
+
+    def touched_ranges(self) -> Column:
+        """An aggregate of the ranges that a group of rows falls into."""
+        return F.collect_set(self._range())
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows of the ranges that ``rows`` touch, or all if there are no ranges."""
@@ -146,8 +160,7 @@ class StoredTable:
         """The rows of all later writes, each with the ``version`` that it made."""
         commits = [c for c in self._commits if c.number > version and c.kind != _COMPACT]
         rows = self._scan([(commit, part) for commit in commits for part in self._ranges[commit]])
-        number = F.substring_index("commit", ".", 1).cast("int")
-        return rows.withColumn("version", number).drop("change", "commit")
+        return rows.withColumn("version", _commit_number()).drop("change", "commit")
 
     def _list(self, pattern: str) -> list[Commit]:
         return sorted(Commit.at(path) for path in matching_paths(self.spark, self.path, pattern))
@@ -163,11 +176,12 @@ class StoredTable:
         number = self.range_number or self.range_by
         return F.expr(f"pmod(coalesce({number}, 0) DIV {RANGE_IDS}, {RANGES})")
 
-    def _touched_by(self, rows: DataFrame) -> list[Piece]:
+    def _touched_by(self, rows: DataFrame, ranges: Sequence[int] | None = None) -> list[Piece]:
         if not (self.range_by and self.exists()):
             return self._current()
-        touched = rows.select(self._range()).distinct().collect()
-        return self._current(f"id_range={row[0]}" for row in touched)
+        if ranges is None:
+            ranges = [row[0] for row in rows.select(self._range()).distinct().collect()]
+        return self._current(f"id_range={number}" for number in ranges)
 
     def _folder(self, piece: Piece) -> str:
         return f"{self.path}/{piece[0].folder}/{piece[1]}".rstrip("/")
@@ -203,17 +217,15 @@ class StoredTable:
             self._write(self._merged(self._current(crowded)), _COMPACT, "")
         return self
 
-    def _merged(self, pieces: list[Piece], ids: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(pieces, ids)
+    def _merged(self, pieces: list[Piece]) -> DataFrame:
+        rows = self._scan(pieces)
         if merges := [piece for piece in pieces if piece[0].kind == _MERGE]:
-            revisions = self._scan(merges, ids).filter("change != 'insert'")
+            revisions = self._scan(merges).filter("change != 'insert'")
             rows = self._revised(rows.filter("change IS NULL OR change = 'insert'"), revisions)
         return rows.drop("change", "commit")
 
     def _revised(self, originals: DataFrame, revisions: DataFrame) -> DataFrame:
-        if not self.key:
-            raise ValueError(f"{self.path} holds updates and can only be read with its key")
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("commit"))
+        newest_first = self._by_key().orderBy(F.desc("commit"))
         ranked = revisions.withColumn("age", F.row_number().over(newest_first))
         updated = ranked.filter("age = 1 AND change = 'update'").drop("age")
         same_key = (f"original.`{name}` = revision.`{name}`" for name in self.key)
@@ -221,15 +233,40 @@ class StoredTable:
         originals, revisions = originals.alias("original"), revisions.alias("revision")
         return updated.unionByName(originals.join(revisions, is_revised, "left_anti"))
 
-    def _scan(self, pieces: list[Piece], ids: DataFrame | None = None) -> DataFrame:
+    def _merged_in_one_scan(self, pieces: list[Piece], ids: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(pieces).withColumn("commit", _commit_number())
+        if ids is not None and pieces:
+            rows = lookup(rows, ids, self.range_by, how="left_semi").select(rows.columns)
+        if any(commit.kind == _MERGE for commit, _ in pieces):
+            rows = self._in_force(rows)
+        return rows.drop("change", "commit")
+
+    def _in_force(self, rows: DataFrame) -> DataFrame:
+        """Each key's last revision unless it deletes, and the rows that no revision followed."""
+        revised_in = F.expr("if(change != 'insert', commit, NULL)")
+        newest_first = self._by_key().orderBy(revised_in.desc())
+        so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = rows.withColumns(
+            {"age": F.row_number().over(so_far), "last_revision": F.max(revised_in).over(so_far)}
+        )
+        has_key = (f"`{name}` IS NOT NULL" for name in self.key)
+        is_revised = " AND ".join([*has_key, "commit < last_revision"])
+        return ranked.filter(
+            f"if(change != 'insert', age = 1 AND change = 'update', ({is_revised}) IS NOT TRUE)"
+        ).drop("age", "last_revision")
+
+    def _by_key(self) -> WindowSpec:
+        if not self.key:
+            raise ValueError(f"{self.path} holds updates and can only be read with its key")
+        return Window.partitionBy(*self.key)
+
+    def _scan(self, pieces: list[Piece]) -> DataFrame:
         self.schema = self.schema or self._stored_schema()
         empty = empty_frame(self.spark, f"{self.schema}, change string, commit string")
         if not pieces:
             return empty
         folders = [literal_glob(self._folder(piece)) for piece in pieces]
         rows = self.spark.read.load(folders, "parquet", empty.schema, basePath=self.path)
-        if ids is not None:
-            rows = lookup(rows, ids, self.range_by, how="left_semi")
         return rows.select(empty.columns)
 
     def _stored_schema(self) -> str:
@@ -238,6 +275,10 @@ class StoredTable:
         return _ddl(self.spark.read.parquet(literal_glob(folders[-1])))
 
 
+def _commit_number() -> Column:
+    return F.substring_index("commit", ".", 1).cast("int")
+
+
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes if name != "change")
 

@@ -9,8 +9,8 @@ from earnmark.maintenance.backfill import payout_backfill
 from earnmark.maintenance.payment_copy import CHANGE_SCHEMA, PaymentCopy, payment_feed_merge
 from earnmark.maintenance.restatements import ledger_correction_merge
 from earnmark.operators.ledgers import STANDARD_LEDGER_COLUMNS
-from earnmark.sources.store import Store
-from tests.helpers import assert_equals_sql, plain, stopped_at
+from earnmark.sources.store import RANGE_IDS, Store
+from tests.helpers import assert_equals_sql, measured, plain, stopped_at
 from tests.worked_month import DAY, WorkedMonth
 
 AFTER_CLOSE = "2026-03-01 00:00:00"
@@ -103,3 +103,36 @@ def test_payment_copy_is_safe_under_stops_replays_and_early_deletes(spark, tmp_p
         (3, 5, True, february, 2),
         (4, 5, True, february, 1),
     ]
+
+
+def write_feed(spark, folder, changes):
+    """Changes of id, kind, month of 2026 and charge."""
+    rows = [(n, kind, datetime(2026, m, 1), charge, None, None) for n, kind, m, charge in changes]
+    spark.createDataFrame(rows, CHANGE_SCHEMA).coalesce(1).write.parquet(str(folder))
+    return str(folder)
+
+
+def test_each_batch_and_the_result_scan_the_payment_copy_once(spark, tmp_path, settings):
+    months = {1: "insert", 2: "delete", 3: "delete"}
+    changes = [(n, kind, month, None) for n in range(500) for month, kind in months.items()]
+    feed = write_feed(spark, tmp_path / "feed", changes)
+    with measured(spark) as work:
+        assert len(payment_feed_merge(spark, feed, settings).collect()) == 500
+    landed_named_and_applied, ids_looked_up, stored = 3 * 1500, 1000, 500 + 1000 + 1500
+    assert work.rows_read <= landed_named_and_applied + ids_looked_up + stored
+
+
+def test_payment_copy_takes_null_repeated_and_distant_ids(spark, tmp_path, settings):
+    assert payment_feed_merge(spark, write_feed(spark, tmp_path / "none", []), settings).isEmpty()
+    far = 5 * RANGE_IDS
+    changes = [(n, "insert", 1, 7) for n in (None, None, -far, 1, 1, far)]
+    changes += [(None, "insert", 2, 8), (1, "insert", 2, 9), (far, "delete", 2, None)]
+    changes += [(n, "delete", 3, None) for n in (-far, 1, 1)]
+    merged = payment_feed_merge(spark, write_feed(spark, tmp_path / "feed", changes), settings)
+    assert plain(merged, "payment_id", "charge_id", "is_deleted", "batch_count") == [
+        (None, 7, False, 1),
+        (None, 8, False, 1),
+        (-far, 7, True, 2),
+        (1, 9, True, 2),
+        (far, 7, True, 2),
+    ]

@@ -8,7 +8,7 @@ from earnmark.sources import publishing, store
 from earnmark.sources.publishing import publish, read_published
 from earnmark.sources.store import Store
 from earnmark.streaming.runner import add_to_totals
-from tests.helpers import plain
+from tests.helpers import measured, plain
 
 
 @pytest.fixture
@@ -79,6 +79,29 @@ def test_batches_read_and_rewrite_only_the_ranges_they_touch(open_table, rows, m
     assert plain(near) == [(1, 30)] and all("id_range=0/" in path for path in near.inputFiles())
 
 
+def test_rows_of_some_ids_are_found_in_one_scan(spark, open_table, rows):
+    prices = open_table(key=["id"], range_by="id")
+    first = spark.range(1000).selectExpr("int(id) AS id", "10 AS price")
+    prices.upsert(first).upsert(first.withColumn("price", first.price + 1))
+    with measured(spark) as work:
+        assert plain(prices.read_among(rows("(7, 0)"))) == [(7, 11)]
+    assert work.rows_read <= 2000
+
+
+def test_one_scan_treats_null_repeated_and_removed_keys_alike(open_table, rows):
+    prices = open_table(key=["id"], range_by="id")
+    prices.append(rows("(1, 10), (1, 10), (2, 20), (2, 21), (3, 30), (4, 40), (NULL, 1)"))
+    prices.upsert(rows("(2, 22), (3, 31), (5, 50), (NULL, 2)"))
+    prices.upsert(rows("(3, NULL), (4, NULL), (5, 51), (NULL, 3)"), delete_if="price IS NULL")
+    prices.append(rows("(4, 41), (NULL, 4)"))
+    keyed = [(1, 10), (1, 10), (2, 22), (4, 41), (5, 51)]
+    expected = [(None, 1), (None, 3), (None, 4), *keyed]
+    assert plain(prices.read(in_one_scan=True)) == plain(prices.read()) == expected
+    wanted = rows("(1, 0), (1, 0), (2, 0), (3, 0), (4, 0), (5, 0), (NULL, 0)")
+    assert plain(prices.read_among(wanted)) == keyed
+    assert plain(prices.read_among(wanted.limit(0))) == []
+
+
 def test_appended_rows_are_compacted_too(open_table, rows, monkeypatch):
     monkeypatch.setattr(store, "COMPACT_AFTER", 2)
     for batch in range(5):
