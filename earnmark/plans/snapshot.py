@@ -19,7 +19,8 @@ from earnmark.operators.skew import broadcast_if_small, lookup
 from earnmark.runtime import run_together, stage_as_table, union_all
 from earnmark.settings import DEFAULTS, Settings
 from earnmark.sources.constraints import raise_on_repeats, repeated_keys
-from earnmark.sources.schemas import COLUMNS
+from earnmark.sources.footers import from_footers
+from earnmark.sources.schemas import COLUMNS, schema_of
 from earnmark.sources.snapshots import Snapshot, as_stored
 from earnmark.sources.spans import within_spans
 from earnmark.sources.store import Store, StoredTable
@@ -35,6 +36,7 @@ def control_counts(name: str, rows: DataFrame) -> DataFrame:
         rows.selectExpr("count(*) AS row_count", f"map({nulls}) AS nulls")
         .selectExpr("row_count", "explode(nulls) AS (column_name, null_count)")
         .selectExpr(f"'{name}' AS table_name", "column_name", "row_count", "null_count")
+        .fillna(0)
     )
 
 
@@ -62,12 +64,17 @@ def source_snapshot(
 
     def copy(table: str) -> DataFrame:
         stored = snapshot.table(table)
-        if stored is payments and (base or not stored.exists()):
+        is_new = not stored.exists()
+        if stored is payments and (base or is_new):
             pull_payments(tables, payments)
-        elif not stored.exists():
+        elif is_new:
             in_files = tables.is_plain_parquet(table)
             snapshot.write(table, getattr(tables, table), settings.rows_per_file, in_files)
-        return control_counts(table, stored.read())
+        count = partial(control_counts, table)
+        if is_new:
+            return from_footers(spark, count, schema_of(table), *stored.current_folders())
+        # Older files may hold rows that were replaced since, or footers without null counts.
+        return count(stored.read())
 
     manifest, top_ups = snapshot.manifest, snapshot.top_up_count()
     if not manifest.exists():

@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
+from earnmark import sqlspec
 from earnmark.functions.text import any_order_id
 from earnmark.operators.keys import assignments_of, rows_of
 from earnmark.plans.snapshot import payment_pull, source_snapshot
 from earnmark.runtime import stage_as_table
 from earnmark.sources.tables import Tables
-from tests.helpers import configured, measured, plain, write_tables
+from tests.helpers import assert_equals_sql, configured, measured, plain, write_tables
 
 JAN, FEB = datetime(2026, 1, 1), datetime(2026, 2, 1)
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -46,3 +47,28 @@ def test_snapshot_of_parquet_files_writes_each_row_once(spark, tmp_path, setting
         counts = source_snapshot(spark, source, settings)
     assert dict(plain(counts, "table_name", "row_count"))["charges"] == 2000
     assert work.rows_written == 2000 + counts.count()
+
+
+def test_new_snapshot_is_counted_without_reading_its_rows_back(spark, tmp_path, settings):
+    source = write_tables(tmp_path / "tables", staff=[(n, None, "sales") for n in range(2000)])
+    with measured(spark) as work:
+        counts = source_snapshot(spark, source, settings)
+    assert ("staff", "user_name", 2000, 2000) in plain(counts)
+    assert work.rows_read < 2000 + 50
+    assert counts.sparkSession is spark
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
+def test_counts_hold_for_nulls_repeats_long_texts_and_empty_tables(spark, tmp_path, settings):
+    long = "x" * 10_000
+    source = write_tables(
+        tmp_path / "tables",
+        payments=[(1, None, 5, None, None, JAN)] * 2 + [(2, 7, None, JAN, FEB, JAN), (None,)],
+        charges=[(None, 1, long), (None,), (1, None, long), (1, 2, None), (2, 2, "")],
+        order_header=[(1, 2, None, 4, JAN, None, "", long), (1, None, None, None, JAN), (None,)],
+        order_owner=[("7", None)] * 300 + [(None, 1), (long, 2), ("", 3), ("8", 4)],
+        profit_payloads=[(1, "service", None, 200, long), (2, "service", "", None, None)],
+    )
+    settings = settings.changed(output=str(tmp_path / "odd [name] {x}"), rows_per_file=50)
+    counts = source_snapshot(spark, source, settings)
+    assert_equals_sql(counts, sqlspec.statement("source_snapshot"), source)
