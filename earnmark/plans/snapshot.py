Stop source_snapshot rescanning tables for a mark or a few rows

Symptom: source_snapshot read the staged payments again just for their latest arrival, and three tables again just for their few rows without an id. It also gave an empty table a null row count instead of 0.
Evidence: On 0.11 GB it read 23,217,566 rows in 72 stages; 2.2 million of them for the mark, and 3.5 million to set 7,526 rows apart.
Fix: The mark is observed while the payments are staged. Rows without an id are written with the rest, spread over the tasks, unless they are as many as a busy id's. Empty tables count 0.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 760 -> 660 s, shuffle 1.87 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 1.82 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2425 -> 1699 s, shuffle 11.24 -> 11.24 GB, spill 0.00 -> 0.00 GB, read 21.09 -> 11.00 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 968 -> 632 s, shuffle 1.86 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 1.80 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from earnmark.functions.periods import day, instant
@@ -31,12 +31,12 @@ _MARK_FORMAT = "%Y%m%dT%H%M%S%f"
 
 def control_counts(name: str, rows: DataFrame) -> DataFrame:
     """A table's number of rows, and the nulls in each of its declared columns."""
-    nulls = ", ".join(f"'{column}', count(*) - count({column})" for column in COLUMNS[name])
+    # The footers of an empty table count null, and Spark would drop a `coalesce` around a count.
+    nulls = (f"'{column}', greatest(count(*) - count({column}), 0)" for column in COLUMNS[name])
     return (
-        rows.selectExpr("count(*) AS row_count", f"map({nulls}) AS nulls")
+        rows.selectExpr("greatest(count(*), 0) AS row_count", f"map({', '.join(nulls)}) AS nulls")
         .selectExpr("row_count", "explode(nulls) AS (column_name, null_count)")
         .selectExpr(f"'{name}' AS table_name", "column_name", "row_count", "null_count")
-        .fillna(0)
     )
 
 
@@ -125,7 +125,10 @@ def pull_payments(tables: Tables, staged: StoredTable, as_of: datetime | None =
         history = as_stored("payments", news.select(*COLUMNS["payments"]))
         stored = staged.replace(history, _label(staged, as_of)).read()
         return stored.select(*COLUMNS["payments"], F.lit("new").alias("pull_kind"))
-    pulled = stage_as_table(news)
+    # An arrival time mistyped into the future must not carry the mark with it.
+    latest = F.expr("max(if(received_at <= localtimestamp(), received_at, NULL)) AS latest")
+    arrivals = Observation()
+    pulled = stage_as_table(news if as_of else news.observe(arrivals, latest))
     if is_stacked:
         raise_on_repeats(repeated_keys(pulled, "payments"))
     if staged.exists() and not (again := _arrived_again(pulled, staged.read())).isEmpty():
@@ -136,9 +139,7 @@ def pull_payments(tables: Tables, staged: StoredTable, as_of: datetime | None =
         pulled = stage_as_table(_mark_resent(pulled, copies))
     pulled = pulled.select(*COLUMNS["payments"], "pull_kind")
 
-    # An arrival time mistyped into the future must not carry the mark with it.
-    latest = F.expr("max(if(received_at <= localtimestamp(), received_at, NULL))")
-    new_mark = max(filter(None, [mark, as_of or pulled.select(latest).first()[0]]), default=None)
+    new_mark = max(filter(None, [mark, as_of or arrivals.get["latest"]]), default=None)
     rows = as_stored("payments", pulled)
     if not staged.exists():
         staged.replace(rows.drop("pull_kind"), _label(staged, new_mark))

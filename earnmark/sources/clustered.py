@@ -2,8 +2,9 @@
 
 Rows are partitioned by ranges of the id and bucketed by its hash. A fetch opens only the ranges
 that its ids touch, and brings the ids to the buckets, so no stored row is shuffled to be rejected.
-That holds even if a few late ids touch every range. Rows of busy ids and rows without an id would
-swell one bucket, and lie apart in plain files that any number of tasks can share.
+That holds even if a few late ids touch every range. Rows of busy ids would swell one bucket, and
+lie apart in plain files that any number of tasks can share. So do rows without an id, unless they
+are too few to be worth the extra scan of the source.
 
 Spark knows buckets only through its catalog, so each copy is registered there as an external table.
 """
@@ -50,12 +51,13 @@ class Layout:
     buckets: int
     range_starts: list[int]
     busy_ids: list[int]
+    has_rows_apart: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, rows_per_file: int) -> Layout:
         shares = ", ".join(f"{(n + 0.5) / QUANTILES}D" for n in range(QUANTILES))
         quantiles = f"coalesce(percentile_approx({key}, array({shares})), array())"
-        count, marks = rows.selectExpr(f"count({key})", quantiles).first()
+        total, count, marks = rows.selectExpr("count(*)", f"count({key})", quantiles).first()
         rows_per_mark, busy_rows = count / QUANTILES, min(BUSY_KEY_ROWS, rows_per_file)
         busy = [mark for mark, n in Counter(marks).items() if (n - 1) * rows_per_mark >= busy_rows]
         usual = [mark for mark in marks if mark not in busy]
@@ -64,7 +66,15 @@ class Layout:
         buckets = max(min(ceil(files / LEAST_FILE_SHARE), partitions), 1)
         ranges = min(ceil(files / buckets), len(usual))
         starts = {usual[len(usual) * n // ranges] for n in range(1, ranges)}
-        return cls(buckets, sorted(starts), busy)
+        # Null is as busy as an id that fills two quantiles.
+        null_is_busy = total - count >= max(busy_rows, 2 * rows_per_mark)
+        return cls(buckets, sorted(starts), busy, bool(busy) or null_is_busy)
+
+    def lies_apart(self, key: str) -> Column:
+        """Whether a row stays out of the buckets. If none does, Spark needs no scan to tell."""
+        if not self.has_rows_apart:
+            return F.lit(False)
+        return F.isnull(key) | F.col(key).isin(self.busy_ids)
 
     def range_of(self, key: str) -> Column:
         """The number of an id's range, by a binary search spelled out as an expression."""
@@ -106,12 +116,14 @@ class ClusteredTable:
             rows = stage_as_table(rows)
         layout = Layout.of(rows, self.key, rows_per_file)
         folder = qualified(self.spark, f"{self.path}/copy-{uuid.uuid4().hex}")
-        lies_apart = F.isnull(self.key) | F.col(self.key).isin(layout.busy_ids)
+        lies_apart = layout.lies_apart(self.key)
+        # Each task writes one bucket, and a share of the rows without an id.
+        dealt_by = F.coalesce(self.key, F.xxhash64(*rows.columns))
         write_parquet(rows.filter(lies_apart), f"{folder}/apart", **KEEP_NULL_COUNTS)
         (
             rows.filter(~lies_apart)
             .withColumn("id_range", layout.range_of(self.key))
-            .repartition(layout.buckets, self.key)
+            .repartition(layout.buckets, dealt_by)
             .write.partitionBy(*self.partition_by, "id_range")
             .bucketBy(layout.buckets, self.key)
             .sortBy(self.key)

@@ -5,8 +5,9 @@ from datetime import datetime
 from earnmark import sqlspec
 from earnmark.functions.text import any_order_id
 from earnmark.operators.keys import assignments_of, rows_of
-from earnmark.plans.snapshot import payment_pull, source_snapshot
+from earnmark.plans.snapshot import high_water_mark, payment_pull, source_snapshot
 from earnmark.runtime import stage_as_table
+from earnmark.sources.snapshots import Snapshot
 from earnmark.sources.tables import Tables
 from tests.helpers import assert_equals_sql, configured, measured, plain, write_tables
 
@@ -72,3 +73,37 @@ def test_counts_hold_for_nulls_repeats_long_texts_and_empty_tables(spark, tmp_pa
     settings = settings.changed(output=str(tmp_path / "odd [name] {x}"), rows_per_file=50)
     counts = source_snapshot(spark, source, settings)
     assert_equals_sql(counts, sqlspec.statement("source_snapshot"), source)
+
+
+def test_pull_finds_its_mark_while_it_stages_the_payments(spark, tmp_path, settings):
+    arrivals = [JAN] * 2000 + [FEB.replace(microsecond=7), datetime(2999, 1, 1), None]
+    payments = [(n, 7, 1, JAN, None, arrival) for n, arrival in enumerate(arrivals)]
+    source = write_tables(tmp_path / "tables", payments=payments)
+    with measured(spark) as work:
+        payment_pull(spark, source, settings)
+    assert work.rows_read <= 2 * len(payments)
+    staged = Snapshot(spark, f"{settings.output}/snapshots/2026-02").table("payments")
+    assert high_water_mark(staged) == FEB.replace(microsecond=7)
+    assert staged.read().count() == len(payments)
+
+
+def test_a_few_rows_without_an_id_are_stored_without_another_scan(spark, tmp_path, settings):
+    items = [(n // 2, 7, None) for n in range(2000)] + [(None, 7, None)] * 2 + [(None, 8, 1)]
+    source = write_tables(tmp_path / "tables", order_items=items)
+    with measured(spark) as work:
+        counts = source_snapshot(spark, source, settings.changed(rows_per_file=100))
+    assert work.rows_read < 2 * len(items) + 100
+    assert_equals_sql(counts, sqlspec.statement("source_snapshot"), source)
+    snapshot = Snapshot(spark, f"{settings.output}/snapshots/2026-02")
+    assert plain(snapshot.read("order_items")) == items[2000:] + items[:2000]
+    ids = spark.createDataFrame([(0,), (999,), (None,)], "order_id bigint")
+    assert plain(snapshot.among("order_items", ids)) == items[:2] + items[1998:2000]
+
+
+def test_many_rows_without_an_id_stay_out_of_the_buckets(spark, tmp_path, settings):
+    items = [(n, 7) for n in range(2000)] + [(None, 7)] * 500
+    source = write_tables(tmp_path / "tables", order_items=items)
+    source_snapshot(spark, source, settings.changed(rows_per_file=100))
+    table = Snapshot(spark, f"{settings.output}/snapshots/2026-02").table("order_items")
+    assert plain(spark.read.parquet(f"{table.folder}/apart")) == [(None, 7, None)] * 500
+    assert table.read().count() == 2500
